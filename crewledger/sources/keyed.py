@@ -1,0 +1,53 @@
+"""Tables with one row per key that take frequent small upserts."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crewledger.operators.joins import lookup
+from crewledger.operators.keys import latest_per_key
+from crewledger.sources.versioned import Batch, VersionedTable
+
+_WRITTEN_IN = "_written_in"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Upserts that write only the changed rows instead of rewriting the table.
+
+    Readers keep each key's newest row. To bound their work, the superseded rows are dropped by
+    one rewrite after every ``fold_after`` upserts.
+    """
+
+    table: VersionedTable
+    keys: Sequence[str]
+    fold_after: int = 16
+
+    def has_applied(self, batch: Batch | None) -> bool:
+        """Whether the batch is already in the table."""
+        return self.table.has_applied(batch)
+
+    def create_if_missing(self, rows: DataFrame) -> None:
+        """Store the starting rows, unless an earlier run did."""
+        if self.table.latest() is None:
+            self.upsert(rows)
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Insert or replace rows, at most one per key, in one all-or-nothing change."""
+        before = self.table.latest()
+        stamp = F.lit(before.number + 1 if before else 0)
+        self.table.append(rows.withColumn(_WRITTEN_IN, stamp), batch)
+        if before and len(before.folders) >= self.fold_after:
+            self.table.overwrite(self.read().withColumn(_WRITTEN_IN, stamp))
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``matching``, only those that share its leading key columns."""
+        version = self.table.version()
+        rows = self.table.read_folders(version.folders, version.schema)
+        if matching is not None:
+            rows = lookup(rows, matching.distinct(), matching.columns, "semi")
+        if len(version.folders) > 1:
+            rows = latest_per_key(rows, self.keys, [_WRITTEN_IN])
+        return rows.drop(_WRITTEN_IN)
