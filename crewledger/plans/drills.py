@@ -1,0 +1,142 @@
+"""Recovery drills: the real jobs on the real data, stopped at their worst moment and run again.
+
+A drill shows, on the cluster and storage that will run the warehouse, that a failure loses
+nothing, doubles nothing and exposes nothing half done. The jobs themselves hold no failure hooks.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crewledger.functions.times import zoneless
+from crewledger.operators.history import CURRENT, END, START, check_history, open_versions
+from crewledger.plans.bronze import EXPORTS
+from crewledger.plans.current_state import settled_employees
+from crewledger.plans.defaults import EXPORT_DATE, MERGE_DATE
+from crewledger.plans.enrichment import ENRICHED
+from crewledger.plans.gold import budget_report
+from crewledger.plans.title_history import HISTORY, merge_into_history, store_history
+from crewledger.plans.workflow import Journal, batch_stages, export_inputs, run_stages
+from crewledger.sources.csv_files import write_csv
+from crewledger.sources.raw import read_raw, read_raws
+from crewledger.sources.versioned import VersionedTable
+from crewledger.sources.warehouse import Warehouse
+from crewledger.streaming.ingest import LIVE_SALARIES, ingest_salary_updates
+
+DRILL_DATE = date(2024, 7, 1)
+
+
+class PlannedStop(Exception):
+    """The failure that a drill causes on purpose."""
+
+
+class StopsBeforePublishing(VersionedTable):
+    """A table whose writer dies with its files written but not yet shown to readers."""
+
+    def publish(self, *args, **kwargs) -> None:
+        raise PlannedStop
+
+
+class StopsAfterClosing(VersionedTable):
+    """A history whose writer dies with the closed versions written and no current one."""
+
+    def stage_parts(self, rows: DataFrame, part: Column) -> dict[str, str]:
+        super().stage_parts(rows.where(~F.col(CURRENT)), part)
+        raise PlannedStop
+
+
+class StopsAfterPublishing(VersionedTable):
+    """A table whose writer dies right after a write, before a stream can record its progress."""
+
+    def publish(self, *args, **kwargs) -> None:
+        super().publish(*args, **kwargs)
+        raise PlannedStop
+
+
+@dataclass(frozen=True, kw_only=True)
+class _FaultyWarehouse(Warehouse):
+    faulty_name: str
+    fault: type[VersionedTable]
+
+    def table(self, name: str) -> VersionedTable:
+        table = super().table(name)
+        return self.fault(table.spark, table.path) if name == self.faulty_name else table
+
+
+@contextmanager
+def failing(warehouse: Warehouse, name: str, fault: type[VersionedTable]) -> Iterator[Warehouse]:
+    """The same warehouse with a fault on one table. The block must die of it, and of no other."""
+    try:
+        yield _FaultyWarehouse(**vars(warehouse), faulty_name=name, fault=fault)
+    except PlannedStop:
+        return
+    except StreamingQueryException as error:
+        if PlannedStop.__name__ in str(error):
+            return
+        raise
+    raise RuntimeError(f"the drill never got as far as writing {name}")
+
+
+def salary_stream_restart(spark: SparkSession, data_dir: str, stop_on: date = DRILL_DATE) -> DataFrame:
+    """The live salary table's size after each of four runs that share one checkpoint.
+
+    Runs 1 and 3 each find a wave of files; runs 2 and 4 find nothing. Run 3 is cut off between
+    writing its rows and recording its progress, and is then restarted.
+    """
+    feed = read_raw(spark, data_dir, "salary_updates")
+    early = F.col("landed_at") < zoneless(stop_on)
+    warehouse = Warehouse.scratch(spark)
+    folder = f"{warehouse.root}/landing/salaries"
+    report = []
+
+    def run_and_count() -> None:
+        ingest_salary_updates(warehouse, folder)
+        stored = warehouse.table(LIVE_SALARIES).read()
+        rows, arrivals = stored.agg(F.count("*"), F.count_distinct("arrival_id")).first()
+        report.append((len(report) + 1, rows, arrivals, rows - (report[-1][1] if report else 0)))
+
+    write_csv(feed.where(early), folder)
+    run_and_count()
+    run_and_count()
+    write_csv(feed.where(~early), folder)
+    with failing(warehouse, LIVE_SALARIES, StopsAfterPublishing) as faulty:
+        ingest_salary_updates(faulty, folder)
+    run_and_count()
+    run_and_count()
+    schema = "run_no int, total_rows bigint, distinct_arrivals bigint, rows_added bigint"
+    return spark.createDataFrame(report, schema)
+
+
+def history_merge_recovery(
+    spark: SparkSession, data_dir: str, stop_on: date = DRILL_DATE
+) -> DataFrame:
+    """The title history after a merge stops midway, is rerun twice a day later, and life goes on."""
+    export, updates = read_raws(spark, data_dir, "employees", "employee_updates")
+    early = F.col("landed_at") < zoneless(stop_on)
+    warehouse = Warehouse.scratch(spark)
+    table = warehouse.table(HISTORY)
+    store_history(table, open_versions(settled_employees(export), EXPORT_DATE), EXPORT_DATE)
+    with failing(warehouse, HISTORY, StopsAfterClosing) as faulty:
+        merge_into_history(faulty.table(HISTORY), updates.where(early), stop_on)
+    check_history(table.read(), "employee_id")
+    for _ in range(2):
+        merge_into_history(table, updates.where(early), stop_on + timedelta(days=1))
+    merge_into_history(table, updates.where(~early), MERGE_DATE)
+    check_history(table.read(), "employee_id")
+    return table.read().select("employee_id", "job_title", CURRENT, START, END)
+
+
+def workflow_resume(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
+    """The published budget report after the batch workflow fails in silver and is resumed."""
+    input_dir = export_inputs(spark, data_dir, EXPORTS)
+    warehouse = Warehouse.scratch(spark)
+    warehouse.create_layers()
+    with failing(warehouse, ENRICHED, StopsBeforePublishing) as faulty:
+        run_stages(batch_stages(faulty, input_dir, run_date), Journal(faulty, run_date))
+    run_stages(batch_stages(warehouse, input_dir, run_date), Journal(warehouse, run_date))
+    return budget_report(warehouse)

@@ -1,0 +1,22 @@
+"""What the recovery drills must end with, in DuckDB SQL: the results of undisturbed runs."""
+
+from crewledger.plans.title_history_sql import history_after, merge_on
+
+ROWS_AFTER_EACH_RUN = """
+SELECT unnest([1, 2, 3, 4]) AS run_no, unnest([early, early, landed, landed]) AS total_rows,
+       unnest([early, early, landed, landed]) AS distinct_arrivals,
+       unnest([early, 0, landed - early, 0]) AS rows_added
+FROM (SELECT count(*) FILTER (landed_at < DATE '2024-07-01') AS early, count(*) AS landed
+      FROM salary_updates)
+"""
+
+_TWO_MERGES = f"""
+{merge_on("2024-07-02", "landed_at < DATE '2024-07-01'")}
+UNION ALL
+{merge_on("2025-01-01", "landed_at >= DATE '2024-07-01'")}
+"""
+
+RECOVERED_HISTORY = f"""
+SELECT employee_id, job_title, is_current, effective_start_date, effective_end_date
+FROM ({history_after(_TWO_MERGES)})
+"""

@@ -1,0 +1,49 @@
+"""Clustering the enriched table for its common filters, and measuring what that saves."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crewledger.functions.text import read_date
+from crewledger.operators.joins import stack
+from crewledger.operators.layout import cluster, filter_costs, value_places, with_data_file
+from crewledger.plans.bronze import EXPORTS
+from crewledger.plans.defaults import EXPORT_DATE
+from crewledger.plans.enrichment import ENRICHED, PAY, enrich, with_pay
+from crewledger.sources.raw import read_raws
+from crewledger.sources.warehouse import Warehouse
+
+CLUSTER_COLUMNS = ("department_id", "hire_date")
+
+
+def compare_layouts(layouts: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
+    """For stored layouts of the same rows, what a one-value filter on each column has to read."""
+    any_layout = next(iter(layouts.values()))
+
+    def costs(column: str) -> DataFrame:
+        places = value_places(any_layout, column)
+        per_layout = {name: filter_costs(rows, column, places) for name, rows in layouts.items()}
+        return stack(per_layout, "layout")
+
+    report = stack({column: costs(column) for column in columns}, "filter_column")
+    return report.withColumn("share_skipped", 1 - F.try_divide("avg_bytes_read", "total_bytes"))
+
+
+def enriched_zorder_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched rows, each with its file, after clustering on department and hire date."""
+    paid = with_pay(*read_raws(spark, data_dir, "employees", "salaries"))
+    hired = read_date("hire_date").alias("hire_date")
+    table = Warehouse.scratch(spark).table(ENRICHED)
+    table.overwrite(paid.select("employee_id", "department_id", hired, "job_title", PAY))
+    cluster(table, CLUSTER_COLUMNS)
+    return with_data_file(table.read())
+
+
+def file_skipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and bytes that a department or hire date filter reads, before and after clustering."""
+    table = Warehouse.scratch(spark).table(ENRICHED)
+    table.overwrite(enrich(*read_raws(spark, data_dir, *EXPORTS), EXPORT_DATE))
+    before = table.read()
+    cluster(table, CLUSTER_COLUMNS)
+    return compare_layouts({"before": before, "after": table.read()}, CLUSTER_COLUMNS)

@@ -1,0 +1,8 @@
+"""The rows that clustering must leave as they are, in DuckDB SQL."""
+
+from crewledger.plans.enrichment_sql import PAID_EMPLOYEES
+
+CLUSTERED_ROWS = f"""
+SELECT employee_id, department_id, hire_date, job_title, pay AS total_monthly_compensation
+FROM ({PAID_EMPLOYEES})
+"""

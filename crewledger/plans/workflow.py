@@ -1,0 +1,163 @@
+"""The whole warehouse from CSV files to gold, as one run that can be resumed after a failure.
+
+The input folder holds the full exports as ``raw/employees.csv``, ``raw/salaries.csv`` and
+``raw/departments.csv``, each a file or a folder of files, and the feeds' CSV files in
+``landing/employees`` and ``landing/salaries``.
+"""
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from crewledger.parallel import run_together
+from crewledger.plans.bronze import EXPORTS, load_export
+from crewledger.plans.defaults import EXPORT_DATE, MERGE_DATE
+from crewledger.plans.enrichment import ENRICHED, enrich, store_enriched
+from crewledger.plans.gold import (
+    HEADCOUNT_VIEW,
+    PAYROLL_VIEW,
+    payroll_report,
+    publish_headcount_view,
+    publish_payroll_view,
+)
+from crewledger.plans.title_history import HISTORY, build_history
+from crewledger.sources import files
+from crewledger.sources.csv_files import write_csv
+from crewledger.sources.raw import read_raw
+from crewledger.sources.scratch import scratch_folder
+from crewledger.sources.warehouse import Warehouse
+from crewledger.streaming.ingest import (
+    EMPLOYEE_FEED,
+    LIVE_SALARIES,
+    ingest_employee_updates,
+    ingest_salary_updates,
+)
+
+INPUT_PLACES = {
+    **{export: f"raw/{export}.csv" for export in EXPORTS},
+    "employee_updates": "landing/employees",
+    "salary_updates": "landing/salaries",
+}
+
+# Tasks by the name of what they publish. Those of a stage need only the stages before it.
+Stage = Mapping[str, Callable[[], None]]
+
+
+@dataclass(frozen=True)
+class Journal:
+    """The outcome of every task tried for a run date, as one small file each."""
+
+    warehouse: Warehouse
+    run_date: date
+
+    def attempts(self) -> list[dict[str, str]]:
+        """For each attempt, oldest first, its tasks' outcomes: succeeded, skipped or failed."""
+        return [
+            dict(name.rsplit(".", 1) for name in self._names(attempt))
+            for attempt in sorted(self._names(), key=int)
+        ]
+
+    def record(self, attempt: int, task: str, outcome: str, detail: str | None = None) -> None:
+        """Write down how a task ended."""
+        path = f"{self._folder()}/{attempt}/{task}.{outcome}"
+        files.create_json(self.warehouse.spark, path, {"detail": detail})
+
+    def _names(self, attempt: str = "") -> list[str]:
+        return files.list_names(self.warehouse.spark, f"{self._folder()}/{attempt}")
+
+    def _folder(self) -> str:
+        return f"{self.warehouse.root}/runs/{self.run_date}"
+
+
+def run_stages(stages: Sequence[Stage], journal: Journal) -> None:
+    """Run the stages in order and each one's tasks side by side, stopping at a failed stage.
+
+    If the date's last run was left unfinished, the tasks it completed are skipped. Otherwise all
+    run again, which is safe: each either replaces its table or adds only what is new.
+    """
+    attempts, done = journal.attempts(), set()
+    for outcomes in attempts:
+        done |= {task for task, outcome in outcomes.items() if outcome == "succeeded"}
+        if all(task in done for stage in stages for task in stage):
+            done = set()
+    record = partial(journal.record, len(attempts))
+
+    def run(name: str, task: Callable[[], None]) -> None:
+        if name in done:
+            record(name, "skipped")
+            return
+        try:
+            task()
+        except Exception as error:
+            record(name, "failed", repr(error))
+            raise
+        record(name, "succeeded")
+
+    for stage in stages:
+        run_together(journal.warehouse.spark, *(partial(run, *task) for task in stage.items()))
+
+
+def batch_stages(warehouse: Warehouse, input_dir: str, run_date: date) -> list[Stage]:
+    """Bronze, silver and gold from the full exports. Each layer reads what the last one stored."""
+
+    def build_enriched() -> None:
+        bronze = (warehouse.table(f"bronze.{export}").read() for export in EXPORTS)
+        store_enriched(warehouse, enrich(*bronze, run_date))
+
+    def load(export: str) -> None:
+        load_export(warehouse, export, f"{input_dir}/{INPUT_PLACES[export]}")
+
+    return [
+        {f"bronze.{export}": partial(load, export) for export in EXPORTS},
+        {ENRICHED: build_enriched},
+        {
+            PAYROLL_VIEW: partial(publish_payroll_view, warehouse),
+            HEADCOUNT_VIEW: partial(publish_headcount_view, warehouse),
+        },
+    ]
+
+
+def run_workflow(
+    warehouse: Warehouse, input_dir: str, run_date: date, export_date: date | None = None
+) -> None:
+    """Bring a warehouse up to date from an input folder: all layers, the history and both feeds.
+
+    ``export_date`` is when the first versions of a new history start, by default the run date.
+    """
+
+    def merge_history() -> None:
+        export, updates = warehouse.table("bronze.employees"), warehouse.table(EMPLOYEE_FEED)
+        build_history(warehouse, export.read(), updates.read(), export_date or run_date, run_date)
+
+    def ingest(job: Callable[[Warehouse, str], None], feed: str) -> Callable[[], None]:
+        return partial(job, warehouse, f"{input_dir}/{INPUT_PLACES[feed]}")
+
+    warehouse.create_layers()
+    bronze, silver, gold = batch_stages(warehouse, input_dir, run_date)
+    stages = [
+        {**bronze, EMPLOYEE_FEED: ingest(ingest_employee_updates, "employee_updates")},
+        {**silver, HISTORY: merge_history},
+        {**gold, LIVE_SALARIES: ingest(ingest_salary_updates, "salary_updates")},
+    ]
+    run_stages(stages, Journal(warehouse, run_date))
+
+
+def export_inputs(spark: SparkSession, data_dir: str, names: Iterable[str] = INPUT_PLACES) -> str:
+    """Lay raw Parquet tables out as the workflow's CSV input, in a new scratch folder."""
+    input_dir = scratch_folder(spark)
+
+    def export(name: str) -> None:
+        write_csv(read_raw(spark, data_dir, name), f"{input_dir}/{INPUT_PLACES[name]}")
+
+    run_together(spark, *(partial(export, name) for name in names))
+    return input_dir
+
+
+def workflow_full_run(spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE) -> DataFrame:
+    """The published payroll summary after a full run from CSV files."""
+    warehouse = Warehouse.scratch(spark)
+    run_workflow(warehouse, export_inputs(spark, data_dir), run_date, min(EXPORT_DATE, run_date))
+    return payroll_report(warehouse)

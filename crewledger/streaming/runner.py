@@ -1,0 +1,84 @@
+"""Draining a stream into the warehouse's tables, each batch exactly once."""
+
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from crewledger.sources import files
+from crewledger.sources.keyed import KeyedTable
+from crewledger.sources.versioned import Batch, VersionedTable
+
+# State grows with the staff, so it goes to RocksDB on disk rather than the executors' heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job here emits rows when a watermark passes; the next batch of data evicts old state.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+
+def drain(
+    stream: DataFrame,
+    checkpoint: str,
+    write_batch: Callable[[DataFrame, Batch], None],
+    output_mode: str = "append",
+) -> None:
+    """Hand everything that has arrived to ``write_batch``, and wait until that is done.
+
+    A batch whose progress was not recorded comes again under the same ``Batch``, which tables
+    recognise. The batch is named after the checkpoint, so a fresh checkpoint, whose numbers start
+    over, is not mistaken for a replay.
+    """
+    spark = stream.sparkSession
+    source = files.remember(spark, f"{checkpoint}/source.json", lambda: uuid4().hex)
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .foreachBatch(lambda rows, number: write_batch(rows, Batch(source, number)))
+    )
+    with _defaults(spark, STATE_SETTINGS):
+        query = writer.start()
+    query.awaitTermination()
+
+
+def append_stream(stream: DataFrame, table: VersionedTable, checkpoint: str) -> None:
+    """Drain a stream into an append-only table, which is created even if nothing has arrived."""
+    drain(stream, checkpoint, _unless_applied(table, table.append))
+    if table.latest() is None:
+        table.publish(stream.schema, [])
+
+
+def upsert_stream(aggregates: DataFrame, table: KeyedTable, checkpoint: str) -> None:
+    """Drain a streaming aggregation into a table. Each batch writes only the keys it changed."""
+    drain(aggregates, checkpoint, _unless_applied(table, table.upsert), "update")
+
+
+def _unless_applied(
+    table: VersionedTable | KeyedTable, write: Callable[[DataFrame, Batch], None]
+) -> Callable[[DataFrame, Batch], None]:
+    def write_batch(rows: DataFrame, batch: Batch) -> None:
+        if table.has_applied(batch):
+            # A replayed batch must still be computed, because that is what saves its state.
+            rows.write.format("noop").mode("append").save()
+        else:
+            write(rows, batch)
+
+    return write_batch
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings the user has not chosen. A stream copies them as it starts."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
