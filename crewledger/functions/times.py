@@ -21,6 +21,11 @@ def utc_instant(moment: Column) -> Column:
     return F.timestamp_seconds((moment - zoneless("1970-01-01")).cast("decimal(18,6)"))
 
 
+def utc_clock(instant: Column) -> Column:
+    """What a clock in UTC shows at an instant, as a zoneless timestamp."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), zoneless("1970-01-01"))
+
+
 def whole_seconds(start: Column, end: Column) -> Column:
     """Full seconds from one zoneless timestamp to a later one."""
     return (end - start).cast("bigint")

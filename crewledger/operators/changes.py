@@ -45,18 +45,14 @@ def diff(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     return changed.select(*keys, F.inline(changes)).select(*keys, CHANGE_TYPE, "values.*")
 
 
-def change_sign() -> Column:
-    """1 for a feed row that enters the table and -1 for one that leaves it."""
-    return F.when(F.col(CHANGE_TYPE).isin(INSERT, POSTIMAGE), 1).otherwise(-1)
-
-
 def apply_changes(rows: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The state that follows from one step of a change feed.
 
     An anti join rather than a full join, so the table is not shuffled when the feed is small.
     """
     untouched = rows.join(feed.select(*keys), list(keys), "anti")
-    return untouched.unionByName(feed.where(change_sign() > 0).select(*rows.columns))
+    entering = feed.where(F.col(CHANGE_TYPE).isin(INSERT, POSTIMAGE))
+    return untouched.unionByName(entering.select(*rows.columns))
 
 
 def upsert(rows: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crewledger.operators.changes import align
 from crewledger.operators.rules import enforce
-from crewledger.operators.sequences import Sequences, greatest, least
+from crewledger.operators.sequences import Sequences, earlier, greatest, later, least
 
 CURRENT = "is_current"
 START = "effective_start_date"
@@ -82,16 +82,13 @@ def versions_from_events(events: DataFrame, sequences: Sequences, tracked: str)
     """
     value = F.col(tracked)
     placed = F.struct(*sequences.order, value.alias("value"))
-    compared = sequences.look_back(
-        events, _first=least(placed), _known=greatest(F.when(value.isNotNull(), placed))
-    )
+    last_known = greatest(F.when(value.isNotNull(), placed), earlier)
+    compared = sequences.fold(events, _first=least(placed, earlier), _known=last_known)
     changes = F.col("_first.value").isNotNull() & (value != F.col("_known.value"))
     starts = compared.where(F.col("_first").isNull() | changes).drop("_first", "_known")
-    chained = sequences.look_ahead(
-        starts, _next=least(F.struct(*sequences.order, F.col(START).alias("day")))
-    )
+    next_start = least(F.struct(*sequences.order, F.col(START).alias("day")), later)
     ends = {CURRENT: F.col("_next").isNull(), END: F.col("_next.day")}
-    return chained.withColumns(ends).drop("_next")
+    return sequences.fold(starts, _next=next_start).withColumns(ends).drop("_next")
 
 
 def versions_from_snapshots(present: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:

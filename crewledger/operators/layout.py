@@ -47,14 +47,12 @@ def cluster(
     file_count = max(min_files, ceil(size / target_bytes))
     bits = min(ceil(log2(file_count) / len(columns)) + 3, _MAX_CELL_BITS, 62 // len(columns))
     row_count = rows.count()
-    cells = {
-        f"_cell_{name}": Ranges.estimate(rows, value, 1 << bits, row_count).number_of(value)
-        for name, value in zip(columns, map(F.col, columns))
-    }
-    old_position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    cells = [f"_cell_{name}" for name in columns]
+    placed = rows.withColumn("_spread", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    for cell, value in zip(cells, map(F.col, columns)):
+        placed = Ranges.estimate(rows, value, 1 << bits, row_count).number(placed, value, cell)
     clustered = (
-        rows.withColumns({**cells, "_spread": old_position})
-        .select(*rows.columns, interleave_bits(list(cells), bits).alias("_z"), "_spread")
+        placed.select(*rows.columns, interleave_bits(cells, bits).alias("_z"), "_spread")
         .repartitionByRange(file_count, "_z", "_spread")
         .sortWithinPartitions("_z")
         .select(*rows.columns)

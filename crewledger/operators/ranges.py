@@ -40,13 +40,15 @@ class Ranges:
         picked = (sample[len(sample) * cut // count] for cut in range(1, count) if sample)
         return cls([json.loads(row[0])["value"] for row in picked], values.schema[0].dataType)
 
-    def number_of(self, value: Column) -> Column:
-        """The number of the range a value lies in, from 0, by binary search. Null lies in 0."""
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(self.kind), _FULL_PRECISION)
-        strides = [1 << bit for bit in reversed(range(max(len(self.cuts), 1).bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(cuts, passed + stride - 1) <= value
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+    def number(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add the number, from 0, of the range that a value lies in. Null lies in range 0.
+
+        This is a binary search with one projection per step, which keeps it in generated code.
+        """
+        rows = rows.withColumns({"_searched": value, name: F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            midpoints = F.lit(json.dumps(self.cuts[(1 << bit) - 1 :: 2 << bit]))
+            midpoint = F.get(F.from_json(midpoints, ArrayType(self.kind), _FULL_PRECISION), name)
+            upper_half = F.when(midpoint <= F.col("_searched"), 1).otherwise(0)
+            rows = rows.withColumn(name, 2 * F.col(name) + upper_half)
+        return rows.drop("_searched")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.operators.sequences import Sequences, summed
+from crewledger.operators.sequences import Sequences, earlier, summed, whole
 from crewledger.sources.scratch import materialize
 
 
@@ -24,11 +24,10 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     filled = rows.where(F.col(value).isNotNull())
     counts = materialize(filled.groupBy(*keys, value).agg(F.count("*").alias("copies")))
     copies = F.col("copies")
-    ascending = Sequences.sliced(counts, keys, [value])
-    ranked = ascending.look_back(counts, below=summed(copies))
-    ranked = ascending.look_ahead(ranked, above=summed(copies))
-    group_size = F.col("below") + copies + F.col("above")
-    return ranked.select(*keys, value, "copies", "below", group_size.alias("group_size"))
+    ranked = Sequences.sliced(counts, keys, [value]).fold(
+        counts, below=summed(copies, earlier), group_size=summed(copies, whole)
+    )
+    return ranked.select(*keys, value, "copies", "below", "group_size")
 
 
 def median_of_ranked(value: str) -> Column:

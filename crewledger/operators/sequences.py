@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from crewledger.operators.joins import lookup
 from crewledger.operators.ranges import Ranges
 
 ROWS_PER_SLICE_SETTING = "spark.crewledger.rowsPerSlice"
@@ -21,28 +22,47 @@ MAX_SLICES = 8192
 
 _SLICE = "_slice"
 
+Scope = Callable[[Sequence[str], Sequence[str]], WindowSpec]
+
+
+def earlier(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """The scope of the rows before a row."""
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def later(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """The scope of the rows after a row. Sorted backwards, as a shrinking frame is quadratic."""
+    return earlier(partition, [F.desc(name) for name in order])
+
+
+def whole(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """The scope of all the key's rows."""
+    ordered = Window.partitionBy(*partition).orderBy(*order)
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 class Fold(NamedTuple):
     """An aggregate whose partial results can be aggregated again, and merged two at a time."""
 
     value: Column
+    scope: Scope
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
 
 
-def least(value: Column) -> Fold:
+def least(value: Column, scope: Scope) -> Fold:
     """The smallest non-null value. Lead a struct with the order columns to get the first."""
-    return Fold(value, F.min, F.least)
+    return Fold(value, scope, F.min, F.least)
 
 
-def greatest(value: Column) -> Fold:
+def greatest(value: Column, scope: Scope) -> Fold:
     """The largest non-null value. Lead a struct with the order columns to get the last."""
-    return Fold(value, F.max, F.greatest)
+    return Fold(value, scope, F.max, F.greatest)
 
 
-def summed(value: Column) -> Fold:
+def summed(value: Column, scope: Scope) -> Fold:
     """The sum of the values, 0 if there are none."""
-    return Fold(value, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+    return Fold(value, scope, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
 
 @dataclass(frozen=True)
@@ -55,7 +75,8 @@ class Sequences:
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_number: Column | None = None
+    ranges: Ranges | None = None
+    long_keys: Sequence[int] = ()
 
     @classmethod
     def sliced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
@@ -65,57 +86,47 @@ class Sequences:
         count = min(row_count // int(setting or DEFAULT_ROWS_PER_SLICE), MAX_SLICES)
         if count < 3:
             return cls(keys, order)
-        key_hash = F.xxhash64(*keys)
-        position = F.struct(key_hash.alias("_key"), *order)
-        ranges = Ranges.estimate(rows, position, count, row_count)
+        ranges = Ranges.estimate(rows, _position(keys, order), count, row_count)
         cuts_per_key = Counter(cut["_key"] for cut in ranges.cuts)
-        long_keys = [key for key, cuts in cuts_per_key.items() if cuts > 1]
-        if not long_keys:
-            return cls(keys, order)
-        return cls(keys, order, F.when(key_hash.isin(long_keys), ranges.number_of(position)))
-
-    def look_back(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add a column for each fold, taken over the key's earlier rows."""
-        return self._fold(rows, F.asc, folds)
-
-    def look_ahead(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add a column for each fold, taken over the key's later rows."""
-        return self._fold(rows, F.desc, folds)
-
-    def _fold(
-        self, rows: DataFrame, direction: Callable[[str], Column], folds: dict[str, Fold]
-    ) -> DataFrame:
-        """The slice number stays on the rows, so that a following fold needs no new shuffle."""
-
-        def passed(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-            window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-            return window.rowsBetween(Window.unboundedPreceding, -1)
-
-        if self.slice_number is None:
-            near = passed(self.keys, self.order)
-            far = dict.fromkeys(folds, F.lit(None))
-        else:
-            if _SLICE not in rows.columns:
-                rows = rows.withColumn(_SLICE, self.slice_number)
-            rows = self._with_passed_slices(rows, passed(self.keys, [_SLICE]), folds)
-            near = passed([*self.keys, _SLICE], self.order)
-            far = {name: F.col("_far")[name] for name in folds}
-        folded = {
-            name: fold.merge(fold.aggregate(fold.value).over(near), far[name])
-            for name, fold in folds.items()
-        }
-        return rows.withColumns(folded).drop("_far")
-
-    def _with_passed_slices(
-        self, rows: DataFrame, passed: WindowSpec, folds: dict[str, Fold]
-    ) -> DataFrame:
+        return cls(keys, order, ranges, [key for key, cuts in cuts_per_key.items() if cuts > 1])
+
+    def fold(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add a column for each fold.
+
+        A slice number may stay behind on the rows, so that a further call needs no new shuffle.
+        """
+        partition, far = self.keys, dict.fromkeys(folds, F.lit(None))
+        if self.long_keys:
+            rows = self._with_other_slices(rows, folds)
+            partition, far = [*self.keys, _SLICE], {name: F.col("_far")[name] for name in folds}
+
+        def folded(name: str, fold: Fold) -> Column:
+            near = fold.aggregate(fold.value).over(fold.scope(partition, self.order))
+            if fold.scope is whole:
+                # The summaries of a sliced key already cover the row's own slice.
+                near = F.when(far[name].isNull(), near)
+            return fold.merge(near, far[name])
+
+        return rows.withColumns({name: folded(name, folds[name]) for name in folds}).drop("_far")
+
+    def _with_other_slices(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
+        is_long = F.xxhash64(*self.keys).isin(*self.long_keys)
+        if _SLICE not in rows.columns:
+            position = F.when(is_long, _position(self.keys, self.order))
+            rows = self.ranges.number(rows, position, _SLICE)
         summaries = (
-            rows.where(F.col(_SLICE).isNotNull())
+            rows.where(is_long)
             .groupBy(*self.keys, _SLICE)
             .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
         )
-        far = (fold.aggregate(F.col(name)).over(passed).alias(name) for name, fold in folds.items())
-        place = F.struct(*self.keys, _SLICE)
-        carried = summaries.select(place.alias("_place"), F.struct(*far).alias("_far"))
+        far = (
+            fold.aggregate(F.col(name)).over(fold.scope(self.keys, [_SLICE])).alias(name)
+            for name, fold in folds.items()
+        )
+        carried = summaries.select(*self.keys, _SLICE, F.struct(*far).alias("_far"))
         # One row per slice of a long key: fewer than twice MAX_SLICES, however large the input.
-        return rows.join(F.broadcast(carried), place == F.col("_place"), "left").drop("_place")
+        return lookup(rows, F.broadcast(carried), [*self.keys, _SLICE], nulls_match=True)
+
+
+def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(F.xxhash64(*keys).alias("_key"), *order)

@@ -6,21 +6,21 @@ employee's own records and from their peers' to score high: the first alone is a
 the second alone is somebody who has always been well paid.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import lookup
 from crewledger.operators.ranks import rank_values
+from crewledger.operators.sequences import Sequences, earlier, greatest, later, least
 from crewledger.plans.bronze import EXPORTS
 from crewledger.plans.current_state import settled_employees
-from crewledger.plans.enrichment import dated, with_department
+from crewledger.plans.enrichment import PAY_TERMS, dated, with_department
 from crewledger.sources.raw import read_raws
 from crewledger.sources.scratch import materialize
 
-# A record is compared with the employee's records on this many days before it, and after it.
-NEIGHBOUR_DAYS = 2
-# Peers are the first of these groups that has enough records.
-PEER_GROUPS = (("job_title", "location", "year"), ("year",))
+RECORD_COLUMNS = ("salary_id", "employee_id", *PAY_TERMS)
+# Peers share the year and the post (title and location), or just the year if those are too few.
+PEER_GROUPS = (("post", "year"), ("year",))
 MIN_PEERS = 10
 # The least spread assumed, so that uniform pay does not turn every small step into an outlier.
 MIN_LOG_PAY_SPREAD = 0.1
@@ -29,30 +29,27 @@ MIN_BONUS_SPREAD = 0.05
 NORMAL_IQR = 1.349
 
 
-def _own_levels(records: DataFrame) -> DataFrame:
-    """Per employee and day, the log pay of the neighbouring days' records, at most one a day."""
-    by_day = Window.partitionBy("employee_id").orderBy("effective_date")
-    offsets = [step for step in range(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS + 1) if step]
-    neighbours = F.array_compact(F.array(*(F.lag("level", step).over(by_day) for step in offsets)))
-    return (
-        records.dropna(subset=["employee_id", "effective_date", "log_pay"])
-        .groupBy("employee_id", "effective_date")
-        .agg(F.max_by("log_pay", "salary_id").alias("level"))
-        .select("employee_id", "effective_date", neighbours.alias("neighbours"))
+def _with_neighbours(records: DataFrame) -> DataFrame:
+    """Add the employee's ``previous`` and ``next`` dated record that has a positive amount."""
+    order = ["effective_date", "salary_id"]
+    usable = F.col("effective_date").isNotNull() & F.col("log_pay").isNotNull()
+    record = F.when(usable, F.struct(*order, "log_pay"))
+    return Sequences.sliced(records, ["employee_id"], order).fold(
+        records, previous=greatest(record, earlier), next=least(record, later)
     )
 
 
-def _with_peer_norms(rows: DataFrame, records: DataFrame) -> DataFrame:
+def _with_peers(rows: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``peers``: the quartiles of log pay and bonus in the closest group that is big enough."""
     quartiles = (
-        F.percentile_approx(F.col(name).cast("double"), [0.25, 0.5, 0.75]).alias(name)
+        F.percentile_approx(F.col(name).cast("double"), [0.25, 0.5, 0.75], 200).alias(name)
         for name in ("log_pay", "bonus_pct")
     )
     norm = F.when(F.count("log_pay") >= MIN_PEERS, F.struct(*quartiles))
     rows = rows.withColumn("peers", F.lit(None))
     for group in PEER_GROUPS:
         norms = records.groupBy(*group).agg(norm.alias("norm")).dropna(subset="norm")
-        rows = lookup(rows, norms, group, nulls_match=True)
+        rows = lookup(rows, materialize(norms), group, nulls_match=True)
         rows = rows.withColumn("peers", F.coalesce("peers", "norm")).drop("norm")
     return rows
 
@@ -63,23 +60,20 @@ def _from_peers(value: Column, name: str, least_spread: float) -> Column:
 
 
 def score_records(employees: DataFrame, salaries: DataFrame, departments: DataFrame) -> DataFrame:
-    """Every distinct salary record with its scores and the main ``reason`` for them."""
+    """Every distinct salary record with its scores, and the ``reason`` that weighs most."""
     staff = with_department(settled_employees(employees), departments)
-    records = lookup(
-        dated(salaries.drop("currency").distinct()),
-        staff.select("employee_id", "job_title", "location"),
-        ["employee_id"],
-    )
+    posts = staff.select("employee_id", F.xxhash64("job_title", "location").alias("post"))
+    records = lookup(dated(salaries).select(*RECORD_COLUMNS).distinct(), posts, ["employee_id"])
     records = materialize(
         records.withColumns({"year": F.year("effective_date"), "log_pay": F.log("base_salary")})
     )
     # A missing, zero or negative amount is scored as if it were one cent.
     log_pay = F.coalesce("log_pay", F.log(F.lit(0.01)))
-    distances = F.array_sort(F.transform("neighbours", lambda level: F.abs(log_pay - level)))
-    # The lower median: one wrong neighbour does not make a right record look odd.
-    from_own = F.get(distances, F.floor((F.array_size("neighbours") - 1) / 2).cast("int"))
+    # The nearer neighbour counts, so that one wrong record does not discredit those beside it.
+    from_own = F.least(*(F.abs(log_pay - F.col(side)["log_pay"]) for side in ("previous", "next")))
+    has_place = F.col("employee_id").isNotNull() & F.col("effective_date").isNotNull()
     scores = {
-        "own_score": from_own / MIN_LOG_PAY_SPREAD,
+        "own_score": F.when(has_place, from_own / MIN_LOG_PAY_SPREAD),
         "peer_score": _from_peers(log_pay, "log_pay", MIN_LOG_PAY_SPREAD),
         "bonus_score": _from_peers(F.col("bonus_pct"), "bonus_pct", MIN_BONUS_SPREAD),
     }
@@ -90,12 +84,11 @@ def score_records(employees: DataFrame, salaries: DataFrame, departments: DataFr
         .when(bonus > pay_score, "bonus_pct")
         .otherwise("base_salary")
     )
-    compared = lookup(records, _own_levels(records), ["employee_id", "effective_date"])
     return (
-        _with_peer_norms(compared, records)
+        _with_peers(_with_neighbours(records), records)
         .withColumns(scores)
         .select(
-            *salaries.drop("currency").columns,
+            *RECORD_COLUMNS,
             F.round(F.exp(F.col("peers.log_pay")[1]), 2).alias("peer_median"),
             *scores,
             F.round(F.greatest(pay_score, bonus), 3).alias("anomaly_score"),

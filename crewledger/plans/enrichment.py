@@ -60,12 +60,6 @@ def enrich(
     return with_department(with_pay(staff, salaries), departments)
 
 
-def store_enriched(warehouse: Warehouse, enriched: DataFrame) -> None:
-    """Replace ``silver.employees_enriched``."""
-    warehouse.table(ENRICHED).overwrite(enriched)
-    warehouse.register(ENRICHED)
-
-
 def find_gaps(employees: DataFrame, salaries: DataFrame, departments: DataFrame) -> DataFrame:
     """The employee rows that enrichment drops or cannot complete, with the first cause of it."""
     pay = current_pay(salaries).select("employee_id", PAY, F.lit(True).alias("paid"))
@@ -93,7 +87,7 @@ def silver_employees_enriched(
 ) -> DataFrame:
     """The stored table of employees with tenure, latest salary, compensation and department."""
     warehouse = Warehouse.scratch(spark)
-    store_enriched(warehouse, enrich(*read_raws(spark, data_dir, *EXPORTS), run_date))
+    warehouse.store(ENRICHED, enrich(*read_raws(spark, data_dir, *EXPORTS), run_date))
     return warehouse.table(ENRICHED).read()
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.pay import budget_status, mean_in_cents
+from crewledger.operators.joins import lookup
 from crewledger.plans.bronze import EXPORTS
 from crewledger.plans.defaults import EXPORT_DATE
-from crewledger.plans.enrichment import ENRICHED, PAY, enrich, store_enriched
+from crewledger.plans.enrichment import ENRICHED, PAY, enrich
 from crewledger.schemas import DEPARTMENTS, TOTAL
 from crewledger.sources.raw import raw_path, read_raws
 from crewledger.sources.warehouse import Warehouse
@@ -32,15 +33,15 @@ _HEADCOUNT_QUERY = """
 """
 
 
-def publish_payroll_view(warehouse: Warehouse) -> None:
+def publish_payroll_view(warehouse: Warehouse, enriched: str = ENRICHED) -> None:
     """Create or replace ``gold.dept_payroll_summary``, which follows the silver table."""
-    warehouse.create_view(PAYROLL_VIEW, _PAYROLL_QUERY, enriched=ENRICHED)
+    warehouse.create_view(PAYROLL_VIEW, _PAYROLL_QUERY, enriched=enriched)
 
 
-def publish_headcount_view(warehouse: Warehouse) -> None:
+def publish_headcount_view(warehouse: Warehouse, enriched: str = ENRICHED) -> None:
     """Create or replace ``gold.headcount_vs_budget``, which lists unstaffed departments too."""
     warehouse.create_view(
-        HEADCOUNT_VIEW, _HEADCOUNT_QUERY, enriched=ENRICHED, departments="bronze.departments"
+        HEADCOUNT_VIEW, _HEADCOUNT_QUERY, enriched=enriched, departments="bronze.departments"
     )
 
 
@@ -56,23 +57,28 @@ def budget_report(warehouse: Warehouse) -> DataFrame:
     return labelled.orderBy(excess.desc_nulls_last())
 
 
-def _warehouse_with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    store_enriched(warehouse, enrich(*read_raws(spark, data_dir, *EXPORTS), EXPORT_DATE))
-    return warehouse
-
-
 def gold_dept_payroll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headcount, total payroll and average compensation by department name and location."""
-    warehouse = _warehouse_with_silver(spark, data_dir)
-    publish_payroll_view(warehouse)
+    """Headcount, total payroll and average compensation by department name and location.
+
+    Run on its own like this, it stores only those columns of the enriched rows that the view reads.
+    """
+    enriched = enrich(*read_raws(spark, data_dir, *EXPORTS), EXPORT_DATE)
+    warehouse = Warehouse.scratch(spark)
+    warehouse.store("silver.employee_pay", enriched.select("department_name", "location", PAY))
+    publish_payroll_view(warehouse, "silver.employee_pay")
     return payroll_report(warehouse)
 
 
 def gold_headcount_vs_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every department's paid headcount against its approved posts."""
-    warehouse = _warehouse_with_silver(spark, data_dir)
+    """Every department's paid headcount against its approved posts.
+
+    Run on its own like this, it need not find the latest salaries: having any is what counts.
+    """
+    employees, salaries = read_raws(spark, data_dir, "employees", "salaries")
+    paid = lookup(employees, salaries.select("employee_id").distinct(), ["employee_id"], "semi")
+    warehouse = Warehouse.scratch(spark)
+    warehouse.store("silver.paid_employees", paid.select("employee_id", "department_id"))
     departments = raw_path(data_dir, "departments")
     warehouse.register_files("bronze.departments", departments, DEPARTMENTS.names)
-    publish_headcount_view(warehouse)
+    publish_headcount_view(warehouse, "silver.paid_employees")
     return budget_report(warehouse)

@@ -24,6 +24,7 @@ HOLD_OUT_EVERY = 5
 MIN_TRAIT_SHARE = 0.001
 MAX_TRAITS = 1000
 LONGEST_CAREER_YEARS = 50
+SERVICE_FEATURES = ("decades", "log_years", "undated")
 
 FORECAST_MONTHS = Months(date(2023, 7, 1), 6)
 DRIFT_YEARS = 2
@@ -40,7 +41,8 @@ def with_traits(staff: DataFrame, on: date) -> DataFrame:
         for name in ("employment_type", "location")
     )
     years = F.datediff(F.lit(on), read_date("hire_date")) / DAYS_PER_YEAR
-    served = F.least(F.greatest(years, F.lit(0.0)), F.lit(LONGEST_CAREER_YEARS))
+    to_the_quarter = F.round(4 * years) / 4
+    served = F.least(F.greatest(to_the_quarter, F.lit(0.0)), F.lit(LONGEST_CAREER_YEARS))
     return staff.withColumns(
         {
             "held_out": F.col("employee_id") % HOLD_OUT_EVERY == 0,
@@ -71,12 +73,17 @@ def fit_and_score(staff: DataFrame, label: Column, family: str, penalty: float)
             minDF=MIN_TRAIT_SHARE,
             vocabSize=MAX_TRAITS,
         ),
-        VectorAssembler(
-            inputCols=["trait_flags", "decades", "log_years", "undated"], outputCol="features"
-        ),
-        GeneralizedLinearRegression(family=family, regParam=penalty / size, tol=1e-4),
+        VectorAssembler(inputCols=["trait_flags", *SERVICE_FEATURES], outputCol="features"),
     ]
-    return Pipeline(stages=stages).fit(training).transform(staff)
+    encoder = Pipeline(stages=stages).fit(training)
+    # Equal rows are fitted as one weighted row, so the solver's passes do not grow with the staff.
+    cells = training.groupBy("traits", *SERVICE_FEATURES).agg(
+        F.avg("label").alias("label"), F.count("*").alias("weight")
+    )
+    regression = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=penalty / size, tol=1e-4
+    )
+    return regression.fit(materialize(encoder.transform(cells))).transform(encoder.transform(staff))
 
 
 def expected_pay(

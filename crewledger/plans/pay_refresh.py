@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.pay import compensation, total
 from crewledger.functions.text import read_date, read_number
 from crewledger.functions.times import zoneless
-from crewledger.operators.changes import CHANGE_TYPE, change_sign, diff
+from crewledger.operators.changes import diff
 from crewledger.operators.joins import lookup
 from crewledger.operators.keys import latest_per_key
 from crewledger.parallel import run_together
@@ -36,9 +36,8 @@ def typed_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def refreshed_pay(pay: DataFrame, updates: DataFrame) -> DataFrame:
-    """Current pay once typed updates compete with it. On the same day, the last to arrive wins."""
-    contenders = pay.drop(PAY).unionByName(updates, allowMissingColumns=True)
+def best_terms(contenders: DataFrame) -> DataFrame:
+    """Each employee's newest terms and their compensation. On one day, the last to arrive wins."""
     winners = latest_per_key(contenders, ["employee_id"], ["effective_date", *ARRIVAL_ORDER])
     return winners.select("employee_id", *PAY_TERMS, compensation().alias(PAY))
 
@@ -60,7 +59,8 @@ class PayrollTotals:
             lambda: self.posts.overwrite(posts),
             lambda: self.pay.create_if_missing(current_pay(salaries)),
         )
-        self._store_totals(self._effects(self.pay.read().withColumn("sign", F.lit(1))), None)
+        everyone = self.pay.read().withColumns({"newly_paid": F.lit(1), "gain": F.zeroifnull(PAY)})
+        self._store_totals(self._effects(everyone), None)
 
     def refresh(self, updates: DataFrame, period_start: date) -> None:
         """Apply the salary updates of a period, once. Updates without a readable date are ignored.
@@ -72,24 +72,33 @@ class PayrollTotals:
         if self.pay.has_applied(batch):
             return
         updates = typed_updates(updates).where(F.col("effective_date").isNotNull())
-        before = self.pay.read(matching=updates.select("employee_id"))
-        changes = diff(before, refreshed_pay(before, updates), ["employee_id"])
-        changes = materialize(changes.withColumn("sign", change_sign()).drop(CHANGE_TYPE))
+        offered = best_terms(updates)
+        held = self.pay.read(matching=updates.select("employee_id"))
+        held = held.select("employee_id", F.struct("effective_date", PAY).alias("held"))
+        outdated = F.col("held.effective_date") > F.col("effective_date")
+        changes = materialize(
+            offered.join(held, "employee_id", "left")
+            .where(~outdated.eqNullSafe(True))
+            .select(
+                *offered.columns,
+                F.col("held").isNull().cast("int").alias("newly_paid"),
+                (F.zeroifnull(PAY) - F.zeroifnull(f"held.{PAY}")).alias("gain"),
+            )
+        )
         standing = self.totals.read().drop("period_start")
         self._store_totals(standing.unionByName(self._effects(changes)), period_start, batch)
-        self.pay.upsert(changes.where(F.col("sign") > 0).drop("sign"), batch)
+        self.pay.upsert(changes.select(*offered.columns), batch)
 
     def history(self) -> DataFrame:
         """The totals as they stood after each refresh."""
         states = (self.totals.read(version.number) for version in self.totals.history())
         return reduce(DataFrame.unionByName, states).where(F.col("period_start").isNotNull())
 
-    def _effects(self, signed_pay: DataFrame) -> DataFrame:
-        heads = F.col("sign") * F.col("count")
-        return lookup(self.posts.read(), signed_pay, ["employee_id"], "inner").select(
+    def _effects(self, changes: DataFrame) -> DataFrame:
+        return lookup(self.posts.read(), changes, ["employee_id"], "inner").select(
             "department_id",
-            heads.alias("employee_count"),
-            (heads * F.zeroifnull(PAY)).alias("total_payroll"),
+            (F.col("count") * F.col("newly_paid")).alias("employee_count"),
+            (F.col("count") * F.col("gain")).alias("total_payroll"),
         )
 
     def _store_totals(
@@ -113,7 +122,8 @@ def enriched_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     table, feed = warehouse.table(ENRICHED_PAY), warehouse.table(ENRICHED_PAY_CHANGES)
     table.overwrite(current_pay(salaries).join(staff, "employee_id", "semi"))
     before = table.read()
-    table.overwrite(refreshed_pay(before, typed_updates(updates)).join(staff, "employee_id", "semi"))
+    contenders = before.drop(PAY).unionByName(typed_updates(updates), allowMissingColumns=True)
+    table.overwrite(best_terms(contenders).join(staff, "employee_id", "semi"))
     feed.append(diff(before, table.read(), ["employee_id"]))
     return feed.read()
 
@@ -127,6 +137,8 @@ def payroll_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     payroll.start(employees, salaries)
     landed = F.col("landed_at")
     quarter = F.trunc(landed.cast("date"), "quarter")
-    for start, end in sorted(updates.select(quarter, F.add_months(quarter, 3)).distinct().collect()):
-        payroll.refresh(updates.where((landed >= zoneless(start)) & (landed < zoneless(end))), start)
+    quarters = updates.select(quarter, F.add_months(quarter, 3)).distinct().collect()
+    for start, end in sorted(quarters):
+        within = (landed >= zoneless(start)) & (landed < zoneless(end))
+        payroll.refresh(updates.where(within), start)
     return payroll.history().withColumnRenamed("period_start", "quarter_start")

@@ -12,7 +12,7 @@ from crewledger.operators.keys import key_statistics
 from crewledger.operators.rules import broken_rules, enforce
 from crewledger.plans.bronze import EXPORTS, employee_rules, quarantine_of
 from crewledger.plans.defaults import EXPORT_DATE
-from crewledger.plans.enrichment import ENRICHED, enrich, store_enriched
+from crewledger.plans.enrichment import ENRICHED, enrich
 from crewledger.schemas import RAW_TABLES, SALARY_COLUMNS
 from crewledger.sources.raw import raw_path, read_raw, read_raws
 from crewledger.sources.routing import Route, write_split
@@ -146,7 +146,7 @@ def layer_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     for name, raw in _RAW_CONTENT.items():
         warehouse.register_files(name, raw_path(data_dir, raw), RAW_TABLES[raw].names)
-    store_enriched(warehouse, enrich(*read_raws(spark, data_dir, *EXPORTS), EXPORT_DATE))
+    warehouse.store(ENRICHED, enrich(*read_raws(spark, data_dir, *EXPORTS), EXPORT_DATE))
     return audit_keys(warehouse)
 
 

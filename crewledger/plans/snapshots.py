@@ -100,10 +100,10 @@ def store_changes(feed: VersionedTable, changes: DataFrame) -> None:
 
 
 def read_changes(feed: VersionedTable, first: int, last: int) -> DataFrame:
-    """The changes of a range of versions, both ends included. No other file is opened."""
+    """The changes of a range of versions, both ends included, read from their folders alone."""
     stored = feed.version()
-    folders = [folder for number in range(first, last + 1) for folder in stored.part(str(number))]
-    return feed.read_folders(folders, stored.schema)
+    changes = feed.read_folders(stored.may_hold(*map(str, range(first, last + 1))), stored.schema)
+    return changes.where(F.col(COMMIT_VERSION).between(first, last))
 
 
 @dataclass(frozen=True)

@@ -57,11 +57,13 @@ def merge_into_history(
     stored = table.version()
     if stored.dated and on < stored.dated:
         raise ValueError(f"cannot merge on {on} into a history last changed on {stored.dated}")
-    current_folders = stored.part("true")
-    current = table.read_folders(current_folders, stored.schema)
+    folders, is_current = stored.may_hold("true"), F.col(CURRENT)
+    found = table.read_folders(folders, stored.schema)
+    current = found.where(is_current)
     merged = merge_versions(current, last_updates(updates), "employee_id", tracking, on)
-    parts = table.stage_parts(merged, F.col(CURRENT))
-    table.publish(merged.schema, list(parts.values()), replacing=current_folders, dated=on)
+    # Closed versions lie among the current ones only after a compaction or clustering.
+    parts = table.stage_parts(merged.unionByName(found.where(~is_current)), is_current)
+    table.publish(merged.schema, list(parts.values()), replacing=folders, dated=on)
 
 
 def build_history(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger.parallel import run_together
 from crewledger.plans.bronze import EXPORTS, load_export
 from crewledger.plans.defaults import EXPORT_DATE, MERGE_DATE
-from crewledger.plans.enrichment import ENRICHED, enrich, store_enriched
+from crewledger.plans.enrichment import ENRICHED, enrich
 from crewledger.plans.gold import (
     HEADCOUNT_VIEW,
     PAYROLL_VIEW,
@@ -105,7 +105,7 @@ def batch_stages(warehouse: Warehouse, input_dir: str, run_date: date) -> list[S
 
     def build_enriched() -> None:
         bronze = (warehouse.table(f"bronze.{export}").read() for export in EXPORTS)
-        store_enriched(warehouse, enrich(*bronze, run_date))
+        warehouse.store(ENRICHED, enrich(*bronze, run_date))
 
     def load(export: str) -> None:
         load_export(warehouse, export, f"{input_dir}/{INPUT_PLACES[export]}")

@@ -3,11 +3,10 @@
 The one loss is that CSV cannot tell empty text from null.
 """
 
-from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from crewledger.sources import files
 
@@ -35,46 +34,56 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
-def infer_csv_schema(spark: SparkSession, path: str, *, multiline: bool = True) -> StructType:
-    """Column names from the header and types from a pass over all values."""
-    return spark.read.options(**_DIALECT, multiLine=multiline, inferSchema=True).csv(path).schema
+def csv_schema(
+    spark: SparkSession, path: str, declared: StructType | None = None, *, multiline: bool = True
+) -> StructType:
+    """The columns that the header names, in its order.
+
+    They take their declared types, and text if they have none, at the cost of reading one line.
+    Without any declaration, the types are inferred by a pass over all values.
+    """
+    reader = spark.read.options(**_DIALECT, multiLine=multiline, inferSchema=declared is None)
+    found = reader.csv(path).schema
+    if declared is None:
+        return found
+    types = {field.name: field.dataType for field in declared}
+    return StructType([StructField(name, types.get(name, StringType())) for name in found.names])
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, *, multiline: bool = True
+    spark: SparkSession, path: str, declared: StructType | None = None, *, multiline: bool = True
 ) -> DataFrame:
-    """A CSV file or folder, with inferred types unless a schema is given.
+    """A CSV file, or a folder of files with the same header, typed as ``csv_schema`` says.
 
-    A header or value that does not fit the schema fails the read instead of turning into nulls.
+    A missing column or a value that does not fit its type is an error, never a silent null.
     Spark cannot split a file whose values may hold line breaks, so read an export that comes as
     one huge file with ``multiline=False``.
     """
-    schema = schema or infer_csv_schema(spark, path, multiline=multiline)
+    schema = csv_schema(spark, path, declared, multiline=multiline)
+    if missing := [field.name for field in declared or () if field.name not in schema.names]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=multiline)
     return reader.options(enforceSchema=False, mode="FAILFAST").csv(path)
 
 
-def saved_schema(spark: SparkSession, folder: str, decide: Callable[[], StructType]) -> StructType:
-    """The schema that the first run decided on and saved in the folder."""
-    saved = files.remember(spark, f"{folder}/schema.json", lambda: decide().jsonValue())
-    return StructType.fromJson(saved)
-
-
 def stream_csv(
     spark: SparkSession,
     folder: str,
     checkpoint: str,
-    schema: StructType | None = None,
+    declared: StructType | None = None,
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The CSV files of a landing folder as a stream, each file read once.
 
-    The schema, declared or else inferred, is kept beside the checkpoint so that every restart
-    reads the same columns. A value that does not fit its type becomes null, since failing on it
-    would block all later files.
+    The schema of the first files to land is kept beside the checkpoint, so every restart reads
+    the same columns and a file with another header is an error. A value that does not fit its
+    type becomes null, since failing on it would hold up all later files.
     """
-    schema = saved_schema(spark, checkpoint, lambda: schema or infer_csv_schema(spark, folder))
+    path, schema = f"{checkpoint}/schema.json", declared
+    if declared is None or files.exists(spark, path) or not files.is_empty(spark, folder):
+        saved = files.remember(spark, path, lambda: csv_schema(spark, folder, declared).jsonValue())
+        schema = StructType.fromJson(saved)
     reader = spark.readStream.schema(schema).options(**_DIALECT, multiLine=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

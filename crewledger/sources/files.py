@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    """Whether an existing folder holds nothing."""
+    system, location = _resolve(spark, folder)
+    return len(system.listStatus(location)) == 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones aside; none if the folder is missing."""
     system, location = _resolve(spark, folder)

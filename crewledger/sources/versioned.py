@@ -39,9 +39,9 @@ class Version:
     batches: dict[str, int]
     dated: date | None
 
-    def part(self, value: str) -> list[str]:
-        """The folders that ``stage_parts`` wrote for one value."""
-        return [folder for folder in self.folders if folder.endswith(f"/{_PART}={value}")]
+    def may_hold(self, *values: str) -> list[str]:
+        """All folders but those that ``stage_parts`` wrote for some other value."""
+        return [name for name in self.folders if name.partition("=")[2] in ("", *values)]
 
 
 @dataclass(frozen=True)
@@ -133,7 +133,7 @@ class VersionedTable:
         kept = [folder for folder in latest.folders if folder not in replaced]
         if not overwrite:
             _require_same_columns(schema, latest.schema)
-            schema = latest.schema
+            schema, dated = latest.schema, dated or latest.dated
         content = {
             "schema": schema.jsonValue(),
             "folders": [*kept, *staged],

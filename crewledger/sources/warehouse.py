@@ -25,8 +25,12 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark))
+        """An empty warehouse that lasts as long as the application.
+
+        In a metastore that other applications share, it keeps off the real layers' names.
+        """
+        private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        return cls(spark, scratch_folder(spark), "" if private else "scratch_")
 
     def table(self, name: str) -> VersionedTable:
         """The stored table of that name, which need not exist yet."""
@@ -44,6 +48,11 @@ class Warehouse:
                 folder=files.qualified(self.spark, f"{self.root}/{layer}"),
             )
 
+    def store(self, name: str, rows: DataFrame) -> None:
+        """Replace a table's rows and point its catalog name at them."""
+        self.table(name).overwrite(rows)
+        self.register(name)
+
     def register(self, name: str) -> None:
         """Point a table's catalog name at its newest version."""
         table = self.table(name)

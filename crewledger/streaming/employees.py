@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.pay import budget_columns
 from crewledger.operators.history import CURRENT, END, START, open_versions, versions_from_events
 from crewledger.operators.keys import latest_per_key
-from crewledger.operators.sequences import Sequences, summed
+from crewledger.operators.sequences import Sequences, earlier, summed
 from crewledger.plans.current_state import settled_employees
 from crewledger.plans.defaults import EXPORT_DATE
 from crewledger.schemas import ARRIVAL_ORDER, EMPLOYEE_COLUMNS
@@ -51,11 +51,10 @@ class LiveHistory:
         current = self.versions.read(matching=events.select("employee_id")).where(CURRENT)
         chain = events.unionByName(current.drop(CURRENT, END), allowMissingColumns=True)
         step = F.coalesce("version_no", F.lit(1))
-        numbered = by_arrival.look_back(
-            versions_from_events(chain, by_arrival, "job_title"), earlier=summed(step)
-        )
+        versions = versions_from_events(chain, by_arrival, "job_title")
+        numbered = by_arrival.fold(versions, preceding=summed(step, earlier))
         changed = numbered.where(F.col("version_no").isNull() | ~F.col(CURRENT))
-        changed = changed.withColumn("version_no", F.col("earlier") + step)
+        changed = changed.withColumn("version_no", F.col("preceding") + step)
         self.versions.upsert(changed.select(*current.columns), batch)
 
 

@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crewledger.functions.text import empty_to_null, read_integer, read_number, read_time
-from crewledger.functions.times import zoneless
+from crewledger.functions.times import utc_clock, zoneless
 from crewledger.operators.layout import compact, with_data_file
 from crewledger.plans.bronze import quarantine_of, with_lineage
 from crewledger.plans.intake import Readers, typed_lines, unreadable
@@ -37,45 +38,51 @@ SALARY_READERS: Readers = {
 }
 
 
+def _feed_stream(
+    warehouse: Warehouse, name: str, folder: str, declared: StructType, files_per_batch: int | None
+) -> DataFrame:
+    """A landing folder's rows in a feed's columns, with lineage.
+
+    Files need not carry the receipt columns. The delivery is then the file, which landed when it
+    was last modified, and rows have no ``arrival_id``.
+    """
+    checkpoint = warehouse.checkpoint(name)
+    rows = stream_csv(warehouse.spark, folder, checkpoint, declared, files_per_batch=files_per_batch)
+    receipt = {
+        "arrival_id": F.lit(None).cast("bigint"),
+        "source_file": F.col("_metadata.file_name"),
+        "landed_at": utc_clock(F.col("_metadata.file_modification_time")),
+    }
+    lacking = {column: value for column, value in receipt.items() if column not in rows.columns}
+    complete = rows.withColumns(lacking).select(*declared.names)
+    return with_lineage(complete, F.col("_metadata.file_path"))
+
+
+def _append_and_register(warehouse: Warehouse, name: str, stream: DataFrame) -> None:
+    append_stream(stream, warehouse.table(name), warehouse.checkpoint(name))
+    warehouse.register(name)
+
+
 def ingest_employee_updates(
     warehouse: Warehouse, folder: str, files_per_batch: int | None = None
 ) -> None:
     """Append the folder's new CSV files to ``bronze.employees_updates``, with their lineage."""
-    checkpoint = warehouse.checkpoint(EMPLOYEE_FEED)
-    updates = stream_csv(
-        warehouse.spark, folder, checkpoint, EMPLOYEE_UPDATES, files_per_batch=files_per_batch
-    )
-    traced = with_lineage(updates, F.col("_metadata.file_path"))
-    _append_and_register(warehouse, EMPLOYEE_FEED, traced)
-
-
-def live_salary_stream(
-    warehouse: Warehouse, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The folder's salary CSV files as a typed stream.
-
-    The watermark is declared for stateful consumers of this stream. Appending keeps no state, so
-    it drops nothing, however late.
-    """
-    checkpoint = warehouse.checkpoint(LIVE_SALARIES)
-    updates = stream_csv(
-        warehouse.spark, folder, checkpoint, SALARY_UPDATES, files_per_batch=files_per_batch
-    )
-    typed = with_typed_salary(updates.select("arrival_id", *SALARY_COLUMNS))
-    return typed.withWatermark("effective_date", f"{ALLOWED_LATENESS_HOURS} hours")
+    updates = _feed_stream(warehouse, EMPLOYEE_FEED, folder, EMPLOYEE_UPDATES, files_per_batch)
+    _append_and_register(warehouse, EMPLOYEE_FEED, updates)
 
 
 def ingest_salary_updates(
     warehouse: Warehouse, folder: str, files_per_batch: int | None = None
 ) -> None:
-    """Append the folder's new CSV files to ``gold.live_salary_updates``."""
-    updates = live_salary_stream(warehouse, folder, files_per_batch)
-    _append_and_register(warehouse, LIVE_SALARIES, updates)
+    """Append the folder's new CSV files, typed, to ``gold.live_salary_updates``.
 
-
-def _append_and_register(warehouse: Warehouse, name: str, stream: DataFrame) -> None:
-    append_stream(stream, warehouse.table(name), warehouse.checkpoint(name))
-    warehouse.register(name)
+    The watermark shows in the stream's progress reports how far event time has come. Appending
+    keeps no state, so it drops nothing, however late; ``route_late_updates`` enforces it.
+    """
+    updates = _feed_stream(warehouse, LIVE_SALARIES, folder, SALARY_UPDATES, files_per_batch)
+    typed = with_typed_salary(updates.select("arrival_id", *SALARY_COLUMNS))
+    watermarked = typed.withWatermark("effective_date", f"{ALLOWED_LATENESS_HOURS} hours")
+    _append_and_register(warehouse, LIVE_SALARIES, watermarked)
 
 
 def _rescued() -> Column:

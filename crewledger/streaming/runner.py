@@ -16,6 +16,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job here emits rows when a watermark passes; the next batch of data evicts old state.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -43,7 +45,10 @@ def drain(
     )
     with _defaults(spark, STATE_SETTINGS):
         query = writer.start()
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def append_stream(stream: DataFrame, table: VersionedTable, checkpoint: str) -> None:

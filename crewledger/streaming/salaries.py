@@ -16,7 +16,7 @@ from crewledger.functions.pay import compensation, currency_code, total
 from crewledger.functions.text import read_date, read_number, read_time
 from crewledger.operators.joins import lookup
 from crewledger.operators.keys import earliest_per_key, latest_per_key
-from crewledger.operators.sequences import Sequences, greatest
+from crewledger.operators.sequences import Sequences, earlier, greatest
 from crewledger.plans.current_state import settled_employees
 from crewledger.plans.enrichment import PAY, with_department
 from crewledger.plans.quality import with_typed_salary
@@ -187,7 +187,8 @@ def alert_on_pay_jumps(updates: DataFrame, warehouse: Warehouse, factor: int = J
         chain = rows
         if last_seen.table.latest():
             chain = rows.unionByName(last_seen.read(matching=rows.select("employee_id")))
-        compared = by_arrival.look_back(chain, previous=greatest(F.struct(*ARRIVAL_ORDER, amount)))
+        payment = F.struct(*ARRIVAL_ORDER, amount)
+        compared = by_arrival.fold(chain, previous=greatest(payment, earlier))
         jumps = compared.where(direction.isNotNull()).select(
             "arrival_id",
             "employee_id",
