@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import lookup
-from crewledger.sources.scratch import materialize
+from crewledger.sources.scratch import materialize, materialize_by
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Each ``node`` linked to another, with the smallest node of its ``component``."""
     ends = F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
-    edges = materialize(edges.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+    edges = materialize(edges.where(F.col(one_end) != F.col(other_end)).select(*ends))
+    moved = {"true"}
+    # Once a pass moves no edge, every component is a star around its smallest node.
+    while "true" in moved:
+        edges, moved = materialize_by(_small_star(_large_star(edges)), "moved")
     centres = edges.select("low", "low").distinct()
     return edges.select("high", "low").union(centres).toDF("node", "component")
 
@@ -29,18 +31,17 @@ def _lowest_neighbours(edges: DataFrame, key: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to its lowest one."""
     onward = lookup(edges, _lowest_neighbours(edges, "low"), ["low"])
-    return onward.select("high", F.coalesce("lowest", "low").alias("low"))
+    return onward.select(
+        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node keeps its lowest neighbour, and hands it the other smaller ones."""
-    onward = lookup(edges, _lowest_neighbours(edges, "high"), ["high"], "inner")
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return onward.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("edges"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("edges") > 1)).isEmpty()
+    handed = F.col("low") != F.col("lowest")
+    high = F.when(handed, F.col("low")).otherwise(F.col("high"))
+    return (
+        lookup(edges, _lowest_neighbours(edges, "high"), ["high"], "inner")
+        .groupBy(high.alias("high"), F.col("lowest").alias("low"))
+        .agg(F.bool_or(handed | F.col("moved")).alias("moved"))
+    )

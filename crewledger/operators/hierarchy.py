@@ -1,17 +1,19 @@
-"""Walking parent links of any depth, loops included, by pointer doubling.
+"""Walking parent links of any depth, loops included, by pointer jumping.
 
-``links`` has one row per ``node``; its ``parent`` is another node, or null for a root. Each pass
-lets every node jump to where its target had jumped, which doubles the distance covered, so a
-chain of a thousand takes ten passes. Only nodes with children take part; the leaves, which are
-most nodes, are attached by one join at the end. Every pass is written to shared storage, so plans
-stay short and a lost executor costs one pass at most.
+``links`` has one row per ``node``; its ``parent`` is another node, or null for a root. In each
+pass every node jumps three times to where its target had got to, which quadruples the distance
+covered, so a chain of a thousand takes five passes. Only nodes with children take part; the
+leaves, which are most nodes, are attached by one join at the end. Every pass is written to shared
+storage, so plans stay short and a lost executor costs one pass at most.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import lookup
-from crewledger.sources.scratch import materialize
+from crewledger.sources.scratch import materialize, materialize_by
+
+JUMPS_PER_PASS = 3
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -31,24 +33,10 @@ def find_loops(links: DataFrame) -> DataFrame:
     ``loop`` is the smallest node of the loop they run into, and ``on_loop`` whether they are part
     of it.
     """
-    _, walkers = _climb(links)
-    walkers = walkers.withColumn("loop", F.lit(None))
-    # Two successive stretches of a walk share their smallest node only once the walk has gone
-    # all the way around a loop. By then every target lies on a loop, and all such nodes are hit.
-    while True:
-        walkers = materialize(
-            _with_above(walkers, "target", walkers.select("node", "target", "least")).select(
-                "node",
-                "above.target",
-                F.least("least", "above.least").alias("least"),
-                F.col("above.least").alias("loop"),
-                F.col("above.least").eqNullSafe(F.col("loop")).alias("repeated"),
-            )
-        )
-        if walkers.where(~F.col("repeated")).isEmpty():
-            break
-    members = walkers.select(F.col("target").alias("node"), F.lit(True).alias("member")).distinct()
-    looping = _with_above(links, "parent", walkers).select("node", "parent", "above.loop")
+    _, circling = _climb(links)
+    # All have come equally far and now stand on a loop, so each node of a loop is a target.
+    members = circling.select(F.col("target").alias("node"), F.lit(True).alias("member")).distinct()
+    looping = _with_above(links, "parent", circling).select("node", "parent", "above.loop")
     return looping.join(members, "node", "left").select(
         "node", "parent", "loop", F.col("member").isNotNull().alias("on_loop")
     )
@@ -60,23 +48,27 @@ def ancestors(links: DataFrame) -> DataFrame:
     A walk is held as one array. A walk of n steps means n * (n + 1) / 2 result rows at least, so
     arrays stay tiny next to the result.
     """
-    walks = _inner_links(links).select(
-        "node",
-        F.array_distinct(F.array_compact(F.array("node", "parent"))).alias("walk"),
-        (F.col("parent") != F.col("node")).eqNullSafe(True).alias("open"),
+    is_open = F.col("open")
+    walks, states = materialize_by(
+        _inner_links(links).select(
+            "node",
+            F.array_distinct(F.array_compact(F.array("node", "parent"))).alias("walk"),
+            (F.col("parent") != F.col("node")).eqNullSafe(True).alias("open"),
+        ),
+        "open",
     )
-    walks = materialize(walks)
-    ended, walks = walks.where(~F.col("open")), walks.where("open")
-    while not walks.isEmpty():
-        tips = walks.withColumn("tip", F.element_at("walk", -1))
-        longer = F.array_union("walk", "above.walk")
-        no_repeat = F.size(longer) == F.size("walk") + F.size("above.walk") - 1
-        walks = materialize(
-            _with_above(tips, "tip", ended.unionByName(walks)).select(
-                "node", longer.alias("walk"), (F.col("above.open") & no_repeat).alias("open")
-            )
-        )
-        ended, walks = ended.unionByName(walks.where(~F.col("open"))), walks.where("open")
+    tip = F.element_at("walk", -1)
+    longer = F.array_union("walk", "above.walk")
+    no_repeat = F.size(longer) == F.size("walk") + F.size("above.walk") - 1
+    jumped = ["node", longer.alias("walk"), (F.col("above.open") & no_repeat).alias("open")]
+    ended = walks.where(~is_open)
+    while "true" in states:
+        walks = walks.where(is_open)
+        known = ended.unionByName(walks)
+        for _ in range(JUMPS_PER_PASS):
+            walks = _with_above(walks.withColumn("tip", tip), "tip", known).select(*jumped)
+        walks, states = materialize_by(walks, "open")
+        ended = ended.unionByName(walks.where(~is_open))
     return (
         _with_above(links, "parent", ended)
         .select("node", F.posexplode("above.walk").alias("index", "ancestor"))
@@ -89,8 +81,8 @@ def subtree_totals(links: DataFrame, weight: str) -> DataFrame:
     """For each parent that reaches a root, totals over everything below it.
 
     The columns are ``children``, ``descendants``, ``height`` and the sum of ``weight``. In each
-    pass a node hands what it has gathered to the ancestor just out of its reach, so the work is
-    one row per parent and pass rather than one per pair of ancestor and descendant.
+    pass a node hands what it has gathered to the ancestors it jumps to, so the work is a few rows
+    per parent and pass rather than one per pair of ancestor and descendant.
     """
     direct = (
         links.where(F.col("parent").isNotNull())
@@ -99,64 +91,82 @@ def subtree_totals(links: DataFrame, weight: str) -> DataFrame:
         .withColumns({"descendants": F.col("children"), "height": F.lit(1)})
     )
     totals = materialize(direct.join(links.select("node", F.col("parent").alias("target")), "node"))
-    unfinished = F.col("target").isNotNull()
-    reach, left_before = 1, None
-    while (left := totals.where(unfinished).count()) not in (0, left_before):
-        handed_up = (
-            totals.where(unfinished)
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                F.sum("descendants").alias("more_descendants"),
-                F.sum(weight).alias("more_weight"),
-                (F.max("height") + reach).alias("new_height"),
-            )
-        )
-        jumped = _with_above(totals, "target", totals.select("node", "target"), "left")
-        totals = materialize(
-            jumped.join(handed_up, "node", "left").select(
-                "node",
-                "children",
-                (F.col("descendants") + F.zeroifnull("more_descendants")).alias("descendants"),
-                (F.col(weight) + F.zeroifnull("more_weight")).alias(weight),
-                F.greatest("height", "new_height").alias("height"),
-                "above.target",
-            )
+    reach = 1
+    while True:
+        totals, states = materialize_by(_hand_up(totals, weight, reach), "state")
+        # Depths have no gaps, so if the last jump brought nobody home, only loops are left.
+        if not states >= {"climbing", "just_home"}:
+            return totals.where(F.col("target").isNull()).drop("target", "state")
+        reach *= JUMPS_PER_PASS + 1
+
+
+def _hand_up(totals: DataFrame, weight: str, reach: int) -> DataFrame:
+    """One pass of ``subtree_totals`` over nodes whose ``target`` lies ``reach`` links up."""
+    pointers = totals.select("node", "target")
+    jumped = {"path": F.array_append("path", F.col("target")), "target": F.col("above.target")}
+    paths = totals.withColumn("path", F.array("node"))
+    for _ in range(JUMPS_PER_PASS):
+        paths = _with_above(paths, "target", pointers, "left").withColumns(jumped).drop("above")
+    own = F.col("jumps") == 0
+    target = F.max(F.when(own, F.col("target")))
+    needed_every_jump = F.bool_or(own & F.element_at("path", -1).isNotNull())
+    state = F.when(target.isNotNull(), "climbing").when(needed_every_jump, "just_home")
+    return (
+        paths.select("*", F.posexplode("path").alias("jumps", "receiver"))
+        .where(F.col("receiver").isNotNull())
+        .groupBy(F.col("receiver").alias("node"))
+        .agg(
+            F.max(F.when(own, F.col("children"))).alias("children"),
+            F.sum("descendants").alias("descendants"),
+            F.sum(weight).alias(weight),
+            F.max(F.col("height") + F.col("jumps") * reach).alias("height"),
+            target.alias("target"),
+            state.otherwise("home").alias("state"),
         )
-        reach, left_before = 2 * reach, left
-    return totals.where(~unfinished).drop("target")
+    )
 
 
 def _climb(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The parents that reach a root, and those that never will.
+    """The parents that reach a root, and those that circle a loop instead.
 
-    Each has the ``target`` it got to, the ``steps`` that took and the ``least`` node it passed.
-    Depths have no gaps, so once a pass brings nobody home, only loops are left.
+    Each has the ``target`` it got to and the ``steps`` that took. Two successive jumps pass the
+    same smallest node only if together they go all the way around a loop, which that node then
+    names as ``loop``.
     """
-    is_root = F.col("parent").isNull()
+    is_root, state = F.col("parent").isNull(), F.col("state")
     target = F.coalesce("parent", "node")
-    walkers = materialize(
+    walkers, states = materialize_by(
         _inner_links(links).select(
             "node",
             target.alias("target"),
             (~is_root).cast("bigint").alias("steps"),
             target.alias("least"),
-            is_root.alias("home"),
-        )
+            target.alias("loop"),
+            F.when(is_root, "home").otherwise("climbing").alias("state"),
+        ),
+        "state",
     )
-    rooted, walkers = walkers.where("home"), walkers.where(~F.col("home"))
-    left_before = None
-    while (left := walkers.count()) not in (0, left_before):
-        moved = materialize(
-            _with_above(walkers, "target", rooted.unionByName(walkers)).select(
-                "node",
-                "above.target",
-                (F.col("steps") + F.col("above.steps")).alias("steps"),
-                F.least("least", "above.least").alias("least"),
-                "above.home",
-            )
-        )
-        rooted, walkers = rooted.unionByName(moved.where("home")), moved.where(~F.col("home"))
-        left_before = left
+    new_state = (
+        F.when(F.col("above.state") == "home", "home")
+        .when(F.col("above.least") == F.col("loop"), "circling")
+        .otherwise("climbing")
+    )
+    jumped = [
+        "node",
+        "above.target",
+        (F.col("steps") + F.col("above.steps")).alias("steps"),
+        F.least("least", "above.least").alias("least"),
+        F.col("above.least").alias("loop"),
+        new_state.alias("state"),
+    ]
+    rooted, walkers = walkers.where(state == "home"), walkers.where(state != "home")
+    while "climbing" in states:
+        known = rooted.unionByName(walkers)
+        for _ in range(JUMPS_PER_PASS):
+            walkers = _with_above(walkers, "target", known).select(*jumped)
+        walkers, states = materialize_by(walkers, "state")
+        rooted = rooted.unionByName(walkers.where(state == "home"))
+        walkers = walkers.where(state != "home")
     return rooted, walkers
 
 
@@ -167,5 +177,5 @@ def _inner_links(links: DataFrame) -> DataFrame:
 
 def _with_above(rows: DataFrame, pointer: str, nodes: DataFrame, how: str = "inner") -> DataFrame:
     """Attach the row of the node pointed at, as the struct ``above``. Many may point at one."""
-    packed = nodes.select(F.col("node").alias(pointer), F.struct("*").alias("above"))
+    packed = nodes.select("node", F.struct("*")).toDF(pointer, "above")
     return lookup(rows, packed, [pointer], how)

@@ -43,6 +43,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def partitions(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The subfolders that a partitioned write left in a folder, by the value that each holds."""
+    return {name.partition("=")[2]: name for name in list_names(spark, folder) if "=" in name}
+
+
 def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
     """The number of data files that a Spark write left in a folder, and their total bytes."""
     system, location = _resolve(spark, folder)

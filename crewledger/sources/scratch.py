@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger.sources import files
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
@@ -17,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="crewledger-"))
     return context.getCheckpointDir()
@@ -38,3 +43,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_by(rows: DataFrame, state: str) -> tuple[DataFrame, set[str]]:
+    """``materialize`` with a folder for each value of a ``state`` column, and the values met.
+
+    An iteration thus learns whether it is done without running a job to find out, and a filter
+    on the state reads only its folder.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.partitionBy(state).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), set(files.partitions(spark, path))

@@ -112,8 +112,8 @@ class VersionedTable:
         """Stage rows in one pass, into a folder for each value that a flag or date takes."""
         folder = uuid4().hex
         rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(self.location(folder))
-        names = files.list_names(self.spark, self.location(folder))
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names if "=" in name}
+        written = files.partitions(self.spark, self.location(folder))
+        return {value: f"{folder}/{name}" for value, name in written.items()}
 
     def publish(
         self,
