@@ -1,30 +1,76 @@
-"""Command line: ``python -m crewledger INPUT OUTPUT --run-date 2025-01-01``."""
+"""The command line: ``python -m crewledger --help``."""
 
-from argparse import ArgumentParser
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import date
 
+import crewledger
+from crewledger.jobs import all_jobs
 from crewledger.plans.gold import payroll_report
+from crewledger.plans.maintenance import optimize
 from crewledger.plans.workflow import run_workflow
 from crewledger.session import build_session
 from crewledger.sources.warehouse import Warehouse
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the workflow, or resume it if the date's last run failed, and show the top payrolls."""
-    parser = ArgumentParser("crewledger", description=main.__doc__)
-    parser.add_argument("input", help="folder with raw/*.csv and landing/{employees,salaries}")
-    parser.add_argument("output", help="root folder of the warehouse")
-    parser.add_argument("--run-date", type=date.fromisoformat, required=True)
-    parser.add_argument(
-        "--export-date", type=date.fromisoformat, help="start of a new history (the run date)"
-    )
-    parser.add_argument("--prefix", default="", help="put before the layers' names in the catalog")
-    options = parser.parse_args(arguments)
-    warehouse = Warehouse(build_session(), options.output, options.prefix)
+def _warehouse(options: Namespace) -> Warehouse:
+    return Warehouse(build_session(), options.warehouse, options.prefix)
+
+
+def _run(options: Namespace) -> None:
+    """Bring a warehouse up to date from CSV files, resuming the date's last run if it failed."""
+    warehouse = _warehouse(options)
     run_workflow(warehouse, options.input, options.run_date, options.export_date)
     payroll_report(warehouse).show(truncate=False)
 
 
+def _optimize(options: Namespace) -> None:
+    """Cluster a warehouse's enriched table and compact its streamed tables."""
+    optimize(_warehouse(options))
+
+
+def _job(options: Namespace) -> None:
+    """Run one ready-made job over raw Parquet tables and save its result as Parquet."""
+    all_jobs()[options.name](build_session(), options.data_dir).write.parquet(options.output)
+
+
+def _jobs(options: Namespace) -> None:
+    """List the ready-made jobs."""
+    for name, job in all_jobs().items():
+        print(f"{name:34} {job.__doc__.splitlines()[0]}")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("crewledger", description=crewledger.__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, action: Callable[[Namespace], None]) -> ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        return added
+
+    run = command("run", _run)
+    run.add_argument("input", help="folder with raw/*.csv and landing/{employees,salaries}")
+    run.add_argument("--run-date", type=date.fromisoformat, required=True)
+    run.add_argument(
+        "--export-date", type=date.fromisoformat, help="start of a new history (the run date)"
+    )
+    for on_warehouse in (run, command("optimize", _optimize)):
+        on_warehouse.add_argument("warehouse", help="root folder of the warehouse")
+        on_warehouse.add_argument("--prefix", default="", help="put before the layers' names")
+    job = command("job", _job)
+    job.add_argument("name", choices=all_jobs(), metavar="name", help="as listed by 'jobs'")
+    job.add_argument("data_dir", help="folder with the raw tables, such as employees.parquet")
+    job.add_argument("output", help="a new folder for the result")
+    command("jobs", _jobs)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    options = _parser().parse_args(arguments)
+    options.action(options)
+
+
 if __name__ == "__main__":
     main()

@@ -2,7 +2,8 @@
 
 from crewledger.functions.text_sql import number_of, uppered
 
-COMPENSATION = "CAST(round(CAST(base_salary AS DECIMAL(30,2)) * (1 + bonus_pct), 2) AS DECIMAL(22,2))"
+COMPENSATION = """
+    CAST(round(CAST(base_salary AS DECIMAL(30,2)) * (1 + bonus_pct), 2) AS DECIMAL(22,2))"""
 CURRENCY_CODE = f"nullif({uppered('currency')}, '')"
 AMOUNTS_AS_DECIMALS = f"""
     {number_of("base_salary", "DECIMAL(18,2)")} AS base_salary,

@@ -8,7 +8,7 @@ TIME_SHAPE = DAY_SHAPE + "( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 
 def _read(text: str, shape: str, kind: str) -> str:
     trimmed = f"trim({text}, ' ')"
-    return f"CASE WHEN regexp_full_match({trimmed}, '{shape}') THEN try_cast({trimmed} AS {kind}) END"
+    return f"if(regexp_full_match({trimmed}, '{shape}'), try_cast({trimmed} AS {kind}), NULL)"
 
 
 def time_of(text: str) -> str:

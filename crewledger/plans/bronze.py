@@ -1,16 +1,19 @@
 """The bronze layer: exports stored as they came, with lineage, behind the employment type rule."""
 
+from functools import partial
 from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.operators.joins import lookup
+from crewledger.operators.joins import lookup, stack
 from crewledger.operators.rules import Rules, broken_rules
+from crewledger.parallel import run_together
 from crewledger.schemas import RAW_TABLES
 from crewledger.sources.csv_files import read_csv, write_csv
 from crewledger.sources.raw import read_raw
 from crewledger.sources.routing import Route, write_split
+from crewledger.sources.scratch import scratch_folder
 from crewledger.sources.warehouse import Warehouse
 
 EXPORTS = ("employees", "salaries", "departments")
@@ -36,13 +39,16 @@ def with_lineage(rows: DataFrame, source_file: Column) -> DataFrame:
 
 
 def load_export(warehouse: Warehouse, export: str, path: str, *, multiline: bool = True) -> None:
-    """Replace ``bronze.<export>`` with the CSV file or folder at the path.
+    """Replace ``bronze.<export>`` with a file or folder: CSV, unless it is named ``*.parquet``.
 
     Employee rows that break a rule replace the quarantine table instead, in the same pass.
     """
-    name = f"bronze.{export}"
-    rows = read_csv(warehouse.spark, path, RAW_TABLES[export], multiline=multiline)
-    rows = with_lineage(rows, F.lit(basename(path.rstrip("/"))))
+    name, source_file = f"bronze.{export}", basename(path.rstrip("/"))
+    if source_file.endswith(".parquet"):
+        rows = warehouse.spark.read.schema(RAW_TABLES[export]).parquet(path)
+    else:
+        rows = read_csv(warehouse.spark, path, RAW_TABLES[export], multiline=multiline)
+    rows = with_lineage(rows, F.lit(source_file))
     if export == "employees":
         checked = rows.withColumn("broken_rules", broken_rules(employee_rules()))
         write_split(
@@ -57,6 +63,26 @@ def load_export(warehouse: Warehouse, export: str, path: str, *, multiline: bool
     warehouse.register(name)
 
 
+def compare_inferred_types(spark: SparkSession, export: str, path: str) -> DataFrame:
+    """Per column of a CSV export: the type its values suggest, the declared one, and its fill.
+
+    One stray value turns a whole inferred column into text, which is why loads declare theirs.
+    """
+    rows = read_csv(spark, path)
+    declared = {field.name: field.dataType.simpleString() for field in RAW_TABLES[export]}
+    columns = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(inferred).alias("inferred_type"),
+            F.lit(declared.get(name)).cast("string").alias("declared_type"),
+            F.count("*").alias("row_count"),
+            F.count(f"`{name}`").alias("value_count"),
+        )
+        for name, inferred in rows.dtypes
+    )
+    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def judge_deliveries(updates: DataFrame, rules: Rules) -> DataFrame:
     """Per ``source_file``: its rows, its violations, and whether it is free of them."""
     return (
@@ -87,14 +113,28 @@ def append_deliveries(warehouse: Warehouse, updates: DataFrame, rules: Rules) ->
     )
 
 
+def _as_csv(spark: SparkSession, data_dir: str, export: str) -> str:
+    path = f"{scratch_folder(spark)}/{export}.csv"
+    write_csv(read_raw(spark, data_dir, export), path)
+    return path
+
+
 def _load_from_raw(spark: SparkSession, data_dir: str, export: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    path = f"{warehouse.root}/raw/{export}.csv"
-    write_csv(read_raw(spark, data_dir, export), path)
-    load_export(warehouse, export, path)
+    load_export(warehouse, export, _as_csv(spark, data_dir, export))
     return warehouse.table(f"bronze.{export}").read()
 
 
+def export_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three CSV exports read with inferred types, beside the types that the loads declare."""
+
+    def compare(export: str) -> DataFrame:
+        return compare_inferred_types(spark, export, _as_csv(spark, data_dir, export))
+
+    compared = run_together(spark, *(partial(compare, export) for export in EXPORTS))
+    return stack(dict(zip(EXPORTS, compared)), "export")
+
+
 def bronze_employees_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """``bronze.employees`` loaded from a CSV export, less the rows with a bad employment type."""
     return _load_from_raw(spark, data_dir, "employees")

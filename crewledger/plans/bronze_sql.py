@@ -1,5 +1,7 @@
 """What the bronze jobs store, in DuckDB SQL. The load time cannot be stated and is left out."""
 
+from crewledger.schemas import RAW_TABLES
+
 VALID_TYPE = "coalesce(employment_type IN ('full_time', 'part_time', 'contract'), false)"
 EMPLOYEE_AFTER_CSV = """
     employee_id, nullif(full_name, '') AS full_name, nullif(email, '') AS email, department_id,
@@ -27,3 +29,13 @@ SELECT source_file, count(*) AS row_count, count(*) FILTER (NOT {VALID_TYPE}) AS
        violations = 0 AS accepted, if(accepted, row_count, 0) AS stored_rows
 FROM employee_updates GROUP BY source_file
 """
+
+FILLED_EXPORT_COLUMNS = " UNION ALL ".join(
+    f"""
+    SELECT '{export}' AS export, '{name}' AS column_name, count(*) AS row_count,
+           count(nullif(CAST({name} AS VARCHAR), '')) AS value_count
+    FROM {export}
+    """
+    for export in ("employees", "salaries", "departments")
+    for name in RAW_TABLES[export].names
+)

@@ -19,7 +19,8 @@ def last_updates(condition: str = "true") -> str:
     """Each id's last update among those that meet the condition."""
     return f"""
     SELECT {EMPLOYEE} FROM employee_updates WHERE employee_id IS NOT NULL AND {condition}
-    QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY landed_at DESC, arrival_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY employee_id ORDER BY landed_at DESC, arrival_id DESC) = 1
     """
 
 
@@ -39,7 +40,8 @@ _DIFFERING = ", ".join(
 RECONCILIATION_FINDINGS = f"""
 WITH updated AS ({last_updates(f"CAST(landed_at AS DATE) <= {_NEWEST}")}),
 feed AS (
-    FROM updated UNION ALL SELECT * FROM ({SETTLED_EMPLOYEES}) ANTI JOIN updated USING (employee_id)),
+    FROM updated
+    UNION ALL SELECT * FROM ({SETTLED_EMPLOYEES}) ANTI JOIN updated USING (employee_id)),
 newest AS (SELECT {EMPLOYEE} FROM ({SETTLED_SNAPSHOTS}) WHERE snapshot_date = {_NEWEST})
 SELECT coalesce(f.employee_id, x.employee_id) AS employee_id,
        CASE WHEN x.employee_id IS NULL THEN 'only_in_feed'

@@ -21,9 +21,9 @@ from crewledger.plans.defaults import EXPORT_DATE, MERGE_DATE
 from crewledger.plans.enrichment import ENRICHED
 from crewledger.plans.gold import budget_report
 from crewledger.plans.title_history import HISTORY, merge_into_history, store_history
-from crewledger.plans.workflow import Journal, batch_stages, export_inputs, run_stages
+from crewledger.plans.workflow import Journal, batch_stages, run_stages
 from crewledger.sources.csv_files import write_csv
-from crewledger.sources.raw import read_raw, read_raws
+from crewledger.sources.raw import raw_path, read_raw, read_raws
 from crewledger.sources.versioned import VersionedTable
 from crewledger.sources.warehouse import Warehouse
 from crewledger.streaming.ingest import LIVE_SALARIES, ingest_salary_updates
@@ -82,7 +82,9 @@ def failing(warehouse: Warehouse, name: str, fault: type[VersionedTable]) -> Ite
     raise RuntimeError(f"the drill never got as far as writing {name}")
 
 
-def salary_stream_restart(spark: SparkSession, data_dir: str, stop_on: date = DRILL_DATE) -> DataFrame:
+def salary_stream_restart(
+    spark: SparkSession, data_dir: str, stop_on: date = DRILL_DATE
+) -> DataFrame:
     """The live salary table's size after each of four runs that share one checkpoint.
 
     Runs 1 and 3 each find a wave of files; runs 2 and 4 find nothing. Run 3 is cut off between
@@ -115,7 +117,7 @@ def salary_stream_restart(spark: SparkSession, data_dir: str, stop_on: date = DR
 def history_merge_recovery(
     spark: SparkSession, data_dir: str, stop_on: date = DRILL_DATE
 ) -> DataFrame:
-    """The title history after a merge stops midway, is rerun twice a day later, and life goes on."""
+    """The title history after a merge that stops midway, its two reruns, and the next merge."""
     export, updates = read_raws(spark, data_dir, "employees", "employee_updates")
     early = F.col("landed_at") < zoneless(stop_on)
     warehouse = Warehouse.scratch(spark)
@@ -133,10 +135,10 @@ def history_merge_recovery(
 
 def workflow_resume(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """The published budget report after the batch workflow fails in silver and is resumed."""
-    input_dir = export_inputs(spark, data_dir, EXPORTS)
+    paths = {export: raw_path(data_dir, export) for export in EXPORTS}
     warehouse = Warehouse.scratch(spark)
     warehouse.create_layers()
     with failing(warehouse, ENRICHED, StopsBeforePublishing) as faulty:
-        run_stages(batch_stages(faulty, input_dir, run_date), Journal(faulty, run_date))
-    run_stages(batch_stages(warehouse, input_dir, run_date), Journal(warehouse, run_date))
+        run_stages(batch_stages(faulty, paths, run_date), Journal(faulty, run_date))
+    run_stages(batch_stages(warehouse, paths, run_date), Journal(warehouse, run_date))
     return budget_report(warehouse)

@@ -5,12 +5,11 @@ from crewledger.plans.bronze_sql import VALID_TYPE
 from crewledger.plans.enrichment_sql import PAID_EMPLOYEES
 
 
-def _payroll(counted: str) -> str:
+def _payroll(paid: str) -> str:
     return f"""
     SELECT department_name, location, count(*) AS employee_count, sum(pay) AS total_payroll,
            {MEAN_PAY} AS avg_compensation
-    FROM ({PAID_EMPLOYEES}) WHERE {counted}
-    GROUP BY ALL ORDER BY total_payroll DESC NULLS LAST
+    FROM ({paid}) GROUP BY ALL ORDER BY total_payroll DESC NULLS LAST
     """
 
 
@@ -26,7 +25,10 @@ def _headcount(counted: str) -> str:
     """
 
 
-PAYROLL_SUMMARY = _payroll("true")
+PAYROLL_SUMMARY = _payroll(PAID_EMPLOYEES)
 HEADCOUNT_VS_BUDGET = _headcount("true")
-PAYROLL_SUMMARY_OF_VALID_TYPES = _payroll(VALID_TYPE)
+PAYROLL_SUMMARY_FROM_CSV = _payroll(f"""
+SELECT nullif(department_name, '') AS department_name, nullif(location, '') AS location, pay
+FROM ({PAID_EMPLOYEES}) WHERE {VALID_TYPE}
+""")
 HEADCOUNT_VS_BUDGET_OF_VALID_TYPES = _headcount(VALID_TYPE)

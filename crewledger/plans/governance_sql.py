@@ -40,8 +40,10 @@ FROM restricted_rows GROUP BY ALL
 
 ACCESS_EXPOSURE = f"""
 WITH {_ACCOUNTS_AND_ROWS},
-seen AS (FROM restricted_rows UNION ALL SELECT user_name, paid.* FROM accounts JOIN paid ON is_admin)
+seen AS (
+    FROM restricted_rows UNION ALL SELECT user_name, paid.* FROM accounts JOIN paid ON is_admin)
 SELECT user_name, is_admin, sees_pii, count(employee_id) AS visible_rows,
-       count(DISTINCT department_id) AS visible_departments, coalesce(sum(pay), 0) AS visible_payroll
+       count(DISTINCT department_id) AS visible_departments,
+       coalesce(sum(pay), 0) AS visible_payroll
 FROM accounts LEFT JOIN seen USING (user_name) GROUP BY ALL
 """

@@ -1,4 +1,4 @@
-"""Clustering the enriched table for its common filters, and measuring what that saves."""
+"""Keeping the tables quick to read, and measuring what clustering the enriched table saves."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,16 +7,26 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.text import read_date
 from crewledger.operators.joins import stack
-from crewledger.operators.layout import cluster, filter_costs, value_places, with_data_file
+from crewledger.operators.layout import cluster, compact, filter_costs, value_places, with_data_file
 from crewledger.plans.bronze import EXPORTS
 from crewledger.plans.defaults import EXPORT_DATE
 from crewledger.plans.enrichment import ENRICHED, PAY, enrich, with_pay
 from crewledger.sources.raw import read_raws
 from crewledger.sources.warehouse import Warehouse
+from crewledger.streaming.ingest import EMPLOYEE_FEED, LIVE_SALARIES
 
 CLUSTER_COLUMNS = ("department_id", "hire_date")
 
 
+def optimize(warehouse: Warehouse) -> None:
+    """Cluster the enriched table and compact the two streamed ones. No row changes."""
+    cluster(warehouse.table(ENRICHED), CLUSTER_COLUMNS)
+    warehouse.register(ENRICHED)
+    for name in (EMPLOYEE_FEED, LIVE_SALARIES):
+        compact(warehouse.table(name))
+        warehouse.register(name)
+
+
 def compare_layouts(layouts: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     """For stored layouts of the same rows, what a one-value filter on each column has to read."""
     any_layout = next(iter(layouts.values()))

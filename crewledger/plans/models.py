@@ -141,9 +141,8 @@ def forecast_locations(
     return (
         series.withColumns({"actual_payroll": actual, "forecast_payroll": forecast})
         .where(month > last_known)
-        .select(
-            "location", months.end_of(month).alias("month_end"), "actual_payroll", "forecast_payroll"
-        )
+        .withColumn("month_end", months.end_of(month))
+        .select("location", "month_end", "actual_payroll", "forecast_payroll")
     )
 
 

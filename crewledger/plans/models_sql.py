@@ -18,8 +18,10 @@ WHERE snapshot_date = (SELECT min(snapshot_date) FROM employee_snapshots)
 """
 
 ACTUAL_LOCATION_PAYROLL = f"""
+WITH staff_months AS MATERIALIZED (
+    SELECT employee_id, location, last_day(make_date(2023, unnest(range(7, 13)), 1)) AS month_end
+    FROM ({SETTLED_EMPLOYEES}) JOIN departments USING (department_id) WHERE location IS NOT NULL),
+in_force AS MATERIALIZED ({PAY_AT_MONTH_ENDS})
 SELECT location, month_end, coalesce(sum(base_salary), 0) AS actual_payroll
-FROM (SELECT employee_id, location, last_day(make_date(2023, unnest(range(7, 13)), 1)) AS month_end
-      FROM ({SETTLED_EMPLOYEES}) JOIN departments USING (department_id) WHERE location IS NOT NULL)
-LEFT JOIN ({PAY_AT_MONTH_ENDS}) USING (employee_id, month_end) GROUP BY ALL
+FROM staff_months LEFT JOIN in_force USING (employee_id, month_end) GROUP BY ALL
 """

@@ -37,7 +37,9 @@ def place_in_hierarchy(links: DataFrame) -> DataFrame:
     """Each person's top manager, depth, and whether their chain is rooted, orphaned or a loop."""
     tops = links.where(F.col("parent").isNull()).select(F.col("node").alias("root"), "orphaned")
     status = (
-        F.when(F.col("root").isNull(), "loop").when(F.col("orphaned"), "orphaned").otherwise("rooted")
+        F.when(F.col("root").isNull(), "loop")
+        .when(F.col("orphaned"), "orphaned")
+        .otherwise("rooted")
     )
     placed = lookup(find_roots(links), tops, ["root"]).select("node", "root", "depth", status)
     return placed.toDF("employee_id", "root_id", "depth", "status")
@@ -59,7 +61,8 @@ def describe_loops(links: DataFrame) -> DataFrame:
     """The people on circular reporting lines, with each loop's size and those it cuts off."""
     looping = materialize(find_loops(links))
     loops = looping.groupBy("loop").agg(
-        F.count_if("on_loop").alias("loop_size"), F.count_if(~F.col("on_loop")).alias("people_below")
+        F.count_if("on_loop").alias("loop_size"),
+        F.count_if(~F.col("on_loop")).alias("people_below"),
     )
     members = lookup(looping.where("on_loop").drop("on_loop"), loops, ["loop"])
     return members.withColumnsRenamed(
@@ -100,7 +103,8 @@ def org_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def org_reporting_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manager with everyone below them, so reports can be cut to a whole organisation."""
     pairs = ancestors(reporting_links(read_raw(spark, data_dir, "employees")))
-    return pairs.select("ancestor", "node", "distance").toDF("manager_id", "employee_id", "distance")
+    named = pairs.withColumnsRenamed({"ancestor": "manager_id", "node": "employee_id"})
+    return named.select("manager_id", "employee_id", "distance")
 
 
 def org_payroll_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

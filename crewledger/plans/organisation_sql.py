@@ -12,7 +12,8 @@ walks AS (
     SELECT employee_id, employee_id AS reached, 0 AS distance, [employee_id] AS path FROM people
     UNION ALL
     SELECT w.employee_id, l.manager_id, distance + 1, list_append(path, l.manager_id)
-    FROM walks w JOIN links l ON reached = l.employee_id WHERE NOT list_contains(path, l.manager_id)),
+    FROM walks w JOIN links l ON reached = l.employee_id
+    WHERE NOT list_contains(path, l.manager_id)),
 rooted AS (
     SELECT w.employee_id, reached AS root_id, distance AS depth,
            if(r.manager_id IS NULL, 'rooted', 'orphaned') AS status
@@ -41,7 +42,8 @@ WHERE distance > 0 GROUP BY ALL
 LOOPS = f"""
 WITH {_WALKS},
 members AS (
-    SELECT l.* FROM links l JOIN walks w ON w.employee_id = l.manager_id AND reached = l.employee_id),
+    SELECT l.* FROM links l
+    JOIN walks w ON w.employee_id = l.manager_id AND reached = l.employee_id),
 caught AS (
     SELECT employee_id, min(reached) AS loop_id, count(*) AS loop_size,
            count(*) OVER (PARTITION BY loop_id) - loop_size AS people_below

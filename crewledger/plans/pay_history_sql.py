@@ -8,7 +8,8 @@ SELECT employee_id, effective_date AS valid_from, lead(effective_date) OVER by_d
        salary_id, base_salary, bonus_pct, lag(base_salary) OVER by_day AS previous_base_salary
 FROM (
     SELECT * FROM ({DATED_SALARIES}) WHERE employee_id IS NOT NULL AND effective_date IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY employee_id, effective_date ORDER BY salary_id DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY employee_id, effective_date ORDER BY salary_id DESC) = 1)
 WINDOW by_day AS (PARTITION BY employee_id ORDER BY effective_date)
 """
 

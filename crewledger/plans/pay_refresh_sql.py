@@ -17,7 +17,8 @@ PAY_CHANGE_FEED = f"""
 WITH staffed AS (
     SELECT * FROM ({_CONTENDERS}) WHERE employee_id IN (SELECT employee_id FROM employees)),
 old_pay AS (
-    SELECT employee_id, base_salary, bonus_pct, effective_date FROM staffed WHERE landed_at IS NULL),
+    SELECT employee_id, base_salary, bonus_pct, effective_date FROM staffed
+    WHERE landed_at IS NULL),
 new_pay AS (
     SELECT employee_id, base_salary, bonus_pct, effective_date FROM staffed
     QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY {_BEST_FIRST}) = 1),

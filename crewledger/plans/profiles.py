@@ -1,21 +1,22 @@
 """One-pass estimates over the largest tables. Tasks exchange small sketches instead of rows."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import stack
 from crewledger.plans.enrichment import dated
 from crewledger.plans.pay_history import usable_records
-from crewledger.schemas import EMPLOYEE_COLUMNS
+from crewledger.schemas import AMOUNT, EMPLOYEE_COLUMNS
 from crewledger.sources.raw import read_raw
 from crewledger.sources.warehouse import Warehouse
 
 PERCENTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A percentile is off by at most one row in this many.
-PERCENTILE_ACCURACY = 2000
+# The size of a KLL sketch, at which a percentile is off by under a thousandth of the rows.
+PERCENTILE_SKETCH_SIZE = 4096
 # 2 ** 14 HyperLogLog registers: 16 KiB a sketch at most, and a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -28,15 +29,25 @@ HOT_KEY_COLUMNS = (
 
 
 def yearly_percentiles(salaries: DataFrame) -> DataFrame:
-    """Approximate base salary percentiles per year; undated records form a group of their own."""
-    estimates = F.percentile_approx("base_salary", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    """Approximate base salary percentiles per year; undated records form a group of their own.
+
+    The sketch holds whole cents rather than doubles, so each estimate is an amount that was paid.
+    """
+    cents = (F.col("base_salary") * 100).cast("bigint")
+    estimates = (
+        (F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)) * F.lit(Decimal("0.01")))
+        .cast(AMOUNT)
+        .alias(name)
+        for name, share in PERCENTILES.items()
+    )
     return (
         dated(salaries.where(F.col("base_salary").isNotNull()))
         .groupBy(F.year("effective_date").alias("effective_year"))
         .agg(
             F.count("*").alias("record_count"),
-            *(estimates[place].alias(name) for place, name in enumerate(PERCENTILES)),
+            F.kll_sketch_agg_bigint(cents, PERCENTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .select("effective_year", "record_count", *estimates)
     )
 
 
@@ -54,9 +65,9 @@ def monthly_sketches(salaries: DataFrame) -> DataFrame:
 
 def estimate_periods(sketches: DataFrame) -> DataFrame:
     """Distinct employees per month, per year and overall, from the monthly sketches alone."""
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    month, year = F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy")
     return (
-        sketches.withColumn("period", F.explode(periods))
+        sketches.withColumn("period", F.explode(F.array(month, year, F.lit("all"))))
         .groupBy("period")
         .agg(
             F.sum("record_count").alias("record_count"),
@@ -68,7 +79,7 @@ def estimate_periods(sketches: DataFrame) -> DataFrame:
 def profile_columns(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """Per group and column, exact row and null counts and an estimate of the distinct values."""
 
-    def profile(name: str):
+    def profile(name: str) -> Column:
         # Sketches skip empty text and take few types; a hash of the value avoids both limits.
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.struct(

@@ -3,6 +3,12 @@
 from crewledger.plans.enrichment_sql import DATED_SALARIES
 from crewledger.schemas import EMPLOYEE_COLUMNS
 
+SORTED_SALARIES_PER_YEAR = f"""
+SELECT year(effective_date) AS effective_year, count(*) AS record_count,
+       list(base_salary ORDER BY base_salary) AS salaries
+FROM ({DATED_SALARIES}) WHERE base_salary IS NOT NULL GROUP BY ALL
+"""
+
 EXACT_EMPLOYEES_PER_PERIOD = f"""
 SELECT period, count(*) AS record_count, count(DISTINCT employee_id) AS employees
 FROM (SELECT employee_id, unnest(

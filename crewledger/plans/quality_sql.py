@@ -40,7 +40,8 @@ FROM (SELECT table_name FROM contents) LEFT JOIN numbered USING (table_name) GRO
 """
 
 ORPHANED_IDS = """
-WITH ever_seen AS (SELECT employee_id FROM employees UNION SELECT employee_id FROM employee_updates),
+WITH ever_seen AS (
+    SELECT employee_id FROM employees UNION SELECT employee_id FROM employee_updates),
 orphans(source_column, missing_id) AS (
     SELECT 'employees.department_id', department_id
     FROM employees ANTI JOIN departments USING (department_id)

@@ -128,13 +128,19 @@ class Replica:
         """The version that the stored rows reflect."""
         return self.table.version().batches[self.SOURCE]
 
+    def apply(self, version: int) -> None:
+        """Merge one version's changes. Delivered a second time, they change nothing."""
+        if version > self.applied_version() + 1:
+            raise ValueError(f"version {version} cannot follow version {self.applied_version()}")
+        changes = read_changes(self.feed, version, version)
+        changes = changes.withColumnRenamed(COMMIT_VERSION, "last_changed_version")
+        rows = apply_changes(self.table.read(), changes, ["employee_id"])
+        self.table.overwrite(rows, Batch(self.SOURCE, version))
+
     def catch_up(self, version: int) -> None:
-        """Apply, in order, the changes up to a version. Those already applied are skipped."""
+        """Apply, in order, the versions from the recorded one up to the given one."""
         for number in range(self.applied_version() + 1, version + 1):
-            changes = read_changes(self.feed, number, number)
-            changes = changes.withColumnRenamed(COMMIT_VERSION, "last_changed_version")
-            rows = apply_changes(self.table.read(), changes, ["employee_id"])
-            self.table.overwrite(rows, Batch(self.SOURCE, number))
+            self.apply(number)
 
 
 def snapshot_as_of(
@@ -182,6 +188,7 @@ def change_feed_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     Replica(table, feed).catch_up(newest)
     restarted = Replica(table, feed)
     restarted.catch_up(newest)
+    restarted.apply(newest)
     return table.read()
 
 

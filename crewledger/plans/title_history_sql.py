@@ -5,7 +5,7 @@ from crewledger.plans.current_state_sql import EMPLOYEE, SETTLED_EMPLOYEES, last
 
 
 def history_after(updates: str) -> str:
-    """The numbered versions left by merging updates one by one, each on its ``day``, by ``turn``."""
+    """The numbered versions left by merging updates one by one, by ``day`` and ``turn``."""
     return f"""
     WITH RECURSIVE events AS MATERIALIZED (
         SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY day, turn) AS step
@@ -73,7 +73,8 @@ GROUP BY ALL
 """
 
 TITLES_OF_SALARY_UPDATES = f"""
-SELECT arrival_id, s.employee_id, effective_date, job_title, effective_start_date AS title_start_date
+SELECT arrival_id, s.employee_id, effective_date, job_title,
+       effective_start_date AS title_start_date
 FROM (SELECT * REPLACE ({date_of("effective_date")} AS effective_date) FROM salary_updates) s
 LEFT JOIN ({DAILY_HISTORY}) h ON s.employee_id = h.employee_id
     AND effective_start_date <= effective_date

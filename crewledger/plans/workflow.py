@@ -86,7 +86,7 @@ def run_stages(stages: Sequence[Stage], journal: Journal) -> None:
     record = partial(journal.record, len(attempts))
 
     def run(name: str, task: Callable[[], None]) -> None:
-        if name in done:
+        if name in done and journal.warehouse.restore(name):
             record(name, "skipped")
             return
         try:
@@ -100,18 +100,15 @@ def run_stages(stages: Sequence[Stage], journal: Journal) -> None:
         run_together(journal.warehouse.spark, *(partial(run, *task) for task in stage.items()))
 
 
-def batch_stages(warehouse: Warehouse, input_dir: str, run_date: date) -> list[Stage]:
-    """Bronze, silver and gold from the full exports. Each layer reads what the last one stored."""
+def batch_stages(warehouse: Warehouse, paths: Mapping[str, str], run_date: date) -> list[Stage]:
+    """Bronze, silver and gold from the exports at ``paths``. Each reads what the last one stored."""
 
     def build_enriched() -> None:
         bronze = (warehouse.table(f"bronze.{export}").read() for export in EXPORTS)
         warehouse.store(ENRICHED, enrich(*bronze, run_date))
 
-    def load(export: str) -> None:
-        load_export(warehouse, export, f"{input_dir}/{INPUT_PLACES[export]}")
-
     return [
-        {f"bronze.{export}": partial(load, export) for export in EXPORTS},
+        {f"bronze.{name}": partial(load_export, warehouse, name, paths[name]) for name in EXPORTS},
         {ENRICHED: build_enriched},
         {
             PAYROLL_VIEW: partial(publish_payroll_view, warehouse),
@@ -132,15 +129,15 @@ def run_workflow(
         export, updates = warehouse.table("bronze.employees"), warehouse.table(EMPLOYEE_FEED)
         build_history(warehouse, export.read(), updates.read(), export_date or run_date, run_date)
 
-    def ingest(job: Callable[[Warehouse, str], None], feed: str) -> Callable[[], None]:
-        return partial(job, warehouse, f"{input_dir}/{INPUT_PLACES[feed]}")
-
     warehouse.create_layers()
-    bronze, silver, gold = batch_stages(warehouse, input_dir, run_date)
+    paths = {name: f"{input_dir}/{place}" for name, place in INPUT_PLACES.items()}
+    bronze, silver, gold = batch_stages(warehouse, paths, run_date)
+    drain_employees = partial(ingest_employee_updates, warehouse, paths["employee_updates"])
+    drain_salaries = partial(ingest_salary_updates, warehouse, paths["salary_updates"])
     stages = [
-        {**bronze, EMPLOYEE_FEED: ingest(ingest_employee_updates, "employee_updates")},
+        {**bronze, EMPLOYEE_FEED: drain_employees},
         {**silver, HISTORY: merge_history},
-        {**gold, LIVE_SALARIES: ingest(ingest_salary_updates, "salary_updates")},
+        {**gold, LIVE_SALARIES: drain_salaries},
     ]
     run_stages(stages, Journal(warehouse, run_date))
 

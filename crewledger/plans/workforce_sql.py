@@ -25,7 +25,8 @@ facts AS (
     UNION ALL SELECT *, 'out' FROM lost SEMI JOIN later USING (snapshot_date, employee_id))
 SELECT snapshot_date, department_id, count(*) FILTER (kind = 'opening') AS opening,
        count(*) FILTER (kind = 'joiner') AS joiners, count(*) FILTER (kind = 'in') AS transfers_in,
-       count(*) FILTER (kind = 'leaver') AS leavers, count(*) FILTER (kind = 'out') AS transfers_out,
+       count(*) FILTER (kind = 'leaver') AS leavers,
+       count(*) FILTER (kind = 'out') AS transfers_out,
        count(*) FILTER (kind = 'closing') AS closing
 FROM facts GROUP BY ALL
 """

@@ -9,6 +9,7 @@ from crewledger.sources.scratch import scratch_folder
 from crewledger.sources.versioned import VersionedTable
 
 LAYERS = ("bronze", "silver", "gold")
+SCRATCH_PREFIX_SETTING = "spark.crewledger.scratchPrefix"
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,8 @@ class Warehouse:
         In a metastore that other applications share, it keeps off the real layers' names.
         """
         private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        return cls(spark, scratch_folder(spark), "" if private else "scratch_")
+        prefix = spark.conf.get(SCRATCH_PREFIX_SETTING, "" if private else "scratch_")
+        return cls(spark, scratch_folder(spark), prefix)
 
     def table(self, name: str) -> VersionedTable:
         """The stored table of that name, which need not exist yet."""
@@ -72,10 +74,21 @@ class Warehouse:
         source = _quoted(files.qualified(self.spark, path))
         self._replace_view(name, f"SELECT {', '.join(map(_quoted, columns))} FROM parquet.{source}")
 
+    def restore(self, name: str) -> bool:
+        """Register a table that an earlier run stored, and tell whether the name can be read."""
+        if self.table(name).latest():
+            self.register(name)
+        return self.is_registered(name)
+
     def create_view(self, name: str, query: str, **sources: str) -> None:
         """Create or replace a view. Each ``{placeholder}`` stands for a registered name."""
-        names = {placeholder: self._identifier(source) for placeholder, source in sources.items()}
-        self._replace_view(name, query.format(**names))
+        self._replace_view(name, self._with_names(query, sources))
+
+    def create_function(self, name: str, definition: str, **sources: str) -> None:
+        """Create or replace a SQL function, with placeholders as in ``create_view``."""
+        self.create_layers(name.partition(".")[0])
+        definition = self._with_names(definition, sources)
+        self.spark.sql(f"CREATE OR REPLACE FUNCTION {self._identifier(name)} {definition}")
 
     def view(self, name: str) -> DataFrame:
         """A view or registered table, read through the catalog as SQL users read it."""
@@ -89,6 +102,9 @@ class Warehouse:
         self.create_layers(name.partition(".")[0])
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._identifier(name)} AS {query}")
 
+    def _with_names(self, sql: str, sources: dict[str, str]) -> str:
+        return sql.format_map({place: self._identifier(name) for place, name in sources.items()})
+
     def _identifier(self, name: str) -> str:
         return ".".join(map(_quoted, f"{self.prefix}{name}".split(".")))
 

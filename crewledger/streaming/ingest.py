@@ -46,8 +46,8 @@ def _feed_stream(
     Files need not carry the receipt columns. The delivery is then the file, which landed when it
     was last modified, and rows have no ``arrival_id``.
     """
-    checkpoint = warehouse.checkpoint(name)
-    rows = stream_csv(warehouse.spark, folder, checkpoint, declared, files_per_batch=files_per_batch)
+    spark, checkpoint = warehouse.spark, warehouse.checkpoint(name)
+    rows = stream_csv(spark, folder, checkpoint, declared, files_per_batch=files_per_batch)
     receipt = {
         "arrival_id": F.lit(None).cast("bigint"),
         "source_file": F.col("_metadata.file_name"),

@@ -1,13 +1,15 @@
 """Draining a stream into the warehouse's tables, each batch exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.sources import files
 from crewledger.sources.keyed import KeyedTable
+from crewledger.sources.scratch import is_local
 from crewledger.sources.versioned import Batch, VersionedTable
 
 # State grows with the staff, so it goes to RocksDB on disk rather than the executors' heap.
@@ -20,7 +22,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job here emits rows when a watermark passes; the next batch of data evicts old state.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A join of two streams then keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+# The number of state partitions is fixed at a stream's first start, when a cluster may be small.
+MIN_STATE_PARTITIONS_ON_CLUSTER = 200
+
+_starting = Lock()
 
 
 def drain(
@@ -43,7 +51,7 @@ def drain(
         .trigger(availableNow=True)
         .foreachBatch(lambda rows, number: write_batch(rows, Batch(source, number)))
     )
-    with _defaults(spark, STATE_SETTINGS):
+    with _starting, _stream_defaults(spark):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -77,8 +85,11 @@ def _unless_applied(
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings the user has not chosen. A stream copies them as it starts."""
+    fewest = 1 if is_local(spark) else MIN_STATE_PARTITIONS_ON_CLUSTER
+    partitions = max(spark.sparkContext.defaultParallelism, fewest)
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
