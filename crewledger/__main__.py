@@ -7,10 +7,10 @@ from datetime import date
 import crewledger
 from crewledger.jobs import all_jobs
 from crewledger.plans.gold import payroll_report
-from crewledger.plans.maintenance import optimize
-from crewledger.plans.workflow import run_workflow
 from crewledger.session import build_session
 from crewledger.sources.warehouse import Warehouse
+from crewledger.workflows.full_run import run_workflow
+from crewledger.workflows.maintenance import optimize
 
 
 def _warehouse(options: Namespace) -> Warehouse:

@@ -7,7 +7,7 @@ from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewledger import plans, streaming
+from crewledger import plans, streaming, workflows
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -16,7 +16,7 @@ def all_jobs() -> dict[str, Job]:
     """Every public function that turns ``(spark, data_dir)`` into a DataFrame."""
     modules = (
         import_module(found.name)
-        for package in (plans, streaming)
+        for package in (plans, streaming, workflows)
         for found in iter_modules(package.__path__, f"{package.__name__}.")
     )
     return {

@@ -1,10 +1,13 @@
-"""Row-level differences between two states of a keyed table, and applying them."""
+"""Row-level differences between two states of a keyed table: finding, storing, applying."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.sources.versioned import Batch, VersionedTable
+
+COMMIT_VERSION = "_commit_version"
 CHANGE_TYPE = "_change_type"
 INSERT = "insert"
 DELETE = "delete"
@@ -63,3 +66,29 @@ def upsert(rows: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFram
         *keys, F.coalesce(new, old).alias("values"), outcome.alias("outcome")
     )
     return merged.select(*keys, "values.*", "outcome")
+
+
+def store_changes(feed: VersionedTable, changes: DataFrame) -> None:
+    """Replace a stored change feed, with a folder for each version."""
+    parts = feed.stage_parts(changes, F.col(COMMIT_VERSION))
+    feed.publish(changes.schema, list(parts.values()), overwrite=True)
+
+
+def read_changes(feed: VersionedTable, first: int, last: int) -> DataFrame:
+    """The changes of a range of versions, both ends included, read from their folders alone."""
+    stored = feed.version()
+    changes = feed.read_folders(stored.may_hold(*map(str, range(first, last + 1))), stored.schema)
+    return changes.where(F.col(COMMIT_VERSION).between(first, last))
+
+
+def record_changes(table: VersionedTable, feed: VersionedTable, keys: Sequence[str]) -> None:
+    """Append to a table's change feed the versions that it does not cover yet.
+
+    A job that stops between changing the table and calling this is made good by the next call.
+    """
+    recorded = feed.latest()
+    first = recorded.batches[COMMIT_VERSION] + 1 if recorded else 1
+    for number in range(first, table.version().number + 1):
+        changes = diff(table.read(number - 1), table.read(number), keys)
+        version = F.lit(number).cast("bigint").alias(COMMIT_VERSION)
+        feed.append(changes.select(version, "*"), Batch(COMMIT_VERSION, number))

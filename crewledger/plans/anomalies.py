@@ -20,7 +20,6 @@ from crewledger.sources.scratch import materialize
 
 RECORD_COLUMNS = ("salary_id", "employee_id", *PAY_TERMS)
 # Peers share the year and the post (title and location), or just the year if those are too few.
-PEER_GROUPS = (("post", "year"), ("year",))
 MIN_PEERS = 10
 # The least spread assumed, so that uniform pay does not turn every small step into an outlier.
 MIN_LOG_PAY_SPREAD = 0.1
@@ -46,12 +45,12 @@ def _with_peers(rows: DataFrame, records: DataFrame) -> DataFrame:
         for name in ("log_pay", "bonus_pct")
     )
     norm = F.when(F.count("log_pay") >= MIN_PEERS, F.struct(*quartiles))
-    rows = rows.withColumn("peers", F.lit(None))
-    for group in PEER_GROUPS:
-        norms = records.groupBy(*group).agg(norm.alias("norm")).dropna(subset="norm")
-        rows = lookup(rows, materialize(norms), group, nulls_match=True)
-        rows = rows.withColumn("peers", F.coalesce("peers", "norm")).drop("norm")
-    return rows
+    of_post = records.groupBy("post", "year").agg(norm.alias("of_post"))
+    of_year = records.groupBy("year").agg(norm.alias("of_year"))
+    norms = lookup(of_post, of_year, ["year"], nulls_match=True).select(
+        "post", "year", F.coalesce("of_post", "of_year").alias("peers")
+    )
+    return lookup(rows, materialize(norms), ["post", "year"], nulls_match=True)
 
 
 def _from_peers(value: Column, name: str, least_spread: float) -> Column:
@@ -104,4 +103,4 @@ def salary_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = rank_values(scored, [], "anomaly_score").select(
         "anomaly_score", (higher + 1).alias("anomaly_rank")
     )
-    return lookup(scored, ranks, ["anomaly_score"])
+    return lookup(scored, materialize(ranks), ["anomaly_score"])

@@ -12,7 +12,7 @@ from crewledger.parallel import run_together
 from crewledger.schemas import RAW_TABLES
 from crewledger.sources.csv_files import read_csv, write_csv
 from crewledger.sources.raw import read_raw
-from crewledger.sources.routing import Route, write_split
+from crewledger.sources.routing import Route, quarantine_of, write_split
 from crewledger.sources.scratch import scratch_folder
 from crewledger.sources.warehouse import Warehouse
 
@@ -28,11 +28,6 @@ def employee_rules() -> Rules:
     return {"valid_employment_type": F.col("employment_type").isin(*EMPLOYMENT_TYPES)}
 
 
-def quarantine_of(name: str) -> str:
-    """The name of the table that holds the rows kept out of another."""
-    return f"{name}_quarantine"
-
-
 def with_lineage(rows: DataFrame, source_file: Column) -> DataFrame:
     """Rows stamped with the time of the load, one for all of them, and where they came from."""
     return rows.withColumns({"_ingested_at": F.current_timestamp(), "_source_file": source_file})

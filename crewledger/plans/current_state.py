@@ -7,9 +7,9 @@ from crewledger.operators.changes import align, upsert
 from crewledger.operators.joins import stack
 from crewledger.operators.keys import latest_per_key, settled_rows, unsettled_rows
 from crewledger.parallel import run_together
-from crewledger.plans.bronze import quarantine_of
 from crewledger.schemas import ARRIVAL_ORDER, EMPLOYEE_COLUMNS
 from crewledger.sources.raw import read_raws
+from crewledger.sources.routing import quarantine_of
 from crewledger.sources.warehouse import Warehouse
 
 CURRENT_EMPLOYEES = "silver.employees_current"

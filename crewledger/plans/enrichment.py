@@ -26,6 +26,15 @@ def dated(salaries: DataFrame) -> DataFrame:
     return salaries.withColumn("effective_date", read_date("effective_date"))
 
 
+def with_readable_date(salaries: DataFrame) -> DataFrame:
+    """Like ``dated``, less the rows whose date is unreadable.
+
+    Spark would copy the parsing into each filter on the date. As a generator it runs only once.
+    """
+    day = F.explode(F.array(read_date("effective_date")))
+    return salaries.withColumn("effective_date", day).where(F.col("effective_date").isNotNull())
+
+
 def latest_records(salaries: DataFrame) -> DataFrame:
     """Each employee's newest record. Undated ones rank last; ties go to the greater id."""
     return latest_per_key(dated(salaries), ["employee_id"], ["effective_date", "salary_id"])

@@ -11,10 +11,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 from crewledger.functions.text import read_bare_date, read_date, read_integer, read_number
 from crewledger.functions.times import whole_seconds
 from crewledger.operators.joins import lookup
-from crewledger.plans.bronze import quarantine_of
 from crewledger.schemas import EMPLOYEE_COLUMNS, SALARY_COLUMNS
 from crewledger.sources.raw import read_raw
-from crewledger.sources.routing import Route, write_split
+from crewledger.sources.routing import Route, quarantine_of, write_split
 from crewledger.sources.scratch import materialize
 from crewledger.sources.uploads import data_lines, field, parse_lines, with_headers
 from crewledger.sources.warehouse import Warehouse

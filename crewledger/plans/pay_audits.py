@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from crewledger.functions.pay import compensation, total
 from crewledger.operators.joins import lookup
 from crewledger.plans.defaults import EXPORT_DATE
-from crewledger.plans.enrichment import PAY
+from crewledger.plans.enrichment import PAY, with_readable_date
 from crewledger.plans.pay_history import Months, usable_records
-from crewledger.plans.pay_refresh import typed_updates
+from crewledger.plans.pay_refresh import priced_updates
 from crewledger.plans.snapshots import ExportDates
 from crewledger.schemas import ARRIVAL_ORDER
 from crewledger.sources.raw import read_raws
@@ -23,7 +23,7 @@ def misstated_months(salaries: DataFrame, updates: DataFrame, months: Months) ->
     terms that apply to it, whenever they landed. Unknown pay counts as nothing, and months that
     were right give no row. Records are cut to one row per employee and month before the window.
     """
-    feed = typed_updates(updates).where(F.col("effective_date").isNotNull())
+    feed = with_readable_date(priced_updates(updates))
     records = usable_records(salaries).unionByName(feed, allowMissingColumns=True)
     terms = F.struct("effective_date", *ARRIVAL_ORDER, "salary_id", compensation().alias("pay"))
     due_from = F.greatest(months.number_of(F.col("effective_date")), F.lit(0))
@@ -81,7 +81,7 @@ def find_pay_of_leavers(updates: DataFrame, snapshots: DataFrame) -> DataFrame:
         .where(F.col("gone_since").isNotNull())
     )
     return (
-        lookup(typed_updates(updates), leavers, ["employee_id"], "inner")
+        lookup(with_readable_date(priced_updates(updates)), leavers, ["employee_id"], "inner")
         .where(F.col("effective_date") >= F.col("gone_since"))
         .withColumn(PAY, compensation())
         .select("arrival_id", "employee_id", "gone_since", "effective_date", PAY)

@@ -10,7 +10,7 @@ from crewledger.functions.pay import compensation
 from crewledger.operators.joins import lookup
 from crewledger.operators.keys import latest_per_key
 from crewledger.operators.ranks import median_of_ranked, rank_values
-from crewledger.plans.enrichment import PAY_TERMS, dated
+from crewledger.plans.enrichment import PAY_TERMS, with_readable_date
 from crewledger.schemas import TOTAL
 from crewledger.sources.raw import read_raw, read_raws
 
@@ -41,8 +41,8 @@ TREND_MONTHS = Months(date(2021, 1, 1), 36)
 
 def usable_records(salaries: DataFrame) -> DataFrame:
     """The salary records that can be placed: with an employee id and a readable date."""
-    records = dated(salaries.select("salary_id", "employee_id", *PAY_TERMS))
-    return records.where(F.col("employee_id").isNotNull() & F.col("effective_date").isNotNull())
+    keyed = salaries.where(F.col("employee_id").isNotNull())
+    return with_readable_date(keyed.select("salary_id", "employee_id", *PAY_TERMS))
 
 
 def pay_periods(salaries: DataFrame) -> DataFrame:

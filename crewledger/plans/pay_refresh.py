@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.pay import compensation, total
-from crewledger.functions.text import read_date, read_number
+from crewledger.functions.text import read_number
 from crewledger.functions.times import zoneless
-from crewledger.operators.changes import diff
+from crewledger.operators.changes import COMMIT_VERSION, record_changes
 from crewledger.operators.joins import lookup
+from crewledger.operators.keyed import KeyedTable
 from crewledger.operators.keys import latest_per_key
 from crewledger.parallel import run_together
-from crewledger.plans.enrichment import PAY, PAY_TERMS, current_pay
+from crewledger.plans.enrichment import PAY, PAY_TERMS, current_pay, dated, with_readable_date
 from crewledger.schemas import AMOUNT, ARRIVAL_ORDER, FRACTION
-from crewledger.sources.keyed import KeyedTable
 from crewledger.sources.raw import read_raws
 from crewledger.sources.scratch import materialize
 from crewledger.sources.versioned import Batch
@@ -25,14 +25,14 @@ ENRICHED_PAY = "silver.enriched_pay"
 ENRICHED_PAY_CHANGES = "silver.enriched_pay_changes"
 
 
-def typed_updates(updates: DataFrame) -> DataFrame:
-    """Salary updates in the types of the salary table, with null for what is unreadable."""
+def priced_updates(updates: DataFrame) -> DataFrame:
+    """Salary updates that name an employee, with the salary table's amount types."""
     return updates.where(F.col("employee_id").isNotNull()).select(
         "employee_id",
         *ARRIVAL_ORDER,
         read_number("base_salary", AMOUNT).alias("base_salary"),
         read_number("bonus_pct", FRACTION).alias("bonus_pct"),
-        read_date("effective_date").alias("effective_date"),
+        "effective_date",
     )
 
 
@@ -42,6 +42,21 @@ def best_terms(contenders: DataFrame) -> DataFrame:
     return winners.select("employee_id", *PAY_TERMS, compensation().alias(PAY))
 
 
+def store_enriched_pay(warehouse: Warehouse, employees: DataFrame, pay: DataFrame) -> None:
+    """Replace the stored pay of the staff."""
+    staff = employees.select("employee_id").distinct()
+    warehouse.table(ENRICHED_PAY).overwrite(pay.join(staff, "employee_id", "semi"))
+
+
+def refresh_enriched_pay(warehouse: Warehouse, employees: DataFrame, updates: DataFrame) -> None:
+    """Let salary updates compete with the stored pay, and append the differences to its feed."""
+    table = warehouse.table(ENRICHED_PAY)
+    before, offered = table.read(), dated(priced_updates(updates))
+    contenders = before.drop(PAY).unionByName(offered, allowMissingColumns=True)
+    store_enriched_pay(warehouse, employees, best_terms(contenders))
+    record_changes(table, warehouse.table(ENRICHED_PAY_CHANGES), ["employee_id"])
+
+
 class PayrollTotals:
     """Payroll per department, kept current from pay changes rather than by rebuilding."""
 
@@ -71,8 +86,7 @@ class PayrollTotals:
         batch = Batch("salary_updates", period_start.toordinal())
         if self.pay.has_applied(batch):
             return
-        updates = typed_updates(updates).where(F.col("effective_date").isNotNull())
-        offered = best_terms(updates)
+        offered = best_terms(with_readable_date(priced_updates(updates)))
         held = self.pay.read(matching=updates.select("employee_id"))
         held = held.select("employee_id", F.struct("effective_date", PAY).alias("held"))
         outdated = F.col("held.effective_date") > F.col("effective_date")
@@ -117,15 +131,10 @@ def enriched_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     employees, salaries, updates = read_raws(
         spark, data_dir, "employees", "salaries", "salary_updates"
     )
-    staff = employees.select("employee_id").distinct()
     warehouse = Warehouse.scratch(spark)
-    table, feed = warehouse.table(ENRICHED_PAY), warehouse.table(ENRICHED_PAY_CHANGES)
-    table.overwrite(current_pay(salaries).join(staff, "employee_id", "semi"))
-    before = table.read()
-    contenders = before.drop(PAY).unionByName(typed_updates(updates), allowMissingColumns=True)
-    table.overwrite(best_terms(contenders).join(staff, "employee_id", "semi"))
-    feed.append(diff(before, table.read(), ["employee_id"]))
-    return feed.read()
+    store_enriched_pay(warehouse, employees, current_pay(salaries))
+    refresh_enriched_pay(warehouse, employees, updates)
+    return warehouse.table(ENRICHED_PAY_CHANGES).read().drop(COMMIT_VERSION)
 
 
 def payroll_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

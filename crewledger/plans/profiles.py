@@ -1,13 +1,12 @@
-"""One-pass estimates over the largest tables. Tasks exchange small sketches instead of rows."""
+"""Estimates over the largest tables: percentiles, distinct counts and pooled ids."""
 
-from collections.abc import Sequence
 from decimal import Decimal
-from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import stack
+from crewledger.operators.sketches import SKETCH_BITS, frequent_values, profile_columns
 from crewledger.plans.enrichment import dated
 from crewledger.plans.pay_history import usable_records
 from crewledger.schemas import AMOUNT, EMPLOYEE_COLUMNS
@@ -17,8 +16,6 @@ from crewledger.sources.warehouse import Warehouse
 PERCENTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The size of a KLL sketch, at which a percentile is off by under a thousandth of the rows.
 PERCENTILE_SKETCH_SIZE = 4096
-# 2 ** 14 HyperLogLog registers: 16 KiB a sketch at most, and a standard error of 0.8%.
-SKETCH_BITS = 14
 
 HOT_KEY_COLUMNS = (
     "salaries.employee_id",
@@ -76,41 +73,6 @@ def estimate_periods(sketches: DataFrame) -> DataFrame:
     )
 
 
-def profile_columns(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
-    """Per group and column, exact row and null counts and an estimate of the distinct values."""
-
-    def profile(name: str) -> Column:
-        # Sketches skip empty text and take few types; a hash of the value avoids both limits.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)).alias("approx_distinct"),
-        )
-
-    profiles = rows.groupBy(group).agg(F.array(*map(profile, columns)).alias("profiles"))
-    return profiles.select(group, F.inline("profiles"))
-
-
-def frequent_values(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame:
-    """The values on at least a share of a column's non-null rows, with their estimated counts.
-
-    The frequent-items sketch is sized so that a count is off by less than a quarter of the share.
-    Reporting from three quarters of it up thus misses none, and admits none under half of it.
-    """
-    sketch = F.call_function(
-        "approx_top_k", F.col(column), F.lit(ceil(2 / share)), F.lit(ceil(20 / share))
-    )
-    return (
-        rows.where(F.col(column).isNotNull())
-        .agg(F.count("*").alias("total_rows"), sketch.alias("top"))
-        .select("total_rows", F.inline("top"))
-        .where(F.col("count") >= 0.75 * share * F.col("total_rows"))
-        .select(F.col("item").alias("key_value"), "total_rows", F.col("count").alias("approx_rows"))
-    )
-
-
 def approx_salary_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated base salary percentiles per year over the full salary history."""
     return yearly_percentiles(read_raw(spark, data_dir, "salaries"))

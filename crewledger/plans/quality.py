@@ -10,12 +10,12 @@ from crewledger.functions.text import read_number, read_time
 from crewledger.operators.joins import lookup, stack
 from crewledger.operators.keys import key_statistics
 from crewledger.operators.rules import broken_rules, enforce
-from crewledger.plans.bronze import EXPORTS, employee_rules, quarantine_of
+from crewledger.plans.bronze import EXPORTS, employee_rules
 from crewledger.plans.defaults import EXPORT_DATE
 from crewledger.plans.enrichment import ENRICHED, enrich
 from crewledger.schemas import RAW_TABLES, SALARY_COLUMNS
 from crewledger.sources.raw import raw_path, read_raw, read_raws
-from crewledger.sources.routing import Route, write_split
+from crewledger.sources.routing import Route, quarantine_of, write_split
 from crewledger.sources.warehouse import Warehouse
 
 CHECKED_SALARIES = "silver.salary_updates"

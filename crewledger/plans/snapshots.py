@@ -7,7 +7,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.operators.changes import CHANGE_TYPE, apply_changes, diff
+from crewledger.operators.changes import (
+    CHANGE_TYPE,
+    COMMIT_VERSION,
+    apply_changes,
+    diff,
+    read_changes,
+    store_changes,
+)
 from crewledger.operators.history import END, START, versions_from_snapshots
 from crewledger.operators.joins import stack
 from crewledger.operators.keys import settled_rows
@@ -19,7 +26,6 @@ from crewledger.sources.raw import read_raw
 from crewledger.sources.versioned import Batch, Version, VersionedTable
 from crewledger.sources.warehouse import Warehouse
 
-COMMIT_VERSION = "_commit_version"
 TRACKED_COLUMNS = ("department_id", "job_title", "employment_type", "manager_id")
 
 
@@ -93,19 +99,6 @@ def changes_between(snapshots: DataFrame, dates: ExportDates) -> DataFrame:
     return changes.select(COMMIT_VERSION, CHANGE_TYPE, *EMPLOYEE_COLUMNS)
 
 
-def store_changes(feed: VersionedTable, changes: DataFrame) -> None:
-    """Replace a stored change feed, with a folder for each version."""
-    parts = feed.stage_parts(changes, F.col(COMMIT_VERSION))
-    feed.publish(changes.schema, list(parts.values()), overwrite=True)
-
-
-def read_changes(feed: VersionedTable, first: int, last: int) -> DataFrame:
-    """The changes of a range of versions, both ends included, read from their folders alone."""
-    stored = feed.version()
-    changes = feed.read_folders(stored.may_hold(*map(str, range(first, last + 1))), stored.schema)
-    return changes.where(F.col(COMMIT_VERSION).between(first, last))
-
-
 @dataclass(frozen=True)
 class Replica:
     """A downstream copy of the employee table that lives on its change feed.

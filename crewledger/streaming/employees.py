@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.pay import budget_columns
 from crewledger.operators.history import CURRENT, END, START, open_versions, versions_from_events
+from crewledger.operators.keyed import KeyedTable
 from crewledger.operators.keys import latest_per_key
 from crewledger.operators.sequences import Sequences, earlier, summed
 from crewledger.plans.current_state import settled_employees
 from crewledger.plans.defaults import EXPORT_DATE
 from crewledger.schemas import ARRIVAL_ORDER, EMPLOYEE_COLUMNS
-from crewledger.sources.keyed import KeyedTable
 from crewledger.sources.raw import read_raws
 from crewledger.sources.versioned import Batch
 from crewledger.sources.warehouse import Warehouse

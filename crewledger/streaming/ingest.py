@@ -9,13 +9,13 @@ from pyspark.sql.types import StructType
 from crewledger.functions.text import empty_to_null, read_integer, read_number, read_time
 from crewledger.functions.times import utc_clock, zoneless
 from crewledger.operators.layout import compact, with_data_file
-from crewledger.plans.bronze import quarantine_of, with_lineage
+from crewledger.plans.bronze import with_lineage
 from crewledger.plans.intake import Readers, typed_lines, unreadable
 from crewledger.plans.quality import with_typed_salary
 from crewledger.schemas import EMPLOYEE_UPDATES, SALARY_COLUMNS, SALARY_UPDATES
 from crewledger.sources.csv_files import stream_csv, write_csv
 from crewledger.sources.raw import read_raw
-from crewledger.sources.routing import Route, write_split
+from crewledger.sources.routing import Route, quarantine_of, write_split
 from crewledger.sources.uploads import field
 from crewledger.sources.versioned import Batch
 from crewledger.sources.warehouse import Warehouse

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.times import utc_instant, whole_seconds
-from crewledger.plans.profiles import frequent_values
+from crewledger.operators.sketches import frequent_values
 from crewledger.sources import files
 from crewledger.sources.raw import read_raws
 from crewledger.sources.warehouse import Warehouse

@@ -7,21 +7,18 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewledger.operators.keyed import KeyedTable
 from crewledger.sources import files
-from crewledger.sources.keyed import KeyedTable
 from crewledger.sources.scratch import is_local
 from crewledger.sources.versioned import Batch, VersionedTable
 
 # State grows with the staff, so it goes to RocksDB on disk rather than the executors' heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_SETTINGS = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting state rows for the progress report costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No job here emits rows when a watermark passes; the next batch of data evicts old state.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # A join of two streams then keeps one store per partition instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
@@ -89,7 +86,12 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings the user has not chosen. A stream copies them as it starts."""
     fewest = 1 if is_local(spark) else MIN_STATE_PARTITIONS_ON_CLUSTER
     partitions = max(spark.sparkContext.defaultParallelism, fewest)
-    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+    settings = {
+        **({} if spark.conf.get(STATE_STORE, None) else ROCKSDB_SETTINGS),
+        "spark.sql.shuffle.partitions": str(partitions),
+        # No job here emits rows when a watermark passes; the next batch of data evicts old state.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from crewledger.functions.pay import compensation, currency_code, total
 from crewledger.functions.text import read_date, read_number, read_time
 from crewledger.operators.joins import lookup
+from crewledger.operators.keyed import KeyedTable
 from crewledger.operators.keys import earliest_per_key, latest_per_key
 from crewledger.operators.sequences import Sequences, earlier, greatest
 from crewledger.plans.current_state import settled_employees
 from crewledger.plans.enrichment import PAY, with_department
 from crewledger.plans.quality import with_typed_salary
 from crewledger.schemas import AMOUNT, ARRIVAL_ORDER, FRACTION, SALARY_COLUMNS
-from crewledger.sources.keyed import KeyedTable
 from crewledger.sources.raw import read_raw, read_raws
 from crewledger.sources.routing import Route, write_split
 from crewledger.sources.scratch import materialize

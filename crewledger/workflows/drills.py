@@ -8,9 +8,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.times import zoneless
@@ -21,12 +22,12 @@ from crewledger.plans.defaults import EXPORT_DATE, MERGE_DATE
 from crewledger.plans.enrichment import ENRICHED
 from crewledger.plans.gold import budget_report
 from crewledger.plans.title_history import HISTORY, merge_into_history, store_history
-from crewledger.plans.workflow import Journal, batch_stages, run_stages
 from crewledger.sources.csv_files import write_csv
 from crewledger.sources.raw import raw_path, read_raw, read_raws
 from crewledger.sources.versioned import VersionedTable
 from crewledger.sources.warehouse import Warehouse
 from crewledger.streaming.ingest import LIVE_SALARIES, ingest_salary_updates
+from crewledger.workflows.full_run import Journal, batch_stages, run_stages
 
 DRILL_DATE = date(2024, 7, 1)
 
@@ -94,13 +95,13 @@ def salary_stream_restart(
     early = F.col("landed_at") < zoneless(stop_on)
     warehouse = Warehouse.scratch(spark)
     folder = f"{warehouse.root}/landing/salaries"
-    report = []
+    sizes = []
 
     def run_and_count() -> None:
         ingest_salary_updates(warehouse, folder)
         stored = warehouse.table(LIVE_SALARIES).read()
-        rows, arrivals = stored.agg(F.count("*"), F.count_distinct("arrival_id")).first()
-        report.append((len(report) + 1, rows, arrivals, rows - (report[-1][1] if report else 0)))
+        run_no = F.lit(len(sizes) + 1)
+        sizes.append(stored.agg(run_no, F.count("*"), F.count_distinct("arrival_id")))
 
     write_csv(feed.where(early), folder)
     run_and_count()
@@ -110,8 +111,9 @@ def salary_stream_restart(
         ingest_salary_updates(faulty, folder)
     run_and_count()
     run_and_count()
-    schema = "run_no int, total_rows bigint, distinct_arrivals bigint, rows_added bigint"
-    return spark.createDataFrame(report, schema)
+    four_runs = reduce(DataFrame.union, sizes).toDF("run_no", "total_rows", "distinct_arrivals")
+    before = F.lag("total_rows", 1, 0).over(Window.orderBy("run_no"))
+    return four_runs.withColumn("rows_added", F.col("total_rows") - before)
 
 
 def history_merge_recovery(

@@ -5,7 +5,7 @@ The input folder holds the full exports as ``raw/employees.csv``, ``raw/salaries
 ``landing/employees`` and ``landing/salaries``.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -101,7 +101,7 @@ def run_stages(stages: Sequence[Stage], journal: Journal) -> None:
 
 
 def batch_stages(warehouse: Warehouse, paths: Mapping[str, str], run_date: date) -> list[Stage]:
-    """Bronze, silver and gold from the exports at ``paths``. Each reads what the last one stored."""
+    """Bronze from the exports at ``paths``, then silver and gold from what it stored."""
 
     def build_enriched() -> None:
         bronze = (warehouse.table(f"bronze.{export}").read() for export in EXPORTS)
@@ -142,14 +142,14 @@ def run_workflow(
     run_stages(stages, Journal(warehouse, run_date))
 
 
-def export_inputs(spark: SparkSession, data_dir: str, names: Iterable[str] = INPUT_PLACES) -> str:
+def export_inputs(spark: SparkSession, data_dir: str) -> str:
     """Lay raw Parquet tables out as the workflow's CSV input, in a new scratch folder."""
     input_dir = scratch_folder(spark)
 
     def export(name: str) -> None:
         write_csv(read_raw(spark, data_dir, name), f"{input_dir}/{INPUT_PLACES[name]}")
 
-    run_together(spark, *(partial(export, name) for name in names))
+    run_together(spark, *(partial(export, name) for name in INPUT_PLACES))
     return input_dir
 
 

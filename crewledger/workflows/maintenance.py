@@ -1,6 +1,7 @@
 """Keeping the tables quick to read, and measuring what clustering the enriched table saves."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.text import read_date
 from crewledger.operators.joins import stack
 from crewledger.operators.layout import cluster, compact, filter_costs, value_places, with_data_file
+from crewledger.parallel import run_together
 from crewledger.plans.bronze import EXPORTS
 from crewledger.plans.defaults import EXPORT_DATE
 from crewledger.plans.enrichment import ENRICHED, PAY, enrich, with_pay
@@ -36,7 +38,8 @@ def compare_layouts(layouts: Mapping[str, DataFrame], columns: Sequence[str]) ->
         per_layout = {name: filter_costs(rows, column, places) for name, rows in layouts.items()}
         return stack(per_layout, "layout")
 
-    report = stack({column: costs(column) for column in columns}, "filter_column")
+    per_column = run_together(any_layout.sparkSession, *(partial(costs, name) for name in columns))
+    report = stack(dict(zip(columns, per_column)), "filter_column")
     return report.withColumn("share_skipped", 1 - F.try_divide("avg_bytes_read", "total_bytes"))
 
 

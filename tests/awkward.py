@@ -21,15 +21,15 @@ TEXTS = [None, "", " ", "a,b", 'say "hi"', '"', "back\\slash\\", " padded ", "Ż
 TITLES = [None, "", "Clerk", "Clerk", "Clerk", "clerk", "Clerk ", "Lead Buyer", "long " * 300]
 TYPES = [None, "", "Full_Time", " contract", *["full_time", "part_time", "contract"] * 3]
 CURRENCIES = [None, "", " ", "EUR", "EUR", " eur", "USD", "ßfr"]
-BAD_DATES = [None, "", "n/a", "2023-02-29", "2023-1-5", "2023-05-06T00:00:00", "2024-03-01 24:00:00"]
+BAD_DATES = [None, "", "n/a", "2023-02-29", "2023-1-5", "2023-05-06T00:00", "2024-03-01 24:00:00"]
 AMOUNTS = [None, "0.00", "-120.50", "0.05", "100.10", "100.10", "300.30", "9999999999999999.99"]
 BONUSES = [None, "0.00", "0.05", "0.05", "0.10", "-1.00", "99.99"]
 ODD_NUMBERS = ["", "5%", "4250,00", "1e3", ".5", "+1", " 12.345 ", "-0.005", "1" * 20, "99.995"]
 EXPORT_DAYS = [date(2024, 3, 31), date(2024, 4, 1), date(2024, 10, 15), date(2024, 12, 31)]
 # Landings crowd around the moments at which some job changes its behaviour.
 LANDINGS = [
-    datetime(*day) + timedelta(**offset)
-    for day in [(2024, 1, 1), (2024, 3, 10), (2024, 3, 31), (2024, 7, 1), (2024, 10, 1), (2025, 1, 1)]
+    datetime.fromisoformat(day) + timedelta(**offset)
+    for day in ["2024-01-01", "2024-03-10", "2024-03-31", "2024-07-01", "2024-10-01", "2025-01-01"]
     for offset in [{"microseconds": -1}, {}, {"hours": 2.5}, {"days": 1}, {"days": 7}]
 ]
 
@@ -145,7 +145,8 @@ class AwkwardCompany:
         for row in rows:
             values = {"note": self.pick(TEXTS), **dict(zip(columns, row))}
             line = ",".join(self.csv_field(values[name]) for name in header)
-            lines.append(self.pick([*[line] * 8, "", line[: len(line) // 2], line + ",", line + '"']))
+            damaged = ["", line[: len(line) // 2], line + ",", line + '"']
+            lines.append(self.pick([line] * 8 + damaged))
         ending = self.pick(["\n", "\r\n"])
         return self.pick(["", BYTE_ORDER_MARK]) + ending.join(lines) + self.pick(["", ending])
 

@@ -4,12 +4,10 @@ from crewledger.plans import (
     anomalies_sql,
     bronze_sql,
     current_state_sql,
-    drills_sql,
     enrichment_sql,
     gold_sql,
     governance_sql,
     intake_sql,
-    maintenance_sql,
     models_sql,
     organisation_sql,
     pay_audits_sql,
@@ -23,6 +21,7 @@ from crewledger.plans import (
     workforce_sql,
 )
 from crewledger.streaming import employees_sql, ingest_sql, pairing_sql, salaries_sql
+from crewledger.workflows import drills_sql, maintenance_sql
 
 # Statements of every column of a job's result.
 WHOLE = {

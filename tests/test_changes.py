@@ -5,11 +5,18 @@ from decimal import Decimal
 
 import pytest
 
-from crewledger.operators.changes import apply_changes, diff, upsert
-from crewledger.plans.drills import StopsBeforePublishing, failing
+from crewledger.operators.changes import (
+    apply_changes,
+    diff,
+    read_changes,
+    record_changes,
+    store_changes,
+    upsert,
+)
 from crewledger.plans.pay_refresh import PayrollTotals
-from crewledger.plans.snapshots import Replica, load_snapshots, read_changes, store_changes
+from crewledger.plans.snapshots import Replica, load_snapshots
 from crewledger.schemas import EMPLOYEES, SALARIES, SALARY_UPDATES
+from crewledger.workflows.drills import StopsBeforePublishing, failing
 from tests.support import assert_rows, frame
 
 SCHEMA = "employee_id bigint, title string"
@@ -48,6 +55,16 @@ def test_an_upsert_overwrites_with_nulls_and_deletes_nothing():
     )
 
 
+def test_a_stored_feed_catches_up_with_every_version_of_its_table(warehouse, table):
+    feed = warehouse.table("silver.changes")
+    for states in ([[(1, "a")], []], [], [[(2, "a")], [(2, "a"), (3, "a")]]):
+        for rows in states:
+            table.overwrite(frame(SCHEMA, rows))
+        record_changes(table, feed, ["employee_id"])
+    assert_rows(feed.read(), [(1, 1, "delete", "a"), (2, 2, "insert", "a"), (3, 3, "insert", "a")])
+    assert_rows(read_changes(feed, 2, 2), [(2, 2, "insert", "a")])
+
+
 def test_a_replica_takes_each_version_once_and_in_order(warehouse, table):
     feed = warehouse.table("silver.changes")
     changes = [(1, "insert", 2, "a"), (2, "delete", 2, "a"), (2, "update_postimage", 1, "b")]

@@ -21,6 +21,7 @@ from crewledger.schemas import (
     SALARY_UPDATES,
 )
 from crewledger.sources.csv_files import read_csv, write_csv
+from crewledger.sources.routing import quarantine_of
 from crewledger.sources.uploads import data_lines
 from tests.awkward import BYTE_ORDER_MARK, TEXTS
 from tests.support import assert_rows, frame
@@ -39,7 +40,8 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
     ]
     rows = frame("first string, last string", [(text, text) for text in texts])
     write_csv(rows, str(tmp_path))
-    assert_rows(read_csv(spark, str(tmp_path), rows.schema), [(text or None,) * 2 for text in texts])
+    read_back = read_csv(spark, str(tmp_path), rows.schema)
+    assert_rows(read_back, [(text or None,) * 2 for text in texts])
 
 
 def test_exports_are_read_by_header_and_misfits_are_errors(spark, tmp_path):
@@ -95,7 +97,7 @@ def test_deliveries_are_taken_whole_once_and_again_if_corrected(warehouse):
     for _ in range(2):
         offer(("good", "contract"), ("bad", "contract"), ("bad", None))
     assert_rows(deliveries_in(bronze.DELIVERIES), [("good",)])
-    assert_rows(deliveries_in(bronze.quarantine_of(bronze.DELIVERIES)), [("bad",), ("bad",)])
+    assert_rows(deliveries_in(quarantine_of(bronze.DELIVERIES)), [("bad",), ("bad",)])
     offer(("bad", "contract"))
     assert_rows(deliveries_in(bronze.DELIVERIES), [("good",), ("bad",)])
 
@@ -120,7 +122,7 @@ def test_salary_updates_are_either_typed_or_quarantined_with_every_reason(wareho
     split_salary_feed(warehouse, frame(SALARY_UPDATES, rows))
     accepted = warehouse.table(CHECKED_SALARIES).read()
     assert_rows(accepted.select("base_salary", "effective_date"), [(-5.0, datetime(2024, 1, 2))])
-    rejected = warehouse.table(bronze.quarantine_of(CHECKED_SALARIES)).read()
+    rejected = warehouse.table(quarantine_of(CHECKED_SALARIES)).read()
     assert_rows(
         rejected.select("raw.base_salary", "failed_columns"),
         [("5,00", "employee_id,base_salary,bonus_pct,effective_date")],
@@ -150,7 +152,7 @@ def test_intake_keeps_the_raw_text_of_lines_it_sets_aside(warehouse):
     intake.take_in_employees(warehouse, uploads(text))
     stored = warehouse.table(intake.UPLOADED_EMPLOYEES).read()
     assert_rows(stored.select("employee_id", "hire_date", "email"), [(1, date(2020, 1, 2), None)])
-    set_aside = warehouse.table(bronze.quarantine_of(intake.UPLOADED_EMPLOYEES)).read()
+    set_aside = warehouse.table(quarantine_of(intake.UPLOADED_EMPLOYEES)).read()
     assert_rows(set_aside.select("status", "line"), [("bad_value", "soon,2,2"), ("malformed", "3")])
 
 

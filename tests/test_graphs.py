@@ -77,8 +77,9 @@ def test_subtree_totals_count_everyone_once_per_ancestor(links):
         weight = sum(node for node in steps if node % 5)
         return list(steps.values()).count(1), len(steps), max(steps.values()), weight
 
+    found = subtree_totals(links, "weight")
     assert_rows(
-        subtree_totals(links, "weight").select("node", "children", "descendants", "height", "weight"),
+        found.select("node", "children", "descendants", "height", "weight"),
         [(node, *totals(steps)) for node, steps in below.items()],
     )
 

@@ -17,8 +17,6 @@ from crewledger.operators.history import (
 )
 from crewledger.operators.layout import compact
 from crewledger.operators.rules import RuleViolation
-from crewledger.plans.bronze import quarantine_of
-from crewledger.plans.drills import StopsAfterClosing, failing
 from crewledger.plans.title_history import (
     HISTORY,
     build_history,
@@ -26,6 +24,8 @@ from crewledger.plans.title_history import (
     store_checked_history,
 )
 from crewledger.schemas import EMPLOYEE_UPDATES, EMPLOYEES
+from crewledger.sources.routing import quarantine_of
+from crewledger.workflows.drills import StopsAfterClosing, failing
 from tests.support import assert_rows, bag, frame
 
 JAN, FEB, MAR = (date(2024, month, 1) for month in (1, 2, 3))
@@ -60,10 +60,10 @@ def history(warehouse):
 
 
 def test_merge_opens_versions_for_new_ids_and_changed_titles_only(warehouse):
-    staff = export((1, "a"), (2, "a"), (3, None), (4, "a"), (5, "a"), (6, "a"), (6, "b"), (None, "a"))
-    feed = updates((1, "x"), (1, "A"), (2, "x"), (2, "a"), (3, "x"), (4, None), (6, "c"), (None, "x"))
-    build_history(warehouse, staff, feed, JAN, FEB)
-    unchanged = [(2, "a", JAN, None), (3, None, JAN, None), (4, "a", JAN, None), (5, "a", JAN, None)]
+    staff = [(1, "a"), (2, "a"), (3, None), (4, "a"), (5, "a"), (6, "a"), (6, "b"), (None, "a")]
+    feed = [(1, "x"), (1, "A"), (2, "x"), (2, "a"), (3, "x"), (4, None), (6, "c"), (None, "x")]
+    build_history(warehouse, export(*staff), updates(*feed), JAN, FEB)
+    unchanged = [(id, title, JAN, None) for id, title in staff[1:5]]
     assert_rows(
         versions(warehouse.table(HISTORY)),
         [(1, "a", JAN, FEB), (1, "A", FEB, None), (6, "c", FEB, None), *unchanged],

@@ -26,7 +26,7 @@ AWKWARD_SETTINGS = {
 
 
 class Runs:
-    """All jobs on one folder of tables. Small jobs leave most cores idle, so several run at once."""
+    """All jobs on one folder of tables. Small jobs leave cores idle, so several run at once."""
 
     def __init__(self, spark, kind, data_dir):
         self.spark, self.kind, self.data_dir = spark, kind, data_dir
@@ -132,7 +132,8 @@ def test_reports_descend_with_nulls_last(runs, name, column):
 
 
 def test_history_is_ordered_by_employee_and_start(runs):
-    keys = list(by_key(runs.result("silver_employee_history"), "employee_id", "effective_start_date"))
+    history = runs.result("silver_employee_history")
+    keys = list(by_key(history, "employee_id", "effective_start_date"))
     assert keys == sorted(keys)
 
 

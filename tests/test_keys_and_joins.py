@@ -23,10 +23,9 @@ def test_null_sorts_first_and_other_columns_break_ties():
         "id int, day int, value string",
         [(1, None, "z"), (1, 2, "a"), (1, 2, "b"), (2, None, "c"), (None, 1, "d"), (None, 0, "e")],
     )
-    assert_rows(latest_per_key(rows, ["id"], ["day"]), [(1, 2, "b"), (2, None, "c"), (None, 1, "d")])
-    assert_rows(
-        earliest_per_key(rows, ["id"], ["day"]), [(1, None, "z"), (2, None, "c"), (None, 0, "e")]
-    )
+    last, first = latest_per_key(rows, ["id"], ["day"]), earliest_per_key(rows, ["id"], ["day"])
+    assert_rows(last, [(1, 2, "b"), (2, None, "c"), (None, 1, "d")])
+    assert_rows(first, [(1, None, "z"), (2, None, "c"), (None, 0, "e")])
 
 
 def test_copies_settle_but_conflicts_and_null_keys_do_not():
@@ -86,7 +85,7 @@ def test_as_of_lookup_neither_loses_nor_multiplies_rows():
     )
     asked = [(1, first), (1, second), (1, second), (1, third), (1, None), (None, third)]
     found = lookup_as_of(frame("id int, day date", asked), versions, "id", "day", "since")
-    answers = [(None, None), (second, "a"), (second, "a"), (third, None), (None, None), (None, None)]
+    answers = [(None, None), (second, "a"), (second, "a"), (third, None), *[(None, None)] * 2]
     assert_rows(found, [question + answer for question, answer in zip(asked, answers)])
 
 

@@ -11,6 +11,7 @@ from tests.support import assert_rows, frame, plan_of, sample_dir
 
 STAFF = [(7, "Ann", "ann@staff.example"), (8, "Bo", "bo@staff.example"), (None, "Cy", None)]
 MASKED = [(department, None, None) for department, _, _ in STAFF]
+LOOK_ALIKES = ["07", " 7", "+7", "7.0", "9" * 30, "7 OR true", "", None]
 
 
 @pytest.fixture
@@ -25,7 +26,7 @@ def staff():
         (Reader("x", ["hr_admin"]), MASKED),
         (Reader("7", ["pii_hr_access"]), STAFF[:1]),
         (Reader("7", ["HR_Admin", "pii_hr_access_old"]), MASKED[:1]),
-        *((Reader(name), []) for name in ["07", " 7", "+7", "7.0", "9" * 30, "7 OR true", "", None]),
+        *((Reader(name), []) for name in LOOK_ALIKES),
     ],
 )
 def test_readers_see_their_rows_and_columns(staff, reader, expected):

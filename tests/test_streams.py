@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from crewledger.plans.defaults import EXPORT_DATE
-from crewledger.plans.drills import PlannedStop
 from crewledger.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_UPDATES, SALARY_UPDATES
 from crewledger.sources.raw import read_raw, read_raws
 from crewledger.sources.versioned import VersionedTable
@@ -19,6 +18,7 @@ from crewledger.streaming.employees import LiveHeadcount, LiveHistory
 from crewledger.streaming.ingest import EMPLOYEE_FEED, ingest_employee_updates
 from crewledger.streaming.pairing import PAIRS, PooledIds, pair_feeds
 from crewledger.streaming.replay import Landing, replay, waves
+from crewledger.workflows.drills import PlannedStop
 from tests.awkward import AwkwardCompany, write_tables
 from tests.support import assert_rows, assert_same_tables, bag, frame, run_sql
 
@@ -159,8 +159,8 @@ def test_each_landed_file_is_read_once_and_dated_by_its_arrival(warehouse, tmp_p
 def test_salted_feeds_pair_once_across_batches_and_old_rows_are_forgotten(spark, warehouse):
     def feed(schema, *landings):
         rows = (
-            {"arrival_id": number, "landed_at": NEW_YEAR + timedelta(hours=hours), "employee_id": id}
-            for number, (id, hours) in enumerate(landings)
+            {"arrival_id": n, "landed_at": NEW_YEAR + timedelta(hours=hours), "employee_id": id}
+            for n, (id, hours) in enumerate(landings)
         )
         return Landing.of(frame(schema, rows))
 

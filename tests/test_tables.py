@@ -7,13 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from crewledger.operators.keyed import KeyedTable
 from crewledger.operators.layout import cluster, compact, filter_costs, value_places
 from crewledger.parallel import run_together
-from crewledger.plans.drills import StopsBeforePublishing, failing
 from crewledger.sources import files, scratch
-from crewledger.sources.keyed import KeyedTable
 from crewledger.sources.routing import Route, write_split
 from crewledger.sources.versioned import Batch
+from crewledger.workflows.drills import StopsBeforePublishing, failing
 from tests.support import assert_rows, bag, frame
 
 

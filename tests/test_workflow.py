@@ -7,12 +7,12 @@ from decimal import Decimal
 import pytest
 
 from crewledger.__main__ import main
-from crewledger.plans.drills import StopsBeforePublishing, failing
 from crewledger.plans.enrichment import ENRICHED
 from crewledger.plans.gold import PAYROLL_VIEW, budget_report, payroll_report
 from crewledger.plans.quality import TABLE_KEYS
 from crewledger.plans.title_history import HISTORY
-from crewledger.plans.workflow import Journal, run_workflow
+from crewledger.workflows.drills import StopsBeforePublishing, failing
+from crewledger.workflows.full_run import Journal, run_workflow
 from tests.support import assert_rows, sample_dir
 
 RUN_DATE = date(2024, 2, 1)
