@@ -14,7 +14,8 @@ from crewledger.operators.ranks import rank_values
 from crewledger.operators.sequences import Sequences, earlier, greatest, later, least
 from crewledger.plans.bronze import EXPORTS
 from crewledger.plans.current_state import settled_employees
-from crewledger.plans.enrichment import PAY_TERMS, dated, with_department
+from crewledger.plans.enrichment import with_department
+from crewledger.plans.salary_types import PAY_TERMS, dated
 from crewledger.sources.raw import read_raws
 from crewledger.sources.scratch import materialize
 

@@ -12,27 +12,13 @@ from crewledger.operators.joins import lookup
 from crewledger.operators.keys import latest_per_key
 from crewledger.plans.bronze import EXPORTS
 from crewledger.plans.defaults import EXPORT_DATE
+from crewledger.plans.salary_types import PAY_TERMS, dated
 from crewledger.schemas import DEPARTMENTS, EMPLOYEE_COLUMNS
 from crewledger.sources.raw import read_raw, read_raws
 from crewledger.sources.warehouse import Warehouse
 
 ENRICHED = "silver.employees_enriched"
 PAY = "total_monthly_compensation"
-PAY_TERMS = ("base_salary", "bonus_pct", "effective_date")
-
-
-def dated(salaries: DataFrame) -> DataFrame:
-    """Salary rows with ``effective_date`` read as a date, null if unreadable."""
-    return salaries.withColumn("effective_date", read_date("effective_date"))
-
-
-def with_readable_date(salaries: DataFrame) -> DataFrame:
-    """Like ``dated``, less the rows whose date is unreadable.
-
-    Spark would copy the parsing into each filter on the date. As a generator it runs only once.
-    """
-    day = F.explode(F.array(read_date("effective_date")))
-    return salaries.withColumn("effective_date", day).where(F.col("effective_date").isNotNull())
 
 
 def latest_records(salaries: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from crewledger.functions.pay import compensation, total
 from crewledger.operators.joins import lookup
 from crewledger.plans.defaults import EXPORT_DATE
-from crewledger.plans.enrichment import PAY, with_readable_date
+from crewledger.plans.enrichment import PAY
 from crewledger.plans.pay_history import Months, usable_records
-from crewledger.plans.pay_refresh import priced_updates
+from crewledger.plans.salary_types import priced_updates, with_readable_date
 from crewledger.plans.snapshots import ExportDates
 from crewledger.schemas import ARRIVAL_ORDER
 from crewledger.sources.raw import read_raws

@@ -10,7 +10,7 @@ from crewledger.functions.pay import compensation
 from crewledger.operators.joins import lookup
 from crewledger.operators.keys import latest_per_key
 from crewledger.operators.ranks import median_of_ranked, rank_values
-from crewledger.plans.enrichment import PAY_TERMS, with_readable_date
+from crewledger.plans.salary_types import PAY_TERMS, with_readable_date
 from crewledger.schemas import TOTAL
 from crewledger.sources.raw import read_raw, read_raws
 

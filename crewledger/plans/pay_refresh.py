@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.pay import compensation, total
-from crewledger.functions.text import read_number
 from crewledger.functions.times import zoneless
 from crewledger.operators.changes import COMMIT_VERSION, record_changes
 from crewledger.operators.joins import lookup
 from crewledger.operators.keyed import KeyedTable
 from crewledger.operators.keys import latest_per_key
 from crewledger.parallel import run_together
-from crewledger.plans.enrichment import PAY, PAY_TERMS, current_pay, dated, with_readable_date
-from crewledger.schemas import AMOUNT, ARRIVAL_ORDER, FRACTION
+from crewledger.plans.enrichment import PAY, current_pay
+from crewledger.plans.salary_types import PAY_TERMS, dated, priced_updates, with_readable_date
+from crewledger.schemas import ARRIVAL_ORDER
 from crewledger.sources.raw import read_raws
 from crewledger.sources.scratch import materialize
 from crewledger.sources.versioned import Batch
@@ -25,17 +25,6 @@ ENRICHED_PAY = "silver.enriched_pay"
 ENRICHED_PAY_CHANGES = "silver.enriched_pay_changes"
 
 
-def priced_updates(updates: DataFrame) -> DataFrame:
-    """Salary updates that name an employee, with the salary table's amount types."""
-    return updates.where(F.col("employee_id").isNotNull()).select(
-        "employee_id",
-        *ARRIVAL_ORDER,
-        read_number("base_salary", AMOUNT).alias("base_salary"),
-        read_number("bonus_pct", FRACTION).alias("bonus_pct"),
-        "effective_date",
-    )
-
-
 def best_terms(contenders: DataFrame) -> DataFrame:
     """Each employee's newest terms and their compensation. On one day, the last to arrive wins."""
     winners = latest_per_key(contenders, ["employee_id"], ["effective_date", *ARRIVAL_ORDER])

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from crewledger.operators.joins import stack
 from crewledger.operators.sketches import SKETCH_BITS, frequent_values, profile_columns
-from crewledger.plans.enrichment import dated
 from crewledger.plans.pay_history import usable_records
+from crewledger.plans.salary_types import dated
 from crewledger.schemas import AMOUNT, EMPLOYEE_COLUMNS
 from crewledger.sources.raw import read_raw
 from crewledger.sources.warehouse import Warehouse

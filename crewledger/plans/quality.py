@@ -6,13 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.text import read_number, read_time
 from crewledger.operators.joins import lookup, stack
 from crewledger.operators.keys import key_statistics
 from crewledger.operators.rules import broken_rules, enforce
 from crewledger.plans.bronze import EXPORTS, employee_rules
 from crewledger.plans.defaults import EXPORT_DATE
 from crewledger.plans.enrichment import ENRICHED, enrich
+from crewledger.plans.salary_types import with_typed_salary
 from crewledger.schemas import RAW_TABLES, SALARY_COLUMNS
 from crewledger.sources.raw import raw_path, read_raw, read_raws
 from crewledger.sources.routing import Route, quarantine_of, write_split
@@ -70,12 +70,6 @@ def check_employment_types(tables: Mapping[str, DataFrame], *, strict: bool = Fa
     return lookup(counts, verdicts, ["table_name"])
 
 
-def with_typed_salary(updates: DataFrame) -> DataFrame:
-    """Salary updates with their amounts as numbers and their date as a time, null if unreadable."""
-    readers = {"base_salary": read_number, "bonus_pct": read_number, "effective_date": read_time}
-    return updates.withColumns({name: read(name) for name, read in readers.items()})
-
-
 def split_salary_feed(warehouse: Warehouse, updates: DataFrame) -> None:
     """Store the usable salary updates typed, and the others as ``raw`` text with every reason."""
     receipt = ["arrival_id", "source_file"]

@@ -23,7 +23,7 @@ from crewledger.operators.sequences import Sequences
 from crewledger.parallel import run_together
 from crewledger.plans.current_state import last_updates, quarantine_unusable, settled_employees
 from crewledger.plans.defaults import EXPORT_DATE, MERGE_DATE
-from crewledger.plans.enrichment import dated
+from crewledger.plans.salary_types import dated
 from crewledger.schemas import ARRIVAL_ORDER, EMPLOYEE_COLUMNS
 from crewledger.sources.raw import read_raw, read_raws
 from crewledger.sources.versioned import VersionedTable

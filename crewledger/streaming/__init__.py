@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the employee and salary feeds.
 
-A job takes a streaming DataFrame and a ``Warehouse``, processes what has arrived and returns; the
-next call carries on from its checkpoint. The ``(spark, data_dir)`` functions replay a recorded
-feed through a job. A ``*_sql`` module states the same results in DuckDB SQL, for the tests.
+A job takes a streaming DataFrame and a ``Warehouse`` and gives a ``Flow``, to be drained on a
+schedule or left running. The ``(spark, data_dir)`` functions replay a recorded feed through a job.
+A ``*_sql`` module states the same results in DuckDB SQL, for the tests.
 """

@@ -16,8 +16,8 @@ from crewledger.schemas import ARRIVAL_ORDER, EMPLOYEE_COLUMNS
 from crewledger.sources.raw import read_raws
 from crewledger.sources.versioned import Batch
 from crewledger.sources.warehouse import Warehouse
+from crewledger.streaming.flow import Flow
 from crewledger.streaming.replay import replay
-from crewledger.streaming.runner import drain
 
 LIVE_HISTORY = "silver.live_employees"
 LIVE_HEADCOUNT = "gold.live_headcount_vs_budget"
@@ -36,12 +36,12 @@ class LiveHistory:
         first = settled_employees(export).withColumn("version_no", F.lit(1).cast("bigint"))
         self.versions.create_if_missing(open_versions(first, self.start_date))
 
-    def follow(self, updates: DataFrame) -> None:
-        """Merge the updates that have arrived. A batch closes and opens versions in one write."""
+    def follow(self, updates: DataFrame) -> Flow:
+        """Merge updates as they arrive. A batch closes and opens versions in one write."""
         events = updates.select(
             *ARRIVAL_ORDER, *EMPLOYEE_COLUMNS, F.col("landed_at").cast("date").alias(START)
         ).where(F.col("employee_id").isNotNull() & (F.col(START) >= self.start_date))
-        drain(events, self.checkpoint, self._merge)
+        return Flow(events, self.checkpoint, self._merge)
 
     def _merge(self, events: DataFrame, batch: Batch) -> None:
         """Replay the batch behind the current versions, which sort first for lack of an arrival."""
@@ -77,10 +77,10 @@ class LiveHeadcount:
         if self.counts.latest() is None:
             self._store_counts(_heads(self.placements.read(), 1))
 
-    def follow(self, updates: DataFrame) -> None:
-        """Apply the updates that have arrived."""
+    def follow(self, updates: DataFrame) -> Flow:
+        """Apply updates as they arrive."""
         moves = updates.select("employee_id", "department_id", *ARRIVAL_ORDER)
-        drain(moves.where(F.col("employee_id").isNotNull()), self.checkpoint, self._move)
+        return Flow(moves.where(F.col("employee_id").isNotNull()), self.checkpoint, self._move)
 
     def report(self) -> DataFrame:
         """The stored result for the listed departments."""
@@ -115,8 +115,7 @@ def stream_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     export, feed = read_raws(spark, data_dir, "employees", "employee_updates")
     history = LiveHistory(Warehouse.scratch(spark), EXPORT_DATE)
     history.start(export)
-    for updates in replay(feed):
-        history.follow(updates)
+    replay(history.follow, feed)
     return history.versions.read()
 
 
@@ -127,6 +126,5 @@ def stream_headcount_vs_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     headcount = LiveHeadcount(Warehouse.scratch(spark), departments)
     headcount.start(export)
-    for updates in replay(feed):
-        headcount.follow(updates)
+    replay(headcount.follow, feed)
     return headcount.report()

@@ -1,11 +1,13 @@
-"""Draining a stream into the warehouse's tables, each batch exactly once."""
+"""Running a stream into the warehouse's tables, each batch exactly once."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from crewledger.operators.keyed import KeyedTable
 from crewledger.sources import files
@@ -25,52 +27,58 @@ ROCKSDB_SETTINGS = {
 # The number of state partitions is fixed at a stream's first start, when a cluster may be small.
 MIN_STATE_PARTITIONS_ON_CLUSTER = 200
 
+BatchWriter = Callable[[DataFrame, Batch], None]
+
 _starting = Lock()
 
 
-def drain(
-    stream: DataFrame,
-    checkpoint: str,
-    write_batch: Callable[[DataFrame, Batch], None],
-    output_mode: str = "append",
-) -> None:
-    """Hand everything that has arrived to ``write_batch``, and wait until that is done.
+@dataclass(frozen=True)
+class Flow:
+    """A stream, where it records its progress, and what is done with each of its batches.
 
     A batch whose progress was not recorded comes again under the same ``Batch``, which tables
     recognise. The batch is named after the checkpoint, so a fresh checkpoint, whose numbers start
     over, is not mistaken for a replay.
     """
-    spark = stream.sparkSession
-    source = files.remember(spark, f"{checkpoint}/source.json", lambda: uuid4().hex)
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .foreachBatch(lambda rows, number: write_batch(rows, Batch(source, number)))
-    )
-    with _starting, _stream_defaults(spark):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def append_stream(stream: DataFrame, table: VersionedTable, checkpoint: str) -> None:
-    """Drain a stream into an append-only table, which is created even if nothing has arrived."""
-    drain(stream, checkpoint, _unless_applied(table, table.append))
-    if table.latest() is None:
-        table.publish(stream.schema, [])
-
-
-def upsert_stream(aggregates: DataFrame, table: KeyedTable, checkpoint: str) -> None:
-    """Drain a streaming aggregation into a table. Each batch writes only the keys it changed."""
-    drain(aggregates, checkpoint, _unless_applied(table, table.upsert), "update")
-
 
-def _unless_applied(
-    table: VersionedTable | KeyedTable, write: Callable[[DataFrame, Batch], None]
-) -> Callable[[DataFrame, Batch], None]:
+    stream: DataFrame
+    checkpoint: str
+    write_batch: BatchWriter
+    output_mode: str = "append"
+
+    @classmethod
+    def appending(cls, stream: DataFrame, checkpoint: str, table: VersionedTable) -> "Flow":
+        """A stream into an append-only table."""
+        return cls(stream, checkpoint, _unless_applied(table, table.append))
+
+    @classmethod
+    def upserting(cls, aggregates: DataFrame, checkpoint: str, table: KeyedTable) -> "Flow":
+        """A streaming aggregation into a table. Each batch writes only the keys it changed."""
+        return cls(aggregates, checkpoint, _unless_applied(table, table.upsert), "update")
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Carry on from the checkpoint under a trigger such as ``processingTime="1 minute"``."""
+        spark = self.stream.sparkSession
+        source = files.remember(spark, f"{self.checkpoint}/source.json", lambda: uuid4().hex)
+        writer = (
+            self.stream.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", self.checkpoint)
+            .trigger(**trigger)
+            .foreachBatch(lambda rows, number: self.write_batch(rows, Batch(source, number)))
+        )
+        with _starting, _stream_defaults(spark):
+            return writer.start()
+
+    def drain(self) -> None:
+        """Process everything that has arrived, and wait until that is done."""
+        query = self.start(availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def _unless_applied(table: VersionedTable | KeyedTable, write: BatchWriter) -> BatchWriter:
     def write_batch(rows: DataFrame, batch: Batch) -> None:
         if table.has_applied(batch):
             # A replayed batch must still be computed, because that is what saves its state.

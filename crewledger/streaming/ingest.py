@@ -11,7 +11,7 @@ from crewledger.functions.times import utc_clock, zoneless
 from crewledger.operators.layout import compact, with_data_file
 from crewledger.plans.bronze import with_lineage
 from crewledger.plans.intake import Readers, typed_lines, unreadable
-from crewledger.plans.quality import with_typed_salary
+from crewledger.plans.salary_types import with_typed_salary
 from crewledger.schemas import EMPLOYEE_UPDATES, SALARY_COLUMNS, SALARY_UPDATES
 from crewledger.sources.csv_files import stream_csv, write_csv
 from crewledger.sources.raw import read_raw
@@ -19,8 +19,8 @@ from crewledger.sources.routing import Route, quarantine_of, write_split
 from crewledger.sources.uploads import field
 from crewledger.sources.versioned import Batch
 from crewledger.sources.warehouse import Warehouse
-from crewledger.streaming.replay import Landing, replay, waves
-from crewledger.streaming.runner import append_stream, drain
+from crewledger.streaming.flow import Flow
+from crewledger.streaming.replay import Landing, play, replay, waves
 
 EMPLOYEE_FEED = "bronze.employees_updates"
 SALARY_FEED = "bronze.salary_updates"
@@ -58,8 +58,12 @@ def _feed_stream(
     return with_lineage(complete, F.col("_metadata.file_path"))
 
 
-def _append_and_register(warehouse: Warehouse, name: str, stream: DataFrame) -> None:
-    append_stream(stream, warehouse.table(name), warehouse.checkpoint(name))
+def _drain_into(warehouse: Warehouse, name: str, stream: DataFrame) -> None:
+    """Append what has arrived to a registered table, which is created even if that is nothing."""
+    table = warehouse.table(name)
+    Flow.appending(stream, warehouse.checkpoint(name), table).drain()
+    if table.latest() is None:
+        table.publish(stream.schema, [])
     warehouse.register(name)
 
 
@@ -68,7 +72,7 @@ def ingest_employee_updates(
 ) -> None:
     """Append the folder's new CSV files to ``bronze.employees_updates``, with their lineage."""
     updates = _feed_stream(warehouse, EMPLOYEE_FEED, folder, EMPLOYEE_UPDATES, files_per_batch)
-    _append_and_register(warehouse, EMPLOYEE_FEED, updates)
+    _drain_into(warehouse, EMPLOYEE_FEED, updates)
 
 
 def ingest_salary_updates(
@@ -82,7 +86,7 @@ def ingest_salary_updates(
     updates = _feed_stream(warehouse, LIVE_SALARIES, folder, SALARY_UPDATES, files_per_batch)
     typed = with_typed_salary(updates.select("arrival_id", *SALARY_COLUMNS))
     watermarked = typed.withWatermark("effective_date", f"{ALLOWED_LATENESS_HOURS} hours")
-    _append_and_register(warehouse, LIVE_SALARIES, watermarked)
+    _drain_into(warehouse, LIVE_SALARIES, watermarked)
 
 
 def _rescued() -> Column:
@@ -95,7 +99,7 @@ def _rescued() -> Column:
     return empty_to_null(F.array_join(pairs, ";"))
 
 
-def ingest_salary_uploads(files: DataFrame, warehouse: Warehouse) -> None:
+def ingest_salary_uploads(files: DataFrame, warehouse: Warehouse) -> Flow:
     """Append a stream of uploaded salary files to a table of fixed schema, losing nothing.
 
     Unknown columns and unreadable values go into ``rescued``; malformed lines are quarantined.
@@ -110,7 +114,8 @@ def ingest_salary_uploads(files: DataFrame, warehouse: Warehouse) -> None:
     def write_batch(rows: DataFrame, batch: Batch) -> None:
         write_split(rows, F.col("line").isNotNull(), main, side, batch=batch)
 
-    drain(lines.select(*main.columns, "line"), warehouse.checkpoint(UPLOADED_SALARIES), write_batch)
+    checkpoint = warehouse.checkpoint(UPLOADED_SALARIES)
+    return Flow(lines.select(*main.columns, "line"), checkpoint, write_batch)
 
 
 def bronze_employee_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +139,8 @@ def gold_live_salary_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded salary lines in a fixed schema, with new columns and unreadable values rescued."""
     warehouse = Warehouse.scratch(spark)
-    for files in replay(read_raw(spark, data_dir, "landing_files")):
-        ingest_salary_uploads(files, warehouse)
+    uploads = read_raw(spark, data_dir, "landing_files")
+    replay(lambda files: ingest_salary_uploads(files, warehouse), uploads)
     return warehouse.table(UPLOADED_SALARIES).read()
 
 
@@ -146,14 +151,10 @@ def stream_sink_compaction(
     feed = read_raw(spark, data_dir, "salary_updates")
     warehouse, landing = Warehouse.scratch(spark), Landing.of(feed)
     table = warehouse.table(SALARY_FEED)
-
-    def append(arrived: Column) -> None:
-        updates = landing.land(arrived).select("arrival_id", *SALARY_COLUMNS)
-        append_stream(updates, table, warehouse.checkpoint(SALARY_FEED))
-
+    updates = landing.stream().select("arrival_id", *SALARY_COLUMNS)
+    flow = Flow.appending(updates, warehouse.checkpoint(SALARY_FEED), table)
     early = F.col("landed_at") < zoneless(compact_on)
-    for wave in waves(feed.where(early)):
-        append(early & wave)
+    play(flow, (early & wave for wave in waves(feed.where(early))), landing)
     compact(table)
-    append(~early)
+    play(flow, [~early], landing)
     return with_data_file(table.read())

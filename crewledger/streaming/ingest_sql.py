@@ -31,3 +31,8 @@ SELECT * REPLACE ({integer_of("salary_id")} AS salary_id,
                   {integer_of("employee_id")} AS employee_id, {TYPED_SALARY})
 FROM texts
 """
+
+MALFORMED_SALARY_LINES = f"""
+WITH {PARSED_UPLOADS}
+SELECT file_path, line_no, line FROM data_lines WHERE feed = 'salaries' AND malformed
+"""

@@ -1,6 +1,7 @@
 """Joining the two live feeds: which salary updates follow an employee update."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +12,8 @@ from crewledger.operators.sketches import frequent_values
 from crewledger.sources import files
 from crewledger.sources.raw import read_raws
 from crewledger.sources.warehouse import Warehouse
-from crewledger.streaming.replay import Landing, waves
-from crewledger.streaming.runner import append_stream
+from crewledger.streaming.flow import Flow
+from crewledger.streaming.replay import replay
 
 PAIRS = "gold.update_salary_pairs"
 PAIRING_HOURS = 168
@@ -63,7 +64,7 @@ def pair_feeds(
     salary_updates: DataFrame,
     warehouse: Warehouse,
     pooled: PooledIds = PooledIds(),
-) -> None:
+) -> Flow:
     """Append each employee update with the same id's salary updates of the following week.
 
     The watermarks let Spark forget rows that can no longer pair. The pooled ids decide where rows
@@ -96,14 +97,12 @@ def pair_feeds(
             delay.alias("delay_seconds"),
         )
     )
-    append_stream(pairs, warehouse.table(PAIRS), checkpoint)
+    return Flow.appending(pairs, checkpoint, warehouse.table(PAIRS))
 
 
 def stream_update_salary_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee update paired with the salary updates that landed within a week after it."""
     feeds = read_raws(spark, data_dir, "employee_updates", "salary_updates")
-    warehouse, pooled = Warehouse.scratch(spark), PooledIds.found_in(*feeds)
-    employees, salaries = map(Landing.of, feeds)
-    for wave in waves(*feeds):
-        pair_feeds(employees.land(wave), salaries.land(wave), warehouse, pooled)
+    warehouse = Warehouse.scratch(spark)
+    replay(partial(pair_feeds, warehouse=warehouse, pooled=PooledIds.found_in(*feeds)), *feeds)
     return warehouse.table(PAIRS).read()

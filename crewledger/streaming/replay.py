@@ -1,7 +1,8 @@
 """Playing a recorded feed back through a landing folder, to backfill or rehearse a stream."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import pairwise
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.times import zoneless
 from crewledger.sources.scratch import scratch_folder
+from crewledger.sources.versioned import Batch
+from crewledger.streaming.flow import Flow
 
 WAVES = 3
 
@@ -26,9 +29,12 @@ class Landing:
         """A feed none of whose rows has landed yet."""
         return cls(feed, scratch_folder(feed.sparkSession))
 
-    def land(self, wave: Column) -> DataFrame:
-        """Add the rows that meet the condition, and give the folder as a stream to drain."""
+    def land(self, wave: Column) -> None:
+        """Add the rows that meet the condition."""
         self.feed.where(wave).write.mode("append").parquet(self.folder)
+
+    def stream(self) -> DataFrame:
+        """The rows as they land."""
         return self.feed.sparkSession.readStream.schema(self.feed.schema).parquet(self.folder)
 
 
@@ -43,6 +49,35 @@ def waves(*feeds: DataFrame, count: int = WAVES) -> list[Column]:
     return [this_wave & ~next_wave for this_wave, next_wave in pairwise(bounds)]
 
 
-def replay(feed: DataFrame, count: int = WAVES) -> Iterator[DataFrame]:
-    """Land a feed wave by wave in arrival order, yielding the stream after each."""
-    return map(Landing.of(feed).land, waves(feed, count=count))
+def play(flow: Flow, schedule: Iterable[Column], *landings: Landing) -> None:
+    """Run a flow until it has taken each wave of the schedule as one batch.
+
+    The next wave lands while a batch is being written. The stream looks for new files only
+    between batches, so it never sees half a wave.
+    """
+    pending = iter(schedule)
+
+    def land_next() -> None:
+        wave = next(pending, None)
+        if wave is not None:
+            for landing in landings:
+                landing.land(wave)
+
+    def write_while_landing(rows: DataFrame, batch: Batch) -> None:
+        with ThreadPoolExecutor(1) as pool:
+            landed = pool.submit(land_next)
+            flow.write_batch(rows, batch)
+        landed.result()
+
+    land_next()
+    query = replace(flow, write_batch=write_while_landing).start(processingTime="0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def replay(job: Callable[..., Flow], *feeds: DataFrame) -> None:
+    """Play whole feeds, in order of arrival, through the flow that a job makes of their streams."""
+    landings = [Landing.of(feed) for feed in feeds]
+    play(job(*(landing.stream() for landing in landings)), waves(*feeds), *landings)

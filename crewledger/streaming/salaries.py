@@ -20,16 +20,16 @@ from crewledger.operators.keys import earliest_per_key, latest_per_key
 from crewledger.operators.sequences import Sequences, earlier, greatest
 from crewledger.plans.current_state import settled_employees
 from crewledger.plans.enrichment import PAY, with_department
-from crewledger.plans.quality import with_typed_salary
-from crewledger.schemas import AMOUNT, ARRIVAL_ORDER, FRACTION, SALARY_COLUMNS
+from crewledger.plans.salary_types import with_amounts, with_typed_salary
+from crewledger.schemas import AMOUNT, ARRIVAL_ORDER, SALARY_COLUMNS
 from crewledger.sources.raw import read_raw, read_raws
 from crewledger.sources.routing import Route, write_split
 from crewledger.sources.scratch import materialize
 from crewledger.sources.versioned import Batch
 from crewledger.sources.warehouse import Warehouse
+from crewledger.streaming.flow import Flow
 from crewledger.streaming.ingest import ALLOWED_LATENESS_HOURS
 from crewledger.streaming.replay import replay
-from crewledger.streaming.runner import append_stream, drain, upsert_stream
 
 UNIQUE_RECORDS = "silver.salary_records"
 TIMELY_UPDATES = "silver.timely_salary_updates"
@@ -42,7 +42,7 @@ PAY_ALERTS = "gold.pay_jump_alerts"
 JUMP_FACTOR = 3
 
 
-def store_each_record_once(updates: DataFrame, warehouse: Warehouse) -> None:
+def store_each_record_once(updates: DataFrame, warehouse: Warehouse) -> Flow:
     """Append the first arrival of each ``salary_id``, and every row without one.
 
     Records are re-sent months later, so no watermark may forget an id. The table itself is the
@@ -60,7 +60,8 @@ def store_each_record_once(updates: DataFrame, warehouse: Warehouse) -> None:
             fresh = fresh.join(known, "salary_id", "anti")
         table.append(fresh.unionByName(rows.where(~numbered)).select(*columns), batch)
 
-    drain(updates.select("landed_at", *columns), warehouse.checkpoint(UNIQUE_RECORDS), write_batch)
+    records = updates.select("landed_at", *columns)
+    return Flow(records, warehouse.checkpoint(UNIQUE_RECORDS), write_batch)
 
 
 def daily_totals_table(warehouse: Warehouse) -> KeyedTable:
@@ -68,7 +69,7 @@ def daily_totals_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.table(DAILY_TOTALS), ["effective_day", "currency"])
 
 
-def keep_daily_totals(updates: DataFrame, warehouse: Warehouse) -> None:
+def keep_daily_totals(updates: DataFrame, warehouse: Warehouse) -> Flow:
     """Revise the totals of the days that updates apply to. No row is too late to count."""
     amount = F.col("amount")
     totals = (
@@ -85,7 +86,7 @@ def keep_daily_totals(updates: DataFrame, warehouse: Warehouse) -> None:
             F.max(amount).alias("max_base_salary"),
         )
     )
-    upsert_stream(totals, daily_totals_table(warehouse), warehouse.checkpoint(DAILY_TOTALS))
+    return Flow.upserting(totals, warehouse.checkpoint(DAILY_TOTALS), daily_totals_table(warehouse))
 
 
 def latest_salaries_table(warehouse: Warehouse) -> KeyedTable:
@@ -93,7 +94,7 @@ def latest_salaries_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.table(LATEST_SALARIES), ["employee_id"])
 
 
-def keep_latest_salaries(updates: DataFrame, warehouse: Warehouse) -> None:
+def keep_latest_salaries(updates: DataFrame, warehouse: Warehouse) -> Flow:
     """Upsert each employee's salary with the newest effective time; backdated rows only count."""
     columns = ["arrival_id", *SALARY_COLUMNS]
     precedence = ["effective_date", *ARRIVAL_ORDER]
@@ -106,10 +107,11 @@ def keep_latest_salaries(updates: DataFrame, warehouse: Warehouse) -> None:
         .select("*", "record.*")
         .select(*columns, "update_count")
     )
-    upsert_stream(latest, latest_salaries_table(warehouse), warehouse.checkpoint(LATEST_SALARIES))
+    table = latest_salaries_table(warehouse)
+    return Flow.upserting(latest, warehouse.checkpoint(LATEST_SALARIES), table)
 
 
-def route_late_updates(updates: DataFrame, warehouse: Warehouse) -> None:
+def route_late_updates(updates: DataFrame, warehouse: Warehouse) -> Flow:
     """Append updates to the main table, or to the side table if they are late or undated.
 
     Spark's watermark moves once per batch, so its verdicts would depend on how the feed was cut.
@@ -147,7 +149,7 @@ def route_late_updates(updates: DataFrame, warehouse: Warehouse) -> None:
             "effective_date": read_time(effective),
         }
     )
-    drain(timed, warehouse.checkpoint(TIMELY_UPDATES), write_batch)
+    return Flow(timed, warehouse.checkpoint(TIMELY_UPDATES), write_batch)
 
 
 def staff_directory(employees: DataFrame, departments: DataFrame) -> DataFrame:
@@ -157,23 +159,28 @@ def staff_directory(employees: DataFrame, departments: DataFrame) -> DataFrame:
     return materialize(staff.select("employee_id", F.lit(True).alias("matched"), *details))
 
 
-def enrich_updates(updates: DataFrame, warehouse: Warehouse, directory: DataFrame) -> None:
-    """Append every update with its compensation and what the directory knows of its employee."""
-    amounts = {
-        "base_salary": read_number("base_salary", AMOUNT),
-        "bonus_pct": read_number("bonus_pct", FRACTION),
-    }
-    priced = updates.withColumns(amounts).withColumn(PAY, compensation())
-    enriched = (
-        lookup(priced, directory, ["employee_id"])
-        .withColumn("matched", F.col("matched").isNotNull())
-        .select("arrival_id", *directory.columns, PAY)
-    )
+def enrich_updates(updates: DataFrame, warehouse: Warehouse, directory: DataFrame) -> Flow:
+    """Append every update with its compensation and what the directory knows of its employee.
+
+    A plain outer join would shuffle a large directory for every batch. It is first cut down to
+    the batch's employees, for which a small batch is broadcast instead.
+    """
     table = warehouse.table(ENRICHED_UPDATES)
-    append_stream(enriched, table, warehouse.checkpoint(ENRICHED_UPDATES))
+
+    def write_batch(rows: DataFrame, batch: Batch) -> None:
+        named = directory.join(rows.select("employee_id").distinct(), "employee_id", "semi")
+        enriched = (
+            lookup(rows, named, ["employee_id"])
+            .withColumn("matched", F.col("matched").isNotNull())
+            .select("arrival_id", *directory.columns, PAY)
+        )
+        table.append(enriched, batch)
+
+    priced = with_amounts(updates).select("arrival_id", "employee_id", compensation().alias(PAY))
+    return Flow(priced, warehouse.checkpoint(ENRICHED_UPDATES), write_batch)
 
 
-def alert_on_pay_jumps(updates: DataFrame, warehouse: Warehouse, factor: int = JUMP_FACTOR) -> None:
+def alert_on_pay_jumps(updates: DataFrame, warehouse: Warehouse, factor: int = JUMP_FACTOR) -> Flow:
     """Append an alert for each base salary a factor above or below the employee's previous one."""
     alerts = warehouse.table(PAY_ALERTS)
     last_seen = KeyedTable(warehouse.table(f"{PAY_ALERTS}_state"), ["employee_id"])
@@ -203,15 +210,12 @@ def alert_on_pay_jumps(updates: DataFrame, warehouse: Warehouse, factor: int = J
     payments = updates.select(
         "employee_id", *ARRIVAL_ORDER, read_number("base_salary", AMOUNT).alias("base_salary")
     ).where(F.col("employee_id").isNotNull() & (amount > 0))
-    drain(payments, warehouse.checkpoint(PAY_ALERTS), write_batch)
+    return Flow(payments, warehouse.checkpoint(PAY_ALERTS), write_batch)
 
 
-def _replayed(
-    spark: SparkSession, data_dir: str, job: Callable[[DataFrame, Warehouse], None]
-) -> Warehouse:
+def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., Flow]) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    for updates in replay(read_raw(spark, data_dir, "salary_updates")):
-        job(updates, warehouse)
+    replay(partial(job, warehouse=warehouse), read_raw(spark, data_dir, "salary_updates"))
     return warehouse
 
 

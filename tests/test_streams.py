@@ -11,13 +11,21 @@ from pyspark.sql import functions as F
 from crewledger.plans.defaults import EXPORT_DATE
 from crewledger.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_UPDATES, SALARY_UPDATES
 from crewledger.sources.raw import read_raw, read_raws
+from crewledger.sources.routing import quarantine_of
 from crewledger.sources.versioned import VersionedTable
 from crewledger.sources.warehouse import Warehouse
 from crewledger.streaming import employees_sql, salaries, salaries_sql
 from crewledger.streaming.employees import LiveHeadcount, LiveHistory
-from crewledger.streaming.ingest import EMPLOYEE_FEED, ingest_employee_updates
+from crewledger.streaming.flow import Flow
+from crewledger.streaming.ingest import (
+    EMPLOYEE_FEED,
+    UPLOADED_SALARIES,
+    ingest_employee_updates,
+    ingest_salary_uploads,
+)
+from crewledger.streaming.ingest_sql import MALFORMED_SALARY_LINES, RESCUED_SALARY_LINES
 from crewledger.streaming.pairing import PAIRS, PooledIds, pair_feeds
-from crewledger.streaming.replay import Landing, replay, waves
+from crewledger.streaming.replay import Landing, play, replay, waves
 from crewledger.workflows.drills import PlannedStop
 from tests.awkward import AwkwardCompany, write_tables
 from tests.support import assert_rows, assert_same_tables, bag, frame, run_sql
@@ -44,15 +52,17 @@ class CrashingWarehouse(Warehouse):
         return Crashing(self.spark, super().table(name).path)
 
     def replay_through(self, job, feed):
-        """Run a job on two waves of a feed, restarting it after every crash."""
-        for updates in replay(feed, 2):
-            while self._crashes_in(job, updates):
+        """Drain each of two waves of a feed through a job, restarting it after every crash."""
+        landing = Landing.of(feed)
+        for wave in waves(feed, count=2):
+            landing.land(wave)
+            while self._crashes_in(job(landing.stream())):
                 assert len(set(self.crashes)) == len(self.crashes), "a batch was written twice"
         assert len(self.crashes) >= 2
 
-    def _crashes_in(self, job, updates):
+    def _crashes_in(self, flow):
         try:
-            job(updates)
+            flow.drain()
         except StreamingQueryException as error:
             if PlannedStop.__name__ not in str(error):
                 raise
@@ -109,6 +119,14 @@ def test_salary_jobs_survive_a_crash_after_every_write(spark, crashing, data_dir
     assert_states(result(crashing), sql, data_dir)
 
 
+def test_upload_ingestion_survives_a_crash_after_every_write(spark, crashing, data_dir):
+    uploads = read_raw(spark, data_dir, "landing_files")
+    crashing.replay_through(lambda files: ingest_salary_uploads(files, crashing), uploads)
+    assert_states(crashing.table(UPLOADED_SALARIES).read(), RESCUED_SALARY_LINES, data_dir)
+    quarantine = crashing.table(quarantine_of(UPLOADED_SALARIES))
+    assert_states(quarantine.read(), MALFORMED_SALARY_LINES, data_dir)
+
+
 def test_the_live_history_survives_a_crash_after_every_write(spark, crashing, data_dir):
     export, feed = read_raws(spark, data_dir, "employees", "employee_updates")
     history = LiveHistory(crashing, EXPORT_DATE)
@@ -127,9 +145,13 @@ def test_the_live_headcount_survives_a_crash_after_every_write(spark, crashing,
     assert_states(headcount.report(), employees_sql.LIVE_HEADCOUNT, data_dir)
 
 
-def test_waves_hold_every_row_once_in_order_of_landing(spark, data_dir):
-    feed = read_raw(spark, data_dir, "salary_updates")
-    landed = [sorted(bag(feed.where(wave), "landed_at", "arrival_id")) for wave in waves(feed)]
+def test_a_replay_delivers_every_row_once_in_order_of_landing(spark, warehouse, data_dir):
+    feed, landed = read_raw(spark, data_dir, "salary_updates").repartition(4), []
+
+    def record(rows, batch):
+        landed.append(sorted(bag(rows, "landed_at", "arrival_id").elements()))
+
+    replay(lambda updates: Flow(updates, warehouse.checkpoint("replay"), record), feed)
     assert len(landed) == 3 and all(landed)
     assert [row for wave in landed for row in wave] == sorted(bag(feed, "landed_at", "arrival_id"))
 
@@ -168,9 +190,9 @@ def test_salted_feeds_pair_once_across_batches_and_old_rows_are_forgotten(spark,
     changes = feed(EMPLOYEE_UPDATES, (1, 0), (1, 1), (2, 1), (None, 0), *later)
     payments = feed(SALARY_UPDATES, (1, 0), (1, 168), (1, 168.001), (2, 2), (None, 0), *later)
     landed = F.timestamp_diff("HOUR", F.lit(str(NEW_YEAR)).cast("timestamp_ntz"), "landed_at")
+    flow = pair_feeds(changes.stream(), payments.stream(), warehouse, PooledIds([1], [1, 2]))
     for first, last in ((0, 100), (101, 1000), (1001, 2000)):
-        wave = landed.between(first, last)
-        pair_feeds(changes.land(wave), payments.land(wave), warehouse, PooledIds([1], [1, 2]))
+        play(flow, [landed.between(first, last)], changes, payments)
     pairs = warehouse.table(PAIRS).read().select("employee_arrival_id", "salary_arrival_id")
     assert_rows(pairs, [(0, 0), (0, 1), (1, 1), (1, 2), (2, 3), (4, 5), (5, 6), (6, 7)])
     for side in ("left", "right"):
