@@ -17,8 +17,8 @@ _WRITTEN_IN = "_written_in"
 class KeyedTable:
     """Upserts that write only the changed rows instead of rewriting the table.
 
-    Readers keep each key's newest row. To bound their work, the superseded rows are dropped by
-    one rewrite after every ``fold_after`` upserts.
+    Readers keep each key's newest row. To bound their work, every ``fold_after`` upserts are
+    merged into one, and into the table's older rows only once they have grown to half their size.
     """
 
     table: VersionedTable
@@ -40,7 +40,7 @@ class KeyedTable:
         stamp = F.lit(before.number + 1 if before else 0)
         self.table.append(rows.withColumn(_WRITTEN_IN, stamp), batch)
         if before and len(before.folders) >= self.fold_after:
-            self.table.overwrite(self.read().withColumn(_WRITTEN_IN, stamp))
+            self._fold()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that share its leading key columns."""
@@ -51,3 +51,10 @@ class KeyedTable:
         if len(version.folders) > 1:
             rows = latest_per_key(rows, self.keys, [_WRITTEN_IN])
         return rows.drop(_WRITTEN_IN)
+
+    def _fold(self) -> None:
+        table, version = self.table, self.table.version()
+        oldest, *newer = (table.size_of(folder).bytes for folder in version.folders)
+        folders = version.folders if 2 * sum(newer) >= oldest else version.folders[1:]
+        rows = latest_per_key(table.read_folders(folders, version.schema), self.keys, [_WRITTEN_IN])
+        table.publish(version.schema, [table.stage(rows)], replacing=folders)

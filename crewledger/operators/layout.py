@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from crewledger.operators.joins import lookup
 from crewledger.operators.ranges import Ranges
 from crewledger.operators.ranks import rank_values
-from crewledger.sources import files
 from crewledger.sources.scratch import materialize
 from crewledger.sources.versioned import VersionedTable
 
@@ -43,7 +42,7 @@ def cluster(
     """
     version = table.version()
     rows = table.read(version.number)
-    size = sum(files.folder_size(table.spark, table.location(name))[1] for name in version.folders)
+    size = sum(table.size_of(name).bytes for name in version.folders)
     file_count = max(min_files, ceil(size / target_bytes))
     bits = min(ceil(log2(file_count) / len(columns)) + 3, _MAX_CELL_BITS, 62 // len(columns))
     row_count = rows.count()
@@ -67,10 +66,10 @@ def compact(table: VersionedTable, *, target_bytes: int = TARGET_FILE_BYTES) ->
     what was appended since the last. Rows appended during the rewrite stay in the table.
     """
     version = table.version()
-    sizes = {name: files.folder_size(table.spark, table.location(name)) for name in version.folders}
-    small = [name for name, (count, size) in sizes.items() if size < count * target_bytes / 2]
-    file_count = max(1, round(sum(sizes[name][1] for name in small) / target_bytes))
-    if sum(sizes[name][0] for name in small) > file_count:
+    sizes = {name: table.size_of(name) for name in version.folders}
+    small = [name for name, size in sizes.items() if size.bytes < size.files * target_bytes / 2]
+    file_count = max(1, round(sum(sizes[name].bytes for name in small) / target_bytes))
+    if sum(sizes[name].files for name in small) > file_count:
         merged = table.read_folders(small, version.schema).repartition(file_count)
         table.publish(version.schema, [table.stage(merged)], replacing=small)
 

@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 
 # 2 ** 14 HyperLogLog registers: 16 KiB a sketch at most, and a standard error of 0.8%.
 SKETCH_BITS = 14
+MAX_SKETCHING_TASKS = 10_000
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The same rows in a bounded number of tasks, without a shuffle.
+
+    All tasks' sketches of a group are merged by one task, so there must not be one for every file.
+    """
+    return rows.coalesce(MAX_SKETCHING_TASKS)
 
 
 def profile_columns(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
@@ -23,8 +32,8 @@ def profile_columns(rows: DataFrame, group: str, columns: Sequence[str]) -> Data
             F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)).alias("approx_distinct"),
         )
 
-    profiles = rows.groupBy(group).agg(F.array(*map(profile, columns)).alias("profiles"))
-    return profiles.select(group, F.inline("profiles"))
+    profiles = F.array(*map(profile, columns)).alias("profiles")
+    return for_sketching(rows).groupBy(group).agg(profiles).select(group, F.inline("profiles"))
 
 
 def frequent_values(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame:
@@ -37,7 +46,7 @@ def frequent_values(rows: DataFrame, column: str, share: float = 0.01) -> DataFr
         "approx_top_k", F.col(column), F.lit(ceil(2 / share)), F.lit(ceil(20 / share))
     )
     return (
-        rows.where(F.col(column).isNotNull())
+        for_sketching(rows.where(F.col(column).isNotNull()))
         .agg(F.count("*").alias("total_rows"), sketch.alias("top"))
         .select("total_rows", F.inline("top"))
         .where(F.col("count") >= 0.75 * share * F.col("total_rows"))

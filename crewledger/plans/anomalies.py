@@ -98,7 +98,10 @@ def score_records(employees: DataFrame, salaries: DataFrame, departments: DataFr
 
 
 def salary_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All salary records, ranked from 1 by how unusual they are; equal scores share a rank."""
+    """All salary records, ranked from 1 by how unusual they are; equal scores share a rank.
+
+    ``reason`` names what looks wrong, and ``peer_median`` what would have been usual.
+    """
     scored = materialize(score_records(*read_raws(spark, data_dir, *EXPORTS)))
     higher = F.col("group_size") - F.col("below") - F.col("copies")
     ranks = rank_values(scored, [], "anomaly_score").select(

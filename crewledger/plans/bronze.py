@@ -33,7 +33,7 @@ def with_lineage(rows: DataFrame, source_file: Column) -> DataFrame:
     return rows.withColumns({"_ingested_at": F.current_timestamp(), "_source_file": source_file})
 
 
-def load_export(warehouse: Warehouse, export: str, path: str, *, multiline: bool = True) -> None:
+def load_export(warehouse: Warehouse, export: str, path: str) -> None:
     """Replace ``bronze.<export>`` with a file or folder: CSV, unless it is named ``*.parquet``.
 
     Employee rows that break a rule replace the quarantine table instead, in the same pass.
@@ -42,7 +42,7 @@ def load_export(warehouse: Warehouse, export: str, path: str, *, multiline: bool
     if source_file.endswith(".parquet"):
         rows = warehouse.spark.read.schema(RAW_TABLES[export]).parquet(path)
     else:
-        rows = read_csv(warehouse.spark, path, RAW_TABLES[export], multiline=multiline)
+        rows = read_csv(warehouse.spark, path, RAW_TABLES[export])
     rows = with_lineage(rows, F.lit(source_file))
     if export == "employees":
         checked = rows.withColumn("broken_rules", broken_rules(employee_rules()))
@@ -121,7 +121,10 @@ def _load_from_raw(spark: SparkSession, data_dir: str, export: str) -> DataFrame
 
 
 def export_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three CSV exports read with inferred types, beside the types that the loads declare."""
+    """The three CSV exports read with inferred types, beside the types that the loads declare.
+
+    One row per export and column. A look at it shows when a source system has changed a format.
+    """
 
     def compare(export: str) -> DataFrame:
         return compare_inferred_types(spark, export, _as_csv(spark, data_dir, export))
@@ -131,22 +134,36 @@ def export_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_employees_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``bronze.employees`` loaded from a CSV export, less the rows with a bad employment type."""
+    """``bronze.employees`` loaded from a CSV export, less the rows with a bad employment type.
+
+    Bronze is the record of what was delivered, so copies, null ids and odd text stay. The rejected
+    rows go to ``bronze.employees_quarantine``, where they can be looked into.
+    """
     return _load_from_raw(spark, data_dir, "employees")
 
 
 def bronze_salaries_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``bronze.salaries`` loaded from a CSV export, with exact amounts and nothing left out."""
+    """``bronze.salaries`` loaded from a CSV export, with exact amounts and nothing left out.
+
+    Dates and currencies stay as text, so that later layers can judge them without a reload.
+    """
     return _load_from_raw(spark, data_dir, "salaries")
 
 
 def bronze_departments_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``bronze.departments`` loaded from a CSV export."""
+    """``bronze.departments`` loaded from a CSV export.
+
+    The list is replaced whole. A missing budget stays null, since zero would mean no posts.
+    """
     return _load_from_raw(spark, data_dir, "departments")
 
 
 def constrained_file_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery of the employee feed, its verdict, and how many of its rows were stored."""
+    """Each delivery of the employee feed, its verdict, and how many of its rows were stored.
+
+    One bad employment type casts doubt on the whole file, so a delivery is stored in full or not at
+    all, and its sender can correct and resend it without causing copies.
+    """
     warehouse = Warehouse.scratch(spark)
     updates = read_raw(spark, data_dir, "employee_updates")
     append_deliveries(warehouse, updates, employee_rules())

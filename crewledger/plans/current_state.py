@@ -65,7 +65,11 @@ def reconcile(feed_state: DataFrame, export: DataFrame) -> DataFrame:
 
 
 def employee_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current-state table after the update feed is upserted, with each row's outcome."""
+    """The current-state table after the update feed is upserted, with each row's outcome.
+
+    It serves readers who need no history: an employee's last update replaces their whole record,
+    and the outcome is ``inserted``, ``updated`` or ``unchanged``.
+    """
     export, updates = read_raws(spark, data_dir, "employees", "employee_updates")
     warehouse = Warehouse.scratch(spark)
     table = warehouse.table(CURRENT_EMPLOYEES)
@@ -79,7 +83,11 @@ def employee_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missed changes and unreported leavers: the feed's state against the newest full export."""
+    """Missed changes and unreported leavers: the feed's state against the newest full export.
+
+    The feed never reports leavers and can lose rows. Each employee on whom the two disagree is
+    ``only_in_feed``, ``only_in_export`` or ``different`` in the columns named.
+    """
     first_export, updates, snapshots = read_raws(
         spark, data_dir, "employees", "employee_updates", "employee_snapshots"
     )

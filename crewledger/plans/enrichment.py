@@ -73,19 +73,30 @@ def find_gaps(employees: DataFrame, salaries: DataFrame, departments: DataFrame)
 
 
 def latest_salary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest salary record of every employee id, the null id included."""
+    """The latest salary record of every employee id, the null id included.
+
+    This is what the warehouse takes as current pay. Records dated in the future count; one with an
+    unreadable date is chosen only for want of any other.
+    """
     return latest_records(read_raw(spark, data_dir, "salaries"))
 
 
 def silver_employees_enriched(
     spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE
 ) -> DataFrame:
-    """The stored table of employees with tenure, latest salary, compensation and department."""
+    """The stored table of employees with tenure, latest salary, compensation and department.
+
+    The gold views are built on it. It has a row for every employee row whose id has a salary; an
+    unknown department leaves nulls rather than dropping the row.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.store(ENRICHED, enrich(*read_raws(spark, data_dir, *EXPORTS), run_date))
     return warehouse.table(ENRICHED).read()
 
 
 def enrichment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who is missing from the gold totals, or counted there without pay or department, and why."""
+    """Who is missing from the gold totals, or counted there without pay or department, and why.
+
+    One row per affected employee row. ``dropped`` marks those that the enriched table lacks.
+    """
     return find_gaps(*read_raws(spark, data_dir, *EXPORTS))

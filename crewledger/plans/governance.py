@@ -134,7 +134,11 @@ def measure_exposure(paid: DataFrame, members: DataFrame, grants: DataFrame) ->
 
 
 def pii_column_mask(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employee table as seen by a personal-data reader, an administrator and a guest."""
+    """The employee table as seen by a personal-data reader, an administrator and a guest.
+
+    All three get every row, but only the first gets names and addresses: administering the
+    warehouse does not entitle anyone to personal data.
+    """
     employees = read_raw(spark, data_dir, "employees")
     readers = [
         Reader("pii_reader", [PERSONAL_DATA_GROUP]),
@@ -146,7 +150,11 @@ def pii_column_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched rows as seen by an administrator, a department account, a look-alike and a guest."""
+    """Enriched rows as seen by an administrator, a department account, a look-alike and a guest.
+
+    The account named after the lowest department id gets that department. The same name with a
+    leading zero gets nothing, as does the guest, and neither causes an error.
+    """
     employees, salaries, departments = read_raws(spark, data_dir, *EXPORTS)
     rows = with_pay(employees, salaries).select("employee_id", "department_id", "job_title", PAY)
     first_department = departments.agg(F.min("department_id")).first()[0]
@@ -161,7 +169,11 @@ def department_row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def governed_payroll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every restricted user, the payroll summary over just the rows they may read."""
+    """For every restricted user, the payroll summary over just the rows they may read.
+
+    Those are the departments granted to them and the one they are named after. Filtering comes
+    before summing, so a hidden department never leaks through another of the same name.
+    """
     employees, salaries, departments, members, grants = read_raws(
         spark, data_dir, *EXPORTS, "group_members", "department_access"
     )
@@ -169,7 +181,10 @@ def governed_payroll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def access_exposure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many employee rows and how much payroll each account can read."""
+    """How many employee rows and how much payroll each account can read.
+
+    One row per account in the directory, with its privileges, for reviews of who has too much.
+    """
     employees, salaries, members, grants = read_raws(
         spark, data_dir, "employees", "salaries", "group_members", "department_access"
     )

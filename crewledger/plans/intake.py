@@ -160,19 +160,30 @@ def find_redeliveries(files: DataFrame) -> DataFrame:
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's column types, inferred from all its files and stored for later runs."""
+    """Each feed's column types, inferred from all its files and stored for later runs.
+
+    Every value is looked at, since a sample would miss the one that breaks a load. A column is the
+    narrowest of bigint, double, date, timestamp and string that fits them all.
+    """
     table = Warehouse.scratch(spark).table(FEED_SCHEMAS)
     table.overwrite(infer_column_types(read_raw(spark, data_dir, "landing_files")))
     return table.read()
 
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every uploaded file with its size and its added, missing or reordered columns."""
+    """Every uploaded file with its size and its added, missing or reordered columns.
+
+    It shows which offices have changed their format before their columns turn into nulls.
+    """
     return describe_drift(read_raw(spark, data_dir, "landing_files"))
 
 
 def csv_employee_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the employee uploads as a typed row, whether stored or quarantined."""
+    """Every line of the employee uploads as a typed row, whether stored or quarantined.
+
+    Fields are matched by each file's own header. ``status`` is ``ok``, ``bad_value`` for an
+    unreadable id or date, or ``malformed``, and ``line_no`` tells the sender where to look.
+    """
     warehouse = Warehouse.scratch(spark)
     take_in_employees(warehouse, read_raw(spark, data_dir, "landing_files"))
     set_aside = warehouse.table(quarantine_of(UPLOADED_EMPLOYEES)).read()
@@ -180,5 +191,8 @@ def csv_employee_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files uploaded again under a new path, which tracking by path would ingest twice."""
+    """Files uploaded again under a new path, which tracking by path would ingest twice.
+
+    Copies have the same feed and exactly the same text. The first to land is the original.
+    """
     return find_redeliveries(read_raw(spark, data_dir, "landing_files"))

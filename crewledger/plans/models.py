@@ -147,17 +147,28 @@ def forecast_locations(
 
 
 def pay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The base salary expected from title, employment type, location and hire date."""
+    """The base salary expected from title, employment type, location and hire date.
+
+    It is a benchmark for pay reviews. Rows marked ``held_out`` had no part in the fit, so the error
+    on them is an honest one.
+    """
     return expected_pay(*read_raws(spark, data_dir, *EXPORTS), EXPORT_DATE)
 
 
 def attrition_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every employee's probability of leaving, learned from who left between the exports."""
+    """Every employee's probability of leaving, learned from who left between the exports.
+
+    It rests on title, employment type, location and service in the first export. Rows marked
+    ``held_out`` had no part in the fit, so they show how well it ranks.
+    """
     return leaving_risk(*read_raws(spark, data_dir, "employee_snapshots", "departments"))
 
 
 def payroll_forecast(
     spark: SparkSession, data_dir: str, horizon: Months = FORECAST_MONTHS
 ) -> DataFrame:
-    """Each location's base payroll forecast six months ahead, beside what happened."""
+    """Each location's base payroll forecast six months ahead, beside what happened.
+
+    The forecast sees only the months before the horizon, so the comparison is a fair back-test.
+    """
     return forecast_locations(*read_raws(spark, data_dir, *EXPORTS), horizon)

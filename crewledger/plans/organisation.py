@@ -96,28 +96,45 @@ def cluster_people(employees: DataFrame) -> DataFrame:
 
 
 def org_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every employee's depth and top manager, despite broken links and loops."""
+    """Every employee's depth and top manager, despite broken links and loops.
+
+    ``status`` is ``rooted`` under someone without a manager, ``orphaned`` under someone whose
+    manager is unknown, and ``loop`` where the chain never ends and has neither top nor depth.
+    """
     return place_in_hierarchy(reporting_links(read_raw(spark, data_dir, "employees")))
 
 
 def org_reporting_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every manager with everyone below them, so reports can be cut to a whole organisation."""
+    """Every manager with everyone below them, so reports can be cut to a whole organisation.
+
+    ``distance`` is 1 for a direct report. People on a loop are paired once with each of the others.
+    """
     pairs = ancestors(reporting_links(read_raw(spark, data_dir, "employees")))
     named = pairs.withColumnsRenamed({"ancestor": "manager_id", "node": "employee_id"})
     return named.select("manager_id", "employee_id", "distance")
 
 
 def org_payroll_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headcount and payroll under every manager, through all levels."""
+    """The headcount and payroll under every manager, through all levels.
+
+    A manager's own pay is not part of their team's. Those in or below a loop are left out.
+    """
     employees, salaries = read_raws(spark, data_dir, "employees", "salaries")
     return total_teams(reporting_links(employees), salaries)
 
 
 def org_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Circular reporting lines, and how many people each cuts off from the hierarchy."""
+    """Circular reporting lines, and how many people each cuts off from the hierarchy.
+
+    One row per person on a loop, since correcting any one of their managers repairs it.
+    """
     return describe_loops(reporting_links(read_raw(spark, data_dir, "employees")))
 
 
 def duplicate_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of employee ids that appear to be one person, who would be counted and paid twice."""
+    """Groups of employee ids that appear to be one person, who would be counted and paid twice.
+
+    Ids are linked by an email, or by a name and hire date, whatever the case, and links chain. A
+    cluster is named after its smallest id.
+    """
     return cluster_people(read_raw(spark, data_dir, "employees"))

@@ -91,7 +91,10 @@ def find_pay_of_leavers(updates: DataFrame, snapshots: DataFrame) -> DataFrame:
 def payroll_restatement(
     spark: SparkSession, data_dir: str, months: Months = FEED_MONTHS
 ) -> DataFrame:
-    """Back pay and overpayments that late salary updates cause in months already closed."""
+    """Back pay and overpayments that late salary updates cause in months already closed.
+
+    One row per month end and department in which somebody's pay has to be put right.
+    """
     employees, salaries, updates = read_raws(
         spark, data_dir, "employees", "salaries", "salary_updates"
     )
@@ -99,5 +102,8 @@ def payroll_restatement(
 
 
 def pay_after_leaving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Salary updates for people who had already dropped out of the staff exports."""
+    """Salary updates for people who had already dropped out of the staff exports.
+
+    Each is either a payment that should stop or a person whom the exports should list.
+    """
     return find_pay_of_leavers(*read_raws(spark, data_dir, "salary_updates", "employee_snapshots"))

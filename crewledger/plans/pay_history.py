@@ -136,19 +136,30 @@ def month_end_payroll(
 
 
 def salary_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap-free validity periods of every employee's pay, for point-in-time lookups."""
+    """Gap-free validity periods of every employee's pay, for point-in-time lookups.
+
+    A period runs from its record's day until the next record's, and the last stays open. Of several
+    records for one day, the greatest ``salary_id`` counts.
+    """
     return pay_periods(read_raw(spark, data_dir, "salaries"))
 
 
 def salary_raise_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pay rises and cuts per year, with their mean and exact median size."""
+    """Pay rises and cuts per year, with their mean and exact median size.
+
+    A step compares a base salary with the employee's previous one. Keying errors distort the mean,
+    which is why the median stands beside it.
+    """
     return summarise_raises(pay_periods(read_raw(spark, data_dir, "salaries")))
 
 
 def monthly_payroll_trend(
     spark: SparkSession, data_dir: str, months: Months = TREND_MONTHS
 ) -> DataFrame:
-    """Each department's payroll at every month end, from the salaries in force at the time."""
+    """Each department's payroll at every month end, from the salaries in force at the time.
+
+    Employees count in the department that the export gives them, from their first dated salary on.
+    """
     employees, salaries = read_raws(spark, data_dir, "employees", "salaries")
     trend = month_end_payroll(employees, salaries, "department_id", compensation(), months)
     return trend.select(months.end_of(F.col("month")).alias("month_end"), "*").drop("month")

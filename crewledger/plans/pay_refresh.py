@@ -116,7 +116,11 @@ class PayrollTotals:
 
 
 def enriched_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How refreshing the enriched table with the salary feed changes each employee's pay."""
+    """How refreshing the enriched table with the salary feed changes each employee's pay.
+
+    A first salary is an insert, and new terms give the old and the new row. Backdated updates and
+    those that repeat the stored terms give nothing, so consumers see only real changes.
+    """
     employees, salaries, updates = read_raws(
         spark, data_dir, "employees", "salaries", "salary_updates"
     )
@@ -127,7 +131,11 @@ def enriched_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payroll_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Department payroll after each quarter's salary updates, maintained incrementally."""
+    """Department payroll after each quarter's salary updates, maintained incrementally.
+
+    The salary history is read once, at the start. Each quarter then adds the differences that its
+    updates make, and arrives at the totals that a full rebuild would give.
+    """
     employees, salaries, updates = read_raws(
         spark, data_dir, "employees", "salaries", "salary_updates"
     )

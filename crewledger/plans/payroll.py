@@ -114,29 +114,47 @@ def summarise_tenure(enriched: DataFrame, run_date: date) -> DataFrame:
 
 
 def payroll_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payroll and employment types at department, location and company level, for a dashboard."""
+    """Payroll and employment types at department, location and company level, for a dashboard.
+
+    ``level`` tells a subtotal from a group whose location or department is unknown. Every level
+    adds up to the company row.
+    """
     employees, salaries, departments = read_raws(spark, data_dir, *EXPORTS)
     return roll_up(with_pay(employees, salaries), departments)
 
 
 def payroll_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each department's payroll by currency, flagging those whose plain total mixes currencies."""
+    """Each department's payroll by currency, flagging those whose plain total mixes currencies.
+
+    The gold summary adds amounts as they stand; ``mixed`` shows where that figure is misleading.
+    """
     employees, salaries = read_raws(spark, data_dir, "employees", "salaries")
     return split_by_currency(with_pay(employees, salaries, "currency"))
 
 
 def top_earners(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """The best-paid employees of every department, keeping ties."""
+    """The best-paid employees of every department, keeping ties.
+
+    Equal compensation shares a rank, so a department can have more rows than ``places``.
+    """
     members = pay_by("department_id", *read_raws(spark, data_dir, "employees", "salaries"))
     return best_paid(members, "department_id", places)
 
 
 def pay_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every employee's compensation against that of peers with the same job title."""
+    """Every employee's compensation against that of peers with the same job title.
+
+    For pay reviews: ``pay_ratio`` is the pay over the peers' exact median, and ``share_below`` the
+    share of peers who are paid less. Employees count among their own peers.
+    """
     members = pay_by("job_title", *read_raws(spark, data_dir, "employees", "salaries"))
     return compare_with_peers(members, "job_title")
 
 
 def tenure_summary(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
-    """Headcount, average tenure and average compensation by location and tenure band."""
+    """Headcount, average tenure and average compensation by location and tenure band.
+
+    Bands follow tenure rounded to a tenth of a year. Unreadable and future hire dates are
+    ``unknown``.
+    """
     return summarise_tenure(enrich(*read_raws(spark, data_dir, *EXPORTS), run_date), run_date)

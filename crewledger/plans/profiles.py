@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import stack
-from crewledger.operators.sketches import SKETCH_BITS, frequent_values, profile_columns
+from crewledger.operators.sketches import (
+    SKETCH_BITS,
+    for_sketching,
+    frequent_values,
+    profile_columns,
+)
 from crewledger.plans.pay_history import usable_records
 from crewledger.plans.salary_types import dated
 from crewledger.schemas import AMOUNT, EMPLOYEE_COLUMNS
@@ -38,7 +43,7 @@ def yearly_percentiles(salaries: DataFrame) -> DataFrame:
         for name, share in PERCENTILES.items()
     )
     return (
-        dated(salaries.where(F.col("base_salary").isNotNull()))
+        for_sketching(dated(salaries.where(F.col("base_salary").isNotNull())))
         .groupBy(F.year("effective_date").alias("effective_year"))
         .agg(
             F.count("*").alias("record_count"),
@@ -51,7 +56,7 @@ def yearly_percentiles(salaries: DataFrame) -> DataFrame:
 def monthly_sketches(salaries: DataFrame) -> DataFrame:
     """Per month, its record count and a mergeable sketch of the employees with a record."""
     return (
-        usable_records(salaries)
+        for_sketching(usable_records(salaries))
         .groupBy(F.trunc("effective_date", "month").alias("month"))
         .agg(
             F.count("*").alias("record_count"),
@@ -74,25 +79,38 @@ def estimate_periods(sketches: DataFrame) -> DataFrame:
 
 
 def approx_salary_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated base salary percentiles per year over the full salary history."""
+    """Estimated base salary percentiles per year over the full salary history.
+
+    One pass and no sort gives the quartile, median and upper tail, beside the exact record count.
+    """
     return yearly_percentiles(read_raw(spark, data_dir, "salaries"))
 
 
 def approx_employees_with_pay_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many distinct employees got a salary record per month, per year and overall."""
+    """How many distinct employees got a salary record per month, per year and overall.
+
+    Distinct counts cannot be added up, but sketches can. One is stored per month, and the longer
+    periods are estimated from those without reading the salaries again.
+    """
     table = Warehouse.scratch(spark).table("silver.monthly_pay_sketches")
     table.overwrite(monthly_sketches(read_raw(spark, data_dir, "salaries")))
     return estimate_periods(table.read())
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null counts and variety of every column of every export, to spot loads that shift."""
+    """Null counts and variety of every column of every export, to spot loads that shift.
+
+    Row and null counts are exact; the number of distinct values is an estimate.
+    """
     snapshots = read_raw(spark, data_dir, "employee_snapshots")
     return profile_columns(snapshots, "snapshot_date", EMPLOYEE_COLUMNS)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pooled or default ids that hold an outsized share of salary and employee rows."""
+    """Pooled or default ids that hold an outsized share of salary and employee rows.
+
+    Such ids skew joins and distort averages. Any on a hundredth of a column's rows is listed.
+    """
 
     def hot_keys(place: str) -> DataFrame:
         table, column = place.split(".")

@@ -121,14 +121,21 @@ def find_orphans(
 
 
 def employment_type_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Whether the employee tables would pass the employment type rule, and what offends."""
+    """Whether the employee tables would pass the employment type rule, and what offends.
+
+    One row per table and value, to see what must be cleaned before the rule is enforced.
+    """
     names = ("employees", "employee_updates", "employee_snapshots")
     tables = {name: read_raw(spark, data_dir, name) for name in names}
     return check_employment_types(tables, strict=strict)
 
 
 def salary_cast_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The salary updates set aside for a missing key or an unreadable value."""
+    """The salary updates set aside for a missing key or an unreadable value.
+
+    They keep their raw text and name every failed column, so that one correction is enough. Only
+    the bonus may be missing. All other updates are stored with their types.
+    """
     warehouse = Warehouse.scratch(spark)
     split_salary_feed(warehouse, read_raw(spark, data_dir, "salary_updates"))
     quarantined = warehouse.table(quarantine_of(CHECKED_SALARIES)).read()
@@ -136,7 +143,10 @@ def salary_cast_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key health of the layers' tables. The raw ones are registered where they lie, uncopied."""
+    """Key health of the layers' tables. The raw ones are registered where they lie, uncopied.
+
+    Null and repeated keys are what make joins lose or multiply rows, so both are counted exactly.
+    """
     warehouse = Warehouse.scratch(spark)
     for name, raw in _RAW_CONTENT.items():
         warehouse.register_files(name, raw_path(data_dir, raw), RAW_TABLES[raw].names)
@@ -145,6 +155,10 @@ def layer_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids that salaries, employees and their feeds point to but the master tables lack."""
+    """Ids that salaries, employees and their feeds point to but the master tables lack.
+
+    One row per referring column and missing id. A feed may refer to someone whom only the employee
+    feed has introduced, and a null refers to nobody.
+    """
     names = (*EXPORTS, "employee_updates", "salary_updates")
     return find_orphans({name: read_raw(spark, data_dir, name) for name in names})

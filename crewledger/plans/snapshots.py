@@ -139,7 +139,11 @@ class Replica:
 def snapshot_as_of(
     spark: SparkSession, data_dir: str, as_of: date = date(2024, 10, 15)
 ) -> DataFrame:
-    """Two earlier states of the employee table: version 0, and the one in force on a day."""
+    """Two earlier states of the employee table: version 0, and the one in force on a day.
+
+    Every export is loaded as a full refresh, and both are read back after the last load. That is
+    how a report is reproduced from the data it was made with.
+    """
     table = Warehouse.scratch(spark).table("bronze.employees")
     load_snapshots(table, read_raw(spark, data_dir, "employee_snapshots"))
 
@@ -153,12 +157,19 @@ def snapshot_as_of(
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each version of the employee table with its size and the rows it added and removed."""
+    """Each version of the employee table with its size and the rows it added and removed.
+
+    An edited row is one of each, so a truncated or doubled export stands out from normal change.
+    """
     return compare_loads(read_raw(spark, data_dir, "employee_snapshots"))
 
 
 def employee_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored inserts, deletes and updates between consecutive employee exports."""
+    """The stored inserts, deletes and updates between consecutive employee exports.
+
+    Downstream tables can follow these instead of reloading. An update gives both the old and the
+    new row. An employee whom an export describes in conflicting ways counts as absent from it.
+    """
     snapshots = read_raw(spark, data_dir, "employee_snapshots")
     feed = Warehouse.scratch(spark).table("silver.employee_changes")
     store_changes(feed, changes_between(snapshots, ExportDates.of(snapshots)))
@@ -166,7 +177,10 @@ def employee_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_feed_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy kept current by the change feed alone, whose last version is delivered twice."""
+    """A copy kept current by the change feed alone, whose last version is delivered twice.
+
+    It ends up equal to the newest export, and tells in which version each employee last changed.
+    """
     snapshots = read_raw(spark, data_dir, "employee_snapshots")
     dates = ExportDates.of(snapshots)
     first_export = snapshots.where(F.col("snapshot_date") == dates.day_of(F.lit(0)))
@@ -188,7 +202,11 @@ def change_feed_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_from_snapshots(
     spark: SparkSession, data_dir: str, tracked: Sequence[str] = TRACKED_COLUMNS
 ) -> DataFrame:
-    """A stored type 2 history built from full exports, which also ends the versions of leavers."""
+    """A stored type 2 history built from full exports, which also ends the versions of leavers.
+
+    Unlike the feed, exports show absence. A version lasts while its ``tracked`` columns stay the
+    same, nulls included, and someone who returns starts a new one.
+    """
     snapshots = read_raw(spark, data_dir, "employee_snapshots")
     dates = ExportDates.of(snapshots)
     present = settled_rows(snapshots, ["employee_id", "snapshot_date"]).withColumns(

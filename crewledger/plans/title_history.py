@@ -149,7 +149,11 @@ def silver_employee_history(
     start_date: date = EXPORT_DATE,
     merge_date: date = MERGE_DATE,
 ) -> DataFrame:
-    """The stored type 2 history after one merge of the update feed, by employee and start."""
+    """The stored type 2 history after one merge of the update feed, by employee and start.
+
+    Everyone in the export starts a version on ``start_date``. Each employee's last update then
+    opens one on ``merge_date`` if they are new or their title is known to have changed.
+    """
     export, updates = read_raws(spark, data_dir, "employees", "employee_updates")
     warehouse = Warehouse.scratch(spark)
     build_history(warehouse, export, updates, start_date, merge_date)
@@ -157,13 +161,21 @@ def silver_employee_history(
 
 
 def update_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the history merge: the verdict on every landed update."""
+    """A preview of the history merge: the verdict on every landed update.
+
+    ``rejected`` has no id and ``superseded`` is followed by a later update; the rest are ``new``,
+    ``changed`` or ``unchanged``. Nothing is written, so a delivery can be vetted first.
+    """
     export, updates = read_raws(spark, data_dir, "employees", "employee_updates")
     return classify_updates(settled_employees(export), updates)
 
 
 def history_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored title history, rebuilt as if the merge had run on every day updates landed."""
+    """The stored title history, rebuilt as if the merge had run on every day updates landed.
+
+    A single merge sees only each employee's last update. This recovers the titles in between, and
+    is published only if every employee's versions form an unbroken chain.
+    """
     table = Warehouse.scratch(spark).table(HISTORY)
     store_checked_history(table, _daily_history_of(spark, data_dir))
     return table.read()
@@ -172,19 +184,30 @@ def history_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_as_of(
     spark: SparkSession, data_dir: str, days: Sequence[date] = ROSTER_DATES
 ) -> DataFrame:
-    """The job title every employee held on each of the days, and since when."""
+    """The job title every employee held on each of the days, and since when.
+
+    It is read from the daily history, so updates that landed later never alter a past roster.
+    """
     days_in_title = F.datediff("as_of_date", START).alias("days_in_title")
     roster = in_force_on(_daily_history_of(spark, data_dir), days)
     return roster.select("as_of_date", "employee_id", "job_title", START, days_in_title)
 
 
 def title_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Career moves: how often each title leads to each other title, and after how long."""
+    """Career moves: how often each title leads to each other title, and after how long.
+
+    A move is a pair of successive versions in the daily history. The wait for a first move counts
+    from the export, since earlier history is not known.
+    """
     return count_moves(_daily_history_of(spark, data_dir))
 
 
 def salary_title_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every salary update with the job title its employee held on the day it took effect."""
+    """Every salary update with the job title its employee held on the day it took effect.
+
+    This lets pay be judged against the job at the time. The title is null before the employee's
+    first version, and where the id or date is missing.
+    """
     updates = dated(read_raw(spark, data_dir, "salary_updates"))
     titles = _daily_history_of(spark, data_dir).select(
         "employee_id", "job_title", F.col(START).alias("title_start_date")

@@ -87,15 +87,24 @@ def follow_cohorts(snapshots: DataFrame) -> DataFrame:
 
 
 def headcount_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each department's headcount change between exports, by joiners, leavers and transfers."""
+    """Each department's headcount change between exports, by joiners, leavers and transfers.
+
+    The movements lead from ``opening`` to ``closing``, and tell turnover from reorganisation.
+    """
     return explain_movement(read_raw(spark, data_dir, "employee_snapshots"))
 
 
 def budget_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headcount against budget over all exports, and how long each department has been over."""
+    """Headcount against budget over all exports, and how long each department has been over.
+
+    Everyone in an export counts, paid or not. ``over_streak`` tells a lasting overrun from a blip.
+    """
     return track_budgets(*read_raws(spark, data_dir, "employee_snapshots", "departments"))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each hiring year's staff remain in the later exports."""
+    """How many of each hiring year's staff remain in the later exports.
+
+    Cohorts are fixed by the first export. Someone who returns after an absence counts again.
+    """
     return follow_cohorts(read_raw(spark, data_dir, "employee_snapshots"))

@@ -5,7 +5,7 @@ The one loss is that CSV cannot tell empty text from null.
 
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from crewledger.sources import files
@@ -18,7 +18,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-MAX_ROWS_PER_FILE = 1_000_000
+MAX_ROWS_PER_FILE = 500_000
+MAX_UNSPLIT_BYTES = 1024**3
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -34,36 +35,37 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
-def csv_schema(
-    spark: SparkSession, path: str, declared: StructType | None = None, *, multiline: bool = True
-) -> StructType:
+def csv_schema(spark: SparkSession, path: str, declared: StructType | None = None) -> StructType:
     """The columns that the header names, in its order.
 
     They take their declared types, and text if they have none, at the cost of reading one line.
     Without any declaration, the types are inferred by a pass over all values.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, inferSchema=declared is None)
-    found = reader.csv(path).schema
+    found = _reader(spark, path).option("inferSchema", declared is None).csv(path).schema
     if declared is None:
         return found
     types = {field.name: field.dataType for field in declared}
     return StructType([StructField(name, types.get(name, StringType())) for name in found.names])
 
 
-def read_csv(
-    spark: SparkSession, path: str, declared: StructType | None = None, *, multiline: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, declared: StructType | None = None) -> DataFrame:
     """A CSV file, or a folder of files with the same header, typed as ``csv_schema`` says.
 
     A missing column or a value that does not fit its type is an error, never a silent null.
-    Spark cannot split a file whose values may hold line breaks, so read an export that comes as
-    one huge file with ``multiline=False``.
     """
-    schema = csv_schema(spark, path, declared, multiline=multiline)
+    schema = csv_schema(spark, path, declared)
     if missing := [field.name for field in declared or () if field.name not in schema.names]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=multiline)
-    return reader.options(enforceSchema=False, mode="FAILFAST").csv(path)
+    return _reader(spark, path).options(enforceSchema=False, mode="FAILFAST").csv(path, schema)
+
+
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """Spark can split a file over tasks or allow line breaks in values, but not both.
+
+    Huge files are split, so a line break inside one of their values makes a malformed record.
+    """
+    size = files.measure(spark, path)
+    return spark.read.options(**_DIALECT, multiLine=size.bytes <= size.files * MAX_UNSPLIT_BYTES)
 
 
 def stream_csv(

@@ -5,12 +5,19 @@ This is the only module that talks to Hadoop directly. Rows never pass through i
 
 import json
 from collections.abc import Callable
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class Size(NamedTuple):
+    """A number of data files and their total length."""
+
+    files: int
+    bytes: int
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -48,12 +55,12 @@ def partitions(spark: SparkSession, folder: str) -> dict[str, str]:
     return {name.partition("=")[2]: name for name in list_names(spark, folder) if "=" in name}
 
 
-def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
-    """The number of data files that a Spark write left in a folder, and their total bytes."""
-    system, location = _resolve(spark, folder)
+def measure(spark: SparkSession, path: str) -> Size:
+    """The size of the data at or under a path."""
+    system, location = _resolve(spark, path)
     summary = system.getContentSummary(location)
-    markers = int(exists(spark, f"{folder}/_SUCCESS"))
-    return summary.getFileCount() - markers, summary.getLength()
+    markers = int(summary.getDirectoryCount() > 0 and exists(spark, f"{path}/_SUCCESS"))
+    return Size(summary.getFileCount() - markers, summary.getLength())
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

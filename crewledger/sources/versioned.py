@@ -102,6 +102,10 @@ class VersionedTable:
         """The full path of one of the table's folders."""
         return f"{self.path}/data/{folder}"
 
+    def size_of(self, folder: str) -> files.Size:
+        """The size of one of the table's folders."""
+        return files.measure(self.spark, self.location(folder))
+
     def stage(self, rows: DataFrame) -> str:
         """Write rows into a new folder that no reader sees until it is published."""
         folder = uuid4().hex

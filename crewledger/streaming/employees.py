@@ -111,7 +111,10 @@ def _heads(placements: DataFrame, sign: int) -> DataFrame:
 
 
 def stream_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type 2 history that merging the employee stream continuously leaves."""
+    """The type 2 history that merging the employee stream continuously leaves.
+
+    Unlike a daily merge it misses no title, even one held for minutes, so versions are numbered.
+    """
     export, feed = read_raws(spark, data_dir, "employees", "employee_updates")
     history = LiveHistory(Warehouse.scratch(spark), EXPORT_DATE)
     history.start(export)
@@ -120,7 +123,10 @@ def stream_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_headcount_vs_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Department headcounts and budget labels, kept live as hires and transfers stream in."""
+    """Department headcounts and budget labels, kept live as hires and transfers stream in.
+
+    Each employee counts in the department of their last update, or else that of the export.
+    """
     export, feed, departments = read_raws(
         spark, data_dir, "employees", "employee_updates", "departments"
     )

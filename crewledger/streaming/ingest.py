@@ -119,7 +119,10 @@ def ingest_salary_uploads(files: DataFrame, warehouse: Warehouse) -> Flow:
 
 
 def bronze_employee_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze table of employee updates, streamed from CSV files with each row's file."""
+    """The bronze table of employee updates, streamed from CSV files with each row's file.
+
+    Each file is read once, across restarts, and nothing is checked or merged at this layer.
+    """
     warehouse = Warehouse.scratch(spark)
     folder = f"{warehouse.root}/landing/employees"
     write_csv(read_raw(spark, data_dir, "employee_updates"), folder)
@@ -128,7 +131,10 @@ def bronze_employee_updates_stream(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def gold_live_salary_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed, append-only gold table of salary updates, streamed from CSV files."""
+    """The typed, append-only gold table of salary updates, streamed from CSV files.
+
+    An unreadable value becomes null instead of stopping the stream. Late and re-sent rows stay.
+    """
     warehouse = Warehouse.scratch(spark)
     folder = f"{warehouse.root}/landing/salaries"
     write_csv(read_raw(spark, data_dir, "salary_updates"), folder)
@@ -137,7 +143,11 @@ def gold_live_salary_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_csv_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploaded salary lines in a fixed schema, with new columns and unreadable values rescued."""
+    """Uploaded salary lines in a fixed schema, with new columns and unreadable values rescued.
+
+    An office that adds a column then neither stops the stream nor loses data: what the schema
+    cannot hold is kept in ``rescued`` as ``name=value``.
+    """
     warehouse = Warehouse.scratch(spark)
     uploads = read_raw(spark, data_dir, "landing_files")
     replay(lambda files: ingest_salary_uploads(files, warehouse), uploads)
@@ -147,7 +157,11 @@ def stream_csv_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sink_compaction(
     spark: SparkSession, data_dir: str, compact_on: date = date(2024, 10, 1)
 ) -> DataFrame:
-    """The streamed salary feed, each row with its file, after one compaction along the way."""
+    """The streamed salary feed, each row with its file, after one compaction along the way.
+
+    Every batch leaves small files, which slow readers down. Those landed before ``compact_on`` are
+    merged, and the stream then carries on from its checkpoint.
+    """
     feed = read_raw(spark, data_dir, "salary_updates")
     warehouse, landing = Warehouse.scratch(spark), Landing.of(feed)
     table = warehouse.table(SALARY_FEED)

@@ -101,7 +101,10 @@ def pair_feeds(
 
 
 def stream_update_salary_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every employee update paired with the salary updates that landed within a week after it."""
+    """Every employee update paired with the salary updates that landed within a week after it.
+
+    It shows which changes of post were followed by a change of pay.
+    """
     feeds = read_raws(spark, data_dir, "employee_updates", "salary_updates")
     warehouse = Warehouse.scratch(spark)
     replay(partial(pair_feeds, warehouse=warehouse, pooled=PooledIds.found_in(*feeds)), *feeds)

@@ -220,22 +220,37 @@ def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., Flow]) -> W
 
 
 def stream_salary_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streamed salary records, each stored once however often it was re-sent."""
+    """The streamed salary records, each stored once however often it was re-sent.
+
+    The first arrival of a ``salary_id`` stands, even if a later one differs. Rows without an id
+    cannot be recognised and are all kept.
+    """
     return _replayed(spark, data_dir, store_each_record_once).table(UNIQUE_RECORDS).read()
 
 
 def stream_salary_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live totals of salary updates per effective day and currency."""
+    """Live totals of salary updates per effective day and currency.
+
+    Updates can be backdated by over a year, so no day is ever closed.
+    """
     return daily_totals_table(_replayed(spark, data_dir, keep_daily_totals)).read()
 
 
 def stream_latest_salary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each employee's current salary from the stream, never overwritten by backdated rows."""
+    """Each employee's current salary from the stream, never overwritten by backdated rows.
+
+    The newest effective time wins, then the last arrival. Rows without an id or a readable date are
+    skipped.
+    """
     return latest_salaries_table(_replayed(spark, data_dir, keep_latest_salaries)).read()
 
 
 def stream_late_salary_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every salary update with the watermark it met, from the main and the side table."""
+    """Every salary update with the watermark it met, from the main and the side table.
+
+    Rows are ``on_time``, ``late`` or ``undated``. Spark would drop late rows silently; here they
+    are kept apart for payroll to handle.
+    """
     warehouse = _replayed(spark, data_dir, route_late_updates)
     timely, late = (warehouse.table(name).read() for name in (TIMELY_UPDATES, LATE_UPDATES))
     columns = ["arrival_id", "effective_date", "watermark", "status"]
@@ -243,12 +258,19 @@ def stream_late_salary_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_salary_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed salary updates with compensation, title and department."""
+    """Streamed salary updates with compensation, title and department.
+
+    No update is lost or multiplied: ``matched`` is false where the export lacks the employee or
+    contradicts itself on them.
+    """
     directory = staff_directory(*read_raws(spark, data_dir, "employees", "departments"))
     job = partial(enrich_updates, directory=directory)
     return _replayed(spark, data_dir, job).table(ENRICHED_UPDATES).read()
 
 
 def stream_pay_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts on streamed base salaries that jump or fall threefold, as keying errors do."""
+    """Alerts on streamed base salaries that jump or fall threefold, as keying errors do.
+
+    Each positive amount is compared with the same employee's previous one, however long ago.
+    """
     return _replayed(spark, data_dir, alert_on_pay_jumps).table(PAY_ALERTS).read()

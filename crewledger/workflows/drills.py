@@ -119,7 +119,11 @@ def salary_stream_restart(
 def history_merge_recovery(
     spark: SparkSession, data_dir: str, stop_on: date = DRILL_DATE
 ) -> DataFrame:
-    """The title history after a merge that stops midway, its two reruns, and the next merge."""
+    """The title history after a merge that stops midway, its two reruns, and the next merge.
+
+    Stopping between closing old versions and opening new ones must leave nobody without a current
+    version. The history is checked for that after the stop and again at the end.
+    """
     export, updates = read_raws(spark, data_dir, "employees", "employee_updates")
     early = F.col("landed_at") < zoneless(stop_on)
     warehouse = Warehouse.scratch(spark)
@@ -136,7 +140,10 @@ def history_merge_recovery(
 
 
 def workflow_resume(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
-    """The published budget report after the batch workflow fails in silver and is resumed."""
+    """The published budget report after the batch workflow fails in silver and is resumed.
+
+    It must equal that of an undisturbed run, with bronze loaded only once.
+    """
     paths = {export: raw_path(data_dir, export) for export in EXPORTS}
     warehouse = Warehouse.scratch(spark)
     warehouse.create_layers()

@@ -154,7 +154,11 @@ def export_inputs(spark: SparkSession, data_dir: str) -> str:
 
 
 def workflow_full_run(spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE) -> DataFrame:
-    """The published payroll summary after a full run from CSV files."""
+    """The published payroll summary after a full run from CSV files.
+
+    The raw tables are exported as CSV and taken through every layer, both feeds included. Employees
+    of an unknown type stop at bronze, so the totals leave them out.
+    """
     warehouse = Warehouse.scratch(spark)
     run_workflow(warehouse, export_inputs(spark, data_dir), run_date, min(EXPORT_DATE, run_date))
     return payroll_report(warehouse)

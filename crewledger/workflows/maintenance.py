@@ -44,7 +44,11 @@ def compare_layouts(layouts: Mapping[str, DataFrame], columns: Sequence[str]) ->
 
 
 def enriched_zorder_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched rows, each with its file, after clustering on department and hire date."""
+    """The enriched rows, each with its file, after clustering on department and hire date.
+
+    Sorting by one column would help filters on that column only. In z-order every file spans a
+    narrow range of both.
+    """
     paid = with_pay(*read_raws(spark, data_dir, "employees", "salaries"))
     hired = read_date("hire_date").alias("hire_date")
     table = Warehouse.scratch(spark).table(ENRICHED)
@@ -54,7 +58,11 @@ def enriched_zorder_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_skipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files and bytes that a department or hire date filter reads, before and after clustering."""
+    """Files and bytes that a department or hire date filter reads, before and after clustering.
+
+    One row per filter column and layout, averaged over all the values that a filter could ask for.
+    ``share_skipped`` tells whether the rewrite pays.
+    """
     table = Warehouse.scratch(spark).table(ENRICHED)
     table.overwrite(enrich(*read_raws(spark, data_dir, *EXPORTS), EXPORT_DATE))
     before = table.read()

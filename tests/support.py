@@ -2,9 +2,7 @@
 
 import os
 from collections import Counter
-from contextlib import redirect_stdout
 from datetime import datetime
-from io import StringIO
 from math import isclose
 
 import duckdb
@@ -45,10 +43,9 @@ def assert_rows(rows: DataFrame, expected) -> None:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text; after an action, also what adaptive execution made of it."""
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """What ``explain`` prints, which cannot be captured reliably while other threads run."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

@@ -58,6 +58,16 @@ def test_exports_are_read_by_header_and_misfits_are_errors(spark, tmp_path):
         read(f"{header}\nOslo,many,Sales,1\n").collect()
 
 
+def test_a_huge_file_is_split_over_tasks(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    monkeypatch.setattr("crewledger.sources.csv_files.MAX_UNSPLIT_BYTES", 1024)
+    path = tmp_path / "numbers.csv"
+    path.write_text("\n".join(["n", *map(str, range(2000))]))
+    rows = read_csv(spark, str(path))
+    assert_rows(rows, zip(range(2000)))
+    assert rows.rdd.getNumPartitions() > 5
+
+
 def test_inferred_types_are_set_beside_the_declared_ones(spark, tmp_path):
     path = tmp_path / "departments.csv"
     path.write_text("department_id,head_count_budget,opened\n1,n/a,2020-01-01\n2,5,\n")

@@ -100,6 +100,7 @@ def test_job_equals_its_sql_in_the_stated_columns(runs, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_result_needs_no_nested_loop_and_no_python(runs, name):
     runs.result(name)
+    assert "Physical Plan" in runs.plans[name]
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"):
         assert operator not in runs.plans[name]
 

@@ -113,6 +113,16 @@ def test_a_keyed_table_gives_the_newest_rows_before_and_after_folding(table):
     assert_rows(keyed.read(matching=frame("id int", [(1,), (1,), (5,)])), [(1, -2)])
 
 
+def test_small_upserts_are_folded_without_rewriting_a_large_table(spark, table):
+    keyed = KeyedTable(table, ["id"], fold_after=2)
+    keyed.create_if_missing(spark.range(5000).withColumn("value", F.lit(0)))
+    large = table.version().folders[0]
+    for value in (3, 2, 1):
+        keyed.upsert(frame("id bigint, value int", [(7, value)]))
+    assert len(table.version().folders) == 2 and large in table.version().folders
+    assert bag(keyed.read(), "value") == {(0,): 4999, (1,): 1}
+
+
 def test_a_split_stopped_between_its_two_tables_is_completed_once(warehouse):
     def split(target):
         main, side = (Route(target.table(name), ["n"]) for name in ("silver.main", "silver.side"))
