@@ -22,6 +22,8 @@ from crewledger.streaming.replay import replay
 LIVE_HISTORY = "silver.live_employees"
 LIVE_HEADCOUNT = "gold.live_headcount_vs_budget"
 
+_VERSION_COLUMNS = (*EMPLOYEE_COLUMNS, "version_no", CURRENT, START, END)
+
 
 class LiveHistory:
     """A type 2 history in which every streamed title change is a numbered version."""
@@ -43,19 +45,25 @@ class LiveHistory:
         ).where(F.col("employee_id").isNotNull() & (F.col(START) >= self.start_date))
         return Flow(events, self.checkpoint, self._merge)
 
+    def _current_versions(self, employees: DataFrame) -> DataFrame:
+        """The newest version stored as current for each employee. Closed ones stop at the scan."""
+        once_current = self.versions.table.read().where(CURRENT).select(*_VERSION_COLUMNS)
+        named = once_current.join(employees, "employee_id", "semi")
+        return latest_per_key(named, ["employee_id"], ["version_no"])
+
     def _merge(self, events: DataFrame, batch: Batch) -> None:
         """Replay the batch behind the current versions, which sort first for lack of an arrival."""
         if self.versions.has_applied(batch):
             return
         by_arrival = Sequences.sliced(events, ["employee_id"], ARRIVAL_ORDER)
-        current = self.versions.read(matching=events.select("employee_id")).where(CURRENT)
+        current = self._current_versions(events.select("employee_id").distinct())
         chain = events.unionByName(current.drop(CURRENT, END), allowMissingColumns=True)
         step = F.coalesce("version_no", F.lit(1))
         versions = versions_from_events(chain, by_arrival, "job_title")
         numbered = by_arrival.fold(versions, preceding=summed(step, earlier))
         changed = numbered.where(F.col("version_no").isNull() | ~F.col(CURRENT))
         changed = changed.withColumn("version_no", F.col("preceding") + step)
-        self.versions.upsert(changed.select(*current.columns), batch)
+        self.versions.upsert(changed.select(*_VERSION_COLUMNS), batch)
 
 
 class LiveHeadcount:
