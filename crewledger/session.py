@@ -1,5 +1,6 @@
 """A Spark session with the settings the warehouse is tuned for."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,13 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every Column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With these two, batches, passes and restarted streams reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
+# Adaptive execution merges partitions that turn out small, but cannot add any.
+MIN_SHUFFLE_PARTITIONS_ON_CLUSTER = 2000
+SHUFFLE_PARTITIONS_PER_CORE = 8
 
 
 def build_session(
@@ -22,4 +29,33 @@ def build_session(
     builder = SparkSession.builder.appName("crewledger")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    set_unless_chosen(spark, _task_sizes(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that have no value yet, and give their names."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+def _task_sizes(spark: SparkSession) -> dict[str, str]:
+    """One machine spreads even small tables over its cores; a cluster starts its shuffles wide."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return {
+            "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.files.openCostInBytes": "512k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        }
+    wide = max(SHUFFLE_PARTITIONS_PER_CORE * cores, MIN_SHUFFLE_PARTITIONS_ON_CLUSTER)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", str(wide))
+    return {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions}

@@ -1,18 +1,13 @@
 """Working space in the cluster's shared folder, where it outlives any executor."""
 
-import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewledger.session import is_local
 from crewledger.sources import files
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the application's own process."""
-    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crewledger.operators.keyed import KeyedTable
+from crewledger.session import is_local, set_unless_chosen
 from crewledger.sources import files
-from crewledger.sources.scratch import is_local
 from crewledger.sources.versioned import Batch, VersionedTable
 
 # State grows with the staff, so it goes to RocksDB on disk rather than the executors' heap.
@@ -100,9 +100,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         # No job here emits rows when a watermark passes; the next batch of data evicts old state.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    unset = set_unless_chosen(spark, settings)
     try:
         yield
     finally:
