@@ -9,7 +9,7 @@ from crewledger.jobs import all_jobs
 from crewledger.plans.gold import payroll_report
 from crewledger.session import build_session
 from crewledger.sources.warehouse import Warehouse
-from crewledger.workflows.full_run import run_workflow
+from crewledger.workflows.full_run import reopen, run_workflow
 from crewledger.workflows.maintenance import optimize
 
 
@@ -29,6 +29,13 @@ def _optimize(options: Namespace) -> None:
     optimize(_warehouse(options))
 
 
+def _sql(options: Namespace) -> None:
+    """Show the first rows of a SQL statement over a warehouse's tables and views."""
+    warehouse = _warehouse(options)
+    reopen(warehouse)
+    warehouse.spark.sql(options.statement).show(truncate=False)
+
+
 def _job(options: Namespace) -> None:
     """Run one ready-made job over raw Parquet tables and save its result as Parquet."""
     all_jobs()[options.name](build_session(), options.data_dir).write.parquet(options.output)
@@ -55,9 +62,11 @@ def _parser() -> ArgumentParser:
     run.add_argument(
         "--export-date", type=date.fromisoformat, help="start of a new history (the run date)"
     )
-    for on_warehouse in (run, command("optimize", _optimize)):
+    sql = command("sql", _sql)
+    for on_warehouse in (run, sql, command("optimize", _optimize)):
         on_warehouse.add_argument("warehouse", help="root folder of the warehouse")
         on_warehouse.add_argument("--prefix", default="", help="put before the layers' names")
+    sql.add_argument("statement")
     job = command("job", _job)
     job.add_argument("name", choices=all_jobs(), metavar="name", help="as listed by 'jobs'")
     job.add_argument("data_dir", help="folder with the raw tables, such as employees.parquet")

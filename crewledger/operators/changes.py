@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.operators.joins import stack
 from crewledger.sources.versioned import Batch, VersionedTable
 
 COMMIT_VERSION = "_commit_version"
@@ -33,7 +34,12 @@ def diff(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The change feed from one state to the next. Null equals only null.
 
     A new key gives an insert, a lost key a delete, and a changed key both its old and new row.
+    Without keys, whole rows are compared copy by copy, so an edit is a delete and an insert.
     """
+    after = after.select(*before.columns)
+    if not keys:
+        differences = {DELETE: before.exceptAll(after), INSERT: after.exceptAll(before)}
+        return stack(differences, CHANGE_TYPE)
     old, new = F.col("before"), F.col("after")
 
     def change(kind: str, values: Column) -> Column:
@@ -44,7 +50,7 @@ def diff(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
         .when(new.isNull(), F.array(change(DELETE, old)))
         .otherwise(F.array(change(PREIMAGE, old), change(POSTIMAGE, new)))
     )
-    changed = align(before, after.select(*before.columns), keys).where(~old.eqNullSafe(new))
+    changed = align(before, after, keys).where(~old.eqNullSafe(new))
     return changed.select(*keys, F.inline(changes)).select(*keys, CHANGE_TYPE, "values.*")
 
 

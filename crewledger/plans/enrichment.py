@@ -38,6 +38,11 @@ def with_pay(employees: DataFrame, salaries: DataFrame, *more_columns: str) -> D
     return lookup(employees, current_pay(salaries, *more_columns), ["employee_id"], "inner")
 
 
+def with_any_salary(employees: DataFrame, salaries: DataFrame) -> DataFrame:
+    """The employee rows that ``with_pay`` keeps, for jobs that count them and need no amounts."""
+    return lookup(employees, salaries.select("employee_id").distinct(), ["employee_id"], "semi")
+
+
 def with_department(rows: DataFrame, departments: DataFrame) -> DataFrame:
     """Rows with their department's name, location and budget, null if it is unknown."""
     return lookup(rows, departments.select(*DEPARTMENTS.names), ["department_id"])

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.pay import budget_status, mean_in_cents
-from crewledger.operators.joins import lookup
 from crewledger.plans.bronze import EXPORTS
 from crewledger.plans.defaults import EXPORT_DATE
-from crewledger.plans.enrichment import ENRICHED, PAY, enrich
+from crewledger.plans.enrichment import ENRICHED, PAY, enrich, with_any_salary
 from crewledger.schemas import DEPARTMENTS, TOTAL
 from crewledger.sources.raw import raw_path, read_raws
 from crewledger.sources.warehouse import Warehouse
@@ -74,8 +73,7 @@ def gold_headcount_vs_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Run on its own like this, it need not find the latest salaries: having any is what counts.
     """
-    employees, salaries = read_raws(spark, data_dir, "employees", "salaries")
-    paid = lookup(employees, salaries.select("employee_id").distinct(), ["employee_id"], "semi")
+    paid = with_any_salary(*read_raws(spark, data_dir, "employees", "salaries"))
     warehouse = Warehouse.scratch(spark)
     warehouse.store("silver.paid_employees", paid.select("employee_id", "department_id"))
     departments = raw_path(data_dir, "departments")

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.pay import mean_in_cents, total
+from crewledger.functions.pay import budget_columns, mean_in_cents, total
 from crewledger.operators.joins import lookup, stack
 from crewledger.operators.policies import ColumnMask, Reader, RowFilter
 from crewledger.plans.bronze import EXPORTS
-from crewledger.plans.enrichment import ENRICHED, PAY, with_pay
+from crewledger.plans.enrichment import ENRICHED, PAY, with_any_salary, with_pay
 from crewledger.plans.title_history import HISTORY
 from crewledger.sources.raw import read_raw, read_raws
 from crewledger.sources.warehouse import Warehouse
@@ -102,6 +102,15 @@ def summarise_per_user(
     )
 
 
+def budgets_per_user(
+    paid: DataFrame, departments: DataFrame, members: DataFrame, grants: DataFrame
+) -> DataFrame:
+    """The budget report for each restricted account, over the listed departments it may read."""
+    staffed = departments.join(paid.groupBy("department_id").count(), "department_id", "left")
+    report = staffed.select(*departments.columns, *budget_columns(F.zeroifnull("count")))
+    return lookup(_restricted_access(members, grants), report, ["department_id"], "inner")
+
+
 def measure_exposure(paid: DataFrame, members: DataFrame, grants: DataFrame) -> DataFrame:
     """For every account, the rows, departments and payroll that the row filter lets it read.
 
@@ -180,6 +189,18 @@ def governed_payroll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_per_user(with_pay(employees, salaries), departments, members, grants)
 
 
+def governed_headcount_vs_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every restricted user, headcount against budget in the departments they may read.
+
+    Filtering only the employees would show every other department as unstaffed, and give away its
+    budget. Those departments are left out instead.
+    """
+    employees, salaries, departments, members, grants = read_raws(
+        spark, data_dir, *EXPORTS, "group_members", "department_access"
+    )
+    return budgets_per_user(with_any_salary(employees, salaries), departments, members, grants)
+
+
 def access_exposure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many employee rows and how much payroll each account can read.
 

@@ -2,6 +2,7 @@
 
 from crewledger.functions.pay_sql import MEAN_PAY
 from crewledger.plans.enrichment_sql import PAID_EMPLOYEES
+from crewledger.plans.gold_sql import HEADCOUNT_VS_BUDGET
 
 MASKED_EMPLOYEES = """
 SELECT * REPLACE (if(reader = 'pii_reader', full_name, NULL) AS full_name,
@@ -38,6 +39,14 @@ SELECT user_name, department_name, location, count(*) AS employee_count, sum(pay
 FROM restricted_rows GROUP BY ALL
 """
 
+BUDGETS_PER_USER = f"""
+SELECT user_name, report.*
+FROM (SELECT user_name FROM group_members GROUP BY ALL HAVING NOT bool_or(group_name = 'hr_admin'))
+JOIN (FROM department_access
+      UNION SELECT CAST(department_id AS VARCHAR), department_id FROM departments) USING (user_name)
+JOIN ({HEADCOUNT_VS_BUDGET}) report USING (department_id)
+"""
+
 ACCESS_EXPOSURE = f"""
 WITH {_ACCOUNTS_AND_ROWS},
 seen AS (

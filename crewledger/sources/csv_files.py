@@ -20,6 +20,8 @@ _DIALECT = {
 }
 MAX_ROWS_PER_FILE = 500_000
 MAX_UNSPLIT_BYTES = 1024**3
+# By default a stream skips files dated a week before its newest, as copied files often are.
+MAX_FILE_AGE = "36500d"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -89,4 +91,4 @@ def stream_csv(
     reader = spark.readStream.schema(schema).options(**_DIALECT, multiLine=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("enforceSchema", False).csv(folder)
+    return reader.options(enforceSchema=False, maxFileAge=MAX_FILE_AGE).csv(folder)

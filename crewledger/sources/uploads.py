@@ -5,16 +5,29 @@ are broken. Offices each send their own header, so these files are taken apart w
 functions instead. A file's lines stay in the task that read it: nothing is shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.text import empty_to_null, trim_lower
+from crewledger.functions.times import utc_clock
+from crewledger.sources.csv_files import MAX_FILE_AGE
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Wholly quoted with inner quotes doubled, or free of quotes. Possessive, so matching is linear.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
+def read_uploads(spark: SparkSession, folder: str, feed: str, *, stream: bool = False) -> DataFrame:
+    """The small files of a feed's upload folder, one row each, as in ``landing_files``."""
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE) if stream else spark.read
+    return reader.text(folder, wholetext=True).select(
+        "_metadata.file_path",
+        F.lit(feed).alias("feed"),
+        utc_clock(F.col("_metadata.file_modification_time")).alias("landed_at"),
+        F.col("value").alias("csv_text"),
+    )
+
+
 def with_headers(files: DataFrame) -> DataFrame:
     """Files with their ``lines``, the ``header_no`` of the first non-empty one and its names.
 

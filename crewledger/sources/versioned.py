@@ -10,7 +10,7 @@ A table expects one writer at a time.
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timezone
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -31,13 +31,17 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table, with the number of the last batch it took from each source."""
+    """One state of a table, with the number of the last batch it took from each source.
+
+    ``dated`` is the day that the rows describe, where the job that wrote them knows one.
+    """
 
     number: int
     schema: StructType
     folders: list[str]
     batches: dict[str, int]
-    dated: date | None
+    dated: date | None = None
+    published_at: datetime | None = None
 
     def may_hold(self, *values: str) -> list[str]:
         """All folders but those that ``stage_parts`` wrote for some other value."""
@@ -130,7 +134,7 @@ class VersionedTable:
         dated: date | None = None,
     ) -> None:
         """Show staged folders to readers: beside the present ones, or replacing some or all."""
-        latest = self.latest() or Version(-1, schema, [], {}, None)
+        latest = self.latest() or Version(-1, schema, [], {})
         replaced = set(latest.folders if overwrite else replacing)
         if not replaced <= set(latest.folders):
             raise RuntimeError(f"another job has rewritten {self.path} since it was read")
@@ -143,6 +147,7 @@ class VersionedTable:
             "folders": [*kept, *staged],
             "batches": latest.batches | dict([batch] if batch else []),
             "dated": dated and dated.isoformat(),
+            "published_at": datetime.now(timezone.utc).isoformat(),
         }
         files.create_json(self.spark, self._version_file(latest.number + 1), content)
 
@@ -162,9 +167,14 @@ class VersionedTable:
 
     def _load(self, number: int) -> Version:
         content = files.read_json(self.spark, self._version_file(number))
-        dated = content["dated"] and date.fromisoformat(content["dated"])
-        schema = StructType.fromJson(content["schema"])
-        return Version(number, schema, content["folders"], content["batches"], dated)
+        return Version(
+            number,
+            StructType.fromJson(content["schema"]),
+            content["folders"],
+            content["batches"],
+            content["dated"] and date.fromisoformat(content["dated"]),
+            datetime.fromisoformat(content["published_at"]),
+        )
 
 
 def _require_same_columns(given: StructType, stored: StructType) -> None:

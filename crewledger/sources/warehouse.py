@@ -38,6 +38,15 @@ class Warehouse:
         """The stored table of that name, which need not exist yet."""
         return VersionedTable(self.spark, f"{self.root}/{name.replace('.', '/')}")
 
+    def stored_names(self) -> list[str]:
+        """The names of all tables that have been published, registered or not."""
+        names = (
+            f"{layer}.{table}"
+            for layer in LAYERS
+            for table in files.list_names(self.spark, f"{self.root}/{layer}")
+        )
+        return [name for name in names if self.table(name).latest()]
+
     def checkpoint(self, name: str) -> str:
         """Where the stream that feeds a table records its progress and state."""
         return f"{self.root}/checkpoints/{name}"

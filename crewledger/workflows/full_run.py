@@ -142,6 +142,14 @@ def run_workflow(
     run_stages(stages, Journal(warehouse, run_date))
 
 
+def reopen(warehouse: Warehouse) -> None:
+    """Put all tables of a warehouse that has been run, and its gold views, into the catalog."""
+    for name in warehouse.stored_names():
+        warehouse.register(name)
+    publish_payroll_view(warehouse)
+    publish_headcount_view(warehouse)
+
+
 def export_inputs(spark: SparkSession, data_dir: str) -> str:
     """Lay raw Parquet tables out as the workflow's CSV input, in a new scratch folder."""
     input_dir = scratch_folder(spark)

@@ -53,6 +53,7 @@ WHOLE = {
     "pii_column_mask": governance_sql.MASKED_EMPLOYEES,
     "department_row_filter": governance_sql.FILTERED_ROWS,
     "governed_payroll_summary": governance_sql.PAYROLL_PER_USER,
+    "governed_headcount_vs_budget": governance_sql.BUDGETS_PER_USER,
     "access_exposure_audit": governance_sql.ACCESS_EXPOSURE,
     "csv_schema_inference": intake_sql.INFERRED_TYPES,
     "csv_employee_intake": intake_sql.EMPLOYEE_LINES,

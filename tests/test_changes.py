@@ -41,6 +41,11 @@ def test_a_feed_holds_the_differences_and_leads_from_one_state_to_the_next():
     assert_rows(apply_changes(before, feed, ["employee_id"]), AFTER)
 
 
+def test_a_feed_without_keys_counts_copies():
+    before, after = frame("n int", zip([1, 1, None])), frame("n int", zip([1, None, 2, 2]))
+    assert_rows(diff(before, after, []), [("delete", 1), ("insert", 2), ("insert", 2)])
+
+
 def test_an_upsert_overwrites_with_nulls_and_deletes_nothing():
     assert_rows(
         upsert(frame(SCHEMA, BEFORE), frame(SCHEMA, AFTER), ["employee_id"]),

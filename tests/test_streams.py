@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from crewledger.plans.defaults import EXPORT_DATE
-from crewledger.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_UPDATES, SALARY_UPDATES
+from crewledger.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_UPDATES, LANDING_FILES, SALARY_UPDATES
 from crewledger.sources.raw import read_raw, read_raws
 from crewledger.sources.routing import quarantine_of
+from crewledger.sources.uploads import read_uploads
 from crewledger.sources.versioned import VersionedTable
 from crewledger.sources.warehouse import Warehouse
 from crewledger.streaming import employees_sql, salaries, salaries_sql
@@ -160,9 +161,9 @@ def test_each_landed_file_is_read_once_and_dated_by_its_arrival(warehouse, tmp_p
     folder = tmp_path / "landing"
     folder.mkdir()
 
-    def land(name, line, header=EMPLOYEE_COLUMNS):
+    def land(name, line, header=EMPLOYEE_COLUMNS, dated=NEW_YEAR):
         (folder / name).write_text(f"{','.join(header)}\n{line}\n")
-        os.utime(folder / name, (0, NEW_YEAR.replace(tzinfo=timezone.utc).timestamp()))
+        os.utime(folder / name, (0, dated.replace(tzinfo=timezone.utc).timestamp()))
 
     def ingested():
         ingest_employee_updates(warehouse, str(folder), files_per_batch=1)
@@ -171,13 +172,31 @@ def test_each_landed_file_is_read_once_and_dated_by_its_arrival(warehouse, tmp_p
     assert_rows(ingested(), [])
     land("a.csv", "1,,,,,,,")
     land("b.csv", "two,,,,,,,")
+    expected = [("a.csv", NEW_YEAR, 1), ("b.csv", NEW_YEAR, None)]
     for _ in range(2):
-        assert_rows(ingested(), [("a.csv", NEW_YEAR, 1), ("b.csv", NEW_YEAR, None)])
+        assert_rows(ingested(), expected)
+    long_ago = datetime(2020, 1, 1)
+    land("archived.csv", "3,,,,,,,", dated=long_ago)
+    assert_rows(ingested(), [*expected, ("archived.csv", long_ago, 3)])
     land("c.csv", ",,,,,,,3", header=EMPLOYEE_COLUMNS[::-1])
     with pytest.raises(StreamingQueryException, match="c.csv"):
         ingested()
 
 
+def test_an_upload_folder_is_read_by_each_files_own_header(spark, warehouse, tmp_path):
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    (folder / "north.csv").write_text("salary_id,base_salary\n1,10\n")
+    (folder / "south.csv").write_text("Base_Salary,grade,salary_id\nmuch,B,2")
+    assert read_uploads(spark, str(folder), "salaries").columns == LANDING_FILES.names
+    uploads = read_uploads(spark, str(folder), "salaries", stream=True)
+    ingest_salary_uploads(uploads, warehouse).drain()
+    assert_rows(
+        warehouse.table(UPLOADED_SALARIES).read().select("salary_id", "base_salary", "rescued"),
+        [(1, 10.0, None), (2, None, "base_salary=much;grade=B")],
+    )
+
+
 def test_salted_feeds_pair_once_across_batches_and_old_rows_are_forgotten(spark, warehouse):
     def feed(schema, *landings):
         rows = (

@@ -30,6 +30,7 @@ def test_earlier_versions_stay_readable_while_a_table_is_rewritten_from_itself(t
         [(1,), (2,)],
         [(10,), (20,)],
     ]
+    assert table.version(0).published_at < table.version().published_at
     with pytest.raises(LookupError, match="no version 3"):
         table.read(3)
 

@@ -51,7 +51,7 @@ def input_dir(tmp_path):
     return str(tmp_path / "input")
 
 
-def test_neither_optimizing_nor_a_second_run_adds_rows(warehouse, input_dir, capsys):
+def test_a_warehouse_keeps_its_rows_when_optimized_rerun_and_reopened(warehouse, input_dir, capsys):
     target = [warehouse.root, "--prefix", warehouse.prefix]
     run = ["run", input_dir, *target, "--run-date", str(RUN_DATE), "--export-date", "2024-01-01"]
     for command in (run, ["optimize", *target], run):
@@ -69,6 +69,12 @@ def test_neither_optimizing_nor_a_second_run_adds_rows(warehouse, input_dir, cap
         assert_rows(payroll_report(warehouse), PAYROLL)
     assert "1600.00" in capsys.readouterr().out
 
+    unregistered = f"new_{warehouse.prefix}"
+    statement = f"SELECT employment_type FROM {unregistered}bronze.employees_quarantine"
+    main(["sql", warehouse.root, statement, "--prefix", unregistered])
+    assert "intern" in capsys.readouterr().out
+    assert_rows(payroll_report(replace(warehouse, prefix=unregistered)), PAYROLL)
+
 
 def test_a_failed_run_is_resumed_even_by_an_application_with_an_empty_catalog(warehouse, input_dir):
     with failing(warehouse, ENRICHED, StopsBeforePublishing) as faulty:
