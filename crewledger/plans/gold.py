@@ -77,6 +77,6 @@ def gold_headcount_vs_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.store("silver.paid_employees", paid.select("employee_id", "department_id"))
     departments = raw_path(data_dir, "departments")
-    warehouse.register_files("bronze.departments", departments, DEPARTMENTS.names)
+    warehouse.register_files("bronze.departments", DEPARTMENTS.names, departments)
     publish_headcount_view(warehouse, "silver.paid_employees")
     return budget_report(warehouse)

@@ -1,6 +1,6 @@
 """Who may see what: the warehouse's mask and row filter, and reports built through them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,12 @@ PERSONAL_DATA_GROUP = "pii_hr_access"
 PERSONAL_DATA = ColumnMask(["full_name", "email"], exempt_group=PERSONAL_DATA_GROUP)
 OWN_DEPARTMENT = RowFilter("department_id", exempt_group=ADMIN_GROUP)
 
+MASK_READERS = (
+    Reader("pii_reader", [PERSONAL_DATA_GROUP]),
+    Reader("admin", [ADMIN_GROUP]),
+    Reader("guest"),
+)
+
 DIRECTORY = "bronze.group_members"
 MASK_FUNCTION = "silver.unless_masked"
 ROW_FUNCTION = "silver.may_read_department"
@@ -142,23 +148,32 @@ def measure_exposure(paid: DataFrame, members: DataFrame, grants: DataFrame) ->
     )
 
 
-def pii_column_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+def _row_filter_readers(departments: DataFrame) -> dict[str, Reader]:
+    first_department = departments.agg(F.min("department_id")).first()[0]
+    return {
+        "admin": Reader("admin", [ADMIN_GROUP]),
+        "manager": Reader(f"{first_department}"),
+        "padded": Reader(f"0{first_department}"),
+        "guest": Reader("guest"),
+    }
+
+
+def pii_column_mask(
+    spark: SparkSession, data_dir: str, readers: Sequence[Reader] = MASK_READERS
+) -> DataFrame:
     """The employee table as seen by a personal-data reader, an administrator and a guest.
 
     All three get every row, but only the first gets names and addresses: administering the
     warehouse does not entitle anyone to personal data.
     """
     employees = read_raw(spark, data_dir, "employees")
-    readers = [
-        Reader("pii_reader", [PERSONAL_DATA_GROUP]),
-        Reader("admin", [ADMIN_GROUP]),
-        Reader("guest"),
-    ]
     served = {reader.name: PERSONAL_DATA.apply(employees, reader) for reader in readers}
     return stack(served, "reader")
 
 
-def department_row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_row_filter(
+    spark: SparkSession, data_dir: str, readers: Mapping[str, Reader] | None = None
+) -> DataFrame:
     """Enriched rows as seen by an administrator, a department account, a look-alike and a guest.
 
     The account named after the lowest department id gets that department. The same name with a
@@ -166,13 +181,7 @@ def department_row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     employees, salaries, departments = read_raws(spark, data_dir, *EXPORTS)
     rows = with_pay(employees, salaries).select("employee_id", "department_id", "job_title", PAY)
-    first_department = departments.agg(F.min("department_id")).first()[0]
-    readers = {
-        "admin": Reader("admin", [ADMIN_GROUP]),
-        "manager": Reader(f"{first_department}"),
-        "padded": Reader(f"0{first_department}"),
-        "guest": Reader("guest"),
-    }
+    readers = readers or _row_filter_readers(departments)
     served = {label: OWN_DEPARTMENT.apply(rows, reader) for label, reader in readers.items()}
     return stack(served, "reader")
 

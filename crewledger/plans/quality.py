@@ -10,8 +10,7 @@ from crewledger.operators.joins import lookup, stack
 from crewledger.operators.keys import key_statistics
 from crewledger.operators.rules import broken_rules, enforce
 from crewledger.plans.bronze import EXPORTS, employee_rules
-from crewledger.plans.defaults import EXPORT_DATE
-from crewledger.plans.enrichment import ENRICHED, enrich
+from crewledger.plans.enrichment import ENRICHED, with_any_salary
 from crewledger.plans.salary_types import with_typed_salary
 from crewledger.schemas import RAW_TABLES, SALARY_COLUMNS
 from crewledger.sources.raw import raw_path, read_raw, read_raws
@@ -143,14 +142,15 @@ def salary_cast_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key health of the layers' tables. The raw ones are registered where they lie, uncopied.
+    """Exact counts of the null and repeated keys, which make joins lose or multiply rows.
 
-    Null and repeated keys are what make joins lose or multiply rows, so both are counted exactly.
+    Run on its own like this, it registers the raw tables where they lie, and stores the enriched
+    rows without their pay and department columns, which have no bearing on keys.
     """
     warehouse = Warehouse.scratch(spark)
     for name, raw in _RAW_CONTENT.items():
-        warehouse.register_files(name, raw_path(data_dir, raw), RAW_TABLES[raw].names)
-    warehouse.store(ENRICHED, enrich(*read_raws(spark, data_dir, *EXPORTS), EXPORT_DATE))
+        warehouse.register_files(name, RAW_TABLES[raw].names, raw_path(data_dir, raw))
+    warehouse.store(ENRICHED, with_any_salary(*read_raws(spark, data_dir, "employees", "salaries")))
     return audit_keys(warehouse)
 
 

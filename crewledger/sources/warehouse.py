@@ -11,6 +11,9 @@ from crewledger.sources.versioned import VersionedTable
 LAYERS = ("bronze", "silver", "gold")
 SCRATCH_PREFIX_SETTING = "spark.crewledger.scratchPrefix"
 
+# A view names this many folders one by one, and more as a pattern, which Spark warns about.
+_MAX_NAMED_FOLDERS = 8
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -68,9 +71,11 @@ class Warehouse:
         """Point a table's catalog name at its newest version."""
         table = self.table(name)
         version = table.version()
-        if version.folders:
-            any_folder = table.location("{" + ",".join(version.folders) + "}")
-            self.register_files(name, any_folder, version.schema.names)
+        folders = version.folders
+        if len(folders) > _MAX_NAMED_FOLDERS:
+            folders = ["{" + ",".join(folders) + "}"]
+        if folders:
+            self.register_files(name, version.schema.names, *map(table.location, folders))
         else:
             typed_nulls = ", ".join(
                 f"CAST(NULL AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
@@ -78,10 +83,12 @@ class Warehouse:
             )
             self._replace_view(name, f"SELECT {typed_nulls} WHERE false")
 
-    def register_files(self, name: str, path: str, columns: list[str]) -> None:
+    def register_files(self, name: str, columns: list[str], *paths: str) -> None:
         """Give existing Parquet files a catalog name without copying them."""
-        source = _quoted(files.qualified(self.spark, path))
-        self._replace_view(name, f"SELECT {', '.join(map(_quoted, columns))} FROM parquet.{source}")
+        listed = ", ".join(map(_quoted, columns))
+        sources = (_quoted(files.qualified(self.spark, path)) for path in paths)
+        selects = (f"SELECT {listed} FROM parquet.{source}" for source in sources)
+        self._replace_view(name, " UNION ALL ".join(selects))
 
     def restore(self, name: str) -> bool:
         """Register a table that an earlier run stored, and tell whether the name can be read."""

@@ -60,14 +60,14 @@ class Flow:
         """Carry on from the checkpoint under a trigger such as ``processingTime="1 minute"``."""
         spark = self.stream.sparkSession
         source = files.remember(spark, f"{self.checkpoint}/source.json", lambda: uuid4().hex)
-        writer = (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .foreachBatch(lambda rows, number: self.write_batch(rows, Batch(source, number)))
-        )
         with _starting, _stream_defaults(spark):
-            return writer.start()
+            return (
+                self.stream.writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", self.checkpoint)
+                .trigger(**trigger)
+                .foreachBatch(lambda rows, number: self.write_batch(rows, Batch(source, number)))
+                .start()
+            )
 
     def drain(self) -> None:
         """Process everything that has arrived, and wait until that is done."""

@@ -144,6 +144,15 @@ def test_views_follow_the_tables_they_are_built_on(spark, warehouse):
     assert_rows(spark.sql(f"SELECT * FROM {warehouse.prefix}gold.total"), [(5,)])
 
 
+def test_a_table_of_many_appends_is_registered_without_its_unpublished_folders(warehouse):
+    table = warehouse.table("silver.numbers")
+    table.stage(numbers(-1))
+    for number in range(10):
+        table.append(numbers(number))
+    warehouse.register("silver.numbers")
+    assert_rows(warehouse.view("silver.numbers"), zip(range(10)))
+
+
 def test_bookkeeping_files_are_never_replaced(spark, tmp_path):
     path = str(tmp_path / "choice.json")
     assert [files.remember(spark, path, lambda n=n: n) for n in (1, 2)] == [1, 1]
