@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crewledger.operators.changes import align
 from crewledger.operators.rules import enforce
-from crewledger.operators.sequences import Sequences, earlier, greatest, later, least
+from crewledger.operators.sequences import Sequences, first_before, following, previous
 
 CURRENT = "is_current"
 START = "effective_start_date"
@@ -81,14 +81,13 @@ def versions_from_events(events: DataFrame, sequences: Sequences, tracked: str)
     version exactly if its own differs from that.
     """
     value = F.col(tracked)
-    placed = F.struct(*sequences.order, value.alias("value"))
-    last_known = greatest(F.when(value.isNotNull(), placed), earlier)
-    compared = sequences.fold(events, _first=least(placed, earlier), _known=last_known)
-    changes = F.col("_first.value").isNotNull() & (value != F.col("_known.value"))
-    starts = compared.where(F.col("_first").isNull() | changes).drop("_first", "_known")
-    next_start = least(F.struct(*sequences.order, F.col(START).alias("day")), later)
-    ends = {CURRENT: F.col("_next").isNull(), END: F.col("_next.day")}
-    return sequences.fold(starts, _next=next_start).withColumns(ends).drop("_next")
+    compared = sequences.fold(
+        events, _began_known=first_before(value.isNotNull()), _current=previous(value)
+    )
+    began_known = F.col("_began_known")
+    starts = compared.where(began_known.isNull() | (began_known & (value != F.col("_current"))))
+    ended = sequences.fold(starts, **{END: following(F.col(START))})
+    return ended.withColumn(CURRENT, F.col(END).isNull()).drop("_began_known", "_current")
 
 
 def versions_from_snapshots(present: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:

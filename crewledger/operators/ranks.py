@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.operators.sequences import Sequences, earlier, summed, whole
+from crewledger.operators.sequences import Sequences, sum_before, sum_of_key
 from crewledger.sources.scratch import materialize
 
 
@@ -25,7 +25,7 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     counts = materialize(filled.groupBy(*keys, value).agg(F.count("*").alias("copies")))
     copies = F.col("copies")
     ranked = Sequences.sliced(counts, keys, [value]).fold(
-        counts, below=summed(copies, earlier), group_size=summed(copies, whole)
+        counts, below=sum_before(copies), group_size=sum_of_key(copies)
     )
     return ranked.select(*keys, value, "copies", "below", "group_size")
 

@@ -1,4 +1,4 @@
-"""Running aggregates along each key's ordered rows, without giving any key to a single task.
+"""Window functions along each key's ordered rows, without giving any key to a single task.
 
 A window sorts all rows of a key in one task. Here the rows of a long key are first cut into
 consecutive slices. The window runs within each slice, and what the other slices contribute comes
@@ -8,6 +8,7 @@ from one summary row per slice. The result is exactly that of the plain window.
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,47 +23,53 @@ MAX_SLICES = 8192
 
 _SLICE = "_slice"
 
-Scope = Callable[[Sequence[str], Sequence[str]], WindowSpec]
 
+class Fold(NamedTuple):
+    """A window function of ``value`` that can be worked out slice by slice."""
 
-def earlier(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    """The scope of the rows before a row."""
-    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    value: Column
+    # The function of a named column, along the rows of a slice or along the slices' summaries.
+    along: Callable[[str, WindowSpec], Column]
+    # What a slice contributes to others, from its values and the places of the non-null ones.
+    summarise: Callable[[Column, Column], Column]
+    # The result, from that within the row's slice and that over the summaries.
+    merge: Callable[[Column, Column], Column]
 
 
-def later(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    """The scope of the rows after a row. Sorted backwards, as a shrinking frame is quadratic."""
-    return earlier(partition, [F.desc(name) for name in order])
+def previous(value: Column) -> Fold:
+    """The nearest non-null value before a row."""
+    return Fold(value, _over_earlier(partial(F.last, ignorenulls=True)), F.max_by, F.coalesce)
 
 
-def whole(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    """The scope of all the key's rows."""
-    ordered = Window.partitionBy(*partition).orderBy(*order)
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def following(value: Column) -> Fold:
+    """The nearest non-null value after a row."""
 
+    def along(name: str, window: WindowSpec) -> Column:
+        return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)
 
-class Fold(NamedTuple):
-    """An aggregate whose partial results can be aggregated again, and merged two at a time."""
+    return Fold(value, along, F.min_by, F.coalesce)
 
-    value: Column
-    scope: Scope
-    aggregate: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
+
+def first_before(value: Column) -> Fold:
+    """The key's first non-null value, if it comes before a row."""
+    return Fold(value, _over_earlier(partial(F.first, ignorenulls=True)), F.min_by, _prefer_far)
 
 
-def least(value: Column, scope: Scope) -> Fold:
-    """The smallest non-null value. Lead a struct with the order columns to get the first."""
-    return Fold(value, scope, F.min, F.least)
+def sum_before(value: Column) -> Fold:
+    """The sum of the values before a row, 0 if there are none."""
+    return Fold(
+        value, _over_earlier(F.sum), _sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far)
+    )
 
 
-def greatest(value: Column, scope: Scope) -> Fold:
-    """The largest non-null value. Lead a struct with the order columns to get the last."""
-    return Fold(value, scope, F.max, F.greatest)
+def sum_of_key(value: Column) -> Fold:
+    """The sum of all the key's values."""
 
+    def along(name: str, window: WindowSpec) -> Column:
+        everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.sum(name).over(everything)
 
-def summed(value: Column, scope: Scope) -> Fold:
-    """The sum of the values, 0 if there are none."""
-    return Fold(value, scope, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+    return Fold(value, along, _sum, _prefer_far)
 
 
 @dataclass(frozen=True)
@@ -95,34 +102,29 @@ class Sequences:
 
         A slice number may stay behind on the rows, so that a further call needs no new shuffle.
         """
+        rows = rows.withColumns({name: fold.value for name, fold in folds.items()})
         partition, far = self.keys, dict.fromkeys(folds, F.lit(None))
         if self.long_keys:
             rows = self._with_other_slices(rows, folds)
             partition, far = [*self.keys, _SLICE], {name: F.col("_far")[name] for name in folds}
-
-        def folded(name: str, fold: Fold) -> Column:
-            near = fold.aggregate(fold.value).over(fold.scope(partition, self.order))
-            if fold.scope is whole:
-                # The summaries of a sliced key already cover the row's own slice.
-                near = F.when(far[name].isNull(), near)
-            return fold.merge(near, far[name])
-
-        return rows.withColumns({name: folded(name, folds[name]) for name in folds}).drop("_far")
+        window = Window.partitionBy(*partition).orderBy(*self.order)
+        return rows.withColumns(
+            {name: fold.merge(fold.along(name, window), far[name]) for name, fold in folds.items()}
+        ).drop("_far")
 
     def _with_other_slices(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         is_long = F.xxhash64(*self.keys).isin(*self.long_keys)
         if _SLICE not in rows.columns:
             position = F.when(is_long, _position(self.keys, self.order))
             rows = self.ranges.number(rows, position, _SLICE)
-        summaries = (
-            rows.where(is_long)
-            .groupBy(*self.keys, _SLICE)
-            .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-        )
-        far = (
-            fold.aggregate(F.col(name)).over(fold.scope(self.keys, [_SLICE])).alias(name)
-            for name, fold in folds.items()
-        )
+
+        def summary(name: str) -> Column:
+            place = F.when(F.col(name).isNotNull(), F.struct(*self.order))
+            return folds[name].summarise(F.col(name), place).alias(name)
+
+        summaries = rows.where(is_long).groupBy(*self.keys, _SLICE).agg(*map(summary, folds))
+        by_slice = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        far = (fold.along(name, by_slice).alias(name) for name, fold in folds.items())
         carried = summaries.select(*self.keys, _SLICE, F.struct(*far).alias("_far"))
         # One row per slice of a long key: fewer than twice MAX_SLICES, however large the input.
         return lookup(rows, F.broadcast(carried), [*self.keys, _SLICE], nulls_match=True)
@@ -130,3 +132,18 @@ class Sequences:
 
 def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(F.xxhash64(*keys).alias("_key"), *order)
+
+
+def _over_earlier(aggregate: Callable[[str], Column]) -> Callable[[str, WindowSpec], Column]:
+    def along(name: str, window: WindowSpec) -> Column:
+        return aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    return along
+
+
+def _sum(value: Column, place: Column) -> Column:
+    return F.sum(value)
+
+
+def _prefer_far(near: Column, far: Column) -> Column:
+    return F.coalesce(far, near)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crewledger.operators.joins import lookup
 from crewledger.operators.ranks import rank_values
-from crewledger.operators.sequences import Sequences, earlier, greatest, later, least
+from crewledger.operators.sequences import Sequences, following, previous
 from crewledger.plans.bronze import EXPORTS
 from crewledger.plans.current_state import settled_employees
 from crewledger.plans.enrichment import with_department
@@ -30,13 +30,10 @@ NORMAL_IQR = 1.349
 
 
 def _with_neighbours(records: DataFrame) -> DataFrame:
-    """Add the employee's ``previous`` and ``next`` dated record that has a positive amount."""
-    order = ["effective_date", "salary_id"]
-    usable = F.col("effective_date").isNotNull() & F.col("log_pay").isNotNull()
-    record = F.when(usable, F.struct(*order, "log_pay"))
-    return Sequences.sliced(records, ["employee_id"], order).fold(
-        records, previous=greatest(record, earlier), next=least(record, later)
-    )
+    """Add the log pay of the employee's nearest dated records ``before`` and ``after``."""
+    log_pay = F.when(F.col("effective_date").isNotNull(), F.col("log_pay"))
+    by_date = Sequences.sliced(records, ["employee_id"], ["effective_date", "salary_id"])
+    return by_date.fold(records, before=previous(log_pay), after=following(log_pay))
 
 
 def _with_peers(rows: DataFrame, records: DataFrame) -> DataFrame:
@@ -48,8 +45,10 @@ def _with_peers(rows: DataFrame, records: DataFrame) -> DataFrame:
     norm = F.when(F.count("log_pay") >= MIN_PEERS, F.struct(*quartiles))
     of_post = records.groupBy("post", "year").agg(norm.alias("of_post"))
     of_year = records.groupBy("year").agg(norm.alias("of_year"))
-    norms = lookup(of_post, of_year, ["year"], nulls_match=True).select(
-        "post", "year", F.coalesce("of_post", "of_year").alias("peers")
+    norms = (
+        lookup(of_post, of_year, ["year"], nulls_match=True)
+        .select("post", "year", F.coalesce("of_post", "of_year").alias("peers"))
+        .withColumn("peer_median", F.round(F.exp(F.col("peers.log_pay")[1]), 2))
     )
     return lookup(rows, materialize(norms), ["post", "year"], nulls_match=True)
 
@@ -70,7 +69,7 @@ def score_records(employees: DataFrame, salaries: DataFrame, departments: DataFr
     # A missing, zero or negative amount is scored as if it were one cent.
     log_pay = F.coalesce("log_pay", F.log(F.lit(0.01)))
     # The nearer neighbour counts, so that one wrong record does not discredit those beside it.
-    from_own = F.least(*(F.abs(log_pay - F.col(side)["log_pay"]) for side in ("previous", "next")))
+    from_own = F.least(F.abs(log_pay - F.col("before")), F.abs(log_pay - F.col("after")))
     has_place = F.col("employee_id").isNotNull() & F.col("effective_date").isNotNull()
     scores = {
         "own_score": F.when(has_place, from_own / MIN_LOG_PAY_SPREAD),
@@ -89,7 +88,7 @@ def score_records(employees: DataFrame, salaries: DataFrame, departments: DataFr
         .withColumns(scores)
         .select(
             *RECORD_COLUMNS,
-            F.round(F.exp(F.col("peers.log_pay")[1]), 2).alias("peer_median"),
+            "peer_median",
             *scores,
             F.round(F.greatest(pay_score, bonus), 3).alias("anomaly_score"),
             reason.alias("reason"),

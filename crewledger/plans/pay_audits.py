@@ -27,20 +27,22 @@ def misstated_months(salaries: DataFrame, updates: DataFrame, months: Months) ->
     records = usable_records(salaries).unionByName(feed, allowMissingColumns=True)
     terms = F.struct("effective_date", *ARRIVAL_ORDER, "salary_id", compensation().alias("pay"))
     due_from = F.greatest(months.number_of(F.col("effective_date")), F.lit(0))
-    paid_from = F.greatest(due_from, months.number_of(F.col("landed_at")))
+    paid_from = F.greatest("due_from", months.number_of(F.col("landed_at")))
+    first_months = F.explode(F.array_distinct(F.array("due_from", "paid_from")))
     own_months = Window.partitionBy("employee_id").orderBy("month")
 
     def in_force(newest_terms: str) -> Column:
         return F.zeroifnull(F.max(newest_terms).over(own_months)["pay"])
 
     return (
-        records.select("employee_id", terms, F.posexplode(F.array(due_from, paid_from)))
-        .toDF("employee_id", "terms", "has_landed", "month")
+        records.withColumns({"terms": terms, "due_from": due_from})
+        .withColumn("paid_from", paid_from)
+        .withColumn("month", first_months)
         .where(F.col("month") < months.count)
         .groupBy("employee_id", "month")
         .agg(
             F.max("terms").alias("due"),
-            F.max(F.when(F.col("has_landed") == 1, F.col("terms"))).alias("paid"),
+            F.max(F.when(F.col("month") == F.col("paid_from"), F.col("terms"))).alias("paid"),
         )
         .withColumn("shortfall", in_force("due") - in_force("paid"))
         .withColumn("next_change", F.lead("month", 1, months.count).over(own_months))

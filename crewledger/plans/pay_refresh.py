@@ -1,34 +1,32 @@
 """Bringing stored pay, and the totals built on it, up to date with the salary feed."""
 
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.pay import compensation, total
-from crewledger.functions.times import zoneless
 from crewledger.operators.changes import COMMIT_VERSION, record_changes
-from crewledger.operators.joins import lookup
-from crewledger.operators.keyed import KeyedTable
+from crewledger.operators.joins import lookup, stack
 from crewledger.operators.keys import latest_per_key
 from crewledger.parallel import run_together
 from crewledger.plans.enrichment import PAY, current_pay
 from crewledger.plans.salary_types import PAY_TERMS, dated, priced_updates, with_readable_date
 from crewledger.schemas import ARRIVAL_ORDER
 from crewledger.sources.raw import read_raws
-from crewledger.sources.scratch import materialize
-from crewledger.sources.versioned import Batch
+from crewledger.sources.versioned import VersionedTable
 from crewledger.sources.warehouse import Warehouse
 
 ENRICHED_PAY = "silver.enriched_pay"
 ENRICHED_PAY_CHANGES = "silver.enriched_pay_changes"
+QUARTER = "quarter_start"
 
 
-def best_terms(contenders: DataFrame) -> DataFrame:
+def best_terms(contenders: DataFrame, *within: str) -> DataFrame:
     """Each employee's newest terms and their compensation. On one day, the last to arrive wins."""
-    winners = latest_per_key(contenders, ["employee_id"], ["effective_date", *ARRIVAL_ORDER])
-    return winners.select("employee_id", *PAY_TERMS, compensation().alias(PAY))
+    keys = ["employee_id", *within]
+    winners = latest_per_key(contenders, keys, ["effective_date", *ARRIVAL_ORDER])
+    return winners.select(*keys, *PAY_TERMS, compensation().alias(PAY))
 
 
 def store_enriched_pay(warehouse: Warehouse, employees: DataFrame, pay: DataFrame) -> None:
@@ -47,72 +45,107 @@ def refresh_enriched_pay(warehouse: Warehouse, employees: DataFrame, updates: Da
 
 
 class PayrollTotals:
-    """Payroll per department, kept current from pay changes rather than by rebuilding."""
+    """Payroll per department, kept current from each quarter's pay changes, never rebuilt.
+
+    ``pay`` holds everyone's starting salary and each quarter's changed ones, of which an
+    employee's newest is current. ``totals`` holds the starting totals and those after each quarter.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self.posts = warehouse.table("silver.posts")
-        self.pay = KeyedTable(warehouse.table("silver.current_pay"), ["employee_id"])
+        self.pay = warehouse.table("silver.current_pay")
         self.totals = warehouse.table("gold.department_payroll")
 
     def start(self, employees: DataFrame, salaries: DataFrame) -> None:
         """Store who works where, what each is paid, and the totals that follow."""
         posts = employees.groupBy("employee_id", "department_id").count()
+        pay = current_pay(salaries).withColumn(QUARTER, F.lit(None).cast("date"))
         run_together(
-            self.spark,
-            lambda: self.posts.overwrite(posts),
-            lambda: self.pay.create_if_missing(current_pay(salaries)),
+            self.spark, lambda: self.posts.overwrite(posts), lambda: self.pay.overwrite(pay)
         )
         everyone = self.pay.read().withColumns({"newly_paid": F.lit(1), "gain": F.zeroifnull(PAY)})
-        self._store_totals(self._effects(everyone), None)
+        self.totals.overwrite(self._effects(everyone))
 
-    def refresh(self, updates: DataFrame, period_start: date) -> None:
-        """Apply the salary updates of a period, once. Updates without a readable date are ignored.
+    def refresh(self, updates: DataFrame) -> None:
+        """Apply the salary updates of one or more whole quarters, skipping those already applied.
 
-        Only the employees named in the updates are looked up and written. The totals go first:
-        if the job stops before pay is stored, a rerun finds the same changes and skips them.
+        One pass finds the changes of them all, and both tables then get a version per quarter.
+        The totals go first: until pay follows, a rerun finds the same changes and skips them.
         """
-        batch = Batch("salary_updates", period_start.toordinal())
-        if self.pay.has_applied(batch):
-            return
-        offered = best_terms(with_readable_date(priced_updates(updates)))
-        held = self.pay.read(matching=updates.select("employee_id"))
-        held = held.select("employee_id", F.struct("effective_date", PAY).alias("held"))
-        outdated = F.col("held.effective_date") > F.col("effective_date")
-        changes = materialize(
-            offered.join(held, "employee_id", "left")
-            .where(~outdated.eqNullSafe(True))
+        applied = self.pay.version().dated
+        if applied:
+            updates = updates.where(F.col("landed_at") >= F.add_months(F.lit(applied), 3))
+        landed = updates.select(_landing_quarter()).distinct()
+        quarters = sorted(row[0] for row in landed.collect())
+        changes = self._changes(updates)
+        new_pay = self.pay.stage_parts(changes, F.col(QUARTER))
+        effects = self._effects(self.pay.read_folders(list(new_pay.values()), changes.schema))
+        standing = self.totals.read().where(F.col(QUARTER).eqNullSafe(F.lit(applied)))
+        totals = _carried_forward(standing.unionByName(effects), quarters)
+        new_totals = self.totals.stage_parts(totals, F.col(QUARTER))
+        for quarter in quarters:
+            _publish_quarter(self.totals, new_totals, quarter)
+            _publish_quarter(self.pay, new_pay, quarter)
+
+    def history(self) -> DataFrame:
+        """The totals as they stood after each quarter."""
+        return self.totals.read().where(F.col(QUARTER).isNotNull())
+
+    def _changes(self, updates: DataFrame) -> DataFrame:
+        """Each quarter's winning terms for the employees it names, and the ``gain`` they bring."""
+        day, pay = F.col("effective_date"), F.zeroifnull(PAY)
+        usable = with_readable_date(priced_updates(updates)).withColumn(QUARTER, _landing_quarter())
+        offered = best_terms(usable, QUARTER)
+        held = self.pay.read().join(updates.select("employee_id").distinct(), "employee_id", "semi")
+        by_quarter = Window.partitionBy("employee_id").orderBy(F.asc_nulls_first(QUARTER))
+        return (
+            stack({"offered": offered, "held": held}, "origin")
+            .withColumn("newest_day", F.max(day).over(by_quarter))
+            .where(day.eqNullSafe(F.col("newest_day")))
             .select(
+                "origin",
                 *offered.columns,
-                F.col("held").isNull().cast("int").alias("newly_paid"),
-                (F.zeroifnull(PAY) - F.zeroifnull(f"held.{PAY}")).alias("gain"),
+                (F.row_number().over(by_quarter) == 1).cast("int").alias("newly_paid"),
+                (pay - F.lag(pay, 1, 0).over(by_quarter)).alias("gain"),
             )
+            .where(F.col("origin") == "offered")
+            .drop("origin")
         )
-        standing = self.totals.read().drop("period_start")
-        self._store_totals(standing.unionByName(self._effects(changes)), period_start, batch)
-        self.pay.upsert(changes.select(*offered.columns), batch)
-
-    def history(self) -> DataFrame:
-        """The totals as they stood after each refresh."""
-        states = (self.totals.read(version.number) for version in self.totals.history())
-        return reduce(DataFrame.unionByName, states).where(F.col("period_start").isNotNull())
 
     def _effects(self, changes: DataFrame) -> DataFrame:
-        return lookup(self.posts.read(), changes, ["employee_id"], "inner").select(
-            "department_id",
-            (F.col("count") * F.col("newly_paid")).alias("employee_count"),
-            (F.col("count") * F.col("gain")).alias("total_payroll"),
+        return (
+            lookup(self.posts.read(), changes, ["employee_id"], "inner")
+            .groupBy(QUARTER, "department_id")
+            .agg(
+                F.sum(F.col("count") * F.col("newly_paid")).alias("employee_count"),
+                total(F.col("count") * F.col("gain")).alias("total_payroll"),
+            )
         )
 
-    def _store_totals(
-        self, parts: DataFrame, period_start: date | None, batch: Batch | None = None
-    ) -> None:
-        totals = parts.groupBy("department_id").agg(
+
+def _landing_quarter() -> Column:
+    return F.trunc(F.col("landed_at").cast("date"), "quarter")
+
+
+def _carried_forward(amounts: DataFrame, quarters: list[date]) -> DataFrame:
+    """For each of the quarters, every department's amounts summed up to it."""
+    return (
+        amounts.withColumnRenamed(QUARTER, "since")
+        .withColumn(QUARTER, F.explode(F.lit(quarters).cast("array<date>")))
+        .where(F.col("since").isNull() | (F.col("since") <= F.col(QUARTER)))
+        .groupBy(QUARTER, "department_id")
+        .agg(
             F.sum("employee_count").alias("employee_count"),
             total("total_payroll").alias("total_payroll"),
         )
-        period = F.lit(period_start).cast("date").alias("period_start")
-        self.totals.overwrite(totals.select(period, "*"), batch)
+    )
+
+
+def _publish_quarter(table: VersionedTable, staged: dict[str, str], quarter: date) -> None:
+    stored, folder = table.version(), staged.get(str(quarter))
+    if stored.dated is None or stored.dated < quarter:
+        table.publish(stored.schema, [folder] if folder else [], dated=quarter)
 
 
 def enriched_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,10 +174,5 @@ def payroll_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     )
     payroll = PayrollTotals(Warehouse.scratch(spark))
     payroll.start(employees, salaries)
-    landed = F.col("landed_at")
-    quarter = F.trunc(landed.cast("date"), "quarter")
-    quarters = updates.select(quarter, F.add_months(quarter, 3)).distinct().collect()
-    for start, end in sorted(quarters):
-        within = (landed >= zoneless(start)) & (landed < zoneless(end))
-        payroll.refresh(updates.where(within), start)
-    return payroll.history().withColumnRenamed("period_start", "quarter_start")
+    payroll.refresh(updates)
+    return payroll.history()

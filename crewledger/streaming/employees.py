@@ -9,7 +9,7 @@ from crewledger.functions.pay import budget_columns
 from crewledger.operators.history import CURRENT, END, START, open_versions, versions_from_events
 from crewledger.operators.keyed import KeyedTable
 from crewledger.operators.keys import latest_per_key
-from crewledger.operators.sequences import Sequences, earlier, summed
+from crewledger.operators.sequences import Sequences, sum_before
 from crewledger.plans.current_state import settled_employees
 from crewledger.plans.defaults import EXPORT_DATE
 from crewledger.schemas import ARRIVAL_ORDER, EMPLOYEE_COLUMNS
@@ -60,7 +60,7 @@ class LiveHistory:
         chain = events.unionByName(current.drop(CURRENT, END), allowMissingColumns=True)
         step = F.coalesce("version_no", F.lit(1))
         versions = versions_from_events(chain, by_arrival, "job_title")
-        numbered = by_arrival.fold(versions, preceding=summed(step, earlier))
+        numbered = by_arrival.fold(versions, preceding=sum_before(step))
         changed = numbered.where(F.col("version_no").isNull() | ~F.col(CURRENT))
         changed = changed.withColumn("version_no", F.col("preceding") + step)
         self.versions.upsert(changed.select(*_VERSION_COLUMNS), batch)

@@ -17,7 +17,7 @@ from crewledger.functions.text import read_date, read_number, read_time
 from crewledger.operators.joins import lookup
 from crewledger.operators.keyed import KeyedTable
 from crewledger.operators.keys import earliest_per_key, latest_per_key
-from crewledger.operators.sequences import Sequences, earlier, greatest
+from crewledger.operators.sequences import Sequences, previous
 from crewledger.plans.current_state import settled_employees
 from crewledger.plans.enrichment import PAY, with_department
 from crewledger.plans.salary_types import with_amounts, with_typed_salary
@@ -184,8 +184,8 @@ def alert_on_pay_jumps(updates: DataFrame, warehouse: Warehouse, factor: int = J
     """Append an alert for each base salary a factor above or below the employee's previous one."""
     alerts = warehouse.table(PAY_ALERTS)
     last_seen = KeyedTable(warehouse.table(f"{PAY_ALERTS}_state"), ["employee_id"])
-    amount, previous = F.col("base_salary"), F.col("previous.base_salary")
-    direction = F.when(amount >= factor * previous, "up").when(previous >= factor * amount, "down")
+    amount, before = F.col("base_salary"), F.col("before.base_salary")
+    direction = F.when(amount >= factor * before, "up").when(before >= factor * amount, "down")
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
         if last_seen.has_applied(batch):
@@ -194,14 +194,13 @@ def alert_on_pay_jumps(updates: DataFrame, warehouse: Warehouse, factor: int = J
         chain = rows
         if last_seen.table.latest():
             chain = rows.unionByName(last_seen.read(matching=rows.select("employee_id")))
-        payment = F.struct(*ARRIVAL_ORDER, amount)
-        compared = by_arrival.fold(chain, previous=greatest(payment, earlier))
+        compared = by_arrival.fold(chain, before=previous(F.struct("arrival_id", amount)))
         jumps = compared.where(direction.isNotNull()).select(
             "arrival_id",
             "employee_id",
-            F.col("previous.arrival_id").alias("previous_arrival_id"),
+            F.col("before.arrival_id").alias("previous_arrival_id"),
             amount,
-            previous.alias("previous_base_salary"),
+            before.alias("previous_base_salary"),
             direction.alias("direction"),
         )
         alerts.append(jumps, batch)

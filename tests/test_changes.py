@@ -95,19 +95,26 @@ def test_exports_become_versions_once_and_are_found_by_date(table):
     assert_rows(table.read(table.version_on(date(2024, 8, 31)).number), [(2,)])
 
 
-def test_payroll_totals_take_a_period_once_even_after_a_stop_between_their_writes(warehouse):
+def test_payroll_totals_take_each_quarter_once_even_after_a_stop_between_their_writes(warehouse):
     staff = frame(EMPLOYEES, [{"employee_id": id, "department_id": 9} for id in (1, 1, 2, 3)])
     salaries = [(id, id, Decimal(100), Decimal(0), "EUR", "2023-06-01") for id in (1, 2)]
-    changes = [(1, "110", "2023-06-01"), (2, "999", "2023-05-31"), (3, "50", "2020-01-01")]
-    feed = frame(
-        SALARY_UPDATES,
-        [(id, "f", datetime(2024, 1, 5), id, id, pay, "0", "EUR", day) for id, pay, day in changes],
-    )
-    quarter = date(2024, 1, 1)
+    january = [(1, 1, "110", "2023-06-01"), (1, 2, "999", "2023-05-31"), (1, 3, "50", "2020-01-01")]
+    later = [(4, 3, "60", "2024-04-01"), (7, 3, "999", "2024-03-31"), (10, 3, "999", None)]
+
+    def feed(changes):
+        rows = (
+            (number, "f", datetime(2024, month, 1), number, id, pay, "0", "EUR", day)
+            for number, (month, id, pay, day) in enumerate(changes)
+        )
+        return frame(SALARY_UPDATES, rows)
+
     payroll = PayrollTotals(warehouse)
     payroll.start(staff, frame(SALARIES, salaries))
     with failing(warehouse, "silver.current_pay", StopsBeforePublishing) as faulty:
-        PayrollTotals(faulty).refresh(feed, quarter)
-    payroll.refresh(feed, quarter)
-    payroll.refresh(feed, quarter)
-    assert_rows(payroll.history(), [(quarter, 9, 4, Decimal(370))])
+        PayrollTotals(faulty).refresh(feed(january))
+    for changes in (january, january, january + later):
+        payroll.refresh(feed(changes))
+    expected = {1: 370, 4: 380, 7: 380, 10: 380}
+    assert_rows(
+        payroll.history(), [(date(2024, month, 1), 9, 4, pay) for month, pay in expected.items()]
+    )

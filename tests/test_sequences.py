@@ -1,4 +1,4 @@
-"""Sliced running aggregates and exact ranks, against plain Python."""
+"""Sliced window functions and exact ranks, against plain Python."""
 
 from bisect import bisect_right
 from collections import defaultdict
@@ -14,12 +14,11 @@ from crewledger.operators.ranks import median_of_ranked, rank_values
 from crewledger.operators.sequences import (
     ROWS_PER_SLICE_SETTING,
     Sequences,
-    earlier,
-    greatest,
-    later,
-    least,
-    summed,
-    whole,
+    first_before,
+    following,
+    previous,
+    sum_before,
+    sum_of_key,
 )
 from tests.support import assert_rows, bag, frame
 
@@ -44,25 +43,30 @@ def test_ranges_number_values_as_a_binary_search_does(cuts):
 @pytest.mark.parametrize("rows_per_slice, long_keys", [("20", 2), ("1000", 0)])
 def test_slicing_does_not_change_a_fold(configure, rows_per_slice, long_keys):
     configure({ROWS_PER_SLICE_SETTING: rows_per_slice})
-    data = skewed_rows()
+    # Whole slices without a value must be bridged as well.
+    data = [(key, at, None if 200 < at < 400 else value) for key, at, value in skewed_rows()]
     rows, value = frame("key int, step int, value int", data), F.col("value")
     sequences = Sequences.sliced(rows, ["key"], ["step"])
-    folded = sequences.fold(
-        rows, before=summed(value, earlier), after=least(value, later), top=greatest(value, whole)
-    )
+    folds = [previous, following, first_before, sum_before, sum_of_key]
+    folded = sequences.fold(rows, **{fold.__name__: fold(value) for fold in folds})
 
     def expected(key, step):
         known = [(at, value) for other, at, value in data if other == key and value is not None]
+        before = [value for at, value in known if at < step]
+        after = [value for at, value in known if at > step]
         return (
             step,
-            sum(value for at, value in known if at < step),
-            min((value for at, value in known if at > step), default=None),
-            max((value for _, value in known), default=None),
+            before[-1] if before else None,
+            after[0] if after else None,
+            before[0] if before else None,
+            sum(before),
+            sum(value for _, value in known) if known else None,
         )
 
     assert len(sequences.long_keys) == long_keys
     assert_rows(
-        folded.select("step", "before", "after", "top"), [expected(*row[:2]) for row in data]
+        folded.select("step", *(fold.__name__ for fold in folds)),
+        [expected(key, step) for key, step, _ in data],
     )
 
 
@@ -75,7 +79,7 @@ def test_no_task_sorts_a_long_key_whole(spark, configure):
         }
     )
     rows = spark.range(12_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    folded = Sequences.sliced(rows, ["key"], ["id"]).fold(rows, rank=summed(F.lit(1), earlier))
+    folded = Sequences.sliced(rows, ["key"], ["id"]).fold(rows, rank=sum_before(F.lit(1)))
     placed = bag(folded, "key", "rank", F.spark_partition_id())
     tasks = [task for key, _, task in placed if key == 0]
     assert len(tasks) == 4000 and max(map(tasks.count, set(tasks))) < 1500
