@@ -13,6 +13,11 @@ from crewledger.sources.versioned import Batch, VersionedTable
 _WRITTEN_IN = "_written_in"
 
 
+def is_keyed(table: VersionedTable) -> bool:
+    """Whether a table holds superseded rows, and so must be read as a ``KeyedTable``."""
+    return _WRITTEN_IN in table.version().schema.names
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Upserts that write only the changed rows instead of rewriting the table.

@@ -76,6 +76,7 @@ class PayrollTotals:
         applied = self.pay.version().dated
         if applied:
             updates = updates.where(F.col("landed_at") >= F.add_months(F.lit(applied), 3))
+        # One value per quarter, however many updates there are.
         landed = updates.select(_landing_quarter()).distinct()
         quarters = sorted(row[0] for row in landed.collect())
         changes = self._changes(updates)

@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewledger.operators.keyed import is_keyed
 from crewledger.parallel import run_together
 from crewledger.plans.bronze import EXPORTS, load_export
 from crewledger.plans.defaults import EXPORT_DATE, MERGE_DATE
@@ -143,9 +144,13 @@ def run_workflow(
 
 
 def reopen(warehouse: Warehouse) -> None:
-    """Put all tables of a warehouse that has been run, and its gold views, into the catalog."""
+    """Put the tables of a warehouse that has been run, and its gold views, into the catalog.
+
+    Keyed tables are left out, since plain SQL would show their superseded rows.
+    """
     for name in warehouse.stored_names():
-        warehouse.register(name)
+        if not is_keyed(warehouse.table(name)):
+            warehouse.register(name)
     publish_payroll_view(warehouse)
     publish_headcount_view(warehouse)
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from crewledger.__main__ import main
+from crewledger.operators.keyed import KeyedTable
 from crewledger.plans.enrichment import ENRICHED
 from crewledger.plans.gold import PAYROLL_VIEW, budget_report, payroll_report
 from crewledger.plans.quality import TABLE_KEYS
@@ -69,11 +70,14 @@ def test_a_warehouse_keeps_its_rows_when_optimized_rerun_and_reopened(warehouse,
         assert_rows(payroll_report(warehouse), PAYROLL)
     assert "1600.00" in capsys.readouterr().out
 
+    KeyedTable(warehouse.table("gold.keyed"), ["id"]).upsert(warehouse.spark.range(1))
     unregistered = f"new_{warehouse.prefix}"
     statement = f"SELECT employment_type FROM {unregistered}bronze.employees_quarantine"
     main(["sql", warehouse.root, statement, "--prefix", unregistered])
     assert "intern" in capsys.readouterr().out
-    assert_rows(payroll_report(replace(warehouse, prefix=unregistered)), PAYROLL)
+    reopened = replace(warehouse, prefix=unregistered)
+    assert_rows(payroll_report(reopened), PAYROLL)
+    assert not reopened.is_registered("gold.keyed")
 
 
 def test_a_failed_run_is_resumed_even_by_an_application_with_an_empty_catalog(warehouse, input_dir):
