@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from crewledger.sources.versioned import Batch
 from crewledger.streaming.flow import Flow
 
 WAVES = 3
+MIN_ROWS_PER_FILE = 25_000
 
 
 @dataclass(frozen=True)
@@ -23,15 +25,22 @@ class Landing:
 
     feed: DataFrame
     folder: str
+    rows_per_file: int
 
     @classmethod
     def of(cls, feed: DataFrame) -> "Landing":
-        """A feed none of whose rows has landed yet."""
-        return cls(feed, scratch_folder(feed.sparkSession))
+        """A feed none of whose rows has landed yet.
+
+        A wave tends to lie in few of the feed's files, so it is cut into a file for every core.
+        """
+        spark = feed.sparkSession
+        per_core = ceil(feed.count() / WAVES / spark.sparkContext.defaultParallelism)
+        return cls(feed, scratch_folder(spark), max(per_core, MIN_ROWS_PER_FILE))
 
     def land(self, wave: Column) -> None:
         """Add the rows that meet the condition."""
-        self.feed.where(wave).write.mode("append").parquet(self.folder)
+        writer = self.feed.where(wave).write.option("maxRecordsPerFile", self.rows_per_file)
+        writer.mode("append").parquet(self.folder)
 
     def stream(self) -> DataFrame:
         """The rows as they land."""
