@@ -92,8 +92,7 @@ def record_changes(table: VersionedTable, feed: VersionedTable, keys: Sequence[s
 
     A job that stops between changing the table and calling this is made good by the next call.
     """
-    recorded = feed.latest()
-    first = recorded.batches[COMMIT_VERSION] + 1 if recorded else 1
+    first = max(feed.last_batch(COMMIT_VERSION), 0) + 1
     for number in range(first, table.version().number + 1):
         changes = diff(table.read(number - 1), table.read(number), keys)
         version = F.lit(number).cast("bigint").alias(COMMIT_VERSION)

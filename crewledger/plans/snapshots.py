@@ -119,7 +119,7 @@ class Replica:
 
     def applied_version(self) -> int:
         """The version that the stored rows reflect."""
-        return self.table.version().batches[self.SOURCE]
+        return self.table.last_batch(self.SOURCE)
 
     def apply(self, version: int) -> None:
         """Merge one version's changes. Delivered a second time, they change nothing."""

@@ -26,7 +26,7 @@ from crewledger.plans.defaults import EXPORT_DATE, MERGE_DATE
 from crewledger.plans.salary_types import dated
 from crewledger.schemas import ARRIVAL_ORDER, EMPLOYEE_COLUMNS
 from crewledger.sources.raw import read_raw, read_raws
-from crewledger.sources.versioned import VersionedTable
+from crewledger.sources.versioned import Batch, VersionedTable
 from crewledger.sources.warehouse import Warehouse
 
 HISTORY = "silver.employees"
@@ -48,7 +48,11 @@ def store_checked_history(table: VersionedTable, versions: DataFrame) -> None:
 
 
 def merge_into_history(
-    table: VersionedTable, updates: DataFrame, on: date, tracking: Tracking = TITLE_CHANGES
+    table: VersionedTable,
+    updates: DataFrame,
+    on: date,
+    tracking: Tracking = TITLE_CHANGES,
+    batch: Batch | None = None,
 ) -> None:
     """Merge each employee's last update into a stored history, in one all-or-nothing change.
 
@@ -63,7 +67,21 @@ def merge_into_history(
     merged = merge_versions(current, last_updates(updates), "employee_id", tracking, on)
     # Closed versions lie among the current ones only after a compaction or clustering.
     parts = table.stage_parts(merged.unionByName(found.where(~is_current)), is_current)
-    table.publish(merged.schema, list(parts.values()), replacing=folders, dated=on)
+    table.publish(merged.schema, list(parts.values()), replacing=folders, dated=on, batch=batch)
+
+
+def merge_new_updates(table: VersionedTable, feed: VersionedTable, on: date) -> None:
+    """Merge what a stored feed has gained since it was last merged, if anything."""
+    batch = Batch("employee_feed", feed.version().number)
+    if not table.has_applied(batch):
+        updates = feed.read_appended(table.last_batch(batch.source) + 1, batch.number)
+        merge_into_history(table, updates, on, batch=batch)
+
+
+def start_history(table: VersionedTable, export: DataFrame, on: date) -> None:
+    """Give the export's employees their first version, unless the history exists."""
+    if table.latest() is None:
+        store_history(table, open_versions(settled_employees(export), on), on)
 
 
 def build_history(
@@ -73,8 +91,7 @@ def build_history(
     table = warehouse.table(HISTORY)
 
     def create_and_merge() -> None:
-        if table.latest() is None:
-            store_history(table, open_versions(settled_employees(export), start_date), start_date)
+        start_history(table, export, start_date)
         merge_into_history(table, updates, merge_date)
 
     run_together(

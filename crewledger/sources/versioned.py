@@ -11,6 +11,7 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from itertools import pairwise
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -78,16 +79,26 @@ class VersionedTable:
         versions = map(self._load, reversed(self._numbers()))
         return next((found for found in versions if found.dated and found.dated <= day), None)
 
+    def last_batch(self, source: str) -> int:
+        """The number of the last batch taken from a source, -1 before the first."""
+        latest = self.latest()
+        return latest.batches.get(source, -1) if latest else -1
+
     def has_applied(self, batch: Batch | None) -> bool:
         """Whether the batch is already in the table."""
-        latest = batch and self.latest()
-        return bool(latest) and latest.batches.get(batch.source, -1) >= batch.number
+        return batch is not None and self.last_batch(batch.source) >= batch.number
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later writes do not affect them."""
         version = self.version(number)
         return self.read_folders(version.folders, version.schema)
 
+    def read_appended(self, first: int, last: int) -> DataFrame:
+        """The rows appended by a range of versions. Rewrites of older rows are passed over."""
+        states = [set(self._load(n).folders if n >= 0 else ()) for n in range(first - 1, last + 1)]
+        added = set().union(*(now - before for before, now in pairwise(states) if before <= now))
+        return self.read_folders(sorted(added), self._load(last).schema)
+
     def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """The rows in some of the table's folders."""
         return self.spark.read.schema(schema).parquet(*map(self.location, folders))

@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.times import zoneless
-from crewledger.operators.history import CURRENT, END, START, check_history, open_versions
+from crewledger.operators.history import CURRENT, END, START, check_history
 from crewledger.plans.bronze import EXPORTS
-from crewledger.plans.current_state import settled_employees
 from crewledger.plans.defaults import EXPORT_DATE, MERGE_DATE
 from crewledger.plans.enrichment import ENRICHED
 from crewledger.plans.gold import budget_report
-from crewledger.plans.title_history import HISTORY, merge_into_history, store_history
+from crewledger.plans.title_history import HISTORY, merge_into_history, start_history
 from crewledger.sources.csv_files import write_csv
 from crewledger.sources.raw import raw_path, read_raw, read_raws
 from crewledger.sources.versioned import VersionedTable
@@ -128,7 +127,7 @@ def history_merge_recovery(
     early = F.col("landed_at") < zoneless(stop_on)
     warehouse = Warehouse.scratch(spark)
     table = warehouse.table(HISTORY)
-    store_history(table, open_versions(settled_employees(export), EXPORT_DATE), EXPORT_DATE)
+    start_history(table, export, EXPORT_DATE)
     with failing(warehouse, HISTORY, StopsAfterClosing) as faulty:
         merge_into_history(faulty.table(HISTORY), updates.where(early), stop_on)
     check_history(table.read(), "employee_id")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger.operators.keyed import is_keyed
 from crewledger.parallel import run_together
 from crewledger.plans.bronze import EXPORTS, load_export
+from crewledger.plans.current_state import quarantine_unusable
 from crewledger.plans.defaults import EXPORT_DATE, MERGE_DATE
 from crewledger.plans.enrichment import ENRICHED, enrich
 from crewledger.plans.gold import (
@@ -24,10 +25,11 @@ from crewledger.plans.gold import (
     publish_headcount_view,
     publish_payroll_view,
 )
-from crewledger.plans.title_history import HISTORY, build_history
+from crewledger.plans.title_history import HISTORY, merge_new_updates, start_history
 from crewledger.sources import files
 from crewledger.sources.csv_files import write_csv
 from crewledger.sources.raw import read_raw
+from crewledger.sources.routing import quarantine_of
 from crewledger.sources.scratch import scratch_folder
 from crewledger.sources.warehouse import Warehouse
 from crewledger.streaming.ingest import (
@@ -125,10 +127,15 @@ def run_workflow(
 
     ``export_date`` is when the first versions of a new history start, by default the run date.
     """
+    export, feed, history = map(warehouse.table, ("bronze.employees", EMPLOYEE_FEED, HISTORY))
 
     def merge_history() -> None:
-        export, updates = warehouse.table("bronze.employees"), warehouse.table(EMPLOYEE_FEED)
-        build_history(warehouse, export.read(), updates.read(), export_date or run_date, run_date)
+        start_history(history, export.read(), export_date or run_date)
+        merge_new_updates(history, feed, run_date)
+        warehouse.register(HISTORY)
+
+    def set_aside_unusable() -> None:
+        quarantine_unusable(warehouse, HISTORY, export.read(), feed.read())
 
     warehouse.create_layers()
     paths = {name: f"{input_dir}/{place}" for name, place in INPUT_PLACES.items()}
@@ -137,7 +144,7 @@ def run_workflow(
     drain_salaries = partial(ingest_salary_updates, warehouse, paths["salary_updates"])
     stages = [
         {**bronze, EMPLOYEE_FEED: drain_employees},
-        {**silver, HISTORY: merge_history},
+        {**silver, HISTORY: merge_history, quarantine_of(HISTORY): set_aside_unusable},
         {**gold, LIVE_SALARIES: drain_salaries},
     ]
     run_stages(stages, Journal(warehouse, run_date))

@@ -21,6 +21,7 @@ from crewledger.plans.title_history import (
     HISTORY,
     build_history,
     merge_into_history,
+    merge_new_updates,
     store_checked_history,
 )
 from crewledger.schemas import EMPLOYEE_UPDATES, EMPLOYEES
@@ -104,6 +105,22 @@ def test_closed_versions_are_not_rewritten_and_survive_compaction(history):
     assert_rows(versions(history), [*first, (2, "a", JAN, MAR), (2, "b", MAR, None)])
 
 
+def test_each_append_to_a_stored_feed_is_merged_once(history, table):
+    table.append(updates((2, "b")))
+    merge_new_updates(history, table, FEB)
+    merged = history.version()
+    merge_new_updates(history, table, MAR)
+    assert history.version() == merged
+    merge_into_history(history, updates((2, "corrected")), MAR)
+    table.append(updates((3, "c")))
+    compact(table)
+    merge_new_updates(history, table, MAR)
+    assert_rows(
+        history.read().where("is_current").select("employee_id", "job_title"),
+        [(1, "b"), (2, "corrected"), (3, "c")],
+    )
+
+
 def test_a_stopped_merge_leaves_no_trace(warehouse, history):
     before = history.version()
     with failing(warehouse, HISTORY, StopsAfterClosing) as faulty:

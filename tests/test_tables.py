@@ -67,6 +67,8 @@ def test_each_source_gets_its_batches_in_once_even_across_a_compaction(table):
     table.append(numbers(1), Batch("north", 0))
     table.append(numbers(3), Batch("north", 1))
     assert_rows(table.read(), [(1,), (2,), (3,)])
+    assert_rows(table.read_appended(0, 0), [(1,)])
+    assert_rows(table.read_appended(1, 3), [(2,), (3,)])
 
 
 def test_a_rewrite_keeps_rows_appended_meanwhile_and_yields_to_another_rewrite(table):
