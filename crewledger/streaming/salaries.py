@@ -193,7 +193,9 @@ def alert_on_pay_jumps(updates: DataFrame, warehouse: Warehouse, factor: int = J
         by_arrival = Sequences.sliced(rows, ["employee_id"], ARRIVAL_ORDER)
         chain = rows
         if last_seen.table.latest():
-            chain = rows.unionByName(last_seen.read(matching=rows.select("employee_id")))
+            # Without their landing time, stored rows sort first even if the batch is out of order.
+            stored = last_seen.read(matching=rows.select("employee_id")).drop("landed_at")
+            chain = rows.unionByName(stored, allowMissingColumns=True)
         compared = by_arrival.fold(chain, before=previous(F.struct("arrival_id", amount)))
         jumps = compared.where(direction.isNotNull()).select(
             "arrival_id",

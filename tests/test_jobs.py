@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -84,6 +85,11 @@ def test_every_job_is_checked():
     assert set(JOBS) == {*WHOLE, *PARTIAL, "approx_hot_keys", "file_skipping_report"}
 
 
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name, job in JOBS.items() if not (job.__doc__ and name in listing)] == []
+
+
 @pytest.mark.parametrize("name", WHOLE)
 def test_job_equals_its_sql(runs, name):
     assert_same_tables(runs.result(name), runs.sql(WHOLE[name]))

@@ -146,6 +146,17 @@ def test_the_live_headcount_survives_a_crash_after_every_write(spark, crashing,
     assert_states(headcount.report(), employees_sql.LIVE_HEADCOUNT, data_dir)
 
 
+def test_a_row_that_lands_out_of_order_is_compared_with_the_last_one_seen(warehouse):
+    rows = (
+        {"arrival_id": n, "landed_at": datetime(2024, 1, n), "employee_id": 1, "base_salary": pay}
+        for n, pay in [(1, "900"), (2, "100")]
+    )
+    landing = Landing.of(frame(SALARY_UPDATES, rows))
+    newest_first = [F.col("arrival_id") == n for n in (2, 1)]
+    play(salaries.alert_on_pay_jumps(landing.stream(), warehouse), newest_first, landing)
+    assert_rows(warehouse.table(salaries.PAY_ALERTS).read(), [(1, 1, 2, 900, 100, "up")])
+
+
 def test_a_replay_delivers_every_row_once_in_order_of_landing(spark, warehouse, data_dir):
     feed, landed = read_raw(spark, data_dir, "salary_updates").repartition(4), []
 
