@@ -39,6 +39,12 @@ def is_local(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those settings that have no value yet, and give their names."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]

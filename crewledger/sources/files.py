@@ -93,18 +93,23 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def create_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a JSON file that readers find either whole or not at all."""
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers find either whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
     system, location = _resolve(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(json.dumps(content).encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     move(spark, draft, path)
 
 
+def create_json(spark: SparkSession, path: str, content: Any) -> None:
+    """``create`` a file that holds the content as JSON."""
+    create(spark, path, json.dumps(content).encode())
+
+
 def remember(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any:
     """The value saved at the path by an earlier run, or else ``decide()``, saved for later ones."""
     if not exists(spark, path):

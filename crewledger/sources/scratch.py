@@ -1,10 +1,11 @@
 """Working space in the cluster's shared folder, where it outlives any executor."""
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewledger.session import is_local
+from crewledger.session import is_local, shuffle_width
 from crewledger.sources import files
 
 
@@ -50,3 +51,20 @@ def materialize_by(rows: DataFrame, state: str) -> tuple[DataFrame, set[str]]:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.partitionBy(state).parquet(path)
     return spark.read.schema(rows.schema).parquet(path), set(files.partitions(spark, path))
+
+
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """``materialize`` in buckets of a key, so that grouping or joining on it shuffles nothing.
+
+    Spark records buckets only in its catalog. The entry is dropped again at once, which leaves
+    the files and the returned plan as they are.
+    """
+    spark = rows.sparkSession
+    name = f"default.crewledger_{uuid4().hex}"
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    rows.write.bucketBy(min(shuffle_width(spark), most_buckets), key).saveAsTable(
+        name, "parquet", path=f"{scratch_folder(spark)}/rows", compression="zstd"
+    )
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
