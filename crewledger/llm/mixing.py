@@ -103,9 +103,10 @@ def _weight(mixture: Mixture) -> Column:
     weights = mixture.weights
     if not isinstance(weights, Mapping):
         return F.lit(list(map(float, weights)))[F.col("number") % len(weights)]
-    place = F.array_position(F.lit(list(weights)).cast("array<string>"), F.col("source"))
-    named = F.lit([0.0, *map(float, weights.values())])[place]
-    return F.coalesce(named, F.lit(float(weights.get(None, 0))))
+    named = (
+        F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items()
+    )
+    return F.coalesce(*named, F.lit(0.0))
 
 
 def _identity(mixture: Mixture) -> list[Column]:
