@@ -2,9 +2,10 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,11 +21,12 @@ from crewledger.sources.scratch import materialize
 
 # One employee in this many is scored but never trained on, so that accuracy can be measured.
 HOLD_OUT_EVERY = 5
-# A title word, employment type or location gets a coefficient if it is this common.
-MIN_TRAIT_SHARE = 0.001
-MAX_TRAITS = 1000
-LONGEST_CAREER_YEARS = 50
-SERVICE_FEATURES = ("decades", "log_years", "undated")
+# Every title word, employment type and location is hashed to one of this many coefficients.
+TRAIT_SLOTS = 1 << 16
+# The years of service at which seniority, which rises from 0 towards 1, is a half.
+MID_CAREER_YEARS = 30
+SERVICE_FEATURES = ("seniority", "log_years", "undated")
+ROWS_PER_SOLVER_TASK = 1_000_000
 
 FORECAST_MONTHS = Months(date(2023, 7, 1), 6)
 DRIFT_YEARS = 2
@@ -41,49 +43,53 @@ def with_traits(staff: DataFrame, on: date) -> DataFrame:
         for name in ("employment_type", "location")
     )
     years = F.datediff(F.lit(on), read_date("hire_date")) / DAYS_PER_YEAR
-    to_the_quarter = F.round(4 * years) / 4
-    served = F.least(F.greatest(to_the_quarter, F.lit(0.0)), F.lit(LONGEST_CAREER_YEARS))
+    served = F.greatest(F.round(4 * years) / 4, F.lit(0.0))
     return staff.withColumns(
         {
             "held_out": F.col("employee_id") % HOLD_OUT_EVERY == 0,
             "traits": F.concat(F.coalesce(words, F.array()), F.array(*labels)),
-            "decades": served / 10,
+            "seniority": served / (served + MID_CAREER_YEARS),
             "log_years": F.log1p(served),
             "undated": years.isNull().cast("double"),
         }
     ).drop("full_name", "email", "job_title", "department_name")
 
 
-def fit_and_score(staff: DataFrame, label: Column, family: str, penalty: float) -> DataFrame:
+def fit_and_score(staff: DataFrame, label: Column, penalty: float) -> DataFrame:
     """Add the ``prediction`` of a ridge regression fitted to the rows that are not held out.
 
+    For a true-or-false label the regression is logistic, and predicts the probability of true.
     ``penalty`` weighs against the summed loss, so it matters less the more rows there are. Where
     the training labels do not vary, everyone gets that label, or null if there is none.
     """
+    is_yes_or_no = staff.select(label).dtypes[0][1] == "boolean"
     staff = materialize(staff.withColumn("label", label.cast("double")))
     training = staff.where(~F.col("held_out"))
     size, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return staff.withColumn("prediction", F.lit(lowest).cast("double"))
-    stages = [
-        CountVectorizer(
-            inputCol="traits",
-            outputCol="trait_flags",
-            binary=True,
-            minDF=MIN_TRAIT_SHARE,
-            vocabSize=MAX_TRAITS,
-        ),
-        VectorAssembler(inputCols=["trait_flags", *SERVICE_FEATURES], outputCol="features"),
-    ]
-    encoder = Pipeline(stages=stages).fit(training)
-    # Equal rows are fitted as one weighted row, so the solver's passes do not grow with the staff.
-    cells = training.groupBy("traits", *SERVICE_FEATURES).agg(
-        F.avg("label").alias("label"), F.count("*").alias("weight")
+    # Equal rows are fitted as one weighted row, and in a fixed order, so that refits agree.
+    alike = ["traits", *SERVICE_FEATURES, *(["label"] if is_yes_or_no else [])]
+    cells = _encoded(
+        training.groupBy(*alike)
+        .agg(F.avg("label").alias("mean"), F.count("*").alias("weight"))
+        .repartition(size // ROWS_PER_SOLVER_TASK + 1, *alike)
+        .sortWithinPartitions(*alike)
     )
-    regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=penalty / size, tol=1e-4
-    )
-    return regression.fit(materialize(encoder.transform(cells))).transform(encoder.transform(staff))
+    settings = {"labelCol": "mean", "weightCol": "weight", "regParam": penalty / size}
+    if not is_yes_or_no:
+        return LinearRegression(**settings).fit(cells).transform(_encoded(staff))
+    odds = LogisticRegression(**settings, standardization=False).fit(cells)
+    scored = odds.transform(_encoded(staff))
+    return scored.withColumn("prediction", vector_to_array(F.col("probability"))[1])
+
+
+def _encoded(staff: DataFrame) -> DataFrame:
+    """Add the sparse ``features``: the hashed traits, followed by the measures of service."""
+    flags = HashingTF(inputCol="traits", outputCol="flags", binary=True, numFeatures=TRAIT_SLOTS)
+    features = VectorAssembler(inputCols=["flags", *SERVICE_FEATURES], outputCol="features")
+    # The assembler names every slot in the column's metadata, which each task would be sent.
+    return features.transform(flags.transform(staff)).withMetadata("features", {})
 
 
 def expected_pay(
@@ -92,7 +98,7 @@ def expected_pay(
     """Each employee's base salary beside the expected one. Traits act as factors on pay."""
     pay = current_pay(salaries).where(F.col("base_salary") > 0).select("employee_id", "base_salary")
     staff = with_department(settled_employees(employees).join(pay, "employee_id"), departments)
-    scored = fit_and_score(with_traits(staff, on), F.log("base_salary"), "gaussian", penalty=0.3)
+    scored = fit_and_score(with_traits(staff, on), F.log("base_salary"), penalty=0.3)
     predicted = F.exp(F.zeroifnull("prediction")).alias("predicted_salary")
     return scored.select("employee_id", "held_out", "base_salary", predicted)
 
@@ -105,7 +111,7 @@ def leaving_risk(snapshots: DataFrame, departments: DataFrame) -> DataFrame:
     starters = settled_employees(snapshots.where(day == F.lit(first)))
     staff = starters.join(stayers, "employee_id", "left").withColumn("has_left", day.isNull())
     staff = with_traits(with_department(staff, departments), first)
-    scored = fit_and_score(staff, F.col("has_left"), "binomial", penalty=8.0)
+    scored = fit_and_score(staff, F.col("has_left"), penalty=8.0)
     probability = F.coalesce("prediction", F.lit(0.5)).alias("leave_probability")
     return scored.select("employee_id", "held_out", "has_left", probability)
 

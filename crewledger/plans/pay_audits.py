@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.pay import compensation, total
+from crewledger.functions.text import read_date
 from crewledger.operators.joins import lookup
 from crewledger.plans.defaults import EXPORT_DATE
 from crewledger.plans.enrichment import PAY
@@ -13,7 +14,18 @@ from crewledger.plans.snapshots import ExportDates
 from crewledger.schemas import ARRIVAL_ORDER
 from crewledger.sources.raw import read_raws
 
-FEED_MONTHS = Months(EXPORT_DATE, 12)
+
+def months_at_stake(updates: DataFrame) -> Months:
+    """From the earliest month that an update applies to, up to the last to close before one landed.
+
+    In any other month, what was paid is what proved due.
+    """
+    first, last = updates.agg(
+        F.min(read_date("effective_date")), F.max(F.col("landed_at").cast("date"))
+    ).first()
+    if first is None:
+        return Months(EXPORT_DATE, 0)
+    return Months(first, 12 * (last.year - first.year) + last.month - first.month)
 
 
 def misstated_months(salaries: DataFrame, updates: DataFrame, months: Months) -> DataFrame:
@@ -90,16 +102,16 @@ def find_pay_of_leavers(updates: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def payroll_restatement(
-    spark: SparkSession, data_dir: str, months: Months = FEED_MONTHS
-) -> DataFrame:
+def payroll_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back pay and overpayments that late salary updates cause in months already closed.
 
-    One row per month end and department in which somebody's pay has to be put right.
+    One row per month end and department in which somebody's pay has to be put right, however far
+    back an update reaches.
     """
     employees, salaries, updates = read_raws(
         spark, data_dir, "employees", "salaries", "salary_updates"
     )
+    months = months_at_stake(updates)
     return total_corrections(misstated_months(salaries, updates, months), employees, months)
 
 

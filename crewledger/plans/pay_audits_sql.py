@@ -16,7 +16,10 @@ RESTATED_PAYROLL = f"""
 WITH records AS (
     SELECT *, coalesce({COMPENSATION}, 0) AS pay
     FROM ({DATED_SALARIES} UNION ALL BY NAME {_TYPED_UPDATES}) WHERE employee_id IS NOT NULL),
-months AS (SELECT last_day(make_date(2024, n, 1)) AS month_end FROM range(1, 13) numbers(n)),
+months AS (
+    SELECT last_day(unnest(generate_series(
+        date_trunc('month', min(effective_date)), max(landed_at), INTERVAL 1 MONTH))) AS month_end
+    FROM records WHERE landed_at IS NOT NULL),
 compared AS (
     SELECT month_end, employee_id, first(pay ORDER BY {_BEST_FIRST}) AS due,
            coalesce(first(pay ORDER BY {_BEST_FIRST})

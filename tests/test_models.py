@@ -39,6 +39,16 @@ def test_expected_pay_beats_the_median_without_seeing_held_out_pay(spark):
     assert list(tampered.predicted_salary) == pytest.approx(list(scored.predicted_salary))
 
 
+def test_a_small_location_among_thousands_still_shapes_the_prediction():
+    sites = range(1500)
+    departments = frame(DEPARTMENTS, [(site, "Shop", f"Site {site}", 5) for site in sites])
+    staff = [{"employee_id": id, "department_id": id // 5} for id in range(5 * len(sites))]
+    pay = [(id, id, Decimal(4000 if id < 5 else 2000)) for id in range(len(staff))]
+    scored = expected_pay(frame(EMPLOYEES, staff), frame(SALARIES, pay), departments, EXPORT_DATE)
+    predicted = indexed(scored.where("held_out"), "employee_id").predicted_salary
+    assert list(predicted[[0, 5]]) == pytest.approx([4000, 2000], rel=0.1)
+
+
 @pytest.mark.parametrize("scale, least_area", [("sf0.01", 0.6), ("sf0.1", 0.66)])
 def test_leaving_risk_ranks_leavers_higher_and_is_calibrated(spark, scale, least_area):
     tables = read_raws(spark, sample_dir(scale), "employee_snapshots", "departments")
