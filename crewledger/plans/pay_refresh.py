@@ -67,12 +67,16 @@ class PayrollTotals:
         everyone = self.pay.read().withColumns({"newly_paid": F.lit(1), "gain": F.zeroifnull(PAY)})
         self.totals.overwrite(self._effects(everyone))
 
-    def refresh(self, updates: DataFrame) -> None:
-        """Apply the salary updates of one or more whole quarters, skipping those already applied.
+    def refresh(self, updates: DataFrame, complete_before: date) -> None:
+        """Apply the quarters that are closed and not yet applied.
+
+        ``updates`` must hold all that landed in them before the day ``complete_before``. The
+        quarter of that day is still open, and waits for a later refresh.
 
         One pass finds the changes of them all, and both tables then get a version per quarter.
         The totals go first: until pay follows, a rerun finds the same changes and skips them.
         """
+        updates = updates.where(_landing_quarter() < F.trunc(F.lit(complete_before), "quarter"))
         applied = self.pay.version().dated
         if applied:
             updates = updates.where(F.col("landed_at") >= F.add_months(F.lit(applied), 3))
@@ -175,5 +179,5 @@ def payroll_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     )
     payroll = PayrollTotals(Warehouse.scratch(spark))
     payroll.start(employees, salaries)
-    payroll.refresh(updates)
+    payroll.refresh(updates, complete_before=date.max)
     return payroll.history()

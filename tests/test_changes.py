@@ -95,7 +95,7 @@ def test_exports_become_versions_once_and_are_found_by_date(table):
     assert_rows(table.read(table.version_on(date(2024, 8, 31)).number), [(2,)])
 
 
-def test_payroll_totals_take_each_quarter_once_even_after_a_stop_between_their_writes(warehouse):
+def test_payroll_totals_take_each_closed_quarter_once_even_after_a_stop_midway(warehouse):
     staff = frame(EMPLOYEES, [{"employee_id": id, "department_id": 9} for id in (1, 1, 2, 3)])
     salaries = [(id, id, Decimal(100), Decimal(0), "EUR", "2023-06-01") for id in (1, 2)]
     january = [(1, 1, "110", "2023-06-01"), (1, 2, "999", "2023-05-31"), (1, 3, "50", "2020-01-01")]
@@ -110,10 +110,13 @@ def test_payroll_totals_take_each_quarter_once_even_after_a_stop_between_their_w
 
     payroll = PayrollTotals(warehouse)
     payroll.start(staff, frame(SALARIES, salaries))
+    payroll.refresh(feed(january[:1]), complete_before=date(2024, 2, 1))
+    assert_rows(payroll.history(), [])
     with failing(warehouse, "silver.current_pay", StopsBeforePublishing) as faulty:
-        PayrollTotals(faulty).refresh(feed(january))
-    for changes in (january, january, january + later):
-        payroll.refresh(feed(changes))
+        PayrollTotals(faulty).refresh(feed(january), date(2024, 4, 1))
+    for _ in range(2):
+        payroll.refresh(feed(january), date(2024, 4, 1))
+    payroll.refresh(feed(january + later), date(2025, 1, 1))
     expected = {1: 370, 4: 380, 7: 380, 10: 380}
     assert_rows(
         payroll.history(), [(date(2024, month, 1), 9, 4, pay) for month, pay in expected.items()]
