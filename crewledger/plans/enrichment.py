@@ -60,6 +60,15 @@ def enrich(
     return with_department(with_pay(staff, salaries), departments)
 
 
+def enriched_warehouse(
+    spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE
+) -> Warehouse:
+    """A scratch warehouse that holds the whole enriched table of a folder's raw tables."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.store(ENRICHED, enrich(*read_raws(spark, data_dir, *EXPORTS), run_date))
+    return warehouse
+
+
 def find_gaps(employees: DataFrame, salaries: DataFrame, departments: DataFrame) -> DataFrame:
     """The employee rows that enrichment drops or cannot complete, with the first cause of it."""
     pay = current_pay(salaries).select("employee_id", PAY, F.lit(True).alias("paid"))
@@ -94,9 +103,7 @@ def silver_employees_enriched(
     The gold views are built on it. It has a row for every employee row whose id has a salary; an
     unknown department leaves nulls rather than dropping the row.
     """
-    warehouse = Warehouse.scratch(spark)
-    warehouse.store(ENRICHED, enrich(*read_raws(spark, data_dir, *EXPORTS), run_date))
-    return warehouse.table(ENRICHED).read()
+    return enriched_warehouse(spark, data_dir, run_date).table(ENRICHED).read()
 
 
 def enrichment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.pay import budget_status, mean_in_cents
-from crewledger.plans.bronze import EXPORTS
-from crewledger.plans.defaults import EXPORT_DATE
-from crewledger.plans.enrichment import ENRICHED, PAY, enrich, with_any_salary
+from crewledger.plans.enrichment import ENRICHED, PAY, enriched_warehouse
 from crewledger.schemas import DEPARTMENTS, TOTAL
-from crewledger.sources.raw import raw_path, read_raws
+from crewledger.sources.raw import raw_path
 from crewledger.sources.warehouse import Warehouse
 
+DEPARTMENT_LIST = "bronze.departments"
 PAYROLL_VIEW = "gold.dept_payroll_summary"
 HEADCOUNT_VIEW = "gold.headcount_vs_budget"
 
@@ -32,16 +31,18 @@ _HEADCOUNT_QUERY = """
 """
 
 
-def publish_payroll_view(warehouse: Warehouse, enriched: str = ENRICHED) -> None:
-    """Create or replace ``gold.dept_payroll_summary``, which follows the silver table."""
-    warehouse.create_view(PAYROLL_VIEW, _PAYROLL_QUERY, enriched=enriched)
+def publish_payroll_view(warehouse: Warehouse, suffix: str = "") -> None:
+    """Create or replace ``gold.dept_payroll_summary``, which follows the silver table.
+
+    A ``suffix`` goes on the names of both, to build the view over protected rows.
+    """
+    warehouse.create_view(PAYROLL_VIEW + suffix, _PAYROLL_QUERY, enriched=ENRICHED + suffix)
 
 
-def publish_headcount_view(warehouse: Warehouse, enriched: str = ENRICHED) -> None:
+def publish_headcount_view(warehouse: Warehouse, suffix: str = "") -> None:
     """Create or replace ``gold.headcount_vs_budget``, which lists unstaffed departments too."""
-    warehouse.create_view(
-        HEADCOUNT_VIEW, _HEADCOUNT_QUERY, enriched=enriched, departments="bronze.departments"
-    )
+    sources = {"enriched": ENRICHED + suffix, "departments": DEPARTMENT_LIST + suffix}
+    warehouse.create_view(HEADCOUNT_VIEW + suffix, _HEADCOUNT_QUERY, **sources)
 
 
 def payroll_report(warehouse: Warehouse) -> DataFrame:
@@ -59,24 +60,19 @@ def budget_report(warehouse: Warehouse) -> DataFrame:
 def gold_dept_payroll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount, total payroll and average compensation by department name and location.
 
-    Run on its own like this, it stores only those columns of the enriched rows that the view reads.
+    The view is published over the stored enriched table, and follows every refresh of it.
     """
-    enriched = enrich(*read_raws(spark, data_dir, *EXPORTS), EXPORT_DATE)
-    warehouse = Warehouse.scratch(spark)
-    warehouse.store("silver.employee_pay", enriched.select("department_name", "location", PAY))
-    publish_payroll_view(warehouse, "silver.employee_pay")
+    warehouse = enriched_warehouse(spark, data_dir)
+    publish_payroll_view(warehouse)
     return payroll_report(warehouse)
 
 
 def gold_headcount_vs_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every department's paid headcount against its approved posts.
 
-    Run on its own like this, it need not find the latest salaries: having any is what counts.
+    The view is published over the stored enriched table, and follows every refresh of it.
     """
-    paid = with_any_salary(*read_raws(spark, data_dir, "employees", "salaries"))
-    warehouse = Warehouse.scratch(spark)
-    warehouse.store("silver.paid_employees", paid.select("employee_id", "department_id"))
-    departments = raw_path(data_dir, "departments")
-    warehouse.register_files("bronze.departments", DEPARTMENTS.names, departments)
-    publish_headcount_view(warehouse, "silver.paid_employees")
+    warehouse = enriched_warehouse(spark, data_dir)
+    warehouse.register_files(DEPARTMENT_LIST, DEPARTMENTS.names, raw_path(data_dir, "departments"))
+    publish_headcount_view(warehouse)
     return budget_report(warehouse)

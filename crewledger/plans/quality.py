@@ -10,10 +10,10 @@ from crewledger.operators.joins import lookup, stack
 from crewledger.operators.keys import key_statistics
 from crewledger.operators.rules import broken_rules, enforce
 from crewledger.plans.bronze import EXPORTS, employee_rules
-from crewledger.plans.enrichment import ENRICHED, with_any_salary
+from crewledger.plans.enrichment import ENRICHED, enriched_warehouse
 from crewledger.plans.salary_types import with_typed_salary
 from crewledger.schemas import RAW_TABLES, SALARY_COLUMNS
-from crewledger.sources.raw import raw_path, read_raw, read_raws
+from crewledger.sources.raw import raw_path, read_raw
 from crewledger.sources.routing import Route, quarantine_of, write_split
 from crewledger.sources.warehouse import Warehouse
 
@@ -144,13 +144,11 @@ def salary_cast_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact counts of the null and repeated keys, which make joins lose or multiply rows.
 
-    Run on its own like this, it registers the raw tables where they lie, and stores the enriched
-    rows without their pay and department columns, which have no bearing on keys.
+    Run on its own like this, it builds the enriched table and registers the raw ones in place.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = enriched_warehouse(spark, data_dir)
     for name, raw in _RAW_CONTENT.items():
         warehouse.register_files(name, RAW_TABLES[raw].names, raw_path(data_dir, raw))
-    warehouse.store(ENRICHED, with_any_salary(*read_raws(spark, data_dir, "employees", "salaries")))
     return audit_keys(warehouse)
 
 

@@ -6,13 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.text import read_date
 from crewledger.operators.joins import stack
 from crewledger.operators.layout import cluster, compact, filter_costs, value_places, with_data_file
 from crewledger.parallel import run_together
 from crewledger.plans.bronze import EXPORTS
 from crewledger.plans.defaults import EXPORT_DATE
-from crewledger.plans.enrichment import ENRICHED, PAY, enrich, with_pay
+from crewledger.plans.enrichment import ENRICHED, PAY, enrich
 from crewledger.sources.raw import read_raws
 from crewledger.sources.warehouse import Warehouse
 from crewledger.streaming.ingest import EMPLOYEE_FEED, LIVE_SALARIES
@@ -49,12 +48,11 @@ def enriched_zorder_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     Sorting by one column would help filters on that column only. In z-order every file spans a
     narrow range of both.
     """
-    paid = with_pay(*read_raws(spark, data_dir, "employees", "salaries"))
-    hired = read_date("hire_date").alias("hire_date")
     table = Warehouse.scratch(spark).table(ENRICHED)
-    table.overwrite(paid.select("employee_id", "department_id", hired, "job_title", PAY))
+    table.overwrite(enrich(*read_raws(spark, data_dir, *EXPORTS), EXPORT_DATE))
     cluster(table, CLUSTER_COLUMNS)
-    return with_data_file(table.read())
+    shown = "employee_id", *CLUSTER_COLUMNS, "job_title", PAY, "data_file"
+    return with_data_file(table.read()).select(*shown)
 
 
 def file_skipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
