@@ -1,6 +1,6 @@
 """The command line: ``python -m crewledger --help``."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -20,7 +20,8 @@ def _warehouse(options: Namespace) -> Warehouse:
 def _run(options: Namespace) -> None:
     """Bring a warehouse up to date from CSV files, resuming the date's last run if it failed."""
     warehouse = _warehouse(options)
-    run_workflow(warehouse, options.input, options.run_date, options.export_date)
+    dates = options.run_date, options.export_date
+    run_workflow(warehouse, options.input, *dates, multi_line=options.multi_line)
     payroll_report(warehouse).show(truncate=False)
 
 
@@ -62,6 +63,12 @@ def _parser() -> ArgumentParser:
     run.add_argument(
         "--export-date", type=date.fromisoformat, help="start of a new history (the run date)"
     )
+    run.add_argument(
+        "--multi-line",
+        action=BooleanOptionalAction,
+        default=True,
+        help="allow line breaks in quoted values; without, large files are split over tasks",
+    )
     sql = command("sql", _sql)
     for on_warehouse in (run, sql, command("optimize", _optimize)):
         on_warehouse.add_argument("warehouse", help="root folder of the warehouse")

@@ -1,11 +1,11 @@
 """Row-level differences between two states of a keyed table: finding, storing, applying."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.operators.joins import stack
+from crewledger.operators.joins import lookup, stack
 from crewledger.sources.versioned import Batch, VersionedTable
 
 COMMIT_VERSION = "_commit_version"
@@ -54,6 +54,32 @@ def diff(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     return changed.select(*keys, F.inline(changes)).select(*keys, CHANGE_TYPE, "values.*")
 
 
+def net_copies(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row with its ``_copies`` afterwards and the ``_net`` number gained."""
+    signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
+    copies = F.count_if(F.col("_sign") > 0).alias("_copies")
+    return signed.groupBy(*before.columns).agg(copies, F.sum("_sign").alias("_net"))
+
+
+def diff_copies(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The change feed of a table whose keys and rows may repeat: a row per copy lost or gained.
+
+    A key that loses exactly one row and gains exactly one is updated. All else is deletes and
+    inserts.
+    """
+    net = F.col("_net")
+    changed = net_copies(before, after).where(net != 0)
+    is_update = (F.sum(net) == 0) & (F.sum(F.abs(net)) == 2)
+    updated = changed.groupBy(*keys).agg(is_update.alias("_updated"))
+    kind = (
+        F.when(F.col("_updated"), F.when(net < 0, PREIMAGE).otherwise(POSTIMAGE))
+        .when(net < 0, DELETE)
+        .otherwise(INSERT)
+    )
+    once_per_copy = F.explode(F.array_repeat(kind, F.abs(net).cast("int"))).alias(CHANGE_TYPE)
+    return lookup(changed, updated, keys).select(once_per_copy, *before.columns)
+
+
 def apply_changes(rows: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The state that follows from one step of a change feed.
 
@@ -87,13 +113,18 @@ def read_changes(feed: VersionedTable, first: int, last: int) -> DataFrame:
     return changes.where(F.col(COMMIT_VERSION).between(first, last))
 
 
-def record_changes(table: VersionedTable, feed: VersionedTable, keys: Sequence[str]) -> None:
+def record_changes(
+    table: VersionedTable,
+    feed: VersionedTable,
+    keys: Sequence[str],
+    compare: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = diff,
+) -> None:
     """Append to a table's change feed the versions that it does not cover yet.
 
     A job that stops between changing the table and calling this is made good by the next call.
     """
     first = max(feed.last_batch(COMMIT_VERSION), 0) + 1
     for number in range(first, table.version().number + 1):
-        changes = diff(table.read(number - 1), table.read(number), keys)
+        changes = compare(table.read(number - 1), table.read(number), keys)
         version = F.lit(number).cast("bigint").alias(COMMIT_VERSION)
         feed.append(changes.select(version, "*"), Batch(COMMIT_VERSION, number))

@@ -53,7 +53,8 @@ def merge_versions(
     """What becomes of the current versions when one update per key is merged on a day.
 
     A single join decides everything: an unknown key opens a version, a tracked change closes one
-    and opens the next, and any other version stays. Closed history is not needed as input.
+    and opens the next, and any other version stays. A version that began that same day was never
+    in force, so a change replaces it. Closed history is not needed as input.
     """
     columns = [name for name in current.columns if name not in (key, CURRENT, START, END)]
     old, new = F.col("before"), F.col("after")
@@ -66,8 +67,9 @@ def merge_versions(
     opened = version(new, F.lit(on), None)
     versions = (
         F.when(old.isNull(), F.array(opened))
-        .when(new.isNotNull() & tracking.differs(old, new), F.array(closed, opened))
-        .otherwise(F.array(kept))
+        .when(new.isNull() | ~tracking.differs(old, new), F.array(kept))
+        .when(old[START] == on, F.array(opened))
+        .otherwise(F.array(closed, opened))
     )
     return align(current, updates.select(key, *columns), [key]).select(key, F.inline(versions))
 

@@ -1,5 +1,6 @@
 """Tables with one row per key that take frequent small upserts."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,23 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import lookup
+from crewledger.operators.key_ranges import KeyRanges
 from crewledger.operators.keys import latest_per_key
-from crewledger.sources.versioned import Batch, VersionedTable
-
-_WRITTEN_IN = "_written_in"
-
-
-def is_keyed(table: VersionedTable) -> bool:
-    """Whether a table holds superseded rows, and so must be read as a ``KeyedTable``."""
-    return _WRITTEN_IN in table.version().schema.names
+from crewledger.sources.versioned import WRITTEN_IN, Batch, VersionedTable, part_of
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Upserts that write only the changed rows instead of rewriting the table.
+    """Upserts that write only the changed rows, into folders by the range of the first key.
 
-    Readers keep each key's newest row. To bound their work, every ``fold_after`` upserts are
-    merged into one, and into the table's older rows only once they have grown to half their size.
+    Readers keep each key's newest row. To bound their work, every ``fold_after`` upserts to a
+    range are merged into one, and into its older rows only once they have grown to half their size.
     """
 
     table: VersionedTable
@@ -41,25 +36,40 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Insert or replace rows, at most one per key, in one all-or-nothing change."""
+        if self.has_applied(batch):
+            return
         before = self.table.latest()
         stamp = F.lit(before.number + 1 if before else 0)
-        self.table.append(rows.withColumn(_WRITTEN_IN, stamp), batch)
-        if before and len(before.folders) >= self.fold_after:
-            self._fold()
+        stamped = rows.select("*", stamp.alias(WRITTEN_IN, metadata={"keys": list(self.keys)}))
+        self.table.publish(stamped.schema, self._ranges().stage(stamped), batch=batch)
+        self._fold()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that share its leading key columns."""
+        return latest_per_key(self.read_writes(matching), self.keys, [WRITTEN_IN]).drop(WRITTEN_IN)
+
+    def read_writes(self, matching: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, superseded rows included. Only the matching keys' ranges are scanned."""
         version = self.table.version()
-        rows = self.table.read_folders(version.folders, version.schema)
-        if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "semi")
-        if len(version.folders) > 1:
-            rows = latest_per_key(rows, self.keys, [_WRITTEN_IN])
-        return rows.drop(_WRITTEN_IN)
+        if matching is None:
+            return self.table.read_folders(version.folders, version.schema)
+        folders = self._ranges().holding(matching, version.folders)
+        rows = self.table.read_folders(folders, version.schema)
+        return lookup(rows, matching.distinct(), matching.columns, "semi")
+
+    def _ranges(self) -> KeyRanges:
+        return KeyRanges(self.table, self.keys[0])
 
     def _fold(self) -> None:
         table, version = self.table, self.table.version()
-        oldest, *newer = (table.size_of(folder).bytes for folder in version.folders)
-        folders = version.folders if 2 * sum(newer) >= oldest else version.folders[1:]
-        rows = latest_per_key(table.read_folders(folders, version.schema), self.keys, [_WRITTEN_IN])
-        table.publish(version.schema, [table.stage(rows)], replacing=folders)
+        by_range, folded = defaultdict(list), []
+        for folder in version.folders:
+            by_range[part_of(folder)].append(folder)
+        for folders in by_range.values():
+            if len(folders) > self.fold_after:
+                oldest, *newer = (table.size_of(folder).bytes for folder in folders)
+                folded += folders if 2 * sum(newer) >= oldest else folders[1:]
+        if folded:
+            writes = table.read_folders(folded, version.schema)
+            rows = latest_per_key(writes, self.keys, [WRITTEN_IN])
+            table.publish(version.schema, self._ranges().stage(rows), replacing=folded)

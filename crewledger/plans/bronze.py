@@ -33,7 +33,7 @@ def with_lineage(rows: DataFrame, source_file: Column) -> DataFrame:
     return rows.withColumns({"_ingested_at": F.current_timestamp(), "_source_file": source_file})
 
 
-def load_export(warehouse: Warehouse, export: str, path: str) -> None:
+def load_export(warehouse: Warehouse, export: str, path: str, *, multi_line: bool = True) -> None:
     """Replace ``bronze.<export>`` with a file or folder: CSV, unless it is named ``*.parquet``.
 
     Employee rows that break a rule replace the quarantine table instead, in the same pass.
@@ -42,7 +42,7 @@ def load_export(warehouse: Warehouse, export: str, path: str) -> None:
     if source_file.endswith(".parquet"):
         rows = warehouse.spark.read.schema(RAW_TABLES[export]).parquet(path)
     else:
-        rows = read_csv(warehouse.spark, path, RAW_TABLES[export])
+        rows = read_csv(warehouse.spark, path, RAW_TABLES[export], multi_line=multi_line)
     rows = with_lineage(rows, F.lit(source_file))
     if export == "employees":
         checked = rows.withColumn("broken_rules", broken_rules(employee_rules()))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crewledger.operators.changes import align, upsert
 from crewledger.operators.joins import stack
+from crewledger.operators.key_ranges import KeyRanges
 from crewledger.operators.keys import latest_per_key, settled_rows, unsettled_rows
 from crewledger.parallel import run_together
 from crewledger.schemas import ARRIVAL_ORDER, EMPLOYEE_COLUMNS
@@ -39,11 +40,34 @@ def quarantine_unusable(
     warehouse.table(quarantine_of(name)).overwrite(stack(unusable, "origin"))
 
 
-def upsert_employees(warehouse: Warehouse, updates: DataFrame) -> None:
-    """Overwrite or add the updated employees in the stored table, all at once."""
-    table = warehouse.table(CURRENT_EMPLOYEES)
-    stored = table.read().select(*EMPLOYEE_COLUMNS)
-    table.overwrite(upsert(stored, last_updates(updates), ["employee_id"]))
+class CurrentEmployees:
+    """The stored current state. An upsert reads and rewrites only the ranges of its ids."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.table = warehouse.table(CURRENT_EMPLOYEES)
+        self.ranges = KeyRanges(self.table, "employee_id")
+
+    def start(self, export: DataFrame) -> None:
+        """Replace the table with the export's employees."""
+        untouched = {"outcome": F.lit("unchanged"), "outcome_version": F.lit(0)}
+        rows = settled_employees(export).withColumns(untouched)
+        self.table.publish(rows.schema, self.ranges.stage(rows), overwrite=True)
+
+    def upsert(self, updates: DataFrame) -> None:
+        """Overwrite or add the updated employees, all at once."""
+        version = self.table.version()
+        folders = self.ranges.holding(updates, version.folders)
+        stored = self.table.read_folders(folders, version.schema).select(*EMPLOYEE_COLUMNS)
+        rows = upsert(stored, last_updates(updates), ["employee_id"])
+        rows = rows.withColumn("outcome_version", F.lit(version.number + 1))
+        self.table.publish(rows.schema, self.ranges.stage(rows), replacing=folders)
+
+    def read(self) -> DataFrame:
+        """Every employee with the ``outcome`` that the last upsert had for them."""
+        number = self.table.version().number
+        is_fresh = F.col("outcome_version") == number
+        outcome = F.when(is_fresh, F.col("outcome")).otherwise("unchanged")
+        return self.table.read(number).select(*EMPLOYEE_COLUMNS, outcome.alias("outcome"))
 
 
 def reconcile(feed_state: DataFrame, export: DataFrame) -> DataFrame:
@@ -72,14 +96,14 @@ def employee_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     export, updates = read_raws(spark, data_dir, "employees", "employee_updates")
     warehouse = Warehouse.scratch(spark)
-    table = warehouse.table(CURRENT_EMPLOYEES)
+    current = CurrentEmployees(warehouse)
     run_together(
         spark,
-        lambda: table.overwrite(settled_employees(export)),
+        lambda: current.start(export),
         lambda: quarantine_unusable(warehouse, CURRENT_EMPLOYEES, export, updates),
     )
-    upsert_employees(warehouse, updates)
-    return table.read()
+    current.upsert(updates)
+    return current.read()
 
 
 def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

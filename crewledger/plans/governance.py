@@ -9,10 +9,8 @@ from crewledger.functions.pay import budget_columns, mean_in_cents, total
 from crewledger.operators.joins import lookup, stack
 from crewledger.operators.policies import ColumnMask, Reader, RowFilter
 from crewledger.plans.bronze import EXPORTS
-from crewledger.plans.enrichment import ENRICHED, PAY, with_any_salary, with_pay
-from crewledger.plans.title_history import HISTORY
+from crewledger.plans.enrichment import PAY, with_any_salary, with_pay
 from crewledger.sources.raw import read_raw, read_raws
-from crewledger.sources.warehouse import Warehouse
 
 # The group that sees every row, and the group that sees names and addresses.
 ADMIN_GROUP = "hr_admin"
@@ -27,51 +25,12 @@ MASK_READERS = (
     Reader("guest"),
 )
 
-DIRECTORY = "bronze.group_members"
-MASK_FUNCTION = "silver.unless_masked"
-ROW_FUNCTION = "silver.may_read_department"
-
-# A subquery that does not depend on the row: Spark runs it once per statement, and joins nothing.
-_READER_GROUPS = "(SELECT group_name FROM {directory} WHERE user_name = current_user())"
-_MASK_DEFINITION = f"""
-    (personal STRING) RETURNS STRING RETURN if(
-        (SELECT bool_or(group_name = '{PERSONAL_DATA_GROUP}') FROM {_READER_GROUPS}),
-        personal, NULL)
-"""
-_ROW_DEFINITION = f"""
-    (department BIGINT) RETURNS BOOLEAN RETURN
-        (SELECT count_if(group_name = '{ADMIN_GROUP}') > 0 FROM {_READER_GROUPS})
-        OR CAST(department AS STRING) <=> current_user()
-"""
-
 
 def serve(rows: DataFrame, reader: Reader, grants: DataFrame | None = None) -> DataFrame:
     """Employee rows as one reader may see them, under both the row filter and the mask."""
     return PERSONAL_DATA.apply(OWN_DEPARTMENT.apply(rows, reader, grants), reader)
 
 
-def publish_secure_views(
-    warehouse: Warehouse, members: DataFrame, tables: Sequence[str] = (HISTORY, ENRICHED)
-) -> None:
-    """Offer SQL users each registered table as ``<table>_secure``, under both policies.
-
-    The policies become SQL functions that look ``current_user()`` up in the stored directory
-    whenever a view is read, so storing a new directory changes access at once.
-    """
-    warehouse.store(DIRECTORY, members)
-    warehouse.create_function(MASK_FUNCTION, _MASK_DEFINITION, directory=DIRECTORY)
-    warehouse.create_function(ROW_FUNCTION, _ROW_DEFINITION, directory=DIRECTORY)
-    for table in tables:
-        columns = ", ".join(
-            f"{{mask}}({name}) AS {name}" if name in PERSONAL_DATA.columns else name
-            for name in warehouse.view(table).columns
-        )
-        query = f"SELECT {columns} FROM {{table}} WHERE {{may_read}}({OWN_DEPARTMENT.column})"
-        warehouse.create_view(
-            f"{table}_secure", query, table=table, mask=MASK_FUNCTION, may_read=ROW_FUNCTION
-        )
-
-
 def accounts(members: DataFrame) -> DataFrame:
     """One row per account of the directory, with its two privileges."""
     group = F.col("group_name")

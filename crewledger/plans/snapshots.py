@@ -17,6 +17,7 @@ from crewledger.operators.changes import (
 )
 from crewledger.operators.history import END, START, versions_from_snapshots
 from crewledger.operators.joins import stack
+from crewledger.operators.key_ranges import KeyRanges
 from crewledger.operators.keys import settled_rows
 from crewledger.parallel import run_together
 from crewledger.plans.current_state import settled_employees
@@ -115,26 +116,38 @@ class Replica:
     def start(self, rows: DataFrame) -> None:
         """Store version 0, unless the replica has been started."""
         first = rows.withColumn("last_changed_version", F.lit(0).cast("bigint"))
-        self.table.overwrite(first, Batch(self.SOURCE, 0))
+        if self.applied_version() < 0:
+            self._store(first, replacing=[], version=0)
 
     def applied_version(self) -> int:
         """The version that the stored rows reflect."""
         return self.table.last_batch(self.SOURCE)
 
     def apply(self, version: int) -> None:
-        """Merge one version's changes. Delivered a second time, they change nothing."""
+        """Merge one version's changes into the ranges of ids they touch, unless that is done."""
+        if version <= self.applied_version():
+            return
         if version > self.applied_version() + 1:
             raise ValueError(f"version {version} cannot follow version {self.applied_version()}")
         changes = read_changes(self.feed, version, version)
         changes = changes.withColumnRenamed(COMMIT_VERSION, "last_changed_version")
-        rows = apply_changes(self.table.read(), changes, ["employee_id"])
-        self.table.overwrite(rows, Batch(self.SOURCE, version))
+        stored = self.table.version()
+        folders = self._ranges().holding(changes, stored.folders)
+        touched = self.table.read_folders(folders, stored.schema)
+        self._store(apply_changes(touched, changes, ["employee_id"]), folders, version)
 
     def catch_up(self, version: int) -> None:
         """Apply, in order, the versions from the recorded one up to the given one."""
         for number in range(self.applied_version() + 1, version + 1):
             self.apply(number)
 
+    def _ranges(self) -> KeyRanges:
+        return KeyRanges(self.table, "employee_id")
+
+    def _store(self, rows: DataFrame, replacing: list[str], version: int) -> None:
+        staged, batch = self._ranges().stage(rows), Batch(self.SOURCE, version)
+        self.table.publish(rows.schema, staged, replacing=replacing, batch=batch)
+
 
 def snapshot_as_of(
     spark: SparkSession, data_dir: str, as_of: date = date(2024, 10, 15)

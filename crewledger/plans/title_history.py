@@ -18,6 +18,7 @@ from crewledger.operators.history import (
     versions_from_events,
 )
 from crewledger.operators.joins import lookup, lookup_as_of
+from crewledger.operators.key_ranges import KeyRanges
 from crewledger.operators.keys import latest_per_key
 from crewledger.operators.sequences import Sequences
 from crewledger.parallel import run_together
@@ -26,27 +27,34 @@ from crewledger.plans.defaults import EXPORT_DATE, MERGE_DATE
 from crewledger.plans.salary_types import dated
 from crewledger.schemas import ARRIVAL_ORDER, EMPLOYEE_COLUMNS
 from crewledger.sources.raw import read_raw, read_raws
-from crewledger.sources.versioned import Batch, VersionedTable
+from crewledger.sources.versioned import Batch, VersionedTable, part_of
 from crewledger.sources.warehouse import Warehouse
 
 HISTORY = "silver.employees"
+CLOSED_PART = "closed"
 TITLE_CHANGES = Tracking(["job_title"])
 ROSTER_DATES = (date(2024, 3, 31), date(2024, 6, 30), date(2024, 9, 30))
 
 
 def store_history(table: VersionedTable, versions: DataFrame, dated_on: date | None = None) -> None:
-    """Replace a history. Current and closed versions are kept in separate folders."""
-    parts = table.stage_parts(versions, F.col(CURRENT))
-    table.publish(versions.schema, list(parts.values()), overwrite=True, dated=dated_on)
+    """Replace a history."""
+    table.publish(versions.schema, _stage(table, versions), overwrite=True, dated=dated_on)
 
 
 def store_checked_history(table: VersionedTable, versions: DataFrame) -> None:
     """Replace a history, but let readers see it only once the written files pass the checks."""
-    folders = list(table.stage_parts(versions, F.col(CURRENT)).values())
+    folders = _stage(table, versions)
     check_history(table.read_folders(folders, versions.schema), "employee_id")
     table.publish(versions.schema, folders, overwrite=True)
 
 
+def _stage(table: VersionedTable, versions: DataFrame) -> list[str]:
+    """Current versions go to a folder for each range of ids, and closed ones to their own."""
+    ranges = KeyRanges(table, "employee_id")
+    part = F.when(F.col(CURRENT), ranges.range_of(versions)).otherwise(CLOSED_PART)
+    return ranges.stage(versions, part)
+
+
 def merge_into_history(
     table: VersionedTable,
     updates: DataFrame,
@@ -56,18 +64,19 @@ def merge_into_history(
 ) -> None:
     """Merge each employee's last update into a stored history, in one all-or-nothing change.
 
-    Versions closed by earlier merges are neither read nor rewritten.
+    Only the current versions in the ranges of the updated ids are read and rewritten.
     """
     stored = table.version()
     if stored.dated and on < stored.dated:
         raise ValueError(f"cannot merge on {on} into a history last changed on {stored.dated}")
-    folders, is_current = stored.may_hold("true"), F.col(CURRENT)
-    found = table.read_folders(folders, stored.schema)
+    unclosed = [folder for folder in stored.folders if part_of(folder) != CLOSED_PART]
+    folders = KeyRanges(table, "employee_id").holding(updates, unclosed)
+    found, is_current = table.read_folders(folders, stored.schema), F.col(CURRENT)
     current = found.where(is_current)
     merged = merge_versions(current, last_updates(updates), "employee_id", tracking, on)
     # Closed versions lie among the current ones only after a compaction or clustering.
-    parts = table.stage_parts(merged.unionByName(found.where(~is_current)), is_current)
-    table.publish(merged.schema, list(parts.values()), replacing=folders, dated=on, batch=batch)
+    staged = _stage(table, merged.unionByName(found.where(~is_current)))
+    table.publish(merged.schema, staged, replacing=folders, dated=on, batch=batch)
 
 
 def merge_new_updates(table: VersionedTable, feed: VersionedTable, on: date) -> None:

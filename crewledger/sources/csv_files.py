@@ -1,11 +1,17 @@
 """CSV exports and landing folders, in a dialect that carries any text through unchanged.
 
 The one loss is that CSV cannot tell empty text from null.
+
+Spark can allow line breaks inside quoted values or split a file over tasks, but not both. Every
+reader here takes ``multi_line`` to choose, and acts the same on files of any size. Turn it off for
+huge files that hold one record per line.
 """
 
-from math import ceil
+import csv
+import re
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from crewledger.sources import files
@@ -18,77 +24,86 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-MAX_ROWS_PER_FILE = 500_000
-MAX_UNSPLIT_BYTES = 1024**3
+ROWS_PER_FILE = 50_000
 # By default a stream skips files dated a week before its newest, as copied files often are.
 MAX_FILE_AGE = "36500d"
+# The raw text of a record that has too few or too many fields, or a value of the wrong type.
+BROKEN_RECORD = "_broken_record"
+GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
 
+# Spark counts a record's fields only if it parses them all.
+_LENIENT = {**_DIALECT, "columnNameOfCorruptRecord": BROKEN_RECORD, "columnPruning": False}
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Add rows to a folder as CSV files with header lines, without a shuffle.
 
-    A reader gives each file to one task, so there is a file for every core and none is large.
-    """
-    cores = max(2, rows.sparkSession.sparkContext.defaultParallelism)
+def write_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Add rows to a folder as CSV files with header lines, without a shuffle."""
     rows.write.mode("append").options(
-        **_DIALECT,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-        maxRecordsPerFile=min(ceil(rows.count() / cores), MAX_ROWS_PER_FILE),
+        **_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=rows_per_file
     ).csv(folder)
 
 
-def csv_schema(spark: SparkSession, path: str, declared: StructType | None = None) -> StructType:
+def csv_schema(
+    spark: SparkSession, path: str, declared: StructType | None = None, *, multi_line: bool = True
+) -> StructType:
     """The columns that the header names, in its order.
 
     They take their declared types, and text if they have none, at the cost of reading one line.
     Without any declaration, the types are inferred by a pass over all values.
     """
-    found = _reader(spark, path).option("inferSchema", declared is None).csv(path).schema
-    if declared is None:
-        return found
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, inferSchema=declared is None)
+    found = reader.csv(path).schema
+    return found if declared is None else with_declared_types(found.names, declared)
+
+
+def with_declared_types(names: Sequence[str], declared: StructType) -> StructType:
+    """Columns of those names, each with its declared type or else as text."""
     types = {field.name: field.dataType for field in declared}
-    return StructType([StructField(name, types.get(name, StringType())) for name in found.names])
+    return StructType([StructField(name, types.get(name, StringType())) for name in names])
+
+
+def header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """One file's column names, trimmed and in lower case. Empty and repeated ones are numbered."""
+    names = [name.strip().lower() for name in next(csv.reader([files.first_line(spark, path)]))]
+    return tuple(
+        name if name and name not in (*names[:place], BROKEN_RECORD) else f"_c{place}"
+        for place, name in enumerate(names)
+    )
 
 
-def read_csv(spark: SparkSession, path: str, declared: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, declared: StructType | None = None, *, multi_line: bool = True
+) -> DataFrame:
     """A CSV file, or a folder of files with the same header, typed as ``csv_schema`` says.
 
     A missing column or a value that does not fit its type is an error, never a silent null.
     """
-    schema = csv_schema(spark, path, declared)
+    schema = csv_schema(spark, path, declared, multi_line=multi_line)
     if missing := [field.name for field in declared or () if field.name not in schema.names]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return _reader(spark, path).options(enforceSchema=False, mode="FAILFAST").csv(path, schema)
-
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
+    return reader.options(enforceSchema=False, mode="FAILFAST").csv(path, schema)
 
-def _reader(spark: SparkSession, path: str) -> DataFrameReader:
-    """Spark can split a file over tasks or allow line breaks in values, but not both.
 
-    Huge files are split, so a line break inside one of their values makes a malformed record.
-    """
-    size = files.measure(spark, path)
-    return spark.read.options(**_DIALECT, multiLine=size.bytes <= size.files * MAX_UNSPLIT_BYTES)
+def read_leniently(
+    spark: SparkSession, paths: Iterable[str], schema: StructType, *, multi_line: bool = True
+) -> DataFrame:
+    """Exactly the named files, read by position, with ``BROKEN_RECORD`` in place of any error."""
+    literal = [GLOB_SIGN.sub(r"\\\g<0>", path) for path in paths]
+    return spark.read.options(**_LENIENT, multiLine=multi_line).csv(literal, _or_broken(schema))
 
 
 def stream_csv(
     spark: SparkSession,
     folder: str,
-    checkpoint: str,
-    declared: StructType | None = None,
+    schema: StructType,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """The CSV files of a landing folder as a stream, each file read once.
+    """The CSV files of a landing folder as a stream, each read once and as ``read_leniently``."""
+    reader = spark.readStream.schema(_or_broken(schema)).options(**_LENIENT, multiLine=multi_line)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE).csv(folder)
 
-    The schema of the first files to land is kept beside the checkpoint, so every restart reads
-    the same columns and a file with another header is an error. A value that does not fit its
-    type becomes null, since failing on it would hold up all later files.
-    """
-    path, schema = f"{checkpoint}/schema.json", declared
-    if declared is None or files.exists(spark, path) or not files.is_empty(spark, folder):
-        saved = files.remember(spark, path, lambda: csv_schema(spark, folder, declared).jsonValue())
-        schema = StructType.fromJson(saved)
-    reader = spark.readStream.schema(schema).options(**_DIALECT, multiLine=True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.options(enforceSchema=False, maxFileAge=MAX_FILE_AGE).csv(folder)
+
+def _or_broken(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(BROKEN_RECORD, StringType())])

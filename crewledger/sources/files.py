@@ -4,12 +4,16 @@ This is the only module that talks to Hadoop directly. Rows never pass through i
 """
 
 import json
-from collections.abc import Callable
+from codecs import BOM_UTF8
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_LONGEST_FIRST_LINE = 1 << 16
+
 
 class Size(NamedTuple):
     """A number of data files and their total length."""
@@ -83,6 +87,31 @@ def make_session_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name, and remove it when the block ends."""
+    folder = make_session_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        system, location = _resolve(spark, folder)
+        if not system.delete(location, True):
+            raise OSError(f"could not remove {folder}")
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file that is not blank. The file may be compressed."""
+    system, location = _resolve(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(system.getConf()).getCodec(location)
+    stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
+    try:
+        start = bytes(stream.readNBytes(_LONGEST_FIRST_LINE)).removeprefix(BOM_UTF8)
+    finally:
+        stream.close()
+    return next(filter(bytes.strip, start.splitlines()), b"").decode(errors="replace")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
     system, location = _resolve(spark, path)

@@ -8,7 +8,8 @@ A table expects one writer at a time.
 """
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from itertools import pairwise
@@ -16,11 +17,20 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from crewledger.sources import files
 
+# In a keyed table, the version that wrote a row. This column's metadata names the keys.
+WRITTEN_IN = "_written_in"
+
 _PART = "_part"
+_LACKING_IN = "lacking_in"
+
+
+def part_of(folder: str) -> str:
+    """The value that ``stage_parts`` wrote a folder for; empty for any other folder."""
+    return folder.partition("=")[2]
 
 
 class Batch(NamedTuple):
@@ -46,7 +56,7 @@ class Version:
 
     def may_hold(self, *values: str) -> list[str]:
         """All folders but those that ``stage_parts`` wrote for some other value."""
-        return [name for name in self.folders if name.partition("=")[2] in ("", *values)]
+        return [name for name in self.folders if part_of(name) in ("", *values)]
 
 
 @dataclass(frozen=True)
@@ -113,6 +123,37 @@ class VersionedTable:
         if not self.has_applied(batch):
             self.publish(rows.schema, [self.stage(rows)], batch=batch)
 
+    def copy_to(self, target: "VersionedTable", edit: Callable[[DataFrame], DataFrame]) -> None:
+        """Rebuild every version under its number in a new table, with all rows edited.
+
+        A folder that several versions share is copied once, and streams can carry on in the copy.
+        """
+        if target.latest():
+            raise FileExistsError(target.path)
+        copies = {}
+        for version in self.history():
+            for folder in set(version.folders) - set(copies):
+                copies[folder] = target.stage(edit(self.read_folders([folder], version.schema)))
+            content = files.read_json(self.spark, self._version_file(version.number))
+            content["schema"] = edit(self.read_folders([], version.schema)).schema.jsonValue()
+            content["folders"] = [copies[folder] for folder in version.folders]
+            files.create_json(self.spark, target._version_file(version.number), content)
+
+    def add_columns(self, fields: Sequence[StructField]) -> None:
+        """Widen the table without rewriting it. Older rows read as null in the new columns."""
+        latest = self.version()
+        mark = {_LACKING_IN: latest.folders}
+        added = (StructField(one.name, one.dataType, True, one.metadata | mark) for one in fields)
+        self.publish(StructType([*latest.schema, *added]), latest.folders, overwrite=True)
+
+    def folders_by_lacking_columns(self, version: Version) -> dict[tuple[str, ...], list[str]]:
+        """A version's folders, grouped by the columns that were added after they were written."""
+        older = {field.name: set(field.metadata.get(_LACKING_IN, ())) for field in version.schema}
+        groups = defaultdict(list)
+        for folder in version.folders:
+            groups[tuple(name for name in older if folder in older[name])].append(folder)
+        return groups
+
     def location(self, folder: str) -> str:
         """The full path of one of the table's folders."""
         return f"{self.path}/data/{folder}"

@@ -1,12 +1,14 @@
 """The three layers under one root folder, and their names in Spark's catalog."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from crewledger.sources import files
 from crewledger.sources.scratch import scratch_folder
-from crewledger.sources.versioned import VersionedTable
+from crewledger.sources.versioned import WRITTEN_IN, VersionedTable
 
 LAYERS = ("bronze", "silver", "gold")
 SCRATCH_PREFIX_SETTING = "spark.crewledger.scratchPrefix"
@@ -68,27 +70,24 @@ class Warehouse:
         self.register(name)
 
     def register(self, name: str) -> None:
-        """Point a table's catalog name at its newest version."""
+        """Point a table's catalog name at its newest version; if keyed, at each key's last row."""
         table = self.table(name)
         version = table.version()
-        folders = version.folders
-        if len(folders) > _MAX_NAMED_FOLDERS:
-            folders = ["{" + ",".join(folders) + "}"]
-        if folders:
-            self.register_files(name, version.schema.names, *map(table.location, folders))
-        else:
-            typed_nulls = ", ".join(
-                f"CAST(NULL AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
-                for field in version.schema
-            )
-            self._replace_view(name, f"SELECT {typed_nulls} WHERE false")
-
-    def register_files(self, name: str, columns: list[str], *paths: str) -> None:
+        selects = []
+        for lacking, folders in table.folders_by_lacking_columns(version).items():
+            if len(folders) > _MAX_NAMED_FOLDERS:
+                folders = ["{" + ",".join(folders) + "}"]
+            columns = _select_list(version.schema, lacking)
+            selects += (self._select(columns, table.location(folder)) for folder in folders)
+        no_rows = f"SELECT {_select_list(version.schema, version.schema.names)} WHERE false"
+        query = " UNION ALL ".join(selects) or no_rows
+        if WRITTEN_IN in version.schema.names:
+            query = _newest_rows(query, version.schema[WRITTEN_IN].metadata["keys"])
+        self._replace_view(name, query)
+
+    def register_files(self, name: str, columns: list[str], path: str) -> None:
         """Give existing Parquet files a catalog name without copying them."""
-        listed = ", ".join(map(_quoted, columns))
-        sources = (_quoted(files.qualified(self.spark, path)) for path in paths)
-        selects = (f"SELECT {listed} FROM parquet.{source}" for source in sources)
-        self._replace_view(name, " UNION ALL ".join(selects))
+        self._replace_view(name, self._select(", ".join(map(quoted, columns)), path))
 
     def restore(self, name: str) -> bool:
         """Register a table that an earlier run stored, and tell whether the name can be read."""
@@ -98,12 +97,12 @@ class Warehouse:
 
     def create_view(self, name: str, query: str, **sources: str) -> None:
         """Create or replace a view. Each ``{placeholder}`` stands for a registered name."""
-        self._replace_view(name, self._with_names(query, sources))
+        names = {place: self._identifier(source) for place, source in sources.items()}
+        self._replace_view(name, query.format_map(names))
 
-    def create_function(self, name: str, definition: str, **sources: str) -> None:
-        """Create or replace a SQL function, with placeholders as in ``create_view``."""
+    def create_function(self, name: str, definition: str) -> None:
+        """Create or replace a SQL function."""
         self.create_layers(name.partition(".")[0])
-        definition = self._with_names(definition, sources)
         self.spark.sql(f"CREATE OR REPLACE FUNCTION {self._identifier(name)} {definition}")
 
     def view(self, name: str) -> DataFrame:
@@ -114,16 +113,36 @@ class Warehouse:
         """Whether the catalog knows the name."""
         return self.spark.catalog.tableExists(self._identifier(name))
 
-    def _replace_view(self, name: str, query: str) -> None:
-        self.create_layers(name.partition(".")[0])
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._identifier(name)} AS {query}")
+    def _select(self, columns: str, path: str) -> str:
+        return f"SELECT {columns} FROM parquet.{quoted(files.qualified(self.spark, path))}"
 
-    def _with_names(self, sql: str, sources: dict[str, str]) -> str:
-        return sql.format_map({place: self._identifier(name) for place, name in sources.items()})
+    def _replace_view(self, name: str, query: str) -> None:
+        """Spark replaces a view by dropping it first. Altering it leaves readers no such gap."""
+        if self.is_registered(name):
+            self.spark.sql(f"ALTER VIEW {self._identifier(name)} AS {query}")
+        else:
+            self.create_layers(name.partition(".")[0])
+            self.spark.sql(f"CREATE VIEW {self._identifier(name)} AS {query}")
 
     def _identifier(self, name: str) -> str:
-        return ".".join(map(_quoted, f"{self.prefix}{name}".split(".")))
+        return ".".join(map(quoted, f"{self.prefix}{name}".split(".")))
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """A name as SQL must write it, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def _select_list(schema: StructType, lacking: Sequence[str]) -> str:
+    return ", ".join(
+        f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+        if field.name in lacking
+        else quoted(field.name)
+        for field in schema
+    )
+
+
+def _newest_rows(query: str, keys: Sequence[str]) -> str:
+    window = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {WRITTEN_IN} DESC"
+    ranked = f"SELECT *, row_number() OVER ({window}) AS _age FROM ({query})"
+    return f"SELECT * EXCEPT ({WRITTEN_IN}, _age) FROM ({ranked}) WHERE _age = 1"

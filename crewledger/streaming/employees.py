@@ -29,9 +29,8 @@ class LiveHistory:
     """A type 2 history in which every streamed title change is a numbered version."""
 
     def __init__(self, warehouse: Warehouse, start_date: date):
-        self.start_date = start_date
+        self.warehouse, self.start_date = warehouse, start_date
         self.versions = KeyedTable(warehouse.table(LIVE_HISTORY), ["employee_id", "version_no"])
-        self.checkpoint = warehouse.checkpoint(LIVE_HISTORY)
 
     def start(self, export: DataFrame) -> None:
         """Give the export's employees their first version, unless an earlier run did."""
@@ -43,20 +42,21 @@ class LiveHistory:
         events = updates.select(
             *ARRIVAL_ORDER, *EMPLOYEE_COLUMNS, F.col("landed_at").cast("date").alias(START)
         ).where(F.col("employee_id").isNotNull() & (F.col(START) >= self.start_date))
-        return Flow(events, self.checkpoint, self._merge)
+        flow = Flow(events, self.warehouse.checkpoint(LIVE_HISTORY), self._merge)
+        return flow.showing(self.warehouse, LIVE_HISTORY)
 
     def _current_versions(self, employees: DataFrame) -> DataFrame:
         """The newest version stored as current for each employee. Closed ones stop at the scan."""
-        once_current = self.versions.table.read().where(CURRENT).select(*_VERSION_COLUMNS)
-        named = once_current.join(employees, "employee_id", "semi")
-        return latest_per_key(named, ["employee_id"], ["version_no"])
+        once_current = self.versions.read_writes(matching=employees).where(CURRENT)
+        newest = latest_per_key(once_current, ["employee_id"], ["version_no"])
+        return newest.select(*_VERSION_COLUMNS)
 
     def _merge(self, events: DataFrame, batch: Batch) -> None:
         """Replay the batch behind the current versions, which sort first for lack of an arrival."""
         if self.versions.has_applied(batch):
             return
         by_arrival = Sequences.sliced(events, ["employee_id"], ARRIVAL_ORDER)
-        current = self._current_versions(events.select("employee_id").distinct())
+        current = self._current_versions(events.select("employee_id"))
         chain = events.unionByName(current.drop(CURRENT, END), allowMissingColumns=True)
         step = F.coalesce("version_no", F.lit(1))
         versions = versions_from_events(chain, by_arrival, "job_title")
@@ -76,7 +76,7 @@ class LiveHeadcount:
         self.budgets = departments.select("department_id", "head_count_budget")
         self.placements = KeyedTable(warehouse.table(f"{LIVE_HEADCOUNT}_state"), ["employee_id"])
         self.counts = warehouse.table(LIVE_HEADCOUNT)
-        self.checkpoint = warehouse.checkpoint(LIVE_HEADCOUNT)
+        self.warehouse = warehouse
 
     def start(self, export: DataFrame) -> None:
         """Place and count the export's employees, unless an earlier run did."""
@@ -88,7 +88,9 @@ class LiveHeadcount:
     def follow(self, updates: DataFrame) -> Flow:
         """Apply updates as they arrive."""
         moves = updates.select("employee_id", "department_id", *ARRIVAL_ORDER)
-        return Flow(moves.where(F.col("employee_id").isNotNull()), self.checkpoint, self._move)
+        moves = moves.where(F.col("employee_id").isNotNull())
+        flow = Flow(moves, self.warehouse.checkpoint(LIVE_HEADCOUNT), self._move)
+        return flow.showing(self.warehouse, LIVE_HEADCOUNT)
 
     def report(self) -> DataFrame:
         """The stored result for the listed departments."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from threading import Lock
 from uuid import uuid4
 
@@ -13,6 +13,7 @@ from crewledger.operators.keyed import KeyedTable
 from crewledger.session import is_local, set_unless_chosen
 from crewledger.sources import files
 from crewledger.sources.versioned import Batch, VersionedTable
+from crewledger.sources.warehouse import Warehouse
 
 # State grows with the staff, so it goes to RocksDB on disk rather than the executors' heap.
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -47,15 +48,27 @@ class Flow:
     output_mode: str = "append"
 
     @classmethod
-    def appending(cls, stream: DataFrame, checkpoint: str, table: VersionedTable) -> "Flow":
+    def appending(
+        cls, stream: DataFrame, checkpoint: str, table: VersionedTable, output_mode: str = "append"
+    ) -> "Flow":
         """A stream into an append-only table."""
-        return cls(stream, checkpoint, _unless_applied(table, table.append))
+        return cls(stream, checkpoint, _unless_applied(table, table.append), output_mode)
 
     @classmethod
     def upserting(cls, aggregates: DataFrame, checkpoint: str, table: KeyedTable) -> "Flow":
         """A streaming aggregation into a table. Each batch writes only the keys it changed."""
         return cls(aggregates, checkpoint, _unless_applied(table, table.upsert), "update")
 
+    def showing(self, warehouse: Warehouse, *names: str) -> "Flow":
+        """The same flow, which lets SQL read each finished batch under the tables' names."""
+
+        def write_and_show(rows: DataFrame, batch: Batch) -> None:
+            self.write_batch(rows, batch)
+            for name in names:
+                warehouse.register(name)
+
+        return replace(self, write_batch=write_and_show)
+
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Carry on from the checkpoint under a trigger such as ``processingTime="1 minute"``."""
         spark = self.stream.sparkSession

@@ -4,21 +4,20 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from crewledger.functions.text import empty_to_null, read_integer, read_number, read_time
-from crewledger.functions.times import utc_clock, zoneless
+from crewledger.functions.times import zoneless
 from crewledger.operators.layout import compact, with_data_file
-from crewledger.plans.bronze import with_lineage
 from crewledger.plans.intake import Readers, typed_lines, unreadable
 from crewledger.plans.salary_types import with_typed_salary
 from crewledger.schemas import EMPLOYEE_UPDATES, SALARY_COLUMNS, SALARY_UPDATES
-from crewledger.sources.csv_files import stream_csv, write_csv
+from crewledger.sources.csv_files import write_csv
 from crewledger.sources.raw import read_raw
 from crewledger.sources.routing import Route, quarantine_of, write_split
 from crewledger.sources.uploads import field
 from crewledger.sources.versioned import Batch
 from crewledger.sources.warehouse import Warehouse
+from crewledger.streaming.csv_feed import EXTRA_COLUMNS, CsvFeed
 from crewledger.streaming.flow import Flow
 from crewledger.streaming.replay import Landing, play, replay, waves
 
@@ -38,55 +37,26 @@ SALARY_READERS: Readers = {
 }
 
 
-def _feed_stream(
-    warehouse: Warehouse, name: str, folder: str, declared: StructType, files_per_batch: int | None
-) -> DataFrame:
-    """A landing folder's rows in a feed's columns, with lineage.
+def _typed_and_watermarked(updates: DataFrame) -> DataFrame:
+    """The watermark shows in the stream's progress reports how far event time has come.
 
-    Files need not carry the receipt columns. The delivery is then the file, which landed when it
-    was last modified, and rows have no ``arrival_id``.
-    """
-    spark, checkpoint = warehouse.spark, warehouse.checkpoint(name)
-    rows = stream_csv(spark, folder, checkpoint, declared, files_per_batch=files_per_batch)
-    receipt = {
-        "arrival_id": F.lit(None).cast("bigint"),
-        "source_file": F.col("_metadata.file_name"),
-        "landed_at": utc_clock(F.col("_metadata.file_modification_time")),
-    }
-    lacking = {column: value for column, value in receipt.items() if column not in rows.columns}
-    complete = rows.withColumns(lacking).select(*declared.names)
-    return with_lineage(complete, F.col("_metadata.file_path"))
-
-
-def _drain_into(warehouse: Warehouse, name: str, stream: DataFrame) -> None:
-    """Append what has arrived to a registered table, which is created even if that is nothing."""
-    table = warehouse.table(name)
-    Flow.appending(stream, warehouse.checkpoint(name), table).drain()
-    if table.latest() is None:
-        table.publish(stream.schema, [])
-    warehouse.register(name)
-
-
-def ingest_employee_updates(
-    warehouse: Warehouse, folder: str, files_per_batch: int | None = None
-) -> None:
-    """Append the folder's new CSV files to ``bronze.employees_updates``, with their lineage."""
-    updates = _feed_stream(warehouse, EMPLOYEE_FEED, folder, EMPLOYEE_UPDATES, files_per_batch)
-    _drain_into(warehouse, EMPLOYEE_FEED, updates)
-
-
-def ingest_salary_updates(
-    warehouse: Warehouse, folder: str, files_per_batch: int | None = None
-) -> None:
-    """Append the folder's new CSV files, typed, to ``gold.live_salary_updates``.
-
-    The watermark shows in the stream's progress reports how far event time has come. Appending
-    keeps no state, so it drops nothing, however late; ``route_late_updates`` enforces it.
+    Appending keeps no state, so it drops nothing, however late; ``route_late_updates`` enforces it.
     """
-    updates = _feed_stream(warehouse, LIVE_SALARIES, folder, SALARY_UPDATES, files_per_batch)
-    typed = with_typed_salary(updates.select("arrival_id", *SALARY_COLUMNS))
-    watermarked = typed.withWatermark("effective_date", f"{ALLOWED_LATENESS_HOURS} hours")
-    _drain_into(warehouse, LIVE_SALARIES, watermarked)
+    lateness = f"{ALLOWED_LATENESS_HOURS} hours"
+    return with_typed_salary(updates).withWatermark("effective_date", lateness)
+
+
+EMPLOYEE_FILES = CsvFeed(
+    EMPLOYEE_FEED, EMPLOYEE_UPDATES, (*EMPLOYEE_UPDATES.names, "_ingested_at", "_source_file")
+)
+SALARY_FILES = CsvFeed(
+    LIVE_SALARIES, SALARY_UPDATES, ("arrival_id", *SALARY_COLUMNS), _typed_and_watermarked
+)
+
+
+def land_as_csv(feed: DataFrame, folder: str) -> None:
+    """Add a recorded feed to a landing folder as several CSV files."""
+    write_csv(feed.repartition(max(2, feed.sparkSession.sparkContext.defaultParallelism)), folder)
 
 
 def _rescued() -> Column:
@@ -115,7 +85,8 @@ def ingest_salary_uploads(files: DataFrame, warehouse: Warehouse) -> Flow:
         write_split(rows, F.col("line").isNotNull(), main, side, batch=batch)
 
     checkpoint = warehouse.checkpoint(UPLOADED_SALARIES)
-    return Flow(lines.select(*main.columns, "line"), checkpoint, write_batch)
+    flow = Flow(lines.select(*main.columns, "line"), checkpoint, write_batch)
+    return flow.showing(warehouse, UPLOADED_SALARIES)
 
 
 def bronze_employee_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +96,9 @@ def bronze_employee_updates_stream(spark: SparkSession, data_dir: str) -> DataFr
     """
     warehouse = Warehouse.scratch(spark)
     folder = f"{warehouse.root}/landing/employees"
-    write_csv(read_raw(spark, data_dir, "employee_updates"), folder)
-    ingest_employee_updates(warehouse, folder)
-    return warehouse.table(EMPLOYEE_FEED).read().drop("source_file", "landed_at")
+    land_as_csv(read_raw(spark, data_dir, "employee_updates"), folder)
+    EMPLOYEE_FILES.drain(warehouse, folder)
+    return warehouse.table(EMPLOYEE_FEED).read().drop("source_file", "landed_at", EXTRA_COLUMNS)
 
 
 def gold_live_salary_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +108,9 @@ def gold_live_salary_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     folder = f"{warehouse.root}/landing/salaries"
-    write_csv(read_raw(spark, data_dir, "salary_updates"), folder)
-    ingest_salary_updates(warehouse, folder)
-    return warehouse.table(LIVE_SALARIES).read()
+    land_as_csv(read_raw(spark, data_dir, "salary_updates"), folder)
+    SALARY_FILES.drain(warehouse, folder)
+    return warehouse.table(LIVE_SALARIES).read().drop(EXTRA_COLUMNS)
 
 
 def stream_csv_rescue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,12 @@
 """Joining the two live feeds: which salary updates follow an employee update."""
 
-from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.times import utc_instant, whole_seconds
-from crewledger.operators.sketches import frequent_values
 from crewledger.sources import files
 from crewledger.sources.raw import read_raws
 from crewledger.sources.warehouse import Warehouse
@@ -19,35 +17,23 @@ PAIRS = "gold.update_salary_pairs"
 PAIRING_HOURS = 168
 # How far a feed may fall behind its own newest row. Feeds are ordered, so this only covers ties.
 DISORDER = "1 hour"
-SALTS = 32
 
 
-class PooledIds(NamedTuple):
-    """The employee ids that hold a large share of each feed."""
+class Salts(NamedTuple):
+    """Into how many parts each feed's rows of one id and week are dealt.
 
-    employee_feed: Sequence[int] = ()
-    salary_feed: Sequence[int] = ()
-
-    @classmethod
-    def found_in(cls, employee_feed: DataFrame, salary_feed: DataFrame) -> "PooledIds":
-        """The ids on a hundredth of a recorded feed, of which there can only be so many."""
-        frequent = (frequent_values(feed, "employee_id") for feed in (employee_feed, salary_feed))
-        return cls(*([row.key_value for row in found.collect()] for found in frequent))
-
-
-def _with_salts(
-    rows: DataFrame, own: str, own_ids: Sequence[int], other: str, other_ids: Sequence[int]
-) -> DataFrame:
-    """Spread this feed's pooled ids over the salts, and copy rows to each salt of the other's.
-
-    Two rows then agree on both salts exactly once, and no state partition holds a pooled id whole.
+    Every id is salted, so none has to be known as hot beforehand. The price is that each row is
+    kept once for every salt of the other feed.
     """
 
-    def salts(ids: Sequence[int]) -> Column:
-        return F.when(F.col("employee_id").isin(*ids), SALTS).otherwise(1)
+    employee_feed: int = 2
+    salary_feed: int = 4
 
-    spread = rows.withColumn(own, F.pmod(F.hash("arrival_id"), salts(own_ids)))
-    return spread.withColumn(other, F.explode(F.sequence(F.lit(0), salts(other_ids) - 1)))
+
+def _with_salts(rows: DataFrame, own: str, other: str, salts: dict[str, int]) -> DataFrame:
+    """Deal rows over their own salts and copy them to the other feed's, so any two meet once."""
+    spread = rows.withColumn(own, F.pmod(F.hash("arrival_id"), F.lit(salts[own])))
+    return spread.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(salts[other] - 1))))
 
 
 def _timed(rows: DataFrame, side: str) -> DataFrame:
@@ -63,30 +49,29 @@ def pair_feeds(
     employee_updates: DataFrame,
     salary_updates: DataFrame,
     warehouse: Warehouse,
-    pooled: PooledIds = PooledIds(),
+    salts: Salts = Salts(),
 ) -> Flow:
     """Append each employee update with the same id's salary updates of the following week.
 
-    The watermarks let Spark forget rows that can no longer pair. The pooled ids decide where rows
-    lie in the state, so those of the first run are saved and hold for the checkpoint's life.
+    The watermarks let Spark forget rows that can no longer pair. The join key holds the week of
+    landing and two salts beside the id, so a busy id is spread over many state partitions. Salts
+    decide where rows lie, so those of the first run are saved and hold for the checkpoint's life.
     """
     checkpoint = warehouse.checkpoint(PAIRS)
-    saved = files.remember(warehouse.spark, f"{checkpoint}/pooled_ids.json", pooled._asdict)
-    employee_salts = "employee_salt", saved["employee_feed"]
-    salary_salts = "salary_salt", saved["salary_feed"]
+    saved = files.remember(warehouse.spark, f"{checkpoint}/salts.json", salts._asdict)
     shared = ["arrival_id", "landed_at", "employee_id"]
-    changes = _with_salts(
-        employee_updates.select(*shared, "job_title"), *employee_salts, *salary_salts
-    )
-    payments = _with_salts(
-        salary_updates.select(*shared, "salary_id"), *salary_salts, *employee_salts
-    )
+    week = F.floor(F.unix_seconds(utc_instant(F.col("landed_at"))) / (PAIRING_HOURS * 3600))
+    this_and_next_week = F.explode(F.array(week, week + 1))
+    changes = employee_updates.select(*shared, "job_title", this_and_next_week.alias("week"))
+    changes = _with_salts(changes, "employee_feed", "salary_feed", saved)
+    payments = salary_updates.select(*shared, "salary_id", week.alias("week"))
+    payments = _with_salts(payments, "salary_feed", "employee_feed", saved)
     opened = F.col("employee_time")
     closed = opened + F.make_interval(hours=F.lit(PAIRING_HOURS))
     delay = whole_seconds(F.col("employee_landed_at"), F.col("salary_landed_at"))
     pairs = (
         _timed(changes, "employee")
-        .join(_timed(payments, "salary"), ["employee_id", "employee_salt", "salary_salt"])
+        .join(_timed(payments, "salary"), ["employee_id", "week", *Salts._fields])
         .where(F.col("salary_time").between(opened, closed))
         .select(
             "employee_arrival_id",
@@ -97,7 +82,7 @@ def pair_feeds(
             delay.alias("delay_seconds"),
         )
     )
-    return Flow.appending(pairs, checkpoint, warehouse.table(PAIRS))
+    return Flow.appending(pairs, checkpoint, warehouse.table(PAIRS)).showing(warehouse, PAIRS)
 
 
 def stream_update_salary_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,5 +92,5 @@ def stream_update_salary_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feeds = read_raws(spark, data_dir, "employee_updates", "salary_updates")
     warehouse = Warehouse.scratch(spark)
-    replay(partial(pair_feeds, warehouse=warehouse, pooled=PooledIds.found_in(*feeds)), *feeds)
+    replay(partial(pair_feeds, warehouse=warehouse), *feeds)
     return warehouse.table(PAIRS).read()

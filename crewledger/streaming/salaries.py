@@ -24,7 +24,6 @@ from crewledger.plans.salary_types import with_amounts, with_typed_salary
 from crewledger.schemas import AMOUNT, ARRIVAL_ORDER, SALARY_COLUMNS
 from crewledger.sources.raw import read_raw, read_raws
 from crewledger.sources.routing import Route, write_split
-from crewledger.sources.scratch import materialize
 from crewledger.sources.versioned import Batch
 from crewledger.sources.warehouse import Warehouse
 from crewledger.streaming.flow import Flow
@@ -45,23 +44,25 @@ JUMP_FACTOR = 3
 def store_each_record_once(updates: DataFrame, warehouse: Warehouse) -> Flow:
     """Append the first arrival of each ``salary_id``, and every row without one.
 
-    Records are re-sent months later, so no watermark may forget an id. The table itself is the
-    memory: each batch searches its id column for the batch's ids.
+    Records are re-sent months later, so no watermark may forget an id. The state store remembers
+    when each was seen, and a record is new if that was only ever in one batch.
     """
-    table = warehouse.table(UNIQUE_RECORDS)
     columns = ["arrival_id", *SALARY_COLUMNS]
     numbered = F.col("salary_id").isNotNull()
-
-    def write_batch(rows: DataFrame, batch: Batch) -> None:
-        fresh = earliest_per_key(rows.where(numbered), ["salary_id"], ARRIVAL_ORDER)
-        if table.latest():
-            stored = table.read().where(numbered).select("salary_id")
-            known = stored.join(fresh.select("salary_id"), "salary_id", "semi")
-            fresh = fresh.join(known, "salary_id", "anti")
-        table.append(fresh.unionByName(rows.where(~numbered)).select(*columns), batch)
-
-    records = updates.select("landed_at", *columns)
-    return Flow(records, warehouse.checkpoint(UNIQUE_RECORDS), write_batch)
+    fresh = (
+        updates.where(numbered)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("salary_id")
+        .agg(
+            F.min(F.struct(*ARRIVAL_ORDER, *SALARY_COLUMNS)).alias("first"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        .where("is_new")
+        .select("first.*")
+    )
+    records = fresh.select(*columns).union(updates.where(~numbered).select(*columns))
+    table, checkpoint = warehouse.table(UNIQUE_RECORDS), warehouse.checkpoint(UNIQUE_RECORDS)
+    return Flow.appending(records, checkpoint, table, "update").showing(warehouse, UNIQUE_RECORDS)
 
 
 def daily_totals_table(warehouse: Warehouse) -> KeyedTable:
@@ -86,7 +87,8 @@ def keep_daily_totals(updates: DataFrame, warehouse: Warehouse) -> Flow:
             F.max(amount).alias("max_base_salary"),
         )
     )
-    return Flow.upserting(totals, warehouse.checkpoint(DAILY_TOTALS), daily_totals_table(warehouse))
+    flow = Flow.upserting(totals, warehouse.checkpoint(DAILY_TOTALS), daily_totals_table(warehouse))
+    return flow.showing(warehouse, DAILY_TOTALS)
 
 
 def latest_salaries_table(warehouse: Warehouse) -> KeyedTable:
@@ -108,7 +110,8 @@ def keep_latest_salaries(updates: DataFrame, warehouse: Warehouse) -> Flow:
         .select(*columns, "update_count")
     )
     table = latest_salaries_table(warehouse)
-    return Flow.upserting(latest, warehouse.checkpoint(LATEST_SALARIES), table)
+    flow = Flow.upserting(latest, warehouse.checkpoint(LATEST_SALARIES), table)
+    return flow.showing(warehouse, LATEST_SALARIES)
 
 
 def route_late_updates(updates: DataFrame, warehouse: Warehouse) -> Flow:
@@ -149,35 +152,40 @@ def route_late_updates(updates: DataFrame, warehouse: Warehouse) -> Flow:
             "effective_date": read_time(effective),
         }
     )
-    return Flow(timed, warehouse.checkpoint(TIMELY_UPDATES), write_batch)
+    flow = Flow(timed, warehouse.checkpoint(TIMELY_UPDATES), write_batch)
+    return flow.showing(warehouse, TIMELY_UPDATES, LATE_UPDATES)
 
 
-def staff_directory(employees: DataFrame, departments: DataFrame) -> DataFrame:
+def staff_directory(employees: DataFrame, departments: DataFrame) -> KeyedTable:
     """One row per unambiguous employee with title and department, computed once for all batches."""
     staff = with_department(settled_employees(employees), departments)
     details = ["job_title", "department_id", "department_name", "location"]
-    return materialize(staff.select("employee_id", F.lit(True).alias("matched"), *details))
+    table = Warehouse.scratch(employees.sparkSession).table("silver.staff_directory")
+    directory = KeyedTable(table, ["employee_id"])
+    directory.upsert(staff.select("employee_id", F.lit(True).alias("matched"), *details))
+    return directory
 
 
-def enrich_updates(updates: DataFrame, warehouse: Warehouse, directory: DataFrame) -> Flow:
+def enrich_updates(updates: DataFrame, warehouse: Warehouse, directory: KeyedTable) -> Flow:
     """Append every update with its compensation and what the directory knows of its employee.
 
-    A plain outer join would shuffle a large directory for every batch. It is first cut down to
-    the batch's employees, for which a small batch is broadcast instead.
+    A plain outer join would shuffle a large directory for every batch. Only the ranges of the
+    batch's employees are read, and cut down to them by a join that broadcasts a small batch.
     """
     table = warehouse.table(ENRICHED_UPDATES)
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
-        named = directory.join(rows.select("employee_id").distinct(), "employee_id", "semi")
+        named = directory.read(matching=rows.select("employee_id"))
         enriched = (
             lookup(rows, named, ["employee_id"])
             .withColumn("matched", F.col("matched").isNotNull())
-            .select("arrival_id", *directory.columns, PAY)
+            .select("arrival_id", *named.columns, PAY)
         )
         table.append(enriched, batch)
 
     priced = with_amounts(updates).select("arrival_id", "employee_id", compensation().alias(PAY))
-    return Flow(priced, warehouse.checkpoint(ENRICHED_UPDATES), write_batch)
+    flow = Flow(priced, warehouse.checkpoint(ENRICHED_UPDATES), write_batch)
+    return flow.showing(warehouse, ENRICHED_UPDATES)
 
 
 def alert_on_pay_jumps(updates: DataFrame, warehouse: Warehouse, factor: int = JUMP_FACTOR) -> Flow:
@@ -211,7 +219,8 @@ def alert_on_pay_jumps(updates: DataFrame, warehouse: Warehouse, factor: int = J
     payments = updates.select(
         "employee_id", *ARRIVAL_ORDER, read_number("base_salary", AMOUNT).alias("base_salary")
     ).where(F.col("employee_id").isNotNull() & (amount > 0))
-    return Flow(payments, warehouse.checkpoint(PAY_ALERTS), write_batch)
+    flow = Flow(payments, warehouse.checkpoint(PAY_ALERTS), write_batch)
+    return flow.showing(warehouse, PAY_ALERTS)
 
 
 def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., Flow]) -> Warehouse:

@@ -21,11 +21,10 @@ from crewledger.plans.defaults import EXPORT_DATE, MERGE_DATE
 from crewledger.plans.enrichment import ENRICHED
 from crewledger.plans.gold import budget_report
 from crewledger.plans.title_history import HISTORY, merge_into_history, start_history
-from crewledger.sources.csv_files import write_csv
 from crewledger.sources.raw import raw_path, read_raw, read_raws
 from crewledger.sources.versioned import VersionedTable
 from crewledger.sources.warehouse import Warehouse
-from crewledger.streaming.ingest import LIVE_SALARIES, ingest_salary_updates
+from crewledger.streaming.ingest import LIVE_SALARIES, SALARY_FILES, land_as_csv
 from crewledger.workflows.full_run import Journal, batch_stages, run_stages
 
 DRILL_DATE = date(2024, 7, 1)
@@ -97,17 +96,17 @@ def salary_stream_restart(
     sizes = []
 
     def run_and_count() -> None:
-        ingest_salary_updates(warehouse, folder)
+        SALARY_FILES.drain(warehouse, folder)
         stored = warehouse.table(LIVE_SALARIES).read()
         run_no = F.lit(len(sizes) + 1)
         sizes.append(stored.agg(run_no, F.count("*"), F.count_distinct("arrival_id")))
 
-    write_csv(feed.where(early), folder)
+    land_as_csv(feed.where(early), folder)
     run_and_count()
     run_and_count()
-    write_csv(feed.where(~early), folder)
+    land_as_csv(feed.where(~early), folder)
     with failing(warehouse, LIVE_SALARIES, StopsAfterPublishing) as faulty:
-        ingest_salary_updates(faulty, folder)
+        SALARY_FILES.drain(faulty, folder)
     run_and_count()
     run_and_count()
     four_runs = reduce(DataFrame.union, sizes).toDF("run_no", "total_rows", "distinct_arrivals")

@@ -2,7 +2,8 @@
 
 The input folder holds the full exports as ``raw/employees.csv``, ``raw/salaries.csv`` and
 ``raw/departments.csv``, each a file or a folder of files, and the feeds' CSV files in
-``landing/employees`` and ``landing/salaries``.
+``landing/employees`` and ``landing/salaries``. With ``raw/group_members.csv`` and
+``raw/department_access.csv`` beside the exports, a run also publishes the protected views.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewledger.operators.keyed import is_keyed
+from crewledger.operators.changes import diff_copies, record_changes
 from crewledger.parallel import run_together
 from crewledger.plans.bronze import EXPORTS, load_export
 from crewledger.plans.current_state import quarantine_unusable
@@ -25,6 +26,7 @@ from crewledger.plans.gold import (
     publish_headcount_view,
     publish_payroll_view,
 )
+from crewledger.plans.secure_views import ACCESS_LISTS, DIRECTORY, SECURE, publish_secure_views
 from crewledger.plans.title_history import HISTORY, merge_new_updates, start_history
 from crewledger.sources import files
 from crewledger.sources.csv_files import write_csv
@@ -32,15 +34,12 @@ from crewledger.sources.raw import read_raw
 from crewledger.sources.routing import quarantine_of
 from crewledger.sources.scratch import scratch_folder
 from crewledger.sources.warehouse import Warehouse
-from crewledger.streaming.ingest import (
-    EMPLOYEE_FEED,
-    LIVE_SALARIES,
-    ingest_employee_updates,
-    ingest_salary_updates,
-)
+from crewledger.streaming.ingest import EMPLOYEE_FEED, EMPLOYEE_FILES, SALARY_FILES
 
+ENRICHED_CHANGES = f"{ENRICHED}_changes"
+FEEDS = {"employee_updates": EMPLOYEE_FILES, "salary_updates": SALARY_FILES}
 INPUT_PLACES = {
-    **{export: f"raw/{export}.csv" for export in EXPORTS},
+    **{export: f"raw/{export}.csv" for export in (*EXPORTS, *ACCESS_LISTS)},
     "employee_updates": "landing/employees",
     "salary_updates": "landing/salaries",
 }
@@ -56,6 +55,12 @@ class Journal:
     warehouse: Warehouse
     run_date: date
 
+    @classmethod
+    def all_of(cls, warehouse: Warehouse) -> list["Journal"]:
+        """The journal of every date that a warehouse was run for, oldest first."""
+        days = files.list_names(warehouse.spark, f"{warehouse.root}/runs")
+        return [cls(warehouse, date.fromisoformat(day)) for day in days]
+
     def attempts(self) -> list[dict[str, str]]:
         """For each attempt, oldest first, its tasks' outcomes: succeeded, skipped or failed."""
         return [
@@ -64,9 +69,19 @@ class Journal:
         ]
 
     def record(self, attempt: int, task: str, outcome: str, detail: str | None = None) -> None:
-        """Write down how a task ended."""
+        """Write down how a task ended, and the version it left its table at."""
         path = f"{self._folder()}/{attempt}/{task}.{outcome}"
-        files.create_json(self.warehouse.spark, path, {"detail": detail})
+        stored = self.warehouse.table(task).latest()
+        entry = {"detail": detail, "version": stored and stored.number}
+        files.create_json(self.warehouse.spark, path, entry)
+
+    def version_of(self, task: str) -> int | None:
+        """The version of its table that a task last left on this date; None if it never ended."""
+        for attempt, outcomes in reversed(list(enumerate(self.attempts()))):
+            if outcomes.get(task) == "succeeded":
+                path = f"{self._folder()}/{attempt}/{task}.succeeded"
+                return files.read_json(self.warehouse.spark, path)["version"]
+        return None
 
     def _names(self, attempt: str = "") -> list[str]:
         return files.list_names(self.warehouse.spark, f"{self._folder()}/{attempt}")
@@ -103,16 +118,32 @@ def run_stages(stages: Sequence[Stage], journal: Journal) -> None:
         run_together(journal.warehouse.spark, *(partial(run, *task) for task in stage.items()))
 
 
-def batch_stages(warehouse: Warehouse, paths: Mapping[str, str], run_date: date) -> list[Stage]:
-    """Bronze from the exports at ``paths``, then silver and gold from what it stored."""
+def load_stage(warehouse: Warehouse, paths: Mapping[str, str], multi_line: bool = True) -> Stage:
+    """Take in the inputs at ``paths``: each export replaces its table, and each feed is drained."""
+    tasks = {}
+    for name, path in paths.items():
+        if feed := FEEDS.get(name):
+            tasks[feed.name] = partial(feed.drain, warehouse, path)
+        else:
+            tasks[f"bronze.{name}"] = partial(load_export, warehouse, name, path)
+    return {name: partial(task, multi_line=multi_line) for name, task in tasks.items()}
+
 
-    def build_enriched() -> None:
+def batch_stages(
+    warehouse: Warehouse, paths: Mapping[str, str], run_date: date, multi_line: bool = True
+) -> list[Stage]:
+    """Bronze from the inputs at ``paths``, then silver and gold from what it stored."""
+
+    def refresh_enriched() -> None:
         bronze = (warehouse.table(f"bronze.{export}").read() for export in EXPORTS)
         warehouse.store(ENRICHED, enrich(*bronze, run_date))
+        table, feed = map(warehouse.table, (ENRICHED, ENRICHED_CHANGES))
+        record_changes(table, feed, ["employee_id"], diff_copies)
+        warehouse.restore(ENRICHED_CHANGES)
 
     return [
-        {f"bronze.{name}": partial(load_export, warehouse, name, paths[name]) for name in EXPORTS},
-        {ENRICHED: build_enriched},
+        load_stage(warehouse, paths, multi_line),
+        {ENRICHED: refresh_enriched},
         {
             PAYROLL_VIEW: partial(publish_payroll_view, warehouse),
             HEADCOUNT_VIEW: partial(publish_headcount_view, warehouse),
@@ -120,57 +151,72 @@ def batch_stages(warehouse: Warehouse, paths: Mapping[str, str], run_date: date)
     ]
 
 
-def run_workflow(
-    warehouse: Warehouse, input_dir: str, run_date: date, export_date: date | None = None
+def run_on_paths(
+    warehouse: Warehouse,
+    paths: Mapping[str, str],
+    run_date: date,
+    export_date: date | None = None,
+    multi_line: bool = True,
 ) -> None:
-    """Bring a warehouse up to date from an input folder: all layers, the history and both feeds.
-
-    ``export_date`` is when the first versions of a new history start, by default the run date.
-    """
+    """``run_workflow`` on inputs that lie anywhere. The feeds and the access lists are optional."""
     export, feed, history = map(warehouse.table, ("bronze.employees", EMPLOYEE_FEED, HISTORY))
 
     def merge_history() -> None:
         start_history(history, export.read(), export_date or run_date)
-        merge_new_updates(history, feed, run_date)
+        if feed.latest():
+            merge_new_updates(history, feed, run_date)
         warehouse.register(HISTORY)
 
     def set_aside_unusable() -> None:
-        quarantine_unusable(warehouse, HISTORY, export.read(), feed.read())
+        updates = feed.read() if feed.latest() else export.read().limit(0)
+        quarantine_unusable(warehouse, HISTORY, export.read(), updates)
 
     warehouse.create_layers()
-    paths = {name: f"{input_dir}/{place}" for name, place in INPUT_PLACES.items()}
-    bronze, silver, gold = batch_stages(warehouse, paths, run_date)
-    drain_employees = partial(ingest_employee_updates, warehouse, paths["employee_updates"])
-    drain_salaries = partial(ingest_salary_updates, warehouse, paths["salary_updates"])
-    stages = [
-        {**bronze, EMPLOYEE_FEED: drain_employees},
-        {**silver, HISTORY: merge_history, quarantine_of(HISTORY): set_aside_unusable},
-        {**gold, LIVE_SALARIES: drain_salaries},
-    ]
-    run_stages(stages, Journal(warehouse, run_date))
+    loads, silver, gold = batch_stages(warehouse, paths, run_date, multi_line)
+    silver = {**silver, HISTORY: merge_history, quarantine_of(HISTORY): set_aside_unusable}
+    if paths.keys() >= set(ACCESS_LISTS):
+        gold = {**gold, ENRICHED + SECURE: partial(publish_secure_views, warehouse)}
+    run_stages([loads, silver, gold], Journal(warehouse, run_date))
 
 
-def reopen(warehouse: Warehouse) -> None:
-    """Put the tables of a warehouse that has been run, and its gold views, into the catalog.
+def run_workflow(
+    warehouse: Warehouse,
+    input_dir: str,
+    run_date: date,
+    export_date: date | None = None,
+    multi_line: bool = True,
+) -> None:
+    """Bring a warehouse up to date from an input folder: all layers, the history and both feeds.
 
-    Keyed tables are left out, since plain SQL would show their superseded rows.
+    ``export_date`` is when the first versions of a new history start, by default the run date.
+    Without ``multi_line``, values cannot hold line breaks and large files are split over tasks.
     """
+    paths = {name: f"{input_dir}/{place}" for name, place in INPUT_PLACES.items()}
+    if not any(files.exists(warehouse.spark, paths[name]) for name in ACCESS_LISTS):
+        paths = {name: path for name, path in paths.items() if name not in ACCESS_LISTS}
+    run_on_paths(warehouse, paths, run_date, export_date, multi_line)
+
+
+def reopen(warehouse: Warehouse) -> None:
+    """Put the tables of a warehouse that has been run, and all its views, into the catalog."""
     for name in warehouse.stored_names():
-        if not is_keyed(warehouse.table(name)):
-            warehouse.register(name)
+        warehouse.register(name)
     publish_payroll_view(warehouse)
     publish_headcount_view(warehouse)
+    if warehouse.table(DIRECTORY).latest():
+        publish_secure_views(warehouse)
 
 
-def export_inputs(spark: SparkSession, data_dir: str) -> str:
-    """Lay raw Parquet tables out as the workflow's CSV input, in a new scratch folder."""
+def export_inputs(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, str]:
+    """Lay raw Parquet tables out as the workflow's CSV input in a new scratch folder."""
     input_dir = scratch_folder(spark)
+    paths = {name: f"{input_dir}/{INPUT_PLACES[name]}" for name in names}
 
     def export(name: str) -> None:
-        write_csv(read_raw(spark, data_dir, name), f"{input_dir}/{INPUT_PLACES[name]}")
+        write_csv(read_raw(spark, data_dir, name), paths[name])
 
-    run_together(spark, *(partial(export, name) for name in INPUT_PLACES))
-    return input_dir
+    run_together(spark, *(partial(export, name) for name in names))
+    return paths
 
 
 def workflow_full_run(spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE) -> DataFrame:
@@ -180,5 +226,6 @@ def workflow_full_run(spark: SparkSession, data_dir: str, run_date: date = MERGE
     of an unknown type stop at bronze, so the totals leave them out.
     """
     warehouse = Warehouse.scratch(spark)
-    run_workflow(warehouse, export_inputs(spark, data_dir), run_date, min(EXPORT_DATE, run_date))
+    paths = export_inputs(spark, data_dir, [*EXPORTS, *FEEDS])
+    run_on_paths(warehouse, paths, run_date, min(EXPORT_DATE, run_date))
     return payroll_report(warehouse)

@@ -18,6 +18,7 @@ from crewledger.operators.history import (
 from crewledger.operators.layout import compact
 from crewledger.operators.rules import RuleViolation
 from crewledger.plans.title_history import (
+    CLOSED_PART,
     HISTORY,
     build_history,
     merge_into_history,
@@ -95,8 +96,13 @@ def test_repeating_a_merge_changes_nothing_and_going_back_is_refused(history):
     assert bag(history.read()) == before
 
 
+def test_a_second_change_on_one_day_replaces_the_first(history):
+    merge_into_history(history, updates((1, "c")), FEB)
+    assert_rows(versions(history), [(1, "a", JAN, FEB), (1, "c", FEB, None), (2, "a", JAN, None)])
+
+
 def test_closed_versions_are_not_rewritten_and_survive_compaction(history):
-    closed = history.version().may_hold("false")
+    closed = history.version().may_hold(CLOSED_PART)
     merge_into_history(history, updates((1, "c")), MAR)
     assert closed and set(closed) < set(history.version().folders)
     compact(history)

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewledger.operators.policies import Reader
-from crewledger.plans.governance import DIRECTORY, publish_secure_views, serve
+from crewledger.plans.governance import serve
+from crewledger.plans.secure_views import DIRECTORY, GRANTS, define_policies, protect
 from crewledger.schemas import DEPARTMENT_ACCESS, GROUP_MEMBERS
 from crewledger.sources.raw import read_raw
-from tests.support import assert_rows, frame, plan_of, sample_dir
+from tests.support import assert_rows, bag, frame, plan_of, sample_dir
 
 STAFF = [(7, "Ann", "ann@staff.example"), (8, "Bo", "bo@staff.example"), (None, "Cy", None)]
 MASKED = [(department, None, None) for department, _, _ in STAFF]
@@ -58,11 +59,28 @@ def test_secure_views_follow_the_current_users_groups(spark, warehouse, staff):
         return frame(GROUP_MEMBERS, [*others, *((user, group) for group in groups)])
 
     warehouse.store("silver.staff", staff)
+    warehouse.store(DIRECTORY, directory())
+    warehouse.store(GRANTS, frame(DEPARTMENT_ACCESS, [("other", 7)]))
     for _ in range(2):
-        publish_secure_views(warehouse, directory(), ["silver.staff"])
+        define_policies(warehouse)
+        protect(warehouse, "silver.staff")
         assert_rows(warehouse.view("silver.staff_secure"), [])
+    warehouse.store(GRANTS, frame(DEPARTMENT_ACCESS, [(user, 7), (user, 7), (user, None)]))
+    assert_rows(warehouse.view("silver.staff_secure"), MASKED[:1])
     warehouse.store(DIRECTORY, directory("hr_admin"))
     assert_rows(warehouse.view("silver.staff_secure"), MASKED)
     warehouse.store(DIRECTORY, directory("hr_admin", "pii_hr_access"))
     assert_rows(warehouse.view("silver.staff_secure"), STAFF)
     assert "Join" not in plan_of(warehouse.view("silver.staff_secure"))
+
+
+def test_the_sql_functions_serve_named_readers_as_the_operators_do(warehouse, staff):
+    readers = [Reader("7", ["pii_hr_access"]), Reader("07"), Reader("o'{x}\\ OR true --")]
+    grants = frame(DEPARTMENT_ACCESS, [("7", 8), (readers[2].name, 8), (None, 7)])
+    warehouse.store("silver.staff", staff)
+    warehouse.store(DIRECTORY, frame(GROUP_MEMBERS, [("7", "pii_hr_access")]))
+    warehouse.store(GRANTS, grants)
+    define_policies(warehouse)
+    for reader in readers:
+        protect(warehouse, "silver.staff", reader.name, "_theirs")
+        assert bag(warehouse.view("silver.staff_theirs")) == bag(serve(staff, reader, grants))

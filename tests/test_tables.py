@@ -14,7 +14,7 @@ from crewledger.sources import files, scratch
 from crewledger.sources.routing import Route, write_split
 from crewledger.sources.versioned import Batch
 from crewledger.workflows.drills import StopsBeforePublishing, failing
-from tests.support import assert_rows, bag, frame
+from tests.support import assert_rows, bag, frame, plan_of
 
 
 def numbers(*values):
@@ -169,6 +169,12 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert rows.inputFiles() and all(path.startswith(shared) for path in rows.inputFiles())
 
 
+def test_bucketed_rows_are_grouped_without_a_shuffle_and_leave_no_catalog_entry(spark):
+    counted = scratch.materialize_bucketed(numbers(1, 1, 2), "n").groupBy("n").count()
+    assert_rows(counted, [(1, 2), (2, 1)])
+    assert "Exchange" not in plan_of(counted) and not spark.catalog.listTables("default")
+
+
 def test_jobs_run_together_all_finish_before_a_failure_is_raised(spark, table):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: table.append(spark.range(1)))

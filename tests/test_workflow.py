@@ -9,12 +9,20 @@ import pytest
 from crewledger.__main__ import main
 from crewledger.operators.keyed import KeyedTable
 from crewledger.plans.enrichment import ENRICHED
-from crewledger.plans.gold import PAYROLL_VIEW, budget_report, payroll_report
-from crewledger.plans.quality import TABLE_KEYS
+from crewledger.plans.gold import (
+    HEADCOUNT_VIEW,
+    PAYROLL_VIEW,
+    budget_report,
+    gold_dept_payroll_summary,
+    payroll_report,
+)
+from crewledger.plans.quality import TABLE_KEYS, layer_key_audit
+from crewledger.plans.secure_views import SECURE
 from crewledger.plans.title_history import HISTORY
+from crewledger.sources.warehouse import SCRATCH_PREFIX_SETTING
 from crewledger.workflows.drills import StopsBeforePublishing, failing
-from crewledger.workflows.full_run import Journal, run_workflow
-from tests.support import assert_rows, sample_dir
+from crewledger.workflows.full_run import ENRICHED_CHANGES, Journal, run_workflow
+from tests.support import assert_rows, bag, sample_dir
 
 RUN_DATE = date(2024, 2, 1)
 STAFF = "employee_id,full_name,email,department_id,job_title,hire_date,employment_type,manager_id"
@@ -37,6 +45,8 @@ INPUT = {
         "department_id,department_name,location,head_count_budget",
         "10,Sales,Oslo,1",
     ],
+    "raw/group_members.csv": ["user_name,group_name", "ann,hr_admin"],
+    "raw/department_access.csv": ["user_name,department_id", "bo,10"],
     "landing/employees/a.csv": [STAFF, "2,Bo,bo@staff.example,10,Lead,2021-01-01,contract,1"],
     "landing/salaries/a.csv": [PAY, "5,2,700,n/a,EUR,2024-01-15"],
 }
@@ -55,7 +65,7 @@ def input_dir(tmp_path):
 def test_a_warehouse_keeps_its_rows_when_optimized_rerun_and_reopened(warehouse, input_dir, capsys):
     target = [warehouse.root, "--prefix", warehouse.prefix]
     run = ["run", input_dir, *target, "--run-date", str(RUN_DATE), "--export-date", "2024-01-01"]
-    for command in (run, ["optimize", *target], run):
+    for command in (run, ["optimize", *target], [*run, "--no-multi-line"]):
         main(command)
         sizes = {name: warehouse.view(name).count() for name in (*TABLE_KEYS, HISTORY)}
         assert sizes == {
@@ -70,14 +80,18 @@ def test_a_warehouse_keeps_its_rows_when_optimized_rerun_and_reopened(warehouse,
         assert_rows(payroll_report(warehouse), PAYROLL)
     assert "1600.00" in capsys.readouterr().out
 
-    KeyedTable(warehouse.table("gold.keyed"), ["id"]).upsert(warehouse.spark.range(1))
+    for size in (1, 2):
+        KeyedTable(warehouse.table("gold.keyed"), ["id"]).upsert(warehouse.spark.range(size))
     unregistered = f"new_{warehouse.prefix}"
     statement = f"SELECT employment_type FROM {unregistered}bronze.employees_quarantine"
     main(["sql", warehouse.root, statement, "--prefix", unregistered])
     assert "intern" in capsys.readouterr().out
     reopened = replace(warehouse, prefix=unregistered)
     assert_rows(payroll_report(reopened), PAYROLL)
-    assert not reopened.is_registered("gold.keyed")
+    assert_rows(reopened.view("gold.keyed"), [(0,), (1,)])
+    assert_rows(reopened.view(ENRICHED_CHANGES), [])
+    for protected in (ENRICHED, HISTORY, PAYROLL_VIEW, HEADCOUNT_VIEW):
+        assert_rows(reopened.view(protected + SECURE), [])
 
 
 def test_a_failed_run_is_resumed_even_by_an_application_with_an_empty_catalog(warehouse, input_dir):
@@ -95,6 +109,15 @@ def test_a_failed_run_is_resumed_even_by_an_application_with_an_empty_catalog(wa
     assert_rows(budget_report(reopened), [(10, "Sales", "Oslo", 1, 2, 1, "OVER BUDGET")])
 
 
+def test_a_gold_view_outlives_other_jobs_and_follows_a_refresh(spark, warehouse, configure):
+    configure({SCRATCH_PREFIX_SETTING: warehouse.prefix})
+    published = bag(gold_dept_payroll_summary(spark, sample_dir("sf0.001")))
+    layer_key_audit(spark, sample_dir("sf0.001"))
+    assert bag(warehouse.view(PAYROLL_VIEW)) == published
+    warehouse.store(ENRICHED, warehouse.view(ENRICHED).limit(1))
+    assert_rows(warehouse.view(PAYROLL_VIEW).select("employee_count"), [(1,)])
+
+
 def test_jobs_are_listed_and_run_by_name(spark, tmp_path, capsys):
     main(["jobs"])
     assert "latest_salary" in capsys.readouterr().out
