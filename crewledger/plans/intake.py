@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from crewledger.functions.text import read_bare_date, read_date, read_integer, read_number
+from crewledger.functions.text import (
+    read_bare_date,
+    read_date,
+    read_integer,
+    read_number,
+    read_time,
+)
 from crewledger.functions.times import whole_seconds
 from crewledger.operators.joins import lookup
 from crewledger.schemas import EMPLOYEE_COLUMNS, SALARY_COLUMNS
@@ -29,7 +35,7 @@ INFERRED_TYPES: Readers = {
     "bigint": read_integer,
     "double": read_number,
     "date": read_bare_date,
-    "timestamp": read_date,
+    "timestamp": read_time,
 }
 EMPLOYEE_READERS: Readers = {
     "employee_id": read_integer,
@@ -56,14 +62,11 @@ def unreadable(name: str) -> Column:
     return F.col("text")[name].isNotNull() & F.col(name).isNull()
 
 
-def infer_column_types(files: DataFrame) -> DataFrame:
-    """Per feed and header name, the narrowest type that fits every value in every file."""
+def infer_column_types(lines: DataFrame) -> DataFrame:
+    """Per feed and header name of parsed lines, the narrowest type that fits every value."""
     name, value = F.col("column_name"), F.col("value")
-    cells = (
-        parse_lines(files)
-        .withColumn("column_name", F.explode(F.array_distinct("header")))
-        .withColumn("value", field(name))
-    )
+    names = lines.withColumn("column_name", F.explode(F.array_distinct("header")))
+    cells = names.withColumn("value", field(name))
     filled = F.count(value)
     fitting = (
         F.when((filled > 0) & (F.count(read(value)) == filled), kind)
@@ -166,7 +169,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     narrowest of bigint, double, date, timestamp and string that fits them all.
     """
     table = Warehouse.scratch(spark).table(FEED_SCHEMAS)
-    table.overwrite(infer_column_types(read_raw(spark, data_dir, "landing_files")))
+    table.overwrite(infer_column_types(parse_lines(read_raw(spark, data_dir, "landing_files"))))
     return table.read()
 
 

@@ -20,8 +20,21 @@ from crewledger.plans import (
     title_history_sql,
     workforce_sql,
 )
-from crewledger.streaming import employees_sql, ingest_sql, pairing_sql, salaries_sql
-from crewledger.workflows import drills_sql, maintenance_sql
+from crewledger.streaming import (
+    employees_sql,
+    evolution_sql,
+    ingest_sql,
+    live_payroll_sql,
+    pairing_sql,
+    salaries_sql,
+)
+from crewledger.workflows import (
+    drills_sql,
+    erasure_sql,
+    maintenance_sql,
+    refreshes_sql,
+    serving_sql,
+)
 
 # Statements of every column of a job's result.
 WHOLE = {
@@ -92,6 +105,12 @@ WHOLE = {
     "stream_history_merge": employees_sql.STREAMED_HISTORY,
     "stream_headcount_vs_budget": employees_sql.LIVE_HEADCOUNT,
     "stream_update_salary_join": pairing_sql.UPDATE_SALARY_PAIRS,
+    "workflow_secure_views": serving_sql.ROWS_OF_TYPICAL_READERS,
+    "workflow_change_capture": refreshes_sql.ENRICHED_CHANGES,
+    "workflow_run_history": refreshes_sql.RUN_HISTORY,
+    "leaver_data_erasure": erasure_sql.ROWS_AFTER_ERASURE,
+    "stream_live_payroll": live_payroll_sql.LIVE_PAYROLL,
+    "stream_schema_evolution": evolution_sql.EVOLVED_COLUMNS,
 }
 
 # Statements of all rows of a result, less its load times, file names, estimates and scores.

@@ -22,7 +22,7 @@ from crewledger.schemas import (
 )
 from crewledger.sources.csv_files import read_csv, write_csv
 from crewledger.sources.routing import quarantine_of
-from crewledger.sources.uploads import data_lines
+from crewledger.sources.uploads import data_lines, parse_lines
 from tests.awkward import BYTE_ORDER_MARK, TEXTS
 from tests.support import assert_rows, frame
 
@@ -58,14 +58,15 @@ def test_exports_are_read_by_header_and_misfits_are_errors(spark, tmp_path):
         read(f"{header}\nOslo,many,Sales,1\n").collect()
 
 
-def test_a_huge_file_is_split_over_tasks(spark, tmp_path, configure, monkeypatch):
+def test_a_file_is_split_over_tasks_or_keeps_line_breaks_as_asked(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1k"})
-    monkeypatch.setattr("crewledger.sources.csv_files.MAX_UNSPLIT_BYTES", 1024)
-    path = tmp_path / "numbers.csv"
-    path.write_text("\n".join(["n", *map(str, range(2000))]))
-    rows = read_csv(spark, str(path))
+    plain, quoted = tmp_path / "plain.csv", tmp_path / "quoted.csv"
+    plain.write_text("\n".join(["n", *map(str, range(2000))]))
+    rows = read_csv(spark, str(plain), multi_line=False)
     assert_rows(rows, zip(range(2000)))
     assert rows.rdd.getNumPartitions() > 5
+    quoted.write_text("note\n" + '"two\nlines"\n' * 2000)
+    assert_rows(read_csv(spark, str(quoted)), [("two\nlines",)] * 2000)
 
 
 def test_inferred_types_are_set_beside_the_declared_ones(spark, tmp_path):
@@ -171,6 +172,6 @@ def test_one_misfit_in_any_file_widens_the_saved_type(warehouse):
         "a,b,c,d,e,f\n1,1,2024-01-01,2024-01-01,1,",
         "e,d,b\nx,2024-01-01 10:00:00,1.5\nmalformed",
     )
-    warehouse.table(intake.FEED_SCHEMAS).overwrite(intake.infer_column_types(files))
+    warehouse.table(intake.FEED_SCHEMAS).overwrite(intake.infer_column_types(parse_lines(files)))
     saved = intake.saved_feed_schema(warehouse, "employees")
     assert saved.simpleString() == "struct<a:bigint,b:double,c:date,d:timestamp,e:string,f:string>"

@@ -1,15 +1,15 @@
 """Streams under restarts, stops and other batch boundaries. All feed rows are made up."""
 
-import os
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from crewledger.plans.defaults import EXPORT_DATE
-from crewledger.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_UPDATES, LANDING_FILES, SALARY_UPDATES
+from crewledger.schemas import EMPLOYEE_UPDATES, EMPLOYEES, LANDING_FILES, SALARIES, SALARY_UPDATES
 from crewledger.sources.raw import read_raw, read_raws
 from crewledger.sources.routing import quarantine_of
 from crewledger.sources.uploads import read_uploads
@@ -17,15 +17,12 @@ from crewledger.sources.versioned import VersionedTable
 from crewledger.sources.warehouse import Warehouse
 from crewledger.streaming import employees_sql, salaries, salaries_sql
 from crewledger.streaming.employees import LiveHeadcount, LiveHistory
+from crewledger.streaming.evolution import EvolvingFeed
 from crewledger.streaming.flow import Flow
-from crewledger.streaming.ingest import (
-    EMPLOYEE_FEED,
-    UPLOADED_SALARIES,
-    ingest_employee_updates,
-    ingest_salary_uploads,
-)
+from crewledger.streaming.ingest import UPLOADED_SALARIES, ingest_salary_uploads
 from crewledger.streaming.ingest_sql import MALFORMED_SALARY_LINES, RESCUED_SALARY_LINES
-from crewledger.streaming.pairing import PAIRS, PooledIds, pair_feeds
+from crewledger.streaming.live_payroll import LIVE_PAYROLL, LivePayroll
+from crewledger.streaming.pairing import PAIRS, pair_feeds
 from crewledger.streaming.replay import Landing, play, replay, waves
 from crewledger.workflows.drills import PlannedStop
 from tests.awkward import AwkwardCompany, write_tables
@@ -168,30 +165,43 @@ def test_a_replay_delivers_every_row_once_in_order_of_landing(spark, warehouse,
     assert [row for wave in landed for row in wave] == sorted(bag(feed, "landed_at", "arrival_id"))
 
 
-def test_each_landed_file_is_read_once_and_dated_by_its_arrival(warehouse, tmp_path):
-    folder = tmp_path / "landing"
-    folder.mkdir()
+def test_live_payroll_is_read_by_name_before_and_after_each_batch(warehouse):
+    def move(number, department):
+        landed = {"arrival_id": number, "landed_at": NEW_YEAR}
+        return landed | {"employee_id": 1, "department_id": department}
 
-    def land(name, line, header=EMPLOYEE_COLUMNS, dated=NEW_YEAR):
-        (folder / name).write_text(f"{','.join(header)}\n{line}\n")
-        os.utime(folder / name, (0, dated.replace(tzinfo=timezone.utc).timestamp()))
+    payroll = LivePayroll(warehouse)
+    salaries = frame(SALARIES, [(1, 1, Decimal(100), Decimal(0), "EUR", "2023-01-01")])
+    payroll.start(frame(EMPLOYEES, [{"employee_id": 1, "department_id": 7}]), salaries)
+    assert_rows(warehouse.view(LIVE_PAYROLL), [(7, 1, 100)])
+    landing = Landing.of(frame(EMPLOYEE_UPDATES, [move(0, 8), move(1, None)]))
+    query = payroll.follow_employees(landing.stream()).start(processingTime="0 seconds")
+    try:
+        for number, department in enumerate([8, None]):
+            landing.land(F.col("arrival_id") == number)
+            query.processAllAvailable()
+            assert_rows(warehouse.view(LIVE_PAYROLL), [(department, 1, 100)])
+    finally:
+        query.stop()
 
-    def ingested():
-        ingest_employee_updates(warehouse, str(folder), files_per_batch=1)
-        return warehouse.view(EMPLOYEE_FEED).select("source_file", "landed_at", "employee_id")
 
-    assert_rows(ingested(), [])
-    land("a.csv", "1,,,,,,,")
-    land("b.csv", "two,,,,,,,")
-    expected = [("a.csv", NEW_YEAR, 1), ("b.csv", NEW_YEAR, None)]
-    for _ in range(2):
-        assert_rows(ingested(), expected)
-    long_ago = datetime(2020, 1, 1)
-    land("archived.csv", "3,,,,,,,", dated=long_ago)
-    assert_rows(ingested(), [*expected, ("archived.csv", long_ago, 3)])
-    land("c.csv", ",,,,,,,3", header=EMPLOYEE_COLUMNS[::-1])
-    with pytest.raises(StreamingQueryException, match="c.csv"):
-        ingested()
+def test_inferred_columns_are_kept_across_restarts_and_added_to(spark, warehouse, tmp_path):
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    landings = {"a": "ID,pay\n1,10\ncut", "b": "pay,id,since,a.b\nmuch,2,2024-01-01,\n", "c": ""}
+    for name, text in landings.items():
+        (folder / f"{name}.csv").write_text(text)
+        feed = EvolvingFeed(warehouse, "salaries")
+        feed.run(read_uploads(spark, str(folder), "salaries", stream=True))
+    assert_rows(
+        warehouse.view(feed.name).select("id", "pay", "since", "_rescued.pay"),
+        [(1, 10, None, None), (2, None, NEW_YEAR.date(), "much")],
+    )
+    assert_rows(feed.quarantine.read().select("_line_no", "_line"), [(3, "cut")])
+    first = [("id", "bigint", 1, 2, 0, 0), ("pay", "bigint", 1, 1, 1, 1)]
+    assert_rows(
+        feed.profile(), [*first, ("since", "date", 2, 1, 1, 0), ("a.b", "string", 2, 0, 2, 0)]
+    )
 
 
 def test_an_upload_folder_is_read_by_each_files_own_header(spark, warehouse, tmp_path):
@@ -220,7 +230,7 @@ def test_salted_feeds_pair_once_across_batches_and_old_rows_are_forgotten(spark,
     changes = feed(EMPLOYEE_UPDATES, (1, 0), (1, 1), (2, 1), (None, 0), *later)
     payments = feed(SALARY_UPDATES, (1, 0), (1, 168), (1, 168.001), (2, 2), (None, 0), *later)
     landed = F.timestamp_diff("HOUR", F.lit(str(NEW_YEAR)).cast("timestamp_ntz"), "landed_at")
-    flow = pair_feeds(changes.stream(), payments.stream(), warehouse, PooledIds([1], [1, 2]))
+    flow = pair_feeds(changes.stream(), payments.stream(), warehouse)
     for first, last in ((0, 100), (101, 1000), (1001, 2000)):
         play(flow, [landed.between(first, last)], changes, payments)
     pairs = warehouse.table(PAIRS).read().select("employee_arrival_id", "salary_arrival_id")
@@ -228,3 +238,13 @@ def test_salted_feeds_pair_once_across_batches_and_old_rows_are_forgotten(spark,
     for side in ("left", "right"):
         state = spark.read.format("statestore").load(warehouse.checkpoint(PAIRS), joinSide=side)
         assert set(bag(state, "value.employee_id")) == {(9,)}
+
+
+def test_the_pairing_spreads_a_hot_id_that_it_was_not_told_about(spark, warehouse):
+    rows = [{"arrival_id": n, "landed_at": NEW_YEAR, "employee_id": 1} for n in range(200)]
+    feeds = frame(EMPLOYEE_UPDATES, rows[:1]), frame(SALARY_UPDATES, rows)
+    replay(lambda *streams: pair_feeds(*streams, warehouse), *feeds)
+    assert warehouse.view(PAIRS).count() == 200
+    state = spark.read.format("statestore").load(warehouse.checkpoint(PAIRS), joinSide="right")
+    per_partition = bag(state, "partition_id")
+    assert max(per_partition.values()) < 0.9 * per_partition.total()
