@@ -63,13 +63,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the documents in shards of equal bytes, by language and length, and list the shards."""
+    """Store the documents in shards of equal bytes, by language and length, and list the shards.
+
+    Sizes and checksums are taken from the stored texts, a null one having no bytes.
+    """
     docs = read_table(spark, data_dir, "documents")
     sharded = shard_documents(docs, ["lang", "n_chars"], shards=SHARDS)
     listing = write_shards(sharded, f"{scratch_folder(spark)}/shards").select(
         "doc_id",
         document_bytes().alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.zeroifnull(F.crc32(F.col("text").cast("binary"))).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
     )
