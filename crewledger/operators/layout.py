@@ -1,6 +1,7 @@
 """File layout: z-order clustering, compaction, and what a layout lets filters skip."""
 
 from collections.abc import Sequence
+from functools import partial
 from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from crewledger.operators.joins import lookup
 from crewledger.operators.ranges import Ranges
 from crewledger.operators.ranks import rank_values
+from crewledger.parallel import run_together
 from crewledger.sources.scratch import materialize
 from crewledger.sources.versioned import VersionedTable
 
@@ -48,8 +50,10 @@ def cluster(
     row_count = rows.count()
     cells = [f"_cell_{name}" for name in columns]
     placed = rows.withColumn("_spread", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    for cell, value in zip(cells, map(F.col, columns)):
-        placed = Ranges.estimate(rows, value, 1 << bits, row_count).number(placed, value, cell)
+    # Each sample reads only its own column, so together they make one pass over the files.
+    samples = (partial(Ranges.estimate, rows, F.col(one), 1 << bits, row_count) for one in columns)
+    for cell, column, ranges in zip(cells, columns, run_together(table.spark, *samples)):
+        placed = ranges.number(placed, F.col(column), cell)
     clustered = (
         placed.select(*rows.columns, interleave_bits(cells, bits).alias("_z"), "_spread")
         .repartitionByRange(file_count, "_z", "_spread")
