@@ -70,12 +70,13 @@ def fit_and_score(staff: DataFrame, label: Column, penalty: float) -> DataFrame:
         return staff.withColumn("prediction", F.lit(lowest).cast("double"))
     # Equal rows are fitted as one weighted row, and in a fixed order, so that refits agree.
     alike = ["traits", *SERVICE_FEATURES, *(["label"] if is_yes_or_no else [])]
-    cells = _encoded(
+    cells = (
         training.groupBy(*alike)
         .agg(F.avg("label").alias("mean"), F.count("*").alias("weight"))
         .repartition(size // ROWS_PER_SOLVER_TASK + 1, *alike)
         .sortWithinPartitions(*alike)
     )
+    cells = materialize(_encoded(cells).select("features", "mean", "weight"))
     settings = {"labelCol": "mean", "weightCol": "weight", "regParam": penalty / size}
     if not is_yes_or_no:
         return LinearRegression(**settings).fit(cells).transform(_encoded(staff))
