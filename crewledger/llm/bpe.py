@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from zstandard import compress, decompress
 
-from crewledger.llm.tasks import gather, offsets_of, portions, ship_library
+from crewledger.llm.tasks import gather, offsets_of, portions, prepare_tasks
 from crewledger.llm.vocabulary import CONTRACTIONS, Kind, Vocabulary, ranges_of_kinds
 from crewledger.session import shuffle_width
 from crewledger.sources.scratch import materialize_bucketed
@@ -54,7 +54,7 @@ def encode(
     an empty table gives an empty result. ``block_bytes`` bounds the words a task holds at once.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
     words = docs.select(F.col(key).alias("key"), split_words(text, vocabulary).alias("words"))
 
@@ -85,7 +85,7 @@ def decode(
     unknown ids spell nothing, a null list gives a null text, and bytes that are not UTF-8 become
     U+FFFD. Every input row gives one row.
     """
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     pieces = rows.sparkSession.sparkContext.broadcast(pa.array([*vocabulary.pieces, b""]))
 
     @F.arrow_udf("string")
@@ -138,7 +138,7 @@ def _index_blocks(
     """For each block, a row with every document's layout and a request to every bucket."""
     first_block = TaskContext.get().partitionId() << 32
     for block, docs in enumerate(gather(batches, block_bytes), first_block):
-        words = pc.list_flatten(docs["words"]).combine_chunks().dictionary_encode()
+        words = pc.list_flatten(docs["words"]).dictionary_encode().combine_chunks()
         slots = words.indices.to_numpy()
         starts = offsets_of(pc.list_value_length(docs["words"]).to_numpy())
         layout = [slots[start:end].tobytes() for start, end in zip(starts, starts[1:])]
@@ -171,6 +171,8 @@ def _answer_requests(
     requests: Iterator[pa.RecordBatch], vocabulary: Vocabulary
 ) -> Iterator[pa.RecordBatch]:
     """Replace the words in one bucket's requests by their ids."""
+    # The worker may have held a block before, and Arrow keeps freed memory to itself.
+    pa.default_memory_pool().release_unused()
 
     @cache
     def ids_of(word: bytes) -> bytes:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewledger.llm.tasks import ship_library
+from crewledger.llm.tasks import prepare_tasks
 from crewledger.operators.joins import lookup
 from crewledger.sources.scratch import materialize, materialize_by
 
@@ -145,7 +145,7 @@ def _draw(docs: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame, Data
 
 def _climb(entrants: DataFrame, fan_in: int) -> DataFrame:
     """Settle the trees of all sources, one level at a time."""
-    ship_library(entrants.sparkSession)
+    prepare_tasks(entrants.sparkSession)
     is_open = (F.col("chance") > 0) & (F.col("chance") < 1)
     copies = (F.col("copies") + F.col("chance")).cast("long").alias("copies")
     parents = {"node": F.floor(F.col("node") / fan_in), "nodes": F.ceil(F.col("nodes") / fan_in)}

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.pruned_graph import NO_NODE, SEARCHES_AT_ONCE, beam_search, build_graph
-from crewledger.llm.tasks import offsets_of, places_in_runs, ship_library
+from crewledger.llm.tasks import offsets_of, places_in_runs, prepare_tasks
 from crewledger.llm.vectors import (
     Vectors,
     as_matrices,
@@ -48,7 +48,7 @@ def build_index(
     its least vector. Shorter vectors are padded with zeros. An empty table gives an empty index.
     Larger shards take longer to build and make each query cheaper.
     """
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     vectors = _usable(rows, key, vector)
     shards = vectors.blocks(shard_rows)
     kind = vectors.rows.schema["vector"].dataType.simpleString()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from crewledger.llm.tasks import offsets_of, portions, ship_library
+from crewledger.llm.tasks import offsets_of, portions, prepare_tasks
 from crewledger.operators.components import connected_components
 from crewledger.operators.joins import lookup
 from crewledger.sources.scratch import materialize
@@ -91,7 +91,7 @@ def near_links(
     """
     if not 0 <= max_distance < _BYTES:
         raise ValueError("a shared byte is only guaranteed for distances from 0 to 7")
-    ship_library(fingerprints.sparkSession)
+    prepare_tasks(fingerprints.sparkSession)
     distinct = materialize(fingerprints.select("fingerprint").distinct())
     masks = _index_masks(distinct.count(), max_distance, list_length)
     postings = distinct.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
@@ -141,7 +141,7 @@ def _members(
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(one.as_py() or b"", shingle_words) for one in texts], "int64")
 
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     printed = fingerprints(F.col(text).cast("binary")).alias("fingerprint")
     rows = materialize(docs.select(F.col(key).alias("key"), printed, *_identity(key, text)))
     components = connected_components(near_links(rows, max_distance), "one", "other")

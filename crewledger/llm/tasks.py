@@ -10,14 +10,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from crewledger.session import set_unless_chosen
 from crewledger.sources import files
 from crewledger.sources.scratch import scratch_folder
 
+# A Python worker holds several copies of a batch, outside the memory that Spark manages.
+_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 _ARCHIVE = "crewledger-tasks.zip"
 _shipping = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Get a session ready to run this package's Python on its executors."""
+    set_unless_chosen(spark, _SETTINGS)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, once per application.
 
     Nothing is done if it was itself imported from an archive, as ``--py-files`` has sent that.

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.tasks import offsets_of, places_in_runs, portions, ship_library
+from crewledger.llm.tasks import offsets_of, places_in_runs, portions, prepare_tasks
 from crewledger.llm.transducer import END_OF_TEXT, START, Transducer
 from crewledger.llm.vocabulary import Vocabulary
 
@@ -33,7 +33,7 @@ def count_tokens(
     texts count 0, the string of a special token counts 1, and invalid UTF-8 reads as U+FFFD. An
     empty table stays empty. ``chunk_bytes`` never changes a count.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("long")

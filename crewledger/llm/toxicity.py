@@ -17,7 +17,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.tasks import portions, ship_library
+from crewledger.llm.tasks import portions, prepare_tasks
 from crewledger.llm.toxicity_features import FEATURES, Lexicon, features_of, terms_of
 from crewledger.sources.scratch import materialize
 
@@ -63,7 +63,7 @@ def fit_toxicity(
     text is an empty one. Equal texts are one example, which is toxic if any of their labels says
     so. If the examples lack either class, as when a table is empty, the model is a constant.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     examples = _examples(docs, labels, max_examples, key, text, label)
     is_training = F.col("fold") != _CALIBRATION_FOLD
     count, base_rate, training_rate = examples.agg(
@@ -168,7 +168,7 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
 
 
 def _features(rows: DataFrame, lexicon: Lexicon, text: str, edition: Column) -> Column:
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(lexicon)
 
     @F.arrow_udf("array<double>")

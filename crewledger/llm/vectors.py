@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crewledger.llm.tasks import ship_library
+from crewledger.llm.tasks import prepare_tasks
 from crewledger.session import shuffle_width
 from crewledger.sources.scratch import materialize
 
@@ -76,7 +76,7 @@ def map_tiles(
         tiled = rows.withColumn("tile", F.explode(tiles.cast("array<int>")))
         return tiled.repartitionById(tasks, "tile").groupBy("tile")
 
-    ship_library(queries.sparkSession)
+    prepare_tasks(queries.sparkSession)
     first, last = block_of_id(query_blocks) * shards, F.lit(query_blocks * shards - 1)
     across = dealt(queries, F.sequence(first, first + shards - 1))
     down = dealt(sharded, F.sequence(F.col("shard"), last, F.lit(shards)))
