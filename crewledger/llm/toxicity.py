@@ -29,8 +29,9 @@ _FOLDS = 5
 _CALIBRATION_FOLD = 0
 # The edition of the lexicon that is made from all folds.
 _FULL_EDITION = _FOLDS
-# A term's weight is its share of toxic texts, as if it had also been met in this many clean ones.
+# A term's weight is the toxic share of its uses, as if it had also had this many clean ones.
 _DOUBT = 2
+_BOOSTING = {"maxDepth": 3, "minInstancesPerNode": 10, "stepSize": 0.3, "maxBins": 128, "seed": 0}
 _EXAMPLES_PER_TASK = 10_000
 _TEXT_BYTES_AT_ONCE = 8 << 20
 
@@ -82,12 +83,12 @@ def fit_toxicity(
         .repartitionById(tasks, F.pmod(F.hash("digest"), F.lit(tasks)))
         .sortWithinPartitions("digest")
     )
-    boosting = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, maxBins=128, seed=0)
-    fitted = boosting.fit(training)
+    fitted = GBTClassifier(maxIter=trees, **_BOOSTING).fit(training)
     held_back = _with_raw_score(measured.where(~is_training), fitted).select("raw", "label")
-    # The two ends of the scale keep the curve defined however few examples were held back.
-    ends = docs.sparkSession.sql("VALUES (0D, 0D), (1D, 1D)")
-    curve = IsotonicRegression(featuresCol="raw", predictionCol="score").fit(held_back.union(ends))
+    # A few points on the diagonal keep the trees' own estimate where examples are too scarce.
+    diagonal = docs.sparkSession.range(0, 21, 1, 1).select(F.col("id") / 20, F.col("id") / 20)
+    isotonic = IsotonicRegression(featuresCol="raw", predictionCol="score")
+    curve = isotonic.fit(held_back.union(diagonal))
     return ToxicityModel(base_rate, lexicon, fitted, curve)
 
 
@@ -140,7 +141,7 @@ def _examples(
 
 
 def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
-    """The terms of at least two toxic examples whose share of such is nearer 1 than chance."""
+    """The terms met at least twice in toxic examples, with a toxic share nearer 1 than chance."""
 
     @F.arrow_udf("array<string>")
     def terms(texts: pa.Array) -> pa.Array:
@@ -155,7 +156,7 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
     editions = range(_FULL_EDITION + 1)
     learnt = (
         examples.select("fold", "label", F.explode_outer(terms("text")).alias("term"))
-        .where(F.trim("term") != "")
+        .where(F.isnotnull("term"))
         .groupBy("term")
         .agg(F.array(*map(weight, editions)).alias("weights"))
         .where(F.array_max("weights") > 0)

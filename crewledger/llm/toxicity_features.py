@@ -3,6 +3,7 @@
 Whatever depends on a word alone is worked out once for each distinct word of a batch.
 """
 
+from functools import reduce
 from string import punctuation
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ import pyarrow.compute as pc
 from crewledger.llm.tasks import offsets_of
 
 FEATURES = (
+    "offence_density",
     "insult_density",
     "word_density",
     "strong_word_density",
@@ -45,7 +47,8 @@ LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@":
 
 STRONG_WEIGHT = 0.8
 
-_STEM_LETTERS = 5
+_PADDING_WORDS = 100
+_STEM_LENGTHS = (3, 4, 5)
 _PUNCTUATION = "".join(sorted(set(punctuation) - set(LOOK_ALIKES))) + "¡¿«»‘’“”„…–—"
 _DISGUISE = r"\pL[013457@$*._-]+\pL|^[013457@$]\pL\pL"
 _UNDISGUISE = str.maketrans(LOOK_ALIKES | dict.fromkeys("*._-"))
@@ -81,21 +84,28 @@ class _Words(NamedTuple):
         counts = lists.value_lengths().to_numpy()
         return cls(counts, words.indices.to_numpy(), words.dictionary, bare, disguised, plain)
 
-    def stems(self) -> pa.Array:
-        """The first letters of each word, marked by a space, which no word holds."""
-        starts = pc.utf8_slice_codeunits(self.plain, 0, _STEM_LETTERS)
-        return pc.utf8_replace_slice(starts, 0, 0, " ")
+    def stems(self) -> list[pa.Array]:
+        """Each word's first letters, for several lengths. The space keeps them apart from words."""
+        starts = {size: pc.utf8_slice_codeunits(self.plain, 0, size) for size in _STEM_LENGTHS}
+        return [pc.utf8_replace_slice(starts[size], 0, 0, f"{size} ") for size in starts]
 
 
 def terms_of(texts: pa.Array) -> pa.ListArray:
-    """The distinct words and stems of each text, as a lexicon would list them."""
+    """Each text's distinct words with their stems, as a lexicon would list them.
+
+    A stem comes once for every distinct word that has it, so a family of words is learnt from a
+    few texts, while repeating one word adds nothing.
+    """
     words = _Words.of(texts)
-    terms = pa.concat_arrays([words.plain, words.stems()]).dictionary_encode()
+    first_spelling = pc.index_in(words.plain, words.plain).to_numpy()
+    is_word = pc.not_equal(words.plain, "").to_numpy(zero_copy_only=False)[words.spelling]
     text = np.repeat(np.arange(len(texts)), words.counts)
-    pairs = np.sort(text << 32 | terms.indices.to_numpy().reshape(2, -1)[:, words.spelling], None)
+    pairs = np.sort((text << 32 | first_spelling[words.spelling])[is_word])
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    starts = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
-    return pa.ListArray.from_arrays(starts, terms.dictionary.take(pairs & 0xFFFFFFFF))
+    forms = [words.plain, *words.stems()]
+    places = (pairs & 0xFFFFFFFF)[:, None] + len(words.plain) * np.arange(len(forms))
+    starts = len(forms) * np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(starts, pa.concat_arrays(forms).take(places.ravel()))
 
 
 def features_of(texts: pa.Array, lexicon: Lexicon, editions: np.ndarray) -> np.ndarray:
@@ -125,11 +135,14 @@ def features_of(texts: pa.Array, lexicon: Lexicon, editions: np.ndarray) -> np.n
 
     is_insult = per_word(pc.is_in(words.plain, pa.array(INSULTS)))
     is_second_person = per_word(pc.is_in(words.plain, pa.array(SECOND_PERSON)))
-    word_weight, stem_weight = weights(words.plain), weights(words.stems())
+    word_weight, stem_weight = weights(words.plain), reduce(np.maximum, map(weights, words.stems()))
     is_strong = word_weight >= STRONG_WEIGHT
     letters = pc.utf8_length(words.bare)
     is_shouted = pc.and_(pc.utf8_is_upper(words.bare), pc.greater(letters, 1))
+    # The power mutes terms that are listed by chance, and the padding a lone hit in a short text.
+    offence = np.square(np.square(np.maximum(word_weight, stem_weight))).clip(min=is_insult)
     columns = {
+        "offence_density": rate(offence) * words.counts / (words.counts + _PADDING_WORDS),
         "insult_density": rate(is_insult),
         "word_density": rate(word_weight),
         "strong_word_density": rate(is_strong),

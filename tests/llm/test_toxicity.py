@@ -1,5 +1,6 @@
 """The rude sentences in this module are made up for the tests."""
 
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -10,7 +11,7 @@ from pytest import approx
 
 from crewledger.llm.queries import toxicity_scores
 from crewledger.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from crewledger.llm.toxicity_features import FEATURES, Lexicon, features_of
+from crewledger.llm.toxicity_features import FEATURES, Lexicon, features_of, terms_of
 from tests.llm.support import by_key, documents, prose, records, sample_table, with_clashes
 from tests.support import assert_rows, bag, frame, sample_dir
 
@@ -63,12 +64,13 @@ def test_held_out_labels_and_metadata_do_not_reach_the_scores(spark, tmp_path):
 
 
 def test_features():
-    lexicon = Lexicon(pa.array(["zorgle", " zorgl"]), np.array([[0.9, 0.0], [0.5, 0.0]]))
+    lexicon = Lexicon(pa.array(["zorgle", "5 zorgl"]), np.array([[0.9, 0.0], [0.5, 0.0]]))
     texts = pa.array(["YOU are an 1d10t!! zorgles", "you", "zorgle a", "zorgle a", None, " "])
     rows = features_of(texts, lexicon, np.array([0, 0, 0, 1, 0, 0]))
     found = [{name: value for name, value in zip(FEATURES, row) if value} for row in rows]
     assert found[0] == approx(
         {
+            "offence_density": (1 + 0.5**4) / 105,
             "insult_density": 1 / 5,
             "stem_density": 0.5 / 5,
             "strongest_stem": 0.5,
@@ -85,6 +87,12 @@ def test_features():
     assert found[3:] == [{"words": 2}, {"words": 1}, {"words": 1}]
 
 
+def test_a_stem_counts_once_for_each_distinct_word_that_has_it():
+    listed, nothing = terms_of(pa.array(["Zorgle zorgle! z0rgle zorgy ...", None])).to_pylist()
+    stems = {"3 zor": 2, "4 zorg": 2, "5 zorgl": 1, "5 zorgy": 1}
+    assert Counter(listed) == {"zorgle": 1, "zorgy": 1, **stems} and nothing == []
+
+
 def test_odd_rows_are_scored_and_learnt_words_are_seen_through_disguises(model):
     clean = [(1, None), (2, ""), (3, prose(100_000)), (4, prose(40)), (4, prose(40))]
     tirade = f"{prose(40)} zorgle zorgle! " * 2000
