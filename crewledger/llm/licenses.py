@@ -6,7 +6,8 @@ its paragraphs, its lines and its sentences are each compared with the templates
 
 Two sets whose coefficient reaches ``t`` differ in size by a factor of at most ``(2 - t) / t``.
 Passages of a size that suits no template are dropped first, and the others meet only the
-templates of a suitable size. No text is shuffled.
+templates of a suitable size. The same bound limits how many of a template's bigrams a match can
+lack, so a text that holds none of the longest ones is not taken apart at all. No text is shuffled.
 """
 
 from collections.abc import Sequence
@@ -45,7 +46,9 @@ def scan_licenses(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     known = _bigrams_of_templates(docs.sparkSession, templates, threshold)
-    passages = _passages(docs, key, text).select("key", _bigrams(F.col("words")).alias("bigrams"))
+    texts = docs.select(F.col(key).alias("key"), _normalised(text).alias("text"))
+    passages = _passages(texts, _telltales(known))
+    passages = passages.select("key", _bigrams(F.col("words")).alias("bigrams"))
     suitable = F.col("size").between(*known.agg(F.min("least"), F.max("most")).first())
     bigrams = (
         passages.withColumns({"passage": F.xxhash64("bigrams"), "size": F.size("bigrams")})
@@ -94,7 +97,26 @@ def _bigrams_of_templates(
     )
 
 
-def _passages(docs: DataFrame, key: str, text: str) -> DataFrame:
+def _telltales(known: DataFrame) -> set[str]:
+    """Bigrams of which every match holds one: of each template, more than a match can lack."""
+    by_length = F.transform("bigrams", lambda one: F.struct(-F.length(one), one.alias("bigram")))
+    spare = (F.col("template_size") - F.col("least")).cast("int")
+    longest = F.slice(F.sort_array(by_length), 1, spare + 1)
+    return {row[0] for row in known.select(F.explode(longest["bigram"])).collect()}
+
+
+def _holds_any(bigrams: set[str]) -> Column:
+    """Whether the column ``words`` holds one of the bigrams. Few are formed to find out."""
+
+    def listed(values: set[str]) -> str:
+        return ", ".join(f"'{value}'" for value in sorted(values)) or "NULL"
+
+    is_first = f"word IN ({listed({bigram.split()[0] for bigram in bigrams})})"
+    is_pair = f"concat(word, ' ', get(words, place + 1)) IN ({listed(bigrams)})"
+    return F.expr(f"size(filter(words, (word, place) -> {is_first} AND {is_pair})) > 0")
+
+
+def _passages(texts: DataFrame, telltales: set[str]) -> DataFrame:
     """The ``words`` of every sentence, and of every line, paragraph and text with several parts."""
 
     def sentences_of(line: Column) -> Column:
@@ -109,14 +131,17 @@ def _passages(docs: DataFrame, key: str, text: str) -> DataFrame:
             wholes = F.transform(wholes, F.flatten)
         return wholes
 
-    outline = F.transform(F.split(_normalised(text), _PARAGRAPH_END), lines_of)
+    outline = F.transform(F.split("text", _PARAGRAPH_END), lines_of)
     paragraphs = F.col("paragraphs")
     lines = F.flatten(paragraphs)
     passages = F.concat(
         F.flatten(lines), joined(lines, 1), joined(paragraphs, 2), joined(F.array(paragraphs), 3)
     )
-    outlined = docs.select(F.col(key).alias("key"), outline.alias("paragraphs"))
-    return outlined.select("key", F.explode(passages).alias("words"))
+    return (
+        texts.withColumn("words", _words(F.col("text")))
+        .select("key", F.when(_holds_any(telltales), outline).alias("paragraphs"))
+        .select("key", F.explode(passages).alias("words"))
+    )
 
 
 def _normalised(text: str) -> Column:
@@ -128,6 +153,6 @@ def _words(text: Column) -> Column:
 
 
 def _bigrams(words: Column) -> Column:
-    """The distinct pairs of neighbouring words, as 64-bit hashes."""
-    following = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.transform(following, lambda word, at: F.xxhash64(words[at], word)))
+    """The distinct pairs of neighbouring words."""
+    rest = F.slice(words, 2, F.size(words))
+    return F.array_distinct(F.transform(rest, lambda word, at: F.concat_ws(" ", words[at], word)))
