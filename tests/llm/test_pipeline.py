@@ -41,7 +41,8 @@ def test_odd_rows_pass_through_all_stages(spark):
         (3, prose(50), "en", None, 1),
         (3, prose(50), "en", None, 1),
         (None, prose(60, 1), "en", "a", 1),
-        (4, prose(50_000, 2), "en", "b", 1),
+        # Repeated, as that many random words would include some that the samples count as rude.
+        (4, f"{prose(50, 2)} " * 1000, "en", "b", 1),
     ]
     civil, unique, mixed, tokens = outputs_of_stages(spark, with_clashes(frame(DOCUMENTS, rows)))
     assert civil.count() == len(rows)
