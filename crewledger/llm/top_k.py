@@ -41,7 +41,7 @@ def top_k(
     key: str = "vec_id",
     vector: str = "embedding",
     bin_bits: int = 10,
-    query_rows: int = 512,
+    query_rows: int = 8192,
     shard_rows: int = 4096,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, key and ``score``.

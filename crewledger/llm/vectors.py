@@ -15,6 +15,8 @@ from crewledger.llm.tasks import prepare_tasks
 from crewledger.session import shuffle_width
 from crewledger.sources.scratch import materialize
 
+_QUERIES_AT_ONCE = 512
+
 
 class Vectors(NamedTuple):
     """Stored rows of ``id`` and ``vector``, their number and the greatest Euclidean norm."""
@@ -62,13 +64,16 @@ def map_tiles(
 ) -> DataFrame:
     """Apply a function to each block of queries together with the rows of each ``shard``.
 
-    Both sides of a tile are bounded, and neither is broadcast.
+    Both sides of a tile are bounded, and neither is broadcast. Shards are sent once per block, so
+    blocks should be large; the function gets their queries a few at a time.
     """
 
     def tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not block.num_rows or not shard.num_rows:
             return schema.empty_table()
-        return pa.table(function(block, shard), schema)
+        starts = range(0, block.num_rows, _QUERIES_AT_ONCE)
+        results = (function(block.slice(start, _QUERIES_AT_ONCE), shard) for start in starts)
+        return pa.concat_tables([pa.table(result, schema) for result in results])
 
     def dealt(rows: DataFrame, tiles: Column) -> GroupedData:
         # Tiles are small but slow, so they must not be merged into few tasks by their size.

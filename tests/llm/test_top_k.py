@@ -32,6 +32,12 @@ def test_many_tiles_and_passes_equal_sorting(base, bin_bits):
     assert_rows(found, sorted_scores(rows[::10], rows, 12))
 
 
+def test_a_block_with_more_queries_than_are_scored_at_once():
+    rows = [(at, [at % 7 - 3, at % 5]) for at in range(1100)]
+    found = top_k(frame(SCHEMA, rows), frame(SCHEMA, rows[:20]), 2)
+    assert_rows(found, sorted_scores(rows, rows[:20], 2))
+
+
 def test_odd_vectors_and_fewer_candidates_than_wanted():
     rows = [
         (1, [0.5, -0.26]),
