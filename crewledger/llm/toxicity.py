@@ -1,11 +1,12 @@
 """Toxicity scores from gradient-boosted trees over dense features, isotonically calibrated.
 
-Most of the lexicon is learnt from the labelled texts, in whatever language they are. A text would
-look too toxic by a lexicon it helped to write. So the examples are dealt into folds, and each is
+The lexicon is learnt from the labelled texts, in whatever language they are. A text would look
+too toxic by a lexicon it helped to write. So the examples are dealt into folds, and each is
 measured by an edition of the lexicon made from the other folds. One fold is kept from the trees
 and calibrates their output. Scoring is a single pass without a shuffle.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,6 +53,7 @@ def fit_toxicity(
     *,
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
+    insults: Sequence[str] = (),
     trees: int = 12,
     key: str = "doc_id",
     text: str = "text",
@@ -63,6 +65,9 @@ def fit_toxicity(
     lexicon keeps the ``max_terms`` weightiest terms. Null keys and labels are skipped, and a null
     text is an empty one. Equal texts are one example, which is toxic if any of their labels says
     so. If the examples lack either class, as when a table is empty, the model is a constant.
+
+    ``insults`` are words that count as offensive whatever the labels say. They help where labels
+    are too few to teach every such word.
     """
     prepare_tasks(docs.sparkSession)
     examples = _examples(docs, labels, max_examples, key, text, label)
@@ -73,7 +78,8 @@ def fit_toxicity(
     if training_rate in (None, 0, 1):
         return ToxicityModel(base_rate or 0.0)
 
-    lexicon = _learn_lexicon(examples, base_rate, max_terms)
+    learnt = _learn_lexicon(examples, base_rate, max_terms)
+    lexicon = learnt._replace(insults=tuple(map(str.lower, insults)))
     features = _features(examples, lexicon, "text", F.col("fold"))
     measured = materialize(examples.select("digest", "fold", "label", features))
     # Fixed partitions in a fixed order make the trees the same however the input was split.

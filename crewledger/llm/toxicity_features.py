@@ -30,11 +30,6 @@ FEATURES = (
     "words",
 )
 
-# Everyday English insults. All other offensive words are learnt from the labels.
-INSULTS = """
-    bastard clown cretin disgusting dumb fool freak garbage idiot idiots imbecile jerk loser losers
-    moron morons pathetic scum stupid trash ugly worthless
-""".split()
 # Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = """
     you you're your yours yourself u ur
@@ -55,10 +50,14 @@ _UNDISGUISE = str.maketrans(LOOK_ALIKES | dict.fromkeys("*._-"))
 
 
 class Lexicon(NamedTuple):
-    """Words and stems that mark toxic texts, with a column of weights from 0 to 1 per edition."""
+    """Words and stems that mark toxic texts, with a column of weights from 0 to 1 per edition.
+
+    ``insults`` are lower-case words that count as offensive in every edition.
+    """
 
     terms: pa.Array
     weights: np.ndarray
+    insults: tuple[str, ...] = ()
 
 
 class _Words(NamedTuple):
@@ -133,7 +132,7 @@ def features_of(texts: pa.Array, lexicon: Lexicon, editions: np.ndarray) -> np.n
         found[listed] = lexicon.weights[entry[listed], editions[text[listed]]]
         return found
 
-    is_insult = per_word(pc.is_in(words.plain, pa.array(INSULTS)))
+    is_insult = per_word(pc.is_in(words.plain, pa.array(lexicon.insults, "string")))
     is_second_person = per_word(pc.is_in(words.plain, pa.array(SECOND_PERSON)))
     word_weight, stem_weight = weights(words.plain), reduce(np.maximum, map(weights, words.stems()))
     is_strong = word_weight >= STRONG_WEIGHT

@@ -64,7 +64,8 @@ def test_held_out_labels_and_metadata_do_not_reach_the_scores(spark, tmp_path):
 
 
 def test_features():
-    lexicon = Lexicon(pa.array(["zorgle", "5 zorgl"]), np.array([[0.9, 0.0], [0.5, 0.0]]))
+    weights = np.array([[0.9, 0.0], [0.5, 0.0]])
+    lexicon = Lexicon(pa.array(["zorgle", "5 zorgl"]), weights, insults=("idiot",))
     texts = pa.array(["YOU are an 1d10t!! zorgles", "you", "zorgle a", "zorgle a", None, " "])
     rows = features_of(texts, lexicon, np.array([0, 0, 0, 1, 0, 0]))
     found = [{name: value for name, value in zip(FEATURES, row) if value} for row in rows]
@@ -87,6 +88,17 @@ def test_features():
     assert found[3:] == [{"words": 2}, {"words": 1}, {"words": 1}]
 
 
+def test_no_word_is_offensive_unless_it_was_learnt_or_listed(model):
+    def offence(lexicon):
+        (row,) = features_of(pa.array(["Idiot!"]), lexicon, np.array([0]))
+        return row[FEATURES.index("offence_density")]
+
+    docs = documents([prose(10, at) for at in range(20)])
+    labels = frame(LABELS, [(at, at % 2) for at in range(20)])
+    listing = fit_toxicity(docs, labels, insults=["IDIOT"], trees=1)
+    assert offence(model.lexicon) == 0 < offence(listing.lexicon)
+
+
 def test_a_stem_counts_once_for_each_distinct_word_that_has_it():
     listed, nothing = terms_of(pa.array(["Zorgle zorgle! z0rgle zorgy ...", None])).to_pylist()
     stems = {"3 zor": 2, "4 zorg": 2, "5 zorgl": 1, "5 zorgy": 1}
