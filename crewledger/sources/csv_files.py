@@ -25,12 +25,17 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 ROWS_PER_FILE = 50_000
-# By default a stream skips files dated a week before its newest, as copied files often are.
-MAX_FILE_AGE = "36500d"
+LANDING_OPTIONS = {
+    # By default a stream skips files dated a week before its newest, as copied files often are.
+    "maxFileAge": "36500d",
+    # Only this listing holds each file once. The flat one repeats all files of a batch for every
+    # name among them that looks like a pattern.
+    "recursiveFileLookup": "true",
+}
 # The raw text of a record that has too few or too many fields, or a value of the wrong type.
 BROKEN_RECORD = "_broken_record"
-GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
 
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
 # Spark counts a record's fields only if it parses them all.
 _LENIENT = {**_DIALECT, "columnNameOfCorruptRecord": BROKEN_RECORD, "columnPruning": False}
 
@@ -70,6 +75,13 @@ def header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
     )
 
 
+def first_header(spark: SparkSession, folder: str) -> tuple[str, ...]:
+    """The ``header_of`` a landing folder's oldest file that has any bytes; no names without one."""
+    listed = spark.read.options(**LANDING_OPTIONS).load(folder, "binaryFile").where("length > 0")
+    oldest = listed.orderBy("modificationTime", "path").select("path").first()
+    return header_of(spark, oldest.path) if oldest else ()
+
+
 def read_csv(
     spark: SparkSession, path: str, declared: StructType | None = None, *, multi_line: bool = True
 ) -> DataFrame:
@@ -88,7 +100,7 @@ def read_leniently(
     spark: SparkSession, paths: Iterable[str], schema: StructType, *, multi_line: bool = True
 ) -> DataFrame:
     """Exactly the named files, read by position, with ``BROKEN_RECORD`` in place of any error."""
-    literal = [GLOB_SIGN.sub(r"\\\g<0>", path) for path in paths]
+    literal = [_GLOB_SIGN.sub(r"\\\g<0>", path) for path in paths]
     return spark.read.options(**_LENIENT, multiLine=multi_line).csv(literal, _or_broken(schema))
 
 
@@ -100,9 +112,9 @@ def stream_csv(
     files_per_batch: int,
     multi_line: bool = True,
 ) -> DataFrame:
-    """The CSV files of a landing folder as a stream, each read once and as ``read_leniently``."""
+    """The CSV files in and below a landing folder, each streamed once as ``read_leniently``."""
     reader = spark.readStream.schema(_or_broken(schema)).options(**_LENIENT, multiLine=multi_line)
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE).csv(folder)
+    return reader.options(maxFilesPerTrigger=files_per_batch, **LANDING_OPTIONS).csv(folder)
 
 
 def _or_broken(schema: StructType) -> StructType:

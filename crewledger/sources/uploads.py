@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.text import empty_to_null, trim_lower
 from crewledger.functions.times import utc_clock
-from crewledger.sources.csv_files import MAX_FILE_AGE
+from crewledger.sources.csv_files import LANDING_OPTIONS
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Wholly quoted with inner quotes doubled, or free of quotes. Possessive, so matching is linear.
@@ -18,8 +18,8 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def read_uploads(spark: SparkSession, folder: str, feed: str, *, stream: bool = False) -> DataFrame:
-    """The small files of a feed's upload folder, one row each, as in ``landing_files``."""
-    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE) if stream else spark.read
+    """The small files in and below an upload folder, one row each, as in ``landing_files``."""
+    reader = (spark.readStream if stream else spark.read).options(**LANDING_OPTIONS)
     return reader.text(folder, wholetext=True).select(
         "_metadata.file_path",
         F.lit(feed).alias("feed"),

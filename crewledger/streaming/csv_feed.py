@@ -19,8 +19,7 @@ from crewledger.functions.times import utc_clock
 from crewledger.sources import files
 from crewledger.sources.csv_files import (
     BROKEN_RECORD,
-    GLOB_SIGN,
-    csv_schema,
+    first_header,
     header_of,
     read_leniently,
     stream_csv,
@@ -66,7 +65,7 @@ class CsvFeed:
         spark, checkpoint = warehouse.spark, warehouse.checkpoint(self.name)
         main = Route(warehouse.table(self.name), [*self.stored, EXTRA_COLUMNS])
         side = Route(warehouse.table(quarantine_of(self.name)), QUARANTINE_COLUMNS)
-        usual = self._usual_schema(warehouse, folder, multi_line)
+        usual = self._usual_schema(warehouse, folder)
 
         def write_batch(rows: DataFrame, batch: Batch) -> None:
             # No more than files_per_batch rows.
@@ -74,10 +73,8 @@ class CsvFeed:
             by_header = defaultdict(list)
             for path in sizes:
                 by_header[header_of(spark, unquote(path))].append(path)
-            # A stream reads a batch's files twice over if one of their names looks like a pattern.
-            is_doubled = any(GLOB_SIGN.search(unquote(path)) for path in sizes)
             for header, paths in by_header.items():
-                if is_doubled or list(header) != usual.names:
+                if list(header) != usual.names:
                     schema = with_declared_types(header, self.declared)
                     own = read_leniently(spark, map(unquote, paths), schema, multi_line=multi_line)
                     rows = rows.where(~F.col("_source_file").isin(paths)).union(self._conform(own))
@@ -100,12 +97,12 @@ class CsvFeed:
                 table.publish(flow.stream.select(*self.stored, EXTRA_COLUMNS).schema, [])
             warehouse.register(self.name)
 
-    def _usual_schema(self, warehouse: Warehouse, folder: str, multi_line: bool) -> StructType:
-        """The columns of the first files to land, kept beside the checkpoint for every restart."""
+    def _usual_schema(self, warehouse: Warehouse, folder: str) -> StructType:
+        """The columns of the first file to land, kept beside the checkpoint for every restart."""
         spark, path = warehouse.spark, f"{warehouse.checkpoint(self.name)}/schema.json"
 
         def first_seen() -> dict:
-            return csv_schema(spark, folder, self.declared, multi_line=multi_line).jsonValue()
+            return with_declared_types(first_header(spark, folder), self.declared).jsonValue()
 
         if not files.exists(spark, path) and files.is_empty(spark, folder):
             return self.declared

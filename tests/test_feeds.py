@@ -68,6 +68,22 @@ def test_no_header_or_line_stops_the_feed_and_nothing_is_lost(warehouse, folder)
     )
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_name_that_looks_like_a_pattern_doubles_no_file(warehouse, folder, multi_line):
+    land(folder / "a.csv", "1,,,,,,,")
+    land(folder / "empty [1].csv")
+    EMPLOYEE_FILES.drain(warehouse, str(folder), multi_line=multi_line)
+    assert_rows(warehouse.view(EMPLOYEE_FEED).select("employee_id"), [(1,)])
+
+
+def test_files_may_land_in_subfolders(warehouse, folder):
+    for day in (1, 2):
+        (folder / f"day{day}").mkdir()
+        land(folder / f"day{day}" / "a.csv", f"{day},,,,,,,")
+    EMPLOYEE_FILES.drain(warehouse, str(folder))
+    assert_rows(warehouse.view(EMPLOYEE_FEED).select("employee_id"), [(1,), (2,)])
+
+
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_the_later_line_and_the_later_file_win(warehouse, folder, configure, multi_line):
     configure({"spark.sql.files.maxPartitionBytes": "1k"})

@@ -208,7 +208,7 @@ def test_an_upload_folder_is_read_by_each_files_own_header(spark, warehouse, tmp
     folder = tmp_path / "uploads"
     folder.mkdir()
     (folder / "north.csv").write_text("salary_id,base_salary\n1,10\n")
-    (folder / "south.csv").write_text("Base_Salary,grade,salary_id\nmuch,B,2")
+    (folder / "south [2].csv").write_text("Base_Salary,grade,salary_id\nmuch,B,2")
     assert read_uploads(spark, str(folder), "salaries").columns == LANDING_FILES.names
     uploads = read_uploads(spark, str(folder), "salaries", stream=True)
     ingest_salary_uploads(uploads, warehouse).drain()
