@@ -16,6 +16,12 @@ from crewledger.sources.scratch import scratch_folder
 
 # A Python worker holds several copies of a batch, outside the memory that Spark manages.
 _SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+# Workers are reused, and by default keep what they free, so idle ones would stay at their peak.
+_WORKER_ENVIRONMENT = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_THRESHOLD_": str(4 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(8 << 20),
+}
 _ARCHIVE = "crewledger-tasks.zip"
 _shipping = Lock()
 
@@ -23,6 +29,8 @@ _shipping = Lock()
 def prepare_tasks(spark: SparkSession) -> None:
     """Get a session ready to run this package's Python on its executors."""
     set_unless_chosen(spark, _SETTINGS)
+    for name, value in _WORKER_ENVIRONMENT.items():
+        spark.sparkContext.environment.setdefault(name, value)
     _ship_library(spark)
 
 

@@ -34,7 +34,7 @@ _FULL_EDITION = _FOLDS
 _DOUBT = 2
 _BOOSTING = {"maxDepth": 3, "minInstancesPerNode": 10, "stepSize": 0.3, "maxBins": 128, "seed": 0}
 _EXAMPLES_PER_TASK = 10_000
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
 
 
 @dataclass(frozen=True)
