@@ -102,7 +102,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text")
     """Add ``score``, the probability that each row's whole text is toxic.
 
     Nothing but the text is read, so equal texts score alike. Null and empty texts are scored as
-    texts without words. Every input row gives one row, and an empty table stays empty.
+    texts without words, and invalid UTF-8 reads as U+FFFD, as it does in fitting. Every input row
+    gives one row, and an empty table stays empty.
     """
     scored = F.col("row").withField("score", F.col("score"))
     return _scored_rows(docs, model, text).select(scored.alias("row")).select("row.*")
@@ -127,7 +128,7 @@ def _examples(
     docs: DataFrame, labels: DataFrame, max_examples: int, key: str, text: str, label: str
 ) -> DataFrame:
     """The distinct texts to learn from, each with its ``label``, ``digest`` and ``fold``."""
-    texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    texts = docs.select(F.col(key).alias("key"), _readable(text).alias("text"))
     chosen = (
         labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label"))
         .where(F.col("label").isin(0, 1))
@@ -187,7 +188,12 @@ def _features(rows: DataFrame, lexicon: Lexicon, text: str, edition: Column) ->
         starts = np.arange(len(texts) + 1) * len(FEATURES)
         return pa.ListArray.from_arrays(starts, np.concatenate(parts).ravel())
 
-    return array_to_vector(measure(text, edition)).alias("features")
+    return array_to_vector(measure(_readable(text), edition)).alias("features")
+
+
+def _readable(text: str) -> Column:
+    """Spark lets a string hold any bytes, but Arrow's text functions fail on invalid UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def _with_raw_score(measured: DataFrame, trees: GBTClassificationModel) -> DataFrame:

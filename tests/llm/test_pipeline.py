@@ -1,10 +1,20 @@
 from collections import Counter
 from hashlib import sha256
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from crewledger.llm.queries import read_table
 from crewledger.sources.scratch import materialize
-from tests.llm.support import DOCUMENTS, documents, prose, records, sample_table, with_clashes
+from tests.llm.support import (
+    DOCUMENTS,
+    by_key,
+    documents,
+    prose,
+    records,
+    sample_table,
+    with_clashes,
+)
 from tests.support import bag, frame, sample_dir
 
 
@@ -51,6 +61,19 @@ def test_odd_rows_pass_through_all_stages(spark):
     assert_tokens_spell_the_mix(tokens, mixed)
 
 
+def test_invalid_utf8_is_learnt_from_judged_and_encoded(spark, tmp_path):
+    # The damage is made up: every text ends in a byte that UTF-8 never uses.
+    damaged = F.concat("text", F.lit(b" \xff").cast("string"))
+    docs = read_table(spark, sample_dir(), "documents").withColumn("text", damaged)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    read_table(spark, sample_dir(), "labels").write.parquet(f"{tmp_path}/labels.parquet")
+    digests = by_key(corpus_pipeline.run(spark, str(tmp_path)), "decoded_sha256")
+    mended = {row["doc_id"]: f"{row['text']} \ufffd".encode() for row in sample_table("documents")}
+    assert digests and digests == {doc: sha256(mended[doc]).hexdigest() for doc in digests}
+    toxic = {row["doc_id"] for row in sample_table("labels") if row["toxic"]}
+    assert len(toxic & digests.keys()) <= 0.1 * len(toxic)
+
+
 def test_empty_tables(spark, tmp_path):
     documents([]).write.parquet(f"{tmp_path}/documents.parquet")
     frame("doc_id long, toxic int", []).write.parquet(f"{tmp_path}/labels.parquet")
