@@ -9,6 +9,7 @@ gives the tokens up to the end of every chunk. Nothing is shuffled.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,24 +77,35 @@ def _state_maps(
     """Entries into chunks in ascending order, where each leads next, and the tokens on the way.
 
     An entry is a chunk's number in the high 32 bits and a state in the low ones. The machine soon
-    forgets where it started, so the end of the chunk before nearly always tells the state.
+    forgets where it started, so the bytes just before a chunk nearly always tell the state.
     Wherever a chunk leads that was not foreseen is added, until the maps are closed. A long
-    repetition misleads many chunks alike, so such states are also tried ever further ahead.
+    repetition misleads many chunks alike, so such states are also tried ever further ahead, in
+    the chunks that had the same guess.
     """
-    guessed, _ = machine.run(np.full(len(chunks) - 1, START), chunks[:-1, -_LOOK_BACK:])
-    new = np.arange(len(chunks)) << 32 | np.append(first_state, guessed)
+    guessed, _ = machine.run(np.full(len(chunks) - 1, START), _bytes_before(chunks))
+    guessed = np.append(first_state, guessed)
+    new = np.arange(len(chunks)) << 32 | guessed
     maps, reach = np.empty((3, 0), np.int64), 1
     while len(new):
         states, tokens = machine.run(new & 0xFFFFFFFF, chunks[new >> 32])
         exits = ((new >> 32) + 1) << 32 | states
         maps = np.hstack([maps, [new, exits, tokens]])
-        unforeseen = exits[~np.isin(exits, maps[0])]
+        unforeseen = exits[~np.isin(exits, maps[0]) & (exits >> 32 < len(chunks))]
         reach = max(1, min(reach, len(chunks) // max(1, len(unforeseen))))
-        new = np.setdiff1d(unforeseen[:, None] + (np.arange(reach) << 32), maps[0])
+        ahead = unforeseen[:, None] + (np.arange(reach) << 32)
+        guesses = guessed.take(ahead >> 32, mode="clip")
+        new = np.setdiff1d(ahead[guesses == guesses[:, :1]], maps[0])
         new, reach = new[new >> 32 < len(chunks)], 2 * reach
     return tuple(maps[:, np.argsort(maps[0])])
 
 
+def _bytes_before(chunks: np.ndarray) -> np.ndarray:
+    """The ``_LOOK_BACK`` bytes that precede each chunk but the first, however short chunks are."""
+    width = chunks.shape[1]
+    padded = np.frombuffer(END_OF_TEXT * _LOOK_BACK + chunks.tobytes(), np.uint8)
+    return sliding_window_view(padded, _LOOK_BACK)[width:-1:width]
+
+
 def _scan(entries: np.ndarray, exits: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, int]:
     """The tokens up to the end of each chunk, and the last state, by a Hillis-Steele scan.
 
