@@ -140,7 +140,7 @@ _NAMES = (
     ),
 )
 
-# A text's first paragraph is also a template, which finds the licence inside a longer document.
+# A text's first paragraph is also a template, which finds a licence quoted without the rest.
 TEMPLATES = (
     *(Template(spdx, text) for spdx, text in _TEXTS.items()),
     *(Template(spdx, text.split("\n\n")[0]) for spdx, text in _TEXTS.items() if "\n\n" in text),

@@ -1,13 +1,14 @@
 """Finding licences in documents by the Dice coefficient of word bigrams.
 
 Text is normalised to lower-case runs of letters and digits, which removes punctuation, comment
-marks and line wrapping. A licence may be a whole file or one line of a long text, so the text,
-its paragraphs, its lines and its sentences are each compared with the templates.
-
-Two sets whose coefficient reaches ``t`` differ in size by a factor of at most ``(2 - t) / t``.
-Passages of a size that suits no template are dropped first, and the others meet only the
-templates of a suitable size. The same bound limits how many of a template's bigrams a match can
-lack, so a text that holds none of the longest ones is not taken apart at all. No text is shuffled.
+marks and line wrapping. A licence may be a whole file, one line or many paragraphs of a long text.
+So the text is cut into sentences, which also end at every line break, and every run of consecutive
+sentences is a passage to compare with the templates.
+
+Two sets whose coefficient reaches ``t`` differ in size by a factor of at most ``(2 - t) / t``,
+so longer runs need not be formed. The same bound limits how many of a template's bigrams a match
+can lack, so a text that holds none of the longest ones is not taken apart at all. No text is
+shuffled.
 """
 
 from collections.abc import Sequence
@@ -16,15 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.llm.license_runs import Matcher, Wording
 from crewledger.llm.license_templates import TEMPLATES, Template
+from crewledger.llm.tasks import prepare_tasks
 from crewledger.operators.joins import lookup
 
 # The templates' bigrams are broadcast, so their number has to be bounded.
 MAX_TEMPLATE_CHARACTERS = 8_000_000
 
 _WORD = r"[\p{L}\p{N}]+"
-_PARAGRAPH_END = r"\n[ \t\r]*\n"
-_SENTENCE_END = r"[.!?]\s"
+_SENTENCE_END = r"\n|[.!?]\s"
 
 
 def scan_licenses(
@@ -38,33 +40,29 @@ def scan_licenses(
     """Each row's key, its best matching ``license`` with that ``dice``, and all its ``licenses``.
 
     A passage counts for the one template it is most like, if the coefficient reaches
-    ``threshold``. Ties go to the first licence by name. Without a match, as for null and empty
-    texts, ``license`` and ``dice`` are null and ``licenses`` is empty. Texts are scanned whole,
-    however long. Every input row gives one row, and rows that share a key, null included, count
-    as one document. An empty table gives an empty result.
+    ``threshold`` and most of what they share lies outside better matches. Ties go to the first
+    licence by name. Without a match, as for null and empty texts, ``license`` and ``dice`` are null
+    and ``licenses`` is empty. Texts are scanned whole, however long. Every input row gives one row,
+    and rows that share a key, null included, count as one document. An empty table gives an empty
+    result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    known = _bigrams_of_templates(docs.sparkSession, templates, threshold)
+    spark = docs.sparkSession
+    prepare_tasks(spark)
+    matcher = Matcher(_wordings(spark, templates, threshold), threshold)
+    shared = spark.sparkContext.broadcast(matcher)
+
+    @F.arrow_udf("map<string, double>")
+    def licenses_in(texts: pa.Array) -> pa.Array:
+        found = [list(shared.value.licenses_in(one.as_py()).items()) for one in texts]
+        return pa.array(found, pa.map_(pa.string(), pa.float64()))
+
     texts = docs.select(F.col(key).alias("key"), _normalised(text).alias("text"))
-    passages = _passages(texts, _telltales(known))
-    passages = passages.select("key", _bigrams(F.col("words")).alias("bigrams"))
-    suitable = F.col("size").between(*known.agg(F.min("least"), F.max("most")).first())
-    bigrams = (
-        passages.withColumns({"passage": F.xxhash64("bigrams"), "size": F.size("bigrams")})
-        .withColumn("bigram", F.explode(F.when(suitable, F.col("bigrams"))))
-        .drop("bigrams")
-    )
-    index = known.withColumn("bigram", F.explode("bigrams")).drop("bigrams")
-    dice = 2 * F.size(F.collect_set("bigram")) / (F.col("size") + F.col("template_size"))
     matches = (
-        bigrams.join(F.broadcast(index), "bigram")
-        .where(F.col("size").between(F.col("least"), F.col("most")))
-        .groupBy("key", "passage", "size", "template", "template_size", "license")
-        .agg(dice.alias("dice"))
-        .where(F.col("dice") >= threshold)
-        .groupBy("key", "passage")
-        .agg(F.min(F.struct(-F.col("dice"), "license", "dice")).alias("best"))
+        _sentences(texts, set(matcher.by_telltale))
+        .select("key", F.explode(licenses_in("sentences")).alias("license", "dice"))
+        .select("key", F.struct(-F.col("dice"), "license", "dice").alias("best"))
         .groupBy("key")
         .agg(F.min("best").alias("best"), F.collect_set("best.license").alias("licenses"))
     )
@@ -76,33 +74,33 @@ def scan_licenses(
     )
 
 
-def _bigrams_of_templates(
+def _wordings(
     spark: SparkSession, templates: Sequence[Template], threshold: float
-) -> DataFrame:
+) -> list[Wording]:
     """Each template's bigrams, and the ``least`` and ``most`` that a matching passage can have."""
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates hold over {MAX_TEMPLATE_CHARACTERS} characters")
     columns = {
-        "template": pa.array(range(len(templates)), "int32"),
         "license": pa.array([template.license for template in templates], "string"),
         "text": pa.array([template.text for template in templates], "string"),
     }
     size, ratio = F.size("bigrams"), (2 - threshold) / threshold
     bounds = {"template_size": size, "least": F.floor(size / ratio), "most": F.ceil(size * ratio)}
-    return (
+    known = (
         spark.createDataFrame(pa.table(columns))
         .withColumn("words", _words(_normalised("text")))
-        .select("template", "license", _bigrams(F.col("words")).alias("bigrams"))
+        .select("license", _bigrams(F.col("words")).alias("bigrams"))
         .withColumns(bounds)
+        .withColumn("telltales", _telltales())
     )
+    return [Wording(*row) for row in known.select(*Wording._fields).collect()]
 
 
-def _telltales(known: DataFrame) -> set[str]:
+def _telltales() -> Column:
     """Bigrams of which every match holds one: of each template, more than a match can lack."""
     by_length = F.transform("bigrams", lambda one: F.struct(-F.length(one), one.alias("bigram")))
     spare = (F.col("template_size") - F.col("least")).cast("int")
-    longest = F.slice(F.sort_array(by_length), 1, spare + 1)
-    return {row[0] for row in known.select(F.explode(longest["bigram"])).collect()}
+    return F.slice(F.sort_array(by_length), 1, spare + 1)["bigram"]
 
 
 def _holds_any(bigrams: set[str]) -> Column:
@@ -116,32 +114,12 @@ def _holds_any(bigrams: set[str]) -> Column:
     return F.expr(f"size(filter(words, (word, place) -> {is_first} AND {is_pair})) > 0")
 
 
-def _passages(texts: DataFrame, telltales: set[str]) -> DataFrame:
-    """The ``words`` of every sentence, and of every line, paragraph and text with several parts."""
-
-    def sentences_of(line: Column) -> Column:
-        return F.transform(F.split(line, _SENTENCE_END), _words)
-
-    def lines_of(paragraph: Column) -> Column:
-        return F.transform(F.split(paragraph, "\n"), sentences_of)
-
-    def joined(wholes: Column, depth: int) -> Column:
-        wholes = F.filter(wholes, lambda parts: F.size(parts) > 1)
-        for _ in range(depth):
-            wholes = F.transform(wholes, F.flatten)
-        return wholes
-
-    outline = F.transform(F.split("text", _PARAGRAPH_END), lines_of)
-    paragraphs = F.col("paragraphs")
-    lines = F.flatten(paragraphs)
-    passages = F.concat(
-        F.flatten(lines), joined(lines, 1), joined(paragraphs, 2), joined(F.array(paragraphs), 3)
-    )
-    return (
-        texts.withColumn("words", _words(F.col("text")))
-        .select("key", F.when(_holds_any(telltales), outline).alias("paragraphs"))
-        .select("key", F.explode(passages).alias("words"))
-    )
+def _sentences(texts: DataFrame, telltales: set[str]) -> DataFrame:
+    """The texts that hold a telltale, as ``sentences``: the words of one sentence on each line."""
+    lines = F.transform(F.split("text", _SENTENCE_END), lambda one: F.array_join(_words(one), " "))
+    # A filter would have the text split into words anew for every bigram that it forms.
+    kept = F.explode(F.when(_holds_any(telltales), F.array(F.array_join(lines, "\n"))))
+    return texts.withColumn("words", _words(F.col("text"))).select("key", kept.alias("sentences"))
 
 
 def _normalised(text: str) -> Column:

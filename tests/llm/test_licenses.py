@@ -1,5 +1,7 @@
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise
+from random import Random
+from textwrap import fill
 
 import pytest
 
@@ -12,6 +14,10 @@ from tests.support import assert_rows, frame, sample_dir
 MIT_TEXT = next(template.text for template in TEMPLATES if template.license == "MIT")
 
 
+def text_of(name):
+    return next(template.text for template in TEMPLATES if template.license == name)
+
+
 def bigrams(text):
     return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
 
@@ -56,6 +62,56 @@ def test_licences_are_found_whole_reworded_and_inside_long_texts():
     assert by_key(found, "licenses") == {at: names for at, (_, names) in enumerate(cases)}
 
 
+def test_wrapped_and_many_paragraph_licences_are_found_inside_long_texts():
+    wrapped = ("MIT", "ISC", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "Apache-2.0", "BSD-3-Clause")
+    cases = [(name, text_of(name)) for name in wrapped]
+    cases += [(name, fill(text_of(name), 30, break_long_words=False)) for name in wrapped]
+    for name in ("BSD-2-Clause", "BSD-3-Clause"):
+        clauses = re.sub(r"\s(?=\d\. |THIS SOFTWARE IS)", "\n\n", text_of(name))
+        cases.append((name, f"\n{clauses}\n"))
+    docs = documents(f"{prose(900)}\n{text}\n{prose(900, 1)}" for _, text in cases)
+    assert sorted(tuple(row.values()) for row in records(scan_licenses(docs))) == [
+        (at, name, 1.0, [name]) for at, (name, _) in enumerate(cases)
+    ]
+
+
+def test_neighbouring_nested_and_repeated_licences_are_told_apart():
+    bsd, reserved = text_of("BSD-3-Clause"), "LicenseRef-All-Rights-Reserved"
+    pairs = (["BSD-2-Clause", "BSD-3-Clause"], ["GPL-2.0", "LGPL-3.0"], ["GPL-3.0", "GPL-3.0"])
+    cases = [
+        *(("\n".join(map(text_of, names)), sorted(set(names))) for names in pairs),
+        (bsd.replace("\n2.", "\nAll rights reserved.\n2."), ["BSD-3-Clause", reserved]),
+        (bsd + "\nand so on" * 20_000 + "\nthe end", ["BSD-3-Clause"]),
+        ("All rights reserved.\n" * 20_000, [reserved]),
+    ]
+    found = scan_licenses(documents(f"{prose(900)}\n{text}\n{prose(900, 1)}" for text, _ in cases))
+    assert by_key(found, "licenses") == {at: names for at, (_, names) in enumerate(cases)}
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_the_best_match_is_that_of_comparing_every_run_of_lines(threshold):
+    random = Random(0)
+    templates = [Template(name, " ".join(random.choices("abcdef", k=9))) for name in "DCBA"]
+    parts = [*(template.text for template in templates), *"abcdefuvwxyz", "a b a b a b"]
+    texts, expected = [], []
+    for at in range(200):
+        words = " ".join(random.choices(parts, k=10)).split()
+        text = "".join(word + random.choice("  \n") for word in words if random.random() < 0.9)
+        lines = text.split("\n")
+        spans = combinations(range(len(lines) + 1), 2)
+        runs = (" ".join(lines[start:stop]) for start, stop in spans)
+        known = [(template.license, bigrams(template.text)) for template in templates]
+        score, name = min(
+            (-2 * len(own & theirs) / (len(own) + len(theirs)), name)
+            for own in map(bigrams, runs)
+            for name, theirs in known
+        )
+        texts.append(text)
+        expected.append((at, name, -score) if -score >= threshold else (at, None, None))
+    found = scan_licenses(documents(texts), templates, threshold=threshold)
+    assert_rows(found.drop("licenses"), expected)
+
+
 def test_ties_repeated_rows_and_null_keys():
     templates = [Template("B", "free for all"), Template("A", "Free for all!"), Template("C", "")]
     rows = [(1, "free for all"), (1, "free for all"), (None, "free for all use"), (2, "free for")]
