@@ -24,7 +24,6 @@ from crewledger.sources.scratch import materialize
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 20_000
 
 _FOLDS = 5
 _CALIBRATION_FOLD = 0
@@ -52,7 +51,6 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     insults: Sequence[str] = (),
     trees: int = 12,
     key: str = "doc_id",
@@ -62,7 +60,7 @@ def fit_toxicity(
     """Learn from the texts of those documents that ``labels`` marks as 1 (toxic) or 0.
 
     The model is fitted on at most ``max_examples`` of them, chosen by a hash of the key, and its
-    lexicon keeps the ``max_terms`` weightiest terms. Null keys and labels are skipped, and a null
+    lexicon keeps every term that marks the toxic ones. Null keys and labels are skipped, and a null
     text is an empty one. Equal texts are one example, which is toxic if any of their labels says
     so. If the examples lack either class, as when a table is empty, the model is a constant.
 
@@ -78,7 +76,7 @@ def fit_toxicity(
     if training_rate in (None, 0, 1):
         return ToxicityModel(base_rate or 0.0)
 
-    learnt = _learn_lexicon(examples, base_rate, max_terms)
+    learnt = _learn_lexicon(examples, base_rate)
     lexicon = learnt._replace(insults=tuple(map(str.lower, insults)))
     features = _features(examples, lexicon, "text", F.col("fold"))
     measured = materialize(examples.select("digest", "fold", "label", features))
@@ -147,7 +145,7 @@ def _examples(
     )
 
 
-def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, base_rate: float) -> Lexicon:
     """The terms met at least twice in toxic examples, with a toxic share nearer 1 than chance."""
 
     @F.arrow_udf("array<string>")
@@ -167,12 +165,11 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
         .groupBy("term")
         .agg(F.array(*map(weight, editions)).alias("weights"))
         .where(F.array_max("weights") > 0)
-        .orderBy(F.array_max("weights").desc(), "term")
-        .limit(max_terms)
         .toArrow()
+        .sort_by("term")
     )
-    weights = np.array(learnt["weights"].to_pylist()).reshape(-1, len(editions))
-    return Lexicon(pa.array(learnt["term"].to_pylist(), "string"), weights)
+    weights = learnt["weights"].combine_chunks().flatten().to_numpy().reshape(-1, len(editions))
+    return Lexicon(learnt["term"].combine_chunks().cast("string"), weights)
 
 
 def _features(rows: DataFrame, lexicon: Lexicon, text: str, edition: Column) -> Column:

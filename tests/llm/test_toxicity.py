@@ -1,6 +1,7 @@
 """The rude sentences in this module are made up for the tests."""
 
 from collections import Counter
+from itertools import product
 from zlib import crc32
 
 import numpy as np
@@ -99,6 +100,15 @@ def test_no_word_is_offensive_unless_it_was_learnt_or_listed(model):
     assert offence(model.lexicon) == 0 < offence(listing.lexicon)
 
 
+def test_every_telling_term_of_a_rich_vocabulary_is_learnt():
+    rude = ["".join(letters) for letters in product("cfhjqtvwxz", "cfh", *["cfhjqtvwxz"] * 3)]
+    docs = documents(" ".join([prose(10, at), *rude * (at % 4 == 0)]) for at in range(20))
+    labels = frame(LABELS, [(at, int(at % 4 == 0)) for at in range(20)])
+    lexicon = fit_toxicity(docs, labels, trees=1).lexicon
+    rows = features_of(pa.array(rude), lexicon, np.full(len(rude), -1))
+    assert np.count_nonzero(rows[:, FEATURES.index("strongest_word")]) == len(rude) == 30_000
+
+
 def test_a_stem_counts_once_for_each_distinct_word_that_has_it():
     listed, nothing = terms_of(pa.array(["Zorgle zorgle! z0rgle zorgy ...", None])).to_pylist()
     stems = {"3 zor": 2, "4 zorg": 2, "5 zorgl": 1, "5 zorgy": 1}
