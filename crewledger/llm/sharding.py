@@ -3,7 +3,8 @@
 A node is cut along the dimension in which it is widest, relative to the whole table, at the
 weighted median. A node that is to hold an odd number of shards is cut as near the median as whole
 shards allow. Medians are found for all nodes of a level at once by refining histograms, so no
-rows are sorted or shuffled to grow the tree. Only one summary per node is collected.
+rows are sorted or shuffled to grow the tree. Only one summary per node is collected. Strings are
+first joined to their ranks, which shuffles rows only if the ranks are too many to broadcast.
 """
 
 import json
@@ -13,7 +14,9 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
+from crewledger.operators.joins import lookup
 from crewledger.operators.sequences import Sequences, sum_before
 from crewledger.sources.scratch import materialize
 
@@ -38,11 +41,12 @@ def shard_documents(
 ) -> DataFrame:
     """Add each row's ``shard``, from 0: one of ``shards``, or of as many as ``target_bytes`` asks.
 
-    Dimensions may be numbers, dates, times or strings; a string counts by its first six bytes,
-    and a null or non-finite value as the smallest. A row weighs its ``document_bytes``. A cut may
-    miss by ``tolerance`` times a shard's bytes, or by the heaviest row if that is more. Equal
-    texts at one point stay together unless they outweigh both; then they are divided by key, so
-    even a third of the table in copies is spread evenly.
+    Dimensions may be numbers, dates, times or strings. A string counts by its rank, in the order of
+    all its bytes, among the column's distinct values, and a null or non-finite value counts as the
+    smallest. A row weighs its ``document_bytes``. A cut may miss by ``tolerance`` times a shard's
+    bytes, or by the heaviest row if that is more. Equal texts at one point stay together unless
+    they outweigh both; then they are divided by key, so even a third of the table in copies is
+    spread evenly.
 
     Every input row gives one row, and rows that agree in key, text and dimensions share a shard.
     Null keys and texts are values like any other. Shards stay empty only for want of rows, or
@@ -50,13 +54,17 @@ def shard_documents(
     """
     if not dimensions:
         raise ValueError("sharding needs at least one dimension")
+    axes = [f"axis_{at}" for at in range(len(dimensions))]
     located = docs.select(
         F.struct("*").alias("row"),
-        F.array(*(_coordinate(docs, name) for name in dimensions)).alias("point"),
+        *(F.col(name).alias(axis) for name, axis in zip(dimensions, axes)),
         document_bytes(text).alias("weight"),
         _hash_as_double(text).alias("group"),
         _hash_as_double(key).alias("tie"),
     )
+    for axis in axes:
+        located = _with_coordinate(located, axis)
+    located = located.withColumn("point", F.array(*axes)).drop(*axes)
     points = materialize(located.drop("row"))
     whole = points.agg(*_extent(len(dimensions)), F.max("weight").alias("heaviest")).first()
     shards = shards or max(1, ceil((whole.weight or 0) / target_bytes))
@@ -209,15 +217,23 @@ def _of_node(values: list, kind: str) -> Column:
     return F.get(F.from_json(F.lit(json.dumps(values)), f"array<{kind}>"), "node")
 
 
-def _coordinate(docs: DataFrame, name: str) -> Column:
-    value = F.col(name)
-    kind = docs.select(value).dtypes[0][1]
-    if kind in ("string", "binary"):
-        value = F.conv(F.rpad(F.hex(value), 12, "0"), 16, 10)
-    elif kind in ("date", "timestamp_ntz"):
+def _with_coordinate(rows: DataFrame, axis: str) -> DataFrame:
+    """Replace a column by finite doubles in the same order, or by null."""
+    value, kind = F.col(axis), rows.schema[axis].dataType
+    if isinstance(kind, StringType | BinaryType):
+        rows = rows.withColumn(axis, value.cast("binary"))
+        rows, value = lookup(rows, _ranks(rows, axis), [axis]), F.col("rank")
+    elif kind.simpleString() in ("date", "timestamp_ntz"):
         value = value.cast("timestamp")
     value = value.cast("double")
-    return F.when(F.abs(value) < float("inf"), value)
+    return rows.withColumn(axis, F.when(F.abs(value) < float("inf"), value)).drop("rank")
+
+
+def _ranks(rows: DataFrame, axis: str) -> DataFrame:
+    """A column's distinct values but null, each with its ``rank`` from 0."""
+    values = materialize(rows.select(axis).dropna().distinct().withColumn("sequence", F.lit(0)))
+    ranked = Sequences.sliced(values, ["sequence"], [axis]).fold(values, rank=sum_before(F.lit(1)))
+    return materialize(ranked.select(axis, "rank"))
 
 
 def _hash_as_double(name: str) -> Column:

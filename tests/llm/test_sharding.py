@@ -6,8 +6,9 @@ import pytest
 
 from crewledger.llm.queries import document_shards
 from crewledger.llm.sharding import number_slots, shard_documents, write_shards
+from crewledger.operators.sequences import ROWS_PER_SLICE_SETTING
 from tests.llm.support import documents, records, sample_table, with_clashes
-from tests.support import bag, frame, sample_dir
+from tests.support import assert_rows, bag, frame, sample_dir
 
 
 def by_shard(rows):
@@ -42,6 +43,18 @@ def test_a_grid_is_cut_into_squares_until_they_reach_the_target():
     assert squares == [{(0, 0)}, {(0, 1)}, {(1, 0)}, {(1, 1)}] and len(shards) == 4
 
 
+@pytest.mark.parametrize(
+    ("prefix", "rows_per_slice"), [("source_", 1000), ("https://example.org/" + "é/" * 20, 20)]
+)
+def test_strings_with_a_common_prefix_are_cut_in_their_order(configure, prefix, rows_per_slice):
+    configure({ROWS_PER_SLICE_SETTING: str(rows_per_slice)})
+    # The names and addresses are made up for the test.
+    rows = [(at, "", f"{prefix}{at // 2:03}" if at else None) for at in range(200)]
+    docs = with_clashes(frame("doc_id long, text string, origin string", rows))
+    sharded = shard_documents(docs, ["origin"], shards=4)
+    assert_rows(sharded.select("doc_id", "shard"), [(at, at // 50) for at in range(200)])
+
+
 def test_copies_at_one_point_are_spread_evenly():
     shards = by_shard(shard_documents(documents(["same"] * 600), ["lang", "n_chars"], shards=3))
     assert [len(shards[at]) for at in range(3)] == [200, 200, 200]
