stream_update_salary_join: keep half the copies of employee updates

Symptom: Pairing the two feeds took 3603 CPU seconds a GB, nearly all of it in the three stateful join stages.
Evidence: 663,448 input rows became 2,527,042 state rows, 8 per employee update and 2 per salary update; RocksDB get, put and delete lead the native profile.
Fix: Pairs meet under the employee update's week, so a salary update's two copies cover two weeks in place of two salts. A busy id's salary updates still go to 8 keys, and existing checkpoints keep their layout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1626 -> 1220 s, shuffle 0.70 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7124 -> 4929 s, shuffle 4.20 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.67 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1511 -> 1256 s, shuffle 0.70 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,7 +3,7 @@
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.times import utc_instant, whole_seconds
@@ -17,19 +17,30 @@ PAIRS = "gold.update_salary_pairs"
 PAIRING_HOURS = 168
 # How far a feed may fall behind its own newest row. Feeds are ordered, so this only covers ties.
 DISORDER = "1 hour"
+# The weeks that a row is kept under, counted from the one it landed in. Pairs meet under the week
+# of the employee update, so it is the feed with fewer copies that needs a second week.
+WEEKS = {"employee_feed": [0], "salary_feed": [-1, 0]}
+# In a checkpoint that names no weeks, pairs meet under the week of the salary update.
+_UNSAVED_WEEKS = {"employee_feed": [0, 1], "salary_feed": [0]}
 
 
 class Salts(NamedTuple):
     """Into how many parts each feed's rows of one id and week are dealt.
 
     Every id is salted, so none has to be known as hot beforehand. The price is that each row is
-    kept once for every salt of the other feed.
+    kept once for every salt of the other feed. The employee updates that a salary update can
+    follow lie under two weeks, so they are in two parts even without a salt.
     """
 
-    employee_feed: int = 2
+    employee_feed: int = 1
     salary_feed: int = 4
 
 
+def _weeks(offsets: list[int]) -> Column:
+    landed = F.floor(F.unix_seconds(utc_instant(F.col("landed_at"))) / (PAIRING_HOURS * 3600))
+    return F.explode(F.array(*(landed + offset for offset in offsets))).alias("week")
+
+
 def _with_salts(rows: DataFrame, own: str, other: str, salts: dict[str, int]) -> DataFrame:
     """Deal rows over their own salts and copy them to the other feed's, so any two meet once."""
     spread = rows.withColumn(own, F.pmod(F.hash("arrival_id"), F.lit(salts[own])))
@@ -53,18 +64,18 @@ def pair_feeds(
 ) -> Flow:
     """Append each employee update with the same id's salary updates of the following week.
 
-    The watermarks let Spark forget rows that can no longer pair. The join key holds the week of
-    landing and two salts beside the id, so a busy id is spread over many state partitions. Salts
-    decide where rows lie, so those of the first run are saved and hold for the checkpoint's life.
+    The watermarks let Spark forget rows that can no longer pair. The join key holds a week and two
+    salts beside the id, so a busy id is spread over many state partitions. Weeks and salts decide
+    where rows lie, so those of the first run are saved and hold for the checkpoint's life.
     """
     checkpoint = warehouse.checkpoint(PAIRS)
-    saved = files.remember(warehouse.spark, f"{checkpoint}/salts.json", salts._asdict)
+    layout = salts._asdict() | {"weeks": WEEKS}
+    saved = files.remember(warehouse.spark, f"{checkpoint}/salts.json", lambda: layout)
+    weeks = saved.get("weeks", _UNSAVED_WEEKS)
     shared = ["arrival_id", "landed_at", "employee_id"]
-    week = F.floor(F.unix_seconds(utc_instant(F.col("landed_at"))) / (PAIRING_HOURS * 3600))
-    this_and_next_week = F.explode(F.array(week, week + 1))
-    changes = employee_updates.select(*shared, "job_title", this_and_next_week.alias("week"))
+    changes = employee_updates.select(*shared, "job_title", _weeks(weeks["employee_feed"]))
     changes = _with_salts(changes, "employee_feed", "salary_feed", saved)
-    payments = salary_updates.select(*shared, "salary_id", week.alias("week"))
+    payments = salary_updates.select(*shared, "salary_id", _weeks(weeks["salary_feed"]))
     payments = _with_salts(payments, "salary_feed", "employee_feed", saved)
     opened = F.col("employee_time")
     closed = opened + F.make_interval(hours=F.lit(PAIRING_HOURS))

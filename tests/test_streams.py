@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crewledger.plans.defaults import EXPORT_DATE
 from crewledger.schemas import EMPLOYEE_UPDATES, EMPLOYEES, LANDING_FILES, SALARIES, SALARY_UPDATES
+from crewledger.sources.files import create_json
 from crewledger.sources.raw import read_raw, read_raws
 from crewledger.sources.routing import quarantine_of
 from crewledger.sources.uploads import read_uploads
@@ -248,3 +249,44 @@ def test_the_pairing_spreads_a_hot_id_that_it_was_not_told_about(spark, warehous
     state = spark.read.format("statestore").load(warehouse.checkpoint(PAIRS), joinSide="right")
     per_partition = bag(state, "partition_id")
     assert max(per_partition.values()) < 0.9 * per_partition.total()
+
+
+def pairing_state(warehouse, side):
+    return warehouse.spark.read.load(warehouse.checkpoint(PAIRS), "statestore", joinSide=side)
+
+
+def test_the_pairing_keeps_few_copies_and_still_gives_a_hot_id_eight_keys(warehouse):
+    rows = [{"arrival_id": n, "landed_at": NEW_YEAR, "employee_id": 1} for n in range(200)]
+    feeds = frame(EMPLOYEE_UPDATES, rows[:1]), frame(SALARY_UPDATES, rows)
+    replay(lambda *streams: pair_feeds(*streams, warehouse), *feeds)
+    assert pairing_state(warehouse, "left").count() == 4
+    per_key = bag(pairing_state(warehouse, "right"), "key.*")
+    assert (len(per_key), per_key.total()) == (8, 2 * 200)
+
+
+@pytest.mark.parametrize(
+    "saved, copies", [(None, 4), ({"employee_feed": 2, "salary_feed": 4}, 8)], ids=["new", "saved"]
+)
+def test_odd_rows_pair_once_under_the_layout_of_their_checkpoint(spark, warehouse, saved, copies):
+    # The join's weeks start on Thursdays.
+    start, week, tick = datetime(2024, 1, 4), timedelta(weeks=1), timedelta(microseconds=1)
+    times = [start + weeks * week + ticks * tick for weeks in (-1, 0, 1) for ticks in (-1, 0, 1)]
+    landings = list(enumerate((time, id) for time in times for id in (1, 1, -2, None)))
+    rows = [{"arrival_id": n, "landed_at": time, "employee_id": id} for n, (time, id) in landings]
+    feeds = [Landing.of(frame(schema, rows)) for schema in (EMPLOYEE_UPDATES, SALARY_UPDATES)]
+    if saved:
+        create_json(spark, f"{warehouse.checkpoint(PAIRS)}/salts.json", saved)
+    early = F.col("arrival_id") < len(rows) // 2
+    for wave in (early, ~early):
+        play(pair_feeds(*(feed.stream() for feed in feeds), warehouse), [wave], *feeds)
+    assert_rows(
+        warehouse.table(PAIRS).read(),
+        [
+            (change, payment, id, None, None, (paid - changed) // timedelta(seconds=1))
+            for change, (changed, id) in landings
+            for payment, (paid, payee) in landings
+            if id is not None and id == payee and changed <= paid <= changed + week
+        ],
+    )
+    kept = bag(pairing_state(warehouse, "left"), "value.employee_arrival_id")
+    assert set(kept.values()) == {copies}
