workflow_change_capture: work through the salaries once for both runs

Symptom: A refresh from a newer staff export read 17,702,177 rows, and cost as much as the first load although only the staff had changed.
Evidence: The second run parsed the same 2,680,364 salary rows into bronze again and then scanned them again for each employee's latest record; both steps were among the four costliest stages.
Fix: The second run loads only the new staff export and keeps the stored salaries and departments. Current pay is written to scratch once and joined in both runs.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1144 -> 923 s, shuffle 3.19 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 4.03 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4588 -> 3399 s, shuffle 23.59 -> 16.25 GB, spill 0.00 -> 0.00 GB, read 36.74 -> 24.26 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1168 -> 970 s, shuffle 3.36 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 4.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -33,9 +33,16 @@ def current_pay(salaries: DataFrame, *more_columns: str) -> DataFrame:
     return latest.drop("salary_id").withColumn(PAY, compensation())
 
 
-def with_pay(employees: DataFrame, salaries: DataFrame, *more_columns: str) -> DataFrame:
-    """Employee rows, repeats included, with their current pay. Those without any drop out."""
-    return lookup(employees, current_pay(salaries, *more_columns), ["employee_id"], "inner")
+def with_pay(
+    employees: DataFrame, salaries: DataFrame, *more_columns: str, pay: DataFrame | None = None
+) -> DataFrame:
+    """Employee rows, repeats included, with their current pay. Those without any drop out.
+
+    A caller that already has the ``current_pay`` of these salaries can pass it as ``pay``.
+    """
+    if pay is None:
+        pay = current_pay(salaries, *more_columns)
+    return lookup(employees, pay, ["employee_id"], "inner")
 
 
 def with_any_salary(employees: DataFrame, salaries: DataFrame) -> DataFrame:
@@ -49,7 +56,11 @@ def with_department(rows: DataFrame, departments: DataFrame) -> DataFrame:
 
 
 def enrich(
-    employees: DataFrame, salaries: DataFrame, departments: DataFrame, run_date: date
+    employees: DataFrame,
+    salaries: DataFrame,
+    departments: DataFrame,
+    run_date: date,
+    pay: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``silver.employees_enriched``, with tenure counted up to the run date."""
     staff = (
@@ -57,7 +68,7 @@ def enrich(
         .withColumn("hire_date", read_date("hire_date"))
         .withColumn("tenure_years", tenure_years(F.col("hire_date"), run_date))
     )
-    return with_department(with_pay(staff, salaries), departments)
+    return with_department(with_pay(staff, salaries, pay=pay), departments)
 
 
 def enriched_warehouse(

@@ -130,13 +130,21 @@ def load_stage(warehouse: Warehouse, paths: Mapping[str, str], multi_line: bool
 
 
 def batch_stages(
-    warehouse: Warehouse, paths: Mapping[str, str], run_date: date, multi_line: bool = True
+    warehouse: Warehouse,
+    paths: Mapping[str, str],
+    run_date: date,
+    multi_line: bool = True,
+    pay: Callable[[], DataFrame] | None = None,
 ) -> list[Stage]:
-    """Bronze from the inputs at ``paths``, then silver and gold from what it stored."""
+    """Bronze from the inputs at ``paths``, then silver and gold from what it stored.
+
+    An export that ``paths`` leaves out keeps its bronze table. Runs over the same salaries can
+    share their ``current_pay`` through ``pay``, which is called once bronze is loaded.
+    """
 
     def refresh_enriched() -> None:
         bronze = (warehouse.table(f"bronze.{export}").read() for export in EXPORTS)
-        warehouse.store(ENRICHED, enrich(*bronze, run_date))
+        warehouse.store(ENRICHED, enrich(*bronze, run_date, pay() if pay else None))
         table, feed = map(warehouse.table, (ENRICHED, ENRICHED_CHANGES))
         record_changes(table, feed, ["employee_id"], diff_copies)
         warehouse.restore(ENRICHED_CHANGES)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +12,11 @@ from crewledger.operators.changes import COMMIT_VERSION, net_copies, read_change
 from crewledger.parallel import run_together
 from crewledger.plans.bronze import EXPORTS
 from crewledger.plans.defaults import MERGE_DATE
+from crewledger.plans.enrichment import current_pay
 from crewledger.plans.snapshots import ExportDates
 from crewledger.sources.csv_files import write_csv
 from crewledger.sources.raw import read_raw
-from crewledger.sources.scratch import scratch_folder
+from crewledger.sources.scratch import materialize, scratch_folder
 from crewledger.sources.versioned import VersionedTable
 from crewledger.sources.warehouse import Warehouse
 from crewledger.streaming.ingest import EMPLOYEE_FEED, LIVE_SALARIES
@@ -84,8 +85,14 @@ def workflow_change_capture(
     snapshots = read_raw(spark, data_dir, "employee_snapshots")
     first = export_inputs(spark, data_dir, EXPORTS)
     newest = _export_snapshot(snapshots, max(ExportDates.of(snapshots).days, default=None))
-    for paths in (first, first | {"employees": newest}):
-        run_stages(batch_stages(warehouse, paths, run_date), Journal(warehouse, run_date))
+
+    @cache
+    def pay() -> DataFrame:
+        return materialize(current_pay(warehouse.table("bronze.salaries").read()))
+
+    # Only the staff export is new in the second run; salaries and departments are those stored.
+    for paths in (first, {"employees": newest}):
+        run_stages(batch_stages(warehouse, paths, run_date, pay=pay), Journal(warehouse, run_date))
     return read_changes(warehouse.table(ENRICHED_CHANGES), 1, 1).drop(COMMIT_VERSION)
 
 

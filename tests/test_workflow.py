@@ -3,11 +3,13 @@
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
 from crewledger.__main__ import main
 from crewledger.operators.keyed import KeyedTable
+from crewledger.plans import enrichment
 from crewledger.plans.enrichment import ENRICHED
 from crewledger.plans.gold import (
     HEADCOUNT_VIEW,
@@ -19,10 +21,13 @@ from crewledger.plans.gold import (
 from crewledger.plans.quality import TABLE_KEYS, layer_key_audit
 from crewledger.plans.secure_views import SECURE
 from crewledger.plans.title_history import HISTORY
-from crewledger.sources.warehouse import SCRATCH_PREFIX_SETTING
+from crewledger.sources.warehouse import SCRATCH_PREFIX_SETTING, Warehouse
 from crewledger.workflows.drills import StopsBeforePublishing, failing
 from crewledger.workflows.full_run import ENRICHED_CHANGES, Journal, run_workflow
-from tests.support import assert_rows, bag, sample_dir
+from crewledger.workflows.refreshes import workflow_change_capture
+from crewledger.workflows.refreshes_sql import ENRICHED_CHANGES as CHANGES_SQL
+from tests.awkward import AwkwardCompany, write_tables
+from tests.support import assert_rows, assert_same_tables, bag, run_sql, sample_dir
 
 RUN_DATE = date(2024, 2, 1)
 STAFF = "employee_id,full_name,email,department_id,job_title,hire_date,employment_type,manager_id"
@@ -109,6 +114,22 @@ def test_a_failed_run_is_resumed_even_by_an_application_with_an_empty_catalog(wa
     assert_rows(budget_report(reopened), [(10, "Sales", "Oslo", 1, 2, 1, "OVER BUDGET")])
 
 
+def test_a_refresh_from_a_staff_export_works_through_the_salaries_once(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path, AwkwardCompany(seed=3).tables())
+    with (
+        patch.object(Warehouse, "scratch", return_value=warehouse),
+        patch.object(enrichment, "latest_records", wraps=enrichment.latest_records) as choose,
+    ):
+        feed = workflow_change_capture(spark, data_dir)
+    assert_same_tables(feed.toArrow(), run_sql(CHANGES_SQL, data_dir))
+    assert choose.call_count == 1
+    writes = {"bronze.salaries": 1, "bronze.departments": 1, "bronze.employees": 2, ENRICHED: 2}
+    assert {name: len(warehouse.table(name).history()) for name in writes} == writes
+    refreshed = set(warehouse.table(ENRICHED).read().inputFiles())
+    for view in (PAYROLL_VIEW, HEADCOUNT_VIEW):
+        assert refreshed and refreshed <= set(warehouse.view(view).inputFiles())
+
+
 def test_a_gold_view_outlives_other_jobs_and_follows_a_refresh(spark, warehouse, configure):
     configure({SCRATCH_PREFIX_SETTING: warehouse.prefix})
     published = bag(gold_dept_payroll_summary(spark, sample_dir("sf0.001")))
