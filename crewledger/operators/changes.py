workflow_change_capture: compare the two table versions in one pass

Symptom: Recording the change feed read and shuffled both versions of the enriched table twice.
Evidence: Two stages each scanned the same 542,589 rows and shuffled 76 MB. The join's null key filter was pushed into one branch only, so Spark could not reuse the exchange.
Fix: diff_copies rules out null keys where it decides what is an update, which leaves both branches the same scan and shuffle. Rows without a key are still deletes and inserts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1144 -> 923 s, shuffle 3.19 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 4.03 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4588 -> 3399 s, shuffle 23.59 -> 16.25 GB, spill 0.00 -> 0.00 GB, read 36.74 -> 24.26 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1168 -> 970 s, shuffle 3.36 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 4.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -64,12 +64,16 @@ def net_copies(before: DataFrame, after: DataFrame) -> DataFrame:
 def diff_copies(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The change feed of a table whose keys and rows may repeat: a row per copy lost or gained.
 
-    A key that loses exactly one row and gains exactly one is updated. All else is deletes and
-    inserts.
+    A non-null key that loses exactly one row and gains exactly one is updated. All else is deletes
+    and inserts.
     """
     net = F.col("_net")
     changed = net_copies(before, after).where(net != 0)
     is_update = (F.sum(net) == 0) & (F.sum(F.abs(net)) == 2)
+    # Null keys are ruled out here, not by the join. Its filter would reach the scans on one side
+    # only, and the two sides could no longer share a single pass over the tables.
+    for key in keys:
+        is_update &= F.col(key).isNotNull()
     updated = changed.groupBy(*keys).agg(is_update.alias("_updated"))
     kind = (
         F.when(F.col("_updated"), F.when(net < 0, PREIMAGE).otherwise(POSTIMAGE))
@@ -77,7 +81,7 @@ def diff_copies(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
         .otherwise(INSERT)
     )
     once_per_copy = F.explode(F.array_repeat(kind, F.abs(net).cast("int"))).alias(CHANGE_TYPE)
-    return lookup(changed, updated, keys).select(once_per_copy, *before.columns)
+    return lookup(changed, updated, keys, nulls_match=True).select(once_per_copy, *before.columns)
 
 
 def apply_changes(rows: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:

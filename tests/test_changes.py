@@ -8,6 +8,7 @@ import pytest
 from crewledger.operators.changes import (
     apply_changes,
     diff,
+    diff_copies,
     read_changes,
     record_changes,
     store_changes,
@@ -17,7 +18,7 @@ from crewledger.plans.pay_refresh import PayrollTotals
 from crewledger.plans.snapshots import Replica, load_snapshots
 from crewledger.schemas import EMPLOYEES, SALARIES, SALARY_UPDATES
 from crewledger.workflows.drills import StopsBeforePublishing, failing
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 SCHEMA = "employee_id bigint, title string"
 BEFORE = [(1, "same"), (2, None), (3, "gone"), (4, None), (5, "lost")]
@@ -46,6 +47,30 @@ def test_a_feed_without_keys_counts_copies():
     assert_rows(diff(before, after, []), [("delete", 1), ("insert", 2), ("insert", 2)])
 
 
+def test_only_a_known_key_with_one_copy_lost_and_one_gained_is_updated():
+    before = frame(SCHEMA, [(None, "a"), (1, None), (2, "a"), (2, "a"), (3, "a"), (3, "a")])
+    after = frame(SCHEMA, [(None, "b"), (1, ""), (2, "b"), (3, "a"), (3, "b")])
+    assert_rows(
+        diff_copies(before, after, ["employee_id"]),
+        [
+            *[("delete", None, "a"), ("insert", None, "b")],
+            *[("update_preimage", 1, None), ("update_postimage", 1, "")],
+            *[("delete", 2, "a"), ("delete", 2, "a"), ("insert", 2, "b")],
+            *[("update_preimage", 3, "a"), ("update_postimage", 3, "b")],
+        ],
+    )
+    assert_rows(diff_copies(frame(SCHEMA, []), frame(SCHEMA, []), ["employee_id"]), [])
+
+
+def test_a_feed_of_copies_scans_each_version_once(table):
+    for rows in (BEFORE, AFTER):
+        table.overwrite(frame(SCHEMA, rows))
+    feed = diff_copies(table.read(0), table.read(1), ["employee_id"])
+    assert len(feed.collect()) == 6
+    as_run = plan_of(feed).partition("== Initial Plan ==")[0]
+    assert as_run.count("Scan parquet") == 2
+
+
 def test_an_upsert_overwrites_with_nulls_and_deletes_nothing():
     assert_rows(
         upsert(frame(SCHEMA, BEFORE), frame(SCHEMA, AFTER), ["employee_id"]),
