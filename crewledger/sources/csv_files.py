@@ -10,6 +10,7 @@ huge files that hold one record per line.
 import csv
 import re
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -36,6 +37,7 @@ LANDING_OPTIONS = {
 BROKEN_RECORD = "_broken_record"
 
 _GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
+_LOG_OFFSET = re.compile(r'"logOffset":(\d+)')
 # Spark counts a record's fields only if it parses them all.
 _LENIENT = {**_DIALECT, "columnNameOfCorruptRecord": BROKEN_RECORD, "columnPruning": False}
 
@@ -117,5 +119,21 @@ def stream_csv(
     return reader.options(maxFilesPerTrigger=files_per_batch, **LANDING_OPTIONS).csv(folder)
 
 
+def batch_files(spark: SparkSession, checkpoint: str, number: int) -> list[str]:
+    """The files in one batch of a lone ``stream_csv``, as Spark logged them in its checkpoint.
+
+    A batch can span several of the log's entries, and a compacted entry repeats all earlier ones.
+    """
+
+    def last_entry(batch: int) -> int:
+        return int(_LOG_OFFSET.search(files.read_text(spark, f"{checkpoint}/offsets/{batch}"))[1])
+
+    first = last_entry(number - 1) + 1 if number else 0
+    entries = (f"{checkpoint}/sources/0/{entry}" for entry in range(first, last_entry(number) + 1))
+    paths = [path if files.exists(spark, path) else f"{path}.compact" for path in entries]
+    logged = spark.read.json(paths, "path string, batchId long").where(f"batchId >= {first}")
+    return [unquote(row.path) for row in logged.collect()]
+
+
 def _or_broken(schema: StructType) -> StructType:
     return StructType([*schema, StructField(BROKEN_RECORD, StringType())])

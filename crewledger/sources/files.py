@@ -112,6 +112,16 @@ def first_line(spark: SparkSession, path: str) -> str:
     return next(filter(bytes.strip, start.splitlines()), b"").decode(errors="replace")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
     system, location = _resolve(spark, path)

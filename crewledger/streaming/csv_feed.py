@@ -1,7 +1,8 @@
 """A landing folder of CSV files into a table, such that no file stops it and no line is lost.
 
 The stream reads files by the header that the feed began with. Each batch then looks at the first
-line of its files, and reads those with another header again by their own.
+line of its files, and reads those with another header again by their own. A batch whose files all
+have the first header, and an ``arrival_id`` in it, is parsed only once.
 """
 
 import json
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +21,7 @@ from crewledger.functions.times import utc_clock
 from crewledger.sources import files
 from crewledger.sources.csv_files import (
     BROKEN_RECORD,
+    batch_files,
     first_header,
     header_of,
     read_leniently,
@@ -67,7 +70,15 @@ class CsvFeed:
         side = Route(warehouse.table(quarantine_of(self.name)), QUARANTINE_COLUMNS)
         usual = self._usual_schema(warehouse, folder)
 
-        def write_batch(rows: DataFrame, batch: Batch) -> None:
+        def has_usual_headers(batch: Batch) -> bool:
+            paths = batch_files(spark, checkpoint, batch.number)
+            try:
+                return {header_of(spark, path) for path in paths} == {tuple(usual.names)}
+            except Py4JJavaError:
+                # Such as a compressed file without any bytes, which Spark's reader passes over.
+                return False
+
+        def reread_and_number(rows: DataFrame, batch: Batch) -> DataFrame:
             # No more than files_per_batch rows.
             sizes = dict(sorted(rows.select("_source_file", "_file_size").distinct().collect()))
             by_header = defaultdict(list)
@@ -80,6 +91,11 @@ class CsvFeed:
                     rows = rows.where(~F.col("_source_file").isin(paths)).union(self._conform(own))
             if any("arrival_id" not in header for header in by_header):
                 rows = _number_arrivals(rows, sizes, batch)
+            return rows
+
+        def write_batch(rows: DataFrame, batch: Batch) -> None:
+            if "arrival_id" not in usual.names or not has_usual_headers(batch):
+                rows = reread_and_number(rows, batch)
             rows = rows.select(*dict.fromkeys([*main.columns, *side.columns]))
             write_split(rows, F.isnotnull("reason"), main, side, batch=batch)
 

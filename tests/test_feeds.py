@@ -76,6 +76,30 @@ def test_a_name_that_looks_like_a_pattern_doubles_no_file(warehouse, folder, mul
     assert_rows(warehouse.view(EMPLOYEE_FEED).select("employee_id"), [(1,)])
 
 
+def test_numbered_files_under_the_usual_header_are_parsed_once(warehouse, folder, configure):
+    configure({"spark.sql.streaming.fileSource.log.compactInterval": "2"})
+    usual = ["arrival_id", *EMPLOYEE_COLUMNS]
+    landings = {
+        "a [1]%.csv": (usual, "1,1,,,,,,,", "1,1,,,,,,,", ",,Bo,,,,,,", "cut"),
+        "b.csv": (usual[::-1], ",,,,,,Cy,3,2"),
+        "c.csv": (usual,),
+        "d.csv.gz": (usual, "3,4,Di,,,,,,"),
+    }
+    for day, (name, (header, *lines)) in enumerate(landings.items(), 1):
+        land(folder / name, *lines, header=header, dated=datetime(2024, 1, day))
+    (folder / "e.csv.gz").touch()
+    flow = EMPLOYEE_FILES.follow(warehouse, str(folder), files_per_batch=1)
+    query = flow.start(availableNow=True)
+    query.awaitTermination()
+    assert_rows(
+        warehouse.view(EMPLOYEE_FEED).select("arrival_id", "employee_id", "full_name"),
+        [(1, 1, None), (1, 1, None), (None, None, "Bo"), (2, 3, "Cy"), (3, 4, "Di")],
+    )
+    assert_rows(warehouse.table(quarantine_of(EMPLOYEE_FEED)).read().select("record"), [("cut",)])
+    parsed = dict(zip(landings, (batch.numInputRows for batch in query.recentProgress)))
+    assert (parsed["a [1]%.csv"], parsed["d.csv.gz"]) == (4, 1)
+
+
 def test_files_may_land_in_subfolders(warehouse, folder):
     for day in (1, 2):
         (folder / f"day{day}").mkdir()
