@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import lookup
+from crewledger.sources.scratch import materialize
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -43,13 +44,16 @@ def settled_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def unsettled_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows ``settled_rows`` leaves out, with a ``reason``: null_key or conflicting_rows."""
+    """The rows ``settled_rows`` leaves out, with a ``reason``: null_key or conflicting_rows.
+
+    The disputed keys are stored first. Spark then knows their size when it plans the join, and
+    does not shuffle all the rows to meet a few keys.
+    """
     disputed = _extremes(rows, keys).where(F.col("_least") != F.col("_greatest")).select(*keys)
-    conflicting = lookup(rows, disputed, keys, "semi")
-    keyless = rows.where(~_has_key(keys))
-    return keyless.withColumn("reason", F.lit("null_key")).unionByName(
-        conflicting.withColumn("reason", F.lit("conflicting_rows"))
-    )
+    marked = lookup(rows, materialize(disputed).withColumn("_disputed", F.lit(True)), keys)
+    reason = F.when(_has_key(keys), "conflicting_rows").otherwise("null_key")
+    unsettled = marked.where(~_has_key(keys) | F.col("_disputed")).drop("_disputed")
+    return unsettled.withColumn("reason", reason)
 
 
 def _has_key(keys: Sequence[str]) -> Column:

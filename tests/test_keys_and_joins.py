@@ -40,6 +40,20 @@ def test_copies_settle_but_conflicts_and_null_keys_do_not():
     )
 
 
+def test_unsettled_rows_are_picked_in_one_unshuffled_scan(table):
+    keyless = [(None, 1, "a"), (None, 1, "a"), (1, None, "a"), (1, None, None), (None, None, None)]
+    conflicting = [(1, 1, None), (1, 1, ""), (1, 1, "")]
+    settled = [(1, 2, None), (1, 2, None), (2, 1, "a")]
+    table.overwrite(frame("id int, day int, value string", keyless + conflicting + settled))
+    found = unsettled_rows(table.read(), ["id", "day"])
+    steps = plan_of(found).partition("\n\n")[0]
+    assert steps.count("Scan parquet") == 2, "one of the rows and one of the disputed keys"
+    assert steps.count("Exchange") == steps.count("BroadcastExchange")
+    reasons = {"null_key": keyless, "conflicting_rows": conflicting}
+    assert_rows(found, [(*row, reason) for reason, rows in reasons.items() for row in rows])
+    assert_rows(unsettled_rows(table.read().limit(0), ["id", "day"]), [])
+
+
 def test_key_statistics_account_for_every_row():
     rows = frame("id int", zip([1, 1, 1, 2, None, None]))
     assert_rows(key_statistics(rows, "id"), [(6, 2, 2, 1, 2)])
